@@ -48,8 +48,8 @@ def utc_month(time: Column | str) -> Column:
 
 def period_of(day: Column | str, cuts: Sequence[int]) -> Column:
     """The period of its month, from 1, in which a date lies. ``cuts`` are periods' last days."""
-    by_day = [1 + sum(number > cut for cut in cuts) for number in range(1, 32)]
-    return F.element_at(F.expr(f"array{tuple(by_day)}"), F.dayofmonth(day)).cast("long")
+    number = F.dayofmonth(day)
+    return sum((number > cut).cast("long") for cut in (0, *cuts))
 
 
 def within_days(time: str, first: date, end: date) -> Column:

@@ -8,18 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def compare_versions(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+def compare_versions(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str]
+) -> DataFrame:
     """One row per key of either version, with the other columns as structs ``old`` and ``new``.
 
-    ``change_type`` is 'inserted', 'deleted', 'updated' or 'kept'. Null equals null and NaN
-    equals NaN. Keys must be unique and not null.
+    ``change_type`` is 'inserted', 'deleted', 'updated' if a ``compared`` column differs, or
+    'kept'. Null equals null and NaN equals NaN. Keys must be unique and not null.
     """
     values = F.struct(*[name for name in new.columns if name not in keys])
     before, after = old.select(*keys, values.alias("old")), new.select(*keys, values.alias("new"))
+    was, now = (F.struct(*[f"{side}.{name}" for name in compared]) for side in ("old", "new"))
     return before.join(after, list(keys), "full").withColumn(
         "change_type",
         F.when(F.isnull("old"), "inserted")
         .when(F.isnull("new"), "deleted")
-        .when(F.col("old") == F.col("new"), "kept")
+        .when(was == now, "kept")
         .otherwise("updated"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consort.functions.times import HOUR, micros_between
@@ -11,11 +11,21 @@ from consort.sources.schemas import TIME
 ON_TIME_HOURS = 48
 
 
-def loaded_before(instant: Column) -> Column:
-    """Whether a run at ``instant`` saw a ping. One without a load time has always been there."""
+def loaded_before(instant: Column | int) -> Column:
+    """Whether a run at ``instant`` saw a ping. One without a load time has always been there.
+
+    A number stands for microseconds since the epoch, the form in which jobs record it.
+    """
+    if isinstance(instant, int):
+        instant = F.timestamp_micros(F.lit(instant))
     return F.isnull("loaded_at") | (F.col("loaded_at") < instant)
 
 
+def end_of_loads(positions: DataFrame) -> int:
+    """The first microsecond after the latest load."""
+    return positions.agg(F.coalesce(F.unix_micros(F.max("loaded_at")) + 1, F.lit(0))).first()[0]
+
+
 def is_on_time() -> Column:
     """Whether a ping was loaded at most :data:`ON_TIME_HOURS` after it was sent. Never null."""
     delay = micros_between(TIME, "loaded_at")

@@ -112,12 +112,12 @@ def in_both_directions(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pairs.select(*keys, F.inline(F.array(F.struct(*PAIR), swapped)))
 
 
-def with_band_bounds(pairs: DataFrame, band_minutes: int) -> DataFrame:
+def with_band_bounds(
+    pairs: DataFrame, band_minutes: int, about: str = "noted_datetime_t1"
+) -> DataFrame:
     """Add ``minus`` and ``plus``, the ends of the band about the first ping."""
     band = band_minutes * MINUTE
-    return pairs.withColumns(
-        {"minus": shifted("noted_datetime_t1", -band), "plus": shifted("noted_datetime_t1", band)}
-    )
+    return pairs.withColumns({"minus": shifted(about, -band), "plus": shifted(about, band)})
 
 
 def with_gap_and_miles(pairs: DataFrame) -> DataFrame:

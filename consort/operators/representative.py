@@ -41,20 +41,46 @@ def pair_preference() -> list[Column]:
     ]
 
 
-def representative_pairs(tagged: DataFrame, keys: Sequence[str], band_minutes: int) -> DataFrame:
+def representative_pairs(
+    tagged: DataFrame, keys: Sequence[str], band_minutes: int, sized_by: DataFrame | None = None
+) -> DataFrame:
     """The best pair of every value of ``keys`` that has one, with its gap and distance.
 
     Args:
         tagged: Pings with the key columns, usually group, month and period. Repeats do no harm.
+        sized_by: A superset of the pings that is cheaper to read, for finding busy keys.
     """
     pings = tagged.select(*keys, *PING)
-    by_time = Sequences.of(pings, keys, TIME)
+    by_time = Sequences.of(pings, keys, TIME, sized_by=sized_by)
     if by_time.is_busy is not None:
         contenders = _contenders(by_time.frame.where(by_time.is_busy), by_time.piece, band_minutes)
         pings = pings.where(~by_time.is_busy).unionByName(contenders.select(*keys, *PING))
     return with_gap_and_miles(_best_neighbours(pings, keys, band_minutes))
 
 
+def with_pair_rank(pairs: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Number each key's pairs from 1 in the order of :func:`pair_preference`.
+
+    Only pairs that agree in the first SIM and the gap are sorted together. The number of pairs
+    before such a tie is added up from counts, by SIM and then by gap.
+    """
+    pairs = checkpointed(pairs.withColumn("gap", pair_gap()))
+    sim, tie = [*keys, "objectid_t1"], [*keys, "objectid_t1", "gap"]
+
+    def counted_before(level: list[str], order: Column, column: str) -> DataFrame:
+        counts = checkpointed(pairs.groupBy(level).count()).withColumn("order", order)
+        totals = Sequences.of(counts, level[:-1], "order").running_total(F.col("count"), "n", "all")
+        return totals.rows.select(*level, (F.col("n") - F.col("count")).alias(column))
+
+    place = F.row_number().over(Window.partitionBy(*tie).orderBy(*pair_preference()))
+    return (
+        pairs.join(counted_before(sim, F.bitwise_not("objectid_t1"), "of_higher_sims"), sim)
+        .join(counted_before(tie, F.col("gap"), "with_smaller_gaps"), tie)
+        .withColumn(name, F.col("of_higher_sims") + F.col("with_smaller_gaps") + place)
+        .select(*pairs.drop("gap").columns, name)
+    )
+
+
 def _precedence() -> list[Column]:
     """The order among pings of one instant. The first, its *leader*, beats the others."""
     return [F.desc(SIM), F.asc_nulls_last("longitude"), F.asc_nulls_last("latitude")]

@@ -141,9 +141,12 @@ class Edition:
         touched = lookup(tagged.where(condition).select(GROUP_PERIOD).distinct())
         return checkpointed(tagged.join(touched, GROUP_PERIOD))
 
-    def choose_pairs(self, tagged: DataFrame, grouping: str = "group_id") -> DataFrame:
+    def choose_pairs(
+        self, tagged: DataFrame, grouping: str = "group_id", sized_by: DataFrame | None = None
+    ) -> DataFrame:
         """The representative pairs of any tagged pings."""
-        return representative_pairs(tagged, [grouping, *PERIOD], self.settings.band_minutes)
+        keys = [grouping, *PERIOD]
+        return representative_pairs(tagged, keys, self.settings.band_minutes, sized_by)
 
     def distinct_pairs(self, pings: DataFrame, matches: DataFrame) -> DataFrame:
         """The distinct pairs of any labelled pings. Repeats are dropped before they can meet."""

@@ -10,7 +10,7 @@ from consort.functions.times import HOUR, SECOND, micros_between, midnight, utc_
 from consort.operators import presence, quantiles
 from consort.operators.changes import compare_versions
 from consort.operators.loads import loaded_before
-from consort.operators.pairing import GROUP_PERIOD
+from consort.operators.pairing import GROUP_PERIOD, PAIR
 from consort.operators.periods import PERIOD, label_periods
 from consort.plans.edition import Edition
 from consort.settings import PINNED_EDITION, ReportSettings
@@ -26,8 +26,8 @@ def refresh_late_changes(
     on_time = loaded_before(midnight(settings.run_month))
     pings = edition.periods_touched_by(~on_time)
     early, late = edition.choose_pairs(pings.where(on_time)), edition.choose_pairs(pings)
-    changes = compare_versions(early, late, GROUP_PERIOD).where(F.col("change_type") != "kept")
-    return changes.select(
+    changes = compare_versions(early, late, GROUP_PERIOD, PAIR)
+    return changes.where(F.col("change_type") != "kept").select(
         *GROUP_PERIOD,
         F.when(F.isnull("old"), "added").otherwise("replaced").alias("change_type"),
         F.col("old.between_two_accessid_minutes").alias("old_minutes"),

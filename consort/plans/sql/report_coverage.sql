@@ -2,12 +2,10 @@ WITH counts AS (
     SELECT group_id, month, period, count(accessid) AS pings,
            count(DISTINCT accessid) AS reporting_sims
     FROM (
-        SELECT DISTINCT group_id,
-               unnest((SELECT list({'month': month, 'period': period}) FROM ${report_periods}),
-                      recursive := true)
-        FROM ${exact_size_groups}
-        WHERE group_id IS NOT NULL
+        SELECT group_id, unnest(range(1, 19)) AS number
+        FROM (SELECT DISTINCT group_id FROM ${exact_size_groups} WHERE group_id IS NOT NULL)
     )
+    JOIN ${report_periods} USING (number)
     LEFT JOIN ${tag_positions} USING (group_id, month, period)
     GROUP BY ALL
 ), sizes AS (SELECT group_id, count(*) AS size FROM ${installed_members} GROUP BY ALL)

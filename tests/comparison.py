@@ -28,8 +28,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """Assert equal columns, types and rows, in any order, up to floating-point noise."""
     actual, expected = _canonical(actual), _canonical(expected)
     assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert actual.num_rows == expected.num_rows
+    assert actual.schema.types == expected.schema.types, actual.schema
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name]
         if pa.types.is_floating(ours.type):
