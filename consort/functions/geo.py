@@ -71,7 +71,9 @@ def miles_if_valid(a: Position, b: Position) -> Column:
 def point_text(point: Position) -> Column:
     """Well-known text, ``POINT(lon lat)`` with six decimals; null if the position is invalid."""
     longitude = F.when(point.longitude == 180, 180.0).otherwise(wrap_longitude(point.longitude))
-    return F.when(is_valid(point), F.format_string("POINT(%.6f %.6f)", longitude, point.latitude))
+    # Adding zero turns a negative zero into a plain one.
+    text = F.format_string("POINT(%.6f %.6f)", longitude + 0.0, point.latitude + 0.0)
+    return F.when(is_valid(point), text)
 
 
 def interpolate(start: Position, end: Position, share: Column) -> Position:

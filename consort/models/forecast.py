@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from consort.functions import geo
 from consort.functions.geo import AXES, EARTH_RADIUS_MILES
 from consort.functions.times import HOUR, micros_between, midnight, within_days
+from consort.operators.fixes import fixes_in_order
 from consort.operators.pairing import PING
 from consort.operators.sequences import Sequences
-from consort.operators.tracks import TOP_SPEED_MPH, clean_tracks
+from consort.operators.tracks import TOP_SPEED_MPH
 from consort.settings import PINNED_EDITION, ReportSettings
 from consort.sources.readers import Sources, read_loaded_positions
 from consort.sources.schemas import SIM, TIME
@@ -47,7 +48,7 @@ def next_position_forecast(
     is the prediction's miss, and ``baseline_miles`` that of assuming that the SIM has not moved.
     """
     target = target or new_folder(spark, "position-forecast")
-    cases = checkpointed(forecast_cases(clean_tracks(read_loaded_positions(spark, sources))))
+    cases = checkpointed(forecast_cases(fixes_in_order(read_loaded_positions(spark, sources))))
     train(cases.where(F.col(TIME) < midnight(settings.snapshot_month))).save(target)
 
     last_month = cases.where(within_days(TIME, settings.snapshot_month, settings.run_month))

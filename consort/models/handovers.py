@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from consort.functions.times import HOUR
-from consort.operators.pairing import PING
-from consort.operators.sequences import Sequences
+from consort.operators.fixes import fixes_in_order
 from consort.operators.tracks import INBOUND
 from consort.sources.schemas import SIM, TIME
 
@@ -19,17 +18,16 @@ SLACK_MILES = 5
 CRUISING_MPH = 25
 
 
-def handovers(fixes: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+def handovers(pings: DataFrame) -> DataFrame:
     """Per handover: group, the later time, ``hours``, ``miles`` and whether it is ``impossible``.
 
     Args:
-        fixes: Clean fixes with their ``group_id``.
+        pings: Raw pings with ``loaded_at`` and ``group_id``.
     """
-    packed = fixes.withColumn("fix", F.struct(*PING))
-    timeline = Sequences.of(packed, ["group_id"], TIME, SIM, sized_by=sized_by)
     hours = INBOUND.micros / HOUR
     return (
-        timeline.neighbours(F.col("fix"), previous=-1)
+        fixes_in_order(pings, ["group_id"])
+        .neighbours(F.col("fix"), previous=-1)
         .rows.where(F.col(f"previous.{SIM}") != F.col(SIM))
         .select("group_id", TIME, hours.alias("hours"), INBOUND.miles.alias("miles"))
         .withColumn("impossible", F.col("miles") > SLACK_MILES + CRUISING_MPH * F.col("hours"))

@@ -47,7 +47,7 @@ def group_traits(edition: Edition) -> DataFrame:
     )
     log_miles = F.log10(F.col("miles") + 1)
     spacing = (
-        handovers(edition.member_fixes, sized_by=edition.tagged)
+        handovers(edition.tagged_with_loads)
         .groupBy("group_id")
         .agg(
             F.avg(log_miles).alias("log_miles"),

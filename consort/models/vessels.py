@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from consort.functions.times import midnight, utc_month
 from consort.models.handovers import handovers
 from consort.operators import quantiles
-from consort.operators.fixes import to_fixes
 from consort.operators.periods import report_months
 from consort.plans.edition import Edition
 from consort.settings import PINNED_EDITION, ReportSettings, month_start
@@ -71,14 +70,13 @@ def monthly_features(edition: Edition) -> DataFrame:
     month in which one SIM was silent is judged by the group's past.
     """
     past = edition.loaded_positions.where(F.col(TIME) < midnight(edition.settings.run_month))
-    pings = past.join(edition.members, SIM)
     evidence = {
         "impossible": F.avg(F.col("impossible").cast("double")) - 0.5,
         "mostly_impossible": F.signum(F.avg(F.col("impossible").cast("double")) - 0.5),
         "distance": F.avg(F.log10((F.col("miles") + 1) / (edition.settings.far_miles + 1))),
     }
     observed = (
-        handovers(to_fixes(pings, ["group_id", SIM]), sized_by=pings)
+        handovers(past.join(edition.members, SIM))
         .groupBy("group_id", utc_month(TIME).alias("month"))
         .agg(*[value.alias(name) for name, value in evidence.items()])
     )

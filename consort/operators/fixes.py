@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from consort.functions.geo import is_valid, position, wrap_longitude
 from consort.functions.times import midnight
 from consort.operators.ranking import first_per_key
+from consort.operators.sequences import Sequences
 from consort.sources.schemas import SIM, TIME
 
 # A receiver that has lost its clock reports dates in 1980.
@@ -53,3 +54,19 @@ def to_fixes(positions: DataFrame, keys: Sequence[str] = (SIM,)) -> DataFrame:
     """The preferred accepted ping of each SIM and instant. Other columns are carried along."""
     kept = first_per_key(accepted_pings(positions), [*keys, TIME], repeat_preference())
     return with_wrapped_longitude(kept)
+
+
+def fixes_in_order(positions: DataFrame, keys: Sequence[str] = (SIM,)) -> Sequences:
+    """The same fixes in time order per key, each also packed into a struct column ``fix``.
+
+    With the default key these are the SIMs' tracks. Where a key spans several SIMs, the fixes of
+    one instant are ordered by SIM.
+    """
+    order = [TIME] if SIM in keys else [TIME, SIM]
+    return (
+        Sequences.of(accepted_pings(positions), keys, *order)
+        .without_ties(repeat_preference())
+        .drop("loaded_at")
+        .with_columns(longitude=wrap_longitude(F.col("longitude")))
+        .with_columns(fix=F.struct(*order, "longitude", "latitude"))
+    )

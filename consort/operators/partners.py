@@ -19,9 +19,9 @@ def with_nearest_partner(timeline: Sequences) -> DataFrame:
     Ties go to the earlier fix, then to the higher SIM. The work is linear for any group size.
 
     Args:
-        timeline: Fixes in time order per group, at most one per SIM and instant.
+        timeline: The result of ``fixes_in_order`` by group.
     """
-    fix = F.struct(*PING)
+    fix = F.col("fix")
     same_instant = Window.partitionBy(*timeline.piece).orderBy(TIME).rangeBetween(0, 0)
     runner_up = F.max(F.when(F.col(SIM) != F.col(f"highest.{SIM}"), fix)).over(same_instant)
 

@@ -43,21 +43,17 @@ def route_offsets(fixes: DataFrame, keys: Sequence[str], tile_points: int = TILE
         .groupBy(question)
         .agg(F.min(_box_gap_squared(farthest=True)).alias("reach"))
     )
-
-    def closest(point: Column) -> Column:
-        squares = F.transform("targets", lambda target: _chord_squared(point, target))
-        return F.struct(point["fixes"].alias("fixes"), F.array_min(squares).alias("square"))
-
-    chord = F.sqrt(F.min("closest.square"))
-    miles = 2 * EARTH_RADIUS_MILES * F.asin(F.least(chord / 2, F.lit(1.0)))
+    square = _squared_length([F.col(f"point.{axis}") - F.col(f"target.{axis}") for axis in AXES])
+    miles = 2 * EARTH_RADIUS_MILES * F.asin(F.least(F.sqrt(F.min(square)) / 2, F.lit(1.0)))
     return (
         tiles.join(reaches, [*keys, SIM, "tile"])
         .join(targets, [*keys, PARTNER])
         .where(_box_gap_squared(farthest=False) <= F.col("reach"))
-        .select(*question, F.posexplode(F.transform("points", closest)).alias("point", "closest"))
-        .groupBy(*question, "point")
-        .agg(F.max("closest.fixes").alias("fixes"), miles.alias("offset_miles"))
-        .drop("tile", "point")
+        .select(*question, "targets", F.posexplode("points").alias("number", "point"))
+        .select(*question, "number", "point", F.explode("targets").alias("target"))
+        .groupBy(*question, "number")
+        .agg(F.max("point.fixes").alias("fixes"), miles.alias("offset_miles"))
+        .drop("tile", "number")
     )
 
 
@@ -67,12 +63,15 @@ def _tiles(fixes: DataFrame, keys: Sequence[str], tile_points: int) -> DataFrame
     points = fixes.groupBy(*route, "longitude", "latitude").agg(F.count("*").alias("fixes"))
     on_curve = Sequences.of(checkpointed(points.withColumn("curve", _z_order())), route, "curve")
     along = Window.partitionBy(*on_curve.piece).orderBy("curve", "longitude", "latitude")
-    corners = [edge(axis).alias(f"{edge.__name__}_{axis}") for edge in (F.min, F.max) for axis in AXES]
+    box = F.struct(
+        *[F.min(axis).alias(f"low_{axis}") for axis in AXES],
+        *[F.max(axis).alias(f"high_{axis}") for axis in AXES],
+    )
     return (
         on_curve.frame.withColumn("number", F.ceil(F.row_number().over(along) / tile_points))
         .withColumns(unit_vector(position()))
         .groupBy(*on_curve.piece, "number")
-        .agg(F.struct(*corners).alias("box"), F.collect_list(F.struct(*AXES, "fixes")).alias("points"))
+        .agg(box.alias("box"), F.collect_list(F.struct(*AXES, "fixes")).alias("points"))
         .select(*route, F.xxhash64(*on_curve.piece, "number").alias("tile"), "box", "points")
     )
 
@@ -86,20 +85,20 @@ def _z_order() -> Column:
     return 2 * east + north
 
 
-def _chord_squared(a: Column, b: Column) -> Column:
-    x, y, z = (a[axis] - b[axis] for axis in AXES)
+def _squared_length(vector: Sequence[Column]) -> Column:
+    x, y, z = vector
     return x * x + y * y + z * z
 
 
 def _box_gap_squared(farthest: bool) -> Column:
     """The least, or else the greatest, squared distance between ``box`` and ``target_box``."""
-    start, end = ("min", "max") if farthest else ("max", "min")
-    x, y, z = (
+    start, end = ("low", "high") if farthest else ("high", "low")
+    gaps = [
         F.greatest(
             F.col(f"target_box.{end}_{axis}") - F.col(f"box.{start}_{axis}"),
             F.col(f"box.{end}_{axis}") - F.col(f"target_box.{start}_{axis}"),
             F.lit(0.0),
         )
         for axis in AXES
-    )
-    return x * x + y * y + z * z
+    ]
+    return _squared_length(gaps)

@@ -10,13 +10,17 @@ fall, and if no key is busy the plan is that plain window.
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from consort.operators.ranking import first_per_key
+
 SLICE_ROWS_SETTING = "spark.consort.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 
@@ -83,6 +87,21 @@ class Sequences:
         """Drop rows from the sequences."""
         return replace(self, frame=self.frame.where(condition))
 
+    def without_ties(self, preference: Sequence[Column]) -> Sequences:
+        """Of the rows that agree in key and order, keep the first by ``preference``.
+
+        This shares its shuffle and sort with the steps that follow. Only the rows of busy keys
+        are trimmed beforehand, because no cut can divide a mass of copies.
+        """
+        rows = self.frame
+        if self.is_busy is not None:
+            trimmed = first_per_key(rows.where(self.is_busy), [*self.keys, *self.order], preference)
+            rows = rows.where(~self.is_busy).unionByName(trimmed)
+        window = self._window().orderBy(*self.order, *preference)
+        same = [F.lag(name).over(window).eqNullSafe(F.col(name)) for name in self.order]
+        rows = rows.withColumn("_tied", reduce(operator.and_, same))
+        return replace(self, frame=rows.where(~F.col("_tied")).drop("_tied"))
+
     def neighbours(self, value: Column, **offsets: int) -> Sequences:
         """Add, under each given name, the ``value`` of another row of the same key.
 

@@ -111,6 +111,11 @@ class Edition:
         """Those pings once for each group that their SIM is a member of."""
         return self.tag(self.positions).select("group_id", *PING, *PERIOD)
 
+    @cached_property
+    def tagged_with_loads(self) -> DataFrame:
+        """The same with the time of each ping's load."""
+        return self.tag(self.loaded_positions)
+
     @cached_property
     def report(self) -> DataFrame:
         """The representative pair of every group and period."""
@@ -129,7 +134,7 @@ class Edition:
     @cached_property
     def member_fixes(self) -> DataFrame:
         """The clean fixes of the reported months, once for each group of their SIM."""
-        return to_fixes(self.tag(self.loaded_positions), ["group_id", SIM]).drop("loaded_at")
+        return to_fixes(self.tagged_with_loads, ["group_id", SIM]).drop("loaded_at")
 
     def tag(self, positions: DataFrame) -> DataFrame:
         """Narrow a table or stream of pings to this edition, adding group, month and period."""
@@ -137,7 +142,7 @@ class Edition:
 
     def periods_touched_by(self, condition: Column) -> DataFrame:
         """All tagged pings, with load times, of the group-periods where one meets ``condition``."""
-        tagged = self.tag(self.loaded_positions)
+        tagged = self.tagged_with_loads
         touched = lookup(tagged.where(condition).select(GROUP_PERIOD).distinct())
         return checkpointed(tagged.join(touched, GROUP_PERIOD))
 

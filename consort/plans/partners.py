@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from consort.functions.geo import miles_between, position, position_in
 from consort.functions.times import HOUR, SECOND, micros_between
+from consort.operators.fixes import fixes_in_order
 from consort.operators.pairing import GROUP_PERIOD, PARTNER
 from consort.operators.partners import with_nearest_partner, with_partner_positions
 from consort.operators.periods import PERIOD
 from consort.operators.ranking import first_per_key
 from consort.operators.routes import route_offsets
-from consort.operators.sequences import Sequences
-from consort.operators.tracks import INBOUND, TOP_SPEED_MPH, as_tracks
+from consort.operators.tracks import INBOUND, TOP_SPEED_MPH
 from consort.plans.edition import Edition
 from consort.settings import PINNED_EDITION, ReportSettings
 from consort.sources.readers import Sources
@@ -28,8 +28,7 @@ def nearest_partner_fix(
     spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
 ) -> DataFrame:
     """For every fix of a member, the partner's fix that is nearest in time, at any gap."""
-    edition = Edition(spark, sources, settings)
-    timeline = Sequences.of(edition.member_fixes, ["group_id"], TIME, SIM, sized_by=edition.tagged)
+    timeline = fixes_in_order(Edition(spark, sources, settings).tagged_with_loads, ["group_id"])
     return with_nearest_partner(timeline).select(
         "group_id",
         SIM,
@@ -64,9 +63,8 @@ def member_period_travel(
     spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
 ) -> DataFrame:
     """How far each member and its partner travelled per period; on one vessel the two agree."""
-    edition = Edition(spark, sources, settings)
     keys = ["group_id", SIM, *PERIOD]
-    tracks = as_tracks(edition.member_fixes, keys, sized_by=edition.tagged)
+    tracks = fixes_in_order(Edition(spark, sources, settings).tagged_with_loads, keys)
     too_fast = INBOUND.mph > TOP_SPEED_MPH
     travel = checkpointed(
         tracks.neighbours(F.col("fix"), previous=-1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from consort.functions.times import utc_month
 from consort.operators import tracks
 from consort.operators.components import connected_components
-from consort.operators.fixes import accepted_pings, to_fixes
+from consort.operators.fixes import fixes_in_order
 from consort.operators.pairing import PING
 from consort.operators.thinning import thin_tracks
 from consort.sources.readers import Sources, read_loaded_positions
@@ -21,25 +21,24 @@ BUSY_CELL_STOPS = 2
 
 def track_legs(spark: SparkSession, sources: Sources) -> DataFrame:
     """Time, distance and speed between each SIM's consecutive fixes, however long the silence."""
-    return tracks.legs(tracks.clean_tracks(read_loaded_positions(spark, sources)))
+    return tracks.legs(fixes_in_order(read_loaded_positions(spark, sources)))
 
 
 def suspect_fixes(spark: SparkSession, sources: Sources) -> DataFrame:
     """GPS jumps and frozen receivers, which make SIMs on one vessel look far apart."""
-    judged = tracks.with_faults(tracks.clean_tracks(read_loaded_positions(spark, sources)))
+    judged = tracks.with_faults(fixes_in_order(read_loaded_positions(spark, sources)))
     return judged.rows.where(F.isnotnull("reason")).select(*PING, "reason")
 
 
 def track_stops(spark: SparkSession, sources: Sources) -> DataFrame:
     """Where and for how long each SIM lay still."""
-    return tracks.stops(tracks.clean_tracks(read_loaded_positions(spark, sources)))
+    return tracks.stops(fixes_in_order(read_loaded_positions(spark, sources)))
 
 
 def simplify_tracks(spark: SparkSession, sources: Sources, tolerance_miles: float = 1.0) -> DataFrame:
     """Each SIM's monthly track, thinned for the map to within a tolerance of every fix."""
     positions = read_loaded_positions(spark, sources).withColumn("month", utc_month(TIME))
-    monthly = tracks.as_tracks(to_fixes(positions), [SIM, "month"], accepted_pings(positions))
-    return thin_tracks(monthly, tolerance_miles)
+    return thin_tracks(fixes_in_order(positions, [SIM, "month"]), tolerance_miles)
 
 
 def anchorage_clusters(spark: SparkSession, sources: Sources) -> DataFrame:
