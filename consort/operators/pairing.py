@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from consort.functions.geo import miles_if_valid, point_text, position
 from consort.functions.times import MINUTE, micros_between, shifted, time_bin, whole_units
+from consort.operators.repeats import without_repeats
 from consort.operators.sequences import Sequences
 from consort.sources.schemas import SIM, TIME
 
@@ -64,14 +65,16 @@ def pair_gap() -> Column:
     return F.abs(micros_between("noted_datetime_t1", "noted_datetime_t2"))
 
 
-def band_join(entries: DataFrame, keys: Sequence[str], band_minutes: int) -> DataFrame:
+def band_join(
+    entries: DataFrame, keys: Sequence[str], band_minutes: int, distinct: bool = False
+) -> DataFrame:
     """Pair pings of different SIMs that agree in ``keys`` and lie within the band, inclusive.
 
-    Works on tables and on streams. Repeated pings give repeated pairs.
-
     Args:
-        entries: Pings, with or without coordinates, joined to the result of :func:`bracket`.
+        entries: A table or stream of pings, with or without coordinates, joined to the result of
+            :func:`bracket`.
         keys: Columns that both pings share, ``group_id`` among them.
+        distinct: Drop repeated entries before they meet. Otherwise they give repeated pairs.
 
     Returns:
         The keys and both pings, the higher SIM's first.
@@ -79,16 +82,23 @@ def band_join(entries: DataFrame, keys: Sequence[str], band_minutes: int) -> Dat
     band = band_minutes * MINUTE
     width = max(2 * band, 1)
     reached = F.sequence(*[time_bin(shifted(TIME, end), width) for end in (-band, band)])
+    ping = [column for column in PING if column in entries.columns]
 
     def side(upper: bool, names: Sequence[str], bins: Column) -> DataFrame:
-        rows = entries.where(F.col("upper") == upper).withColumn("bin", bins)
-        ping = [column for column in PING if column in entries.columns]
-        return rows.select(*keys, "match", "bin", *ping).withColumnsRenamed(dict(zip(PING, names)))
-
+        # On a stream each side needs a state of its own: a shared one would not see the
+        # watermark on the second side, and would never expire there.
+        rows = entries.where(F.col("upper") == upper).select(*keys, "match", *ping)
+        rows = without_repeats(rows) if distinct else rows
+        return rows.withColumn("bin", bins).withColumnsRenamed(dict(zip(PING, names)))
+
+    in_band = pair_gap() <= band
+    if entries.isStreaming:
+        # The same test in the slower form from which Spark learns when join state may expire.
+        time, reach = F.col("noted_datetime_t1"), F.make_interval(mins=F.lit(band_minutes))
+        in_band = F.col("noted_datetime_t2").between(time - reach, time + reach)
     first = side(True, FIRST_PING, F.explode(reached))
     second = side(False, SECOND_PING, time_bin(TIME, width))
-    pairs = first.join(second, [*keys, "match", "bin"])
-    return pairs.where(pair_gap() <= band).drop("match", "bin")
+    return first.join(second, [*keys, "match", "bin"]).where(in_band).drop("match", "bin")
 
 
 def for_each_other_sim(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:

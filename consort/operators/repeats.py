@@ -1,0 +1,17 @@
+"""Dropping repeated rows, with the same result on a table and on a stream."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """Each distinct row once. Null equals null, NaN equals NaN and zero has no sign."""
+    if rows.isStreaming:
+        # A stream's state compares bytes, in which there are two zeros and many NaNs.
+        doubles = [name for name, kind in rows.dtypes if kind == "double"]
+        rows = rows.withColumns({name: F.nanvl(F.col(name) + 0.0, F.lit(math.nan)) for name in doubles})
+    return rows.dropDuplicates()

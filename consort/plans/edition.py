@@ -154,6 +154,6 @@ class Edition:
         return representative_pairs(tagged, keys, self.settings.band_minutes, sized_by)
 
     def distinct_pairs(self, pings: DataFrame, matches: DataFrame) -> DataFrame:
-        """The distinct pairs of any labelled pings. Repeats are dropped before they can meet."""
-        entries = pings.join(matches, SIM).distinct()
-        return with_gap_and_miles(band_join(entries, GROUP_PERIOD, self.settings.band_minutes))
+        """The distinct pairs of any table or stream of labelled pings, with gap and distance."""
+        entries, band = pings.join(matches, SIM), self.settings.band_minutes
+        return with_gap_and_miles(band_join(entries, GROUP_PERIOD, band, distinct=True))

@@ -81,7 +81,7 @@ def edge_crossing_pairs(
         for side in ("_t1", "_t2")
     )
     return (
-        pairing.band_join(entries.distinct(), ["group_id"], settings.band_minutes)
+        pairing.band_join(entries, ["group_id"], settings.band_minutes, distinct=True)
         .withColumns({"earlier": F.least(first, second), "later": F.greatest(first, second)})
         .withColumns(period_labels("later.time", settings))
         .where(F.col("earlier.time") < midnight(bounds["first_day"]))

@@ -70,8 +70,8 @@ def join_interval(
 ) -> DataFrame:
     """The times at which two SIMs of a group reported within the band, across period edges too."""
     edition = Edition(spark, sources, settings)
-    entries = edition.pings.select(SIM, TIME).join(edition.matches, SIM).distinct()
-    return pairing.band_join(entries, ["group_id"], settings.band_minutes)
+    entries = edition.pings.select(SIM, TIME).join(edition.matches, SIM)
+    return pairing.band_join(entries, ["group_id"], settings.band_minutes, distinct=True)
 
 
 def rank_pairs(

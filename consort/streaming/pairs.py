@@ -3,33 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from consort.operators.loads import is_on_time
-from consort.operators.pairing import GROUP_PERIOD, PING, band_join, with_gap_and_miles
 from consort.operators.periods import label_periods
 from consort.plans.edition import Edition
 from consort.settings import PINNED_EDITION, ReportSettings
 from consort.sources.readers import Sources
-from consort.sources.schemas import SIM, declared_schema
+from consort.sources.schemas import declared_schema
 from consort.sources.scratch import new_folder
 from consort.streaming.job import StreamJob, on_time
-from consort.streaming.pings import without_repeats
 from consort.streaming.replay import replay
 
 
 def pair_stream(pings: DataFrame, edition: Edition) -> DataFrame:
     """Each distinct pair of on-time pings, with gap and distance, as soon as both have arrived."""
-    band = edition.settings.band_minutes
-    labelled = label_periods(on_time(pings).select(PING), edition.settings)
-    entries = without_repeats(labelled.join(edition.matches, SIM))
-    # Spark only expires a join's state if it finds the time limit written with intervals. The
-    # extra hour keeps this looser than the exact test even where the session's clocks change.
-    slack = F.expr(f"INTERVAL {band + 60} MINUTES")
-    first, second = F.col("noted_datetime_t1"), F.col("noted_datetime_t2")
-    pairs = band_join(entries, GROUP_PERIOD, band).where(second.between(first - slack, first + slack))
-    return with_gap_and_miles(pairs)
+    return edition.distinct_pairs(label_periods(on_time(pings), edition.settings), edition.matches)
 
 
 class Pairs(StreamJob):

@@ -10,6 +10,7 @@ from consort.operators.fixes import accepted_pings, repeat_preference, with_wrap
 from consort.operators.pairing import PING
 from consort.operators.periods import PERIOD
 from consort.operators.ranking import first_per_key
+from consort.operators.repeats import without_repeats
 from consort.plans.edition import Edition
 from consort.settings import PINNED_EDITION, ReportSettings
 from consort.sources.readers import Sources, read_loaded_positions
@@ -20,15 +21,6 @@ from consort.streaming.job import StreamJob
 from consort.streaming.replay import replay
 
 
-def without_repeats(pings: DataFrame) -> DataFrame:
-    """Pass on each distinct row of a stream once.
-
-    A stream's state compares bytes, so the two zeros and the many NaNs are first made one.
-    """
-    plain = {name: F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) for name in ("longitude", "latitude")}
-    return pings.withColumns(plain).dropDuplicates()
-
-
 class MemberPings(StreamJob):
     """Appends each distinct ping of a member, with group and period, to a table by month.
 
