@@ -161,7 +161,8 @@ def _backfill(edition: Edition, args: Namespace) -> None:
     """Add the editions from the first run's month through the run date's to a history table."""
     spark, settings = edition.spark, edition.settings
     first, last = args.first_run, settings.run_date
-    _report("editions", backfill(spark, edition.sources, args.target, first, last, settings, args.redo))
+    written = backfill(spark, edition.sources, args.target, first, last, settings, args.redo)
+    _report("editions", written)
 
 
 def _build(edition: Edition, args: Namespace) -> None:

@@ -30,7 +30,9 @@ def refresh(
     """
     report = pair_report(spark, sources, settings or ReportSettings()).drop(*PERIOD)
     if strict:
-        report = report.withColumns({name: _checked(name) for name in ("latitude_t1", "latitude_t2")})
+        report = report.withColumns(
+            {name: _checked(name) for name in ("latitude_t1", "latitude_t2")}
+        )
     table = published_table(spark, target) if isinstance(target, str) else target
     table.replace(report)
 

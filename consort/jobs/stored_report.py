@@ -9,10 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from consort.functions.times import midnight_micros, utc_date
+from consort.functions.times import midnight_micros, shifted, utc_date
 from consort.operators.changes import compare_versions
 from consort.operators.loads import end_of_loads, loaded_before
-from consort.operators.lookups import lookup
+from consort.operators.lookups import Lookup
 from consort.operators.pairing import GROUP_PERIOD, PAIR
 from consort.operators.ranking import first_per_key
 from consort.operators.representative import pair_preference
@@ -20,7 +20,7 @@ from consort.plans.edition import Edition
 from consort.settings import PINNED_EDITION, ReportSettings
 from consort.sources.readers import Sources
 from consort.sources.schemas import SIM
-from consort.sources.scratch import new_folder
+from consort.sources.scratch import checkpointed, new_folder
 from consort.sources.tables import VersionedTable
 
 
@@ -39,7 +39,7 @@ def keep_better_pairs(
     """
     contest = candidates.withColumn("is_new", F.lit(True))
     if table.exists():
-        contest = contest.unionByName(table.read(months).withColumn("is_new", F.lit(False)))
+        contest = table.read(months).withColumn("is_new", F.lit(False)).unionByName(contest)
     winners = first_per_key(contest, GROUP_PERIOD, [*pair_preference(), "is_new"])
     table.update(winners.drop("is_new"), drop_months=months, **progress)
 
@@ -71,29 +71,34 @@ class StoredReport:
             applied_days=[],
         )
 
-    def merge_late_pings(self, edition: Edition, through: date = date.max) -> list[date]:
+    def merge_late_pings(self, edition: Edition) -> list[date]:
         """Apply the pings loaded since the last run, one batch per UTC day, oldest first.
 
+        The source is read for all pending days together. For each day, the group-periods that it
+        touches are judged again from the pings loaded by its end.
+
         Returns:
             The days that this run applied. Each is recorded together with its rows.
         """
         self._expect_edition(edition.settings.run_month)
-        progress = self.rows.progress()
-        is_new = ~loaded_before(progress["loads_end"])
-        pings = edition.periods_touched_by(is_new).withColumn("day", utc_date("loaded_at"))
-        batches = (
-            pings.where(is_new & (F.col("day") <= through))
-            .groupBy("day")
-            .agg(F.unix_micros(F.max("loaded_at")) + 1, F.collect_set("month"))
+        progress, pings = self.rows.progress(), edition.tagged_with_loads
+        touched = Lookup(
+            pings.where(~loaded_before(progress["loads_end"]))
+            .groupBy(*GROUP_PERIOD, utc_date("loaded_at").alias("changed_on"))
+            .agg(shifted(F.max("loaded_at"), 1).alias("loads_end"))
+        )
+        known = touched.join_to(pings, GROUP_PERIOD).where(loaded_before(F.col("loads_end")))
+        candidates = checkpointed(edition.choose_pairs(known, [*GROUP_PERIOD, "changed_on"]))
+        batches = touched.rows.groupBy("changed_on").agg(
+            F.unix_micros(F.max("loads_end")), F.collect_set("month")
         )
+
         applied: list[date] = []
         for day, end, months in sorted(batches.collect()):
-            batch = pings.where(is_new & (F.col("day") == day)).select(GROUP_PERIOD)
-            affected = pings.where(loaded_before(end)).join(batch, GROUP_PERIOD, "semi")
-            candidates = _changed_on(edition.choose_pairs(affected, sized_by=pings), day)
             applied.append(day)
             days = sorted({*progress["applied_days"], *map(str, applied)})
-            keep_better_pairs(self.rows, candidates, months, loads_end=end, applied_days=days)
+            of_day = candidates.where(F.col("changed_on") == day)
+            keep_better_pairs(self.rows, of_day, months, loads_end=end, applied_days=days)
         return applied
 
     def roll_over(self, edition: Edition) -> DataFrame:
@@ -112,19 +117,22 @@ class StoredReport:
             log, change = self.changes.read([run_month]), F.col("change_type")
             months = months_of(log.where(change != "kept"))
             rows = log.where(F.col("month").isin(months) & (change != "deleted"))
-            self.rows.update(rows.drop("change_type", "run_month"), months, run_month=str(run_month))
+            rows = rows.drop("change_type", "run_month")
+            self.rows.update(rows, drop_months=months, run_month=str(run_month))
         return self.changes.read([run_month]).drop("run_month", "changed_on")
 
     def _change_log(self, edition: Edition) -> DataFrame:
         settings = edition.settings
         former = self.members.read([settings.snapshot_month]).drop("run_month")
-        listings = former.unionByName(edition.members).groupBy("group_id", SIM).count()
-        changed = lookup(listings.where(F.col("count") == 1).select("group_id").distinct())
+        listings = former.unionByName(edition.members.rows).groupBy("group_id", SIM).count()
+        movers = listings.where(F.col("count") == 1)
+        changed = Lookup(movers.select("group_id", F.lit(True).alias("changed")).distinct())
 
-        pings = edition.tagged.join(changed.withColumn("changed", F.lit(True)), "group_id", "left")
+        pings = changed.join_to(edition.tagged, ["group_id"], "left")
         needed = pings.where(F.col("changed") | (F.col("month") == settings.snapshot_month))
         old = self.rows.read()
-        reused = old.where(F.col("month") >= settings.first_month).join(changed, "group_id", "anti")
+        unexpired = old.where(F.col("month") >= settings.first_month)
+        reused = unexpired.join(changed.rows, "group_id", "anti")
         new = reused.unionByName(_changed_on(edition.choose_pairs(needed), None))
 
         is_rewritten = F.col("change_type").isin("inserted", "updated")
@@ -137,7 +145,8 @@ class StoredReport:
     def _store_members(self, edition: Edition) -> None:
         # Products keep no history, so an edition's members cannot be worked out again later.
         run_month = edition.settings.run_month
-        self.members.update(edition.members.withColumn("run_month", F.lit(run_month)), [run_month])
+        members = edition.members.rows.withColumn("run_month", F.lit(run_month))
+        self.members.update(members, drop_months=[run_month])
 
     def _expect_edition(self, run_month: date) -> None:
         stored = self.rows.progress().get("run_month")

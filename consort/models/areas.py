@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consort.functions.geo import AXES, position, unit_vector
@@ -53,15 +53,13 @@ def learn_centres(points: DataFrame, count: int, seed: int) -> DataFrame:
 
 def with_nearest_centre(points: DataFrame, centres: DataFrame) -> DataFrame:
     """Add each point's ``area_id``, that area's centre and the ``squared_distance`` to it."""
-    candidates = F.transform(
-        "centres",
-        lambda centre: F.struct(
-            sum((F.col(axis) - centre[name]) ** 2 for axis, name in zip(AXES, CENTRE)).alias("square"),
-            centre.alias("centre"),
-        ),
-    )
+
+    def measured(centre: Column) -> Column:
+        square = sum((F.col(axis) - centre[name]) ** 2 for axis, name in zip(AXES, CENTRE))
+        return F.struct(square.alias("squared_distance"), centre.alias("centre"))
+
     return (
         points.withColumn("centres", centres.agg(F.collect_list(F.struct("*"))).scalar())
-        .withColumn("nearest", F.array_min(candidates))
-        .select(*points.columns, "nearest.centre.*", F.col("nearest.square").alias("squared_distance"))
+        .withColumn("nearest", F.array_min(F.transform("centres", measured)))
+        .select(*points.columns, "nearest.centre.*", "nearest.squared_distance")
     )

@@ -8,6 +8,7 @@ weights, so the model is the same on every heading, across the antimeridian and
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.ml.functions import array_to_vector
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 
 from consort.functions import geo
 from consort.functions.geo import AXES, EARTH_RADIUS_MILES
-from consort.functions.times import HOUR, micros_between, midnight, within_days
+from consort.functions.times import HOUR, midnight, within_days
 from consort.operators.fixes import fixes_in_order
 from consort.operators.pairing import PING
 from consort.operators.sequences import Sequences
-from consort.operators.tracks import TOP_SPEED_MPH
+from consort.operators.tracks import TOP_SPEED_MPH, Leg
 from consort.settings import PINNED_EDITION, ReportSettings
 from consort.sources.readers import Sources, read_loaded_positions
 from consort.sources.schemas import SIM, TIME
@@ -31,7 +32,8 @@ HORIZON_HOURS = (1, 6)
 
 _EARLIER = ["previous", "second_last", "third_last", "fourth_last"]
 _LEGS = ["last_leg", "second_last_leg", "third_last_leg"]
-_LEG_HOURS = [0, 0.05, 1, 8, 32, float("inf")]
+_LEG_HOUR_CUTS = [0.05, 1, 8, 32]
+_SLOTS_PER_LEG = len(_LEG_HOUR_CUTS) + 1
 _REWEIGHTINGS = 2
 _CLOSE_ENOUGH_MILES = 0.5
 
@@ -65,21 +67,23 @@ def next_position_forecast(
 def forecast_cases(tracks: Sequences) -> DataFrame:
     """The fixes within the horizon of the ``previous`` one, with what was known before them.
 
-    Each earlier leg is a struct of its length in ``hours`` and of the miles per axis that its
-    velocity covers until the fix. A leg that is missing or impossibly fast covers none.
+    Each earlier leg is a struct of the miles per axis that its velocity covers until the fix, and
+    of the ``slot`` of its weight in the model. It is null if it is missing or impossibly fast.
     """
     offsets = {name: -back for back, name in enumerate(_EARLIER, start=1)}
-    horizon = micros_between(f"previous.{TIME}", TIME) / HOUR
+    horizon = Leg("previous", "fix").micros / HOUR
     cases = tracks.neighbours(F.col("fix"), **offsets).rows.where(horizon.between(*HORIZON_HOURS))
     cases = cases.withColumns({f"{name}_at": _in_space(name) for name in ["fix", *_EARLIER]})
 
     legs = {}
-    for leg, (end, start) in zip(_LEGS, pairwise(_EARLIER)):
-        hours = micros_between(f"{start}.{TIME}", f"{end}.{TIME}") / HOUR
-        moves = [F.col(f"{end}_at.{axis}") - F.col(f"{start}_at.{axis}") for axis in AXES]
-        onward = [(move * horizon / hours).alias(axis) for axis, move in zip(AXES, moves)]
-        plausible = _length(moves) <= TOP_SPEED_MPH * hours
-        legs[leg] = F.when(plausible, F.struct(hours.alias("hours"), *onward))
+    for number, (end, start) in enumerate(pairwise(_EARLIER)):
+        leg = Leg(start, end)
+        hours = leg.micros / HOUR
+        slot = number * _SLOTS_PER_LEG + sum((hours > cut).cast("int") for cut in _LEG_HOUR_CUTS)
+        moves = {axis: F.col(f"{end}_at.{axis}") - F.col(f"{start}_at.{axis}") for axis in AXES}
+        onward = [(move * horizon / hours).alias(axis) for axis, move in moves.items()]
+        is_plausible = leg.mph <= TOP_SPEED_MPH
+        legs[_LEGS[number]] = F.when(is_plausible, F.struct(slot.alias("slot"), *onward))
     return cases.withColumns(legs).select(*PING, "previous", "fix_at", "previous_at", *_LEGS)
 
 
@@ -89,23 +93,12 @@ def train(cases: DataFrame) -> LinearRegressionModel:
     Departures and turns give huge misses that nothing foretells. Weighting each case by the
     inverse of its current miss keeps them from dragging the fit.
     """
-    learner = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal")
-    # One case without motion says nothing, but keeps the fit defined if there is no other.
-    at_rest = cases.sparkSession.range(1).select(
-        F.array_repeat(F.lit(0.0), len(_features("x"))).alias("features"),
-        F.lit(0.0).alias("label"),
-        F.lit(1.0).alias("weight"),
+    learner = LinearRegression(
+        weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal"
     )
-    per_axis = [
-        F.struct(F.array(*_features(axis)).alias("features"), _miss(axis, None).alias("label"))
-        for axis in AXES
-    ]
     model = None
     for _ in range(_REWEIGHTINGS):
-        miles = F.greatest(_length([_miss(axis, model) for axis in AXES]), F.lit(_CLOSE_ENOUGH_MILES))
-        rows = cases.withColumn("weight", 1 / miles).select(F.inline(F.array(*per_axis)), "weight")
-        rows = rows.unionByName(at_rest).withColumn("features", array_to_vector(F.col("features")))
-        model = learner.fit(rows)
+        model = learner.fit(_training_rows(cases, model))
     return model
 
 
@@ -125,27 +118,40 @@ def _in_space(fix: str) -> Column:
     return F.struct(*[(value * EARTH_RADIUS_MILES).alias(axis) for axis, value in vector.items()])
 
 
-def _length(vector: list[Column]) -> Column:
-    return F.sqrt(sum(part * part for part in vector))
-
-
-def _features(axis: str) -> list[Column]:
-    """Each leg's onward miles, in the one slot that matches the leg's duration."""
-    features = []
-    for leg in _LEGS:
-        hours, miles = F.col(f"{leg}.hours"), F.col(f"{leg}.{axis}")
-        for least, most in pairwise(_LEG_HOURS):
-            features.append(F.when((hours > least) & (hours <= most), miles).otherwise(0.0))
-    return features
+def _expected(axis: str, model: LinearRegressionModel | None) -> Column:
+    """One coordinate of the prediction; without a model, that of plain dead reckoning."""
+    moves = [F.col(f"{_LEGS[0]}.{axis}")]
+    if model is not None:
+        weights = F.lit(model.coefficients.toArray().tolist())
+        moves += [F.col(f"{leg}.{axis}") * F.get(weights, F.col(f"{leg}.slot")) for leg in _LEGS]
+    return F.col(f"previous_at.{axis}") + sum(F.coalesce(move, F.lit(0.0)) for move in moves)
 
 
-def _expected(axis: str, model: LinearRegressionModel | None) -> Column:
-    reckoned = F.col(f"previous_at.{axis}") + F.coalesce(f"{_LEGS[0]}.{axis}", F.lit(0.0))
-    if model is None:
-        return reckoned
-    weights = model.coefficients.toArray().tolist()
-    return reckoned + sum(feature * weight for feature, weight in zip(_features(axis), weights))
+def _training_rows(cases: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
+    """One row per case and axis: the legs' moves in their slots, and what dead reckoning missed."""
 
+    def miss(axis: str, by: LinearRegressionModel | None) -> Column:
+        return F.col(f"fix_at.{axis}") - _expected(axis, by)
 
-def _miss(axis: str, model: LinearRegressionModel | None) -> Column:
-    return F.col(f"fix_at.{axis}") - _expected(axis, model)
+    miles = reduce(F.hypot, [miss(axis, model) for axis in AXES])
+    per_axis = [
+        F.struct(
+            miss(axis, None).alias("label"), *[F.col(f"{leg}.{axis}").alias(leg) for leg in _LEGS]
+        )
+        for axis in AXES
+    ]
+    rows = cases.select(
+        (1 / F.greatest(miles, F.lit(_CLOSE_ENOUGH_MILES))).alias("weight"),
+        *[F.col(f"{leg}.slot").alias(f"{leg}_slot") for leg in _LEGS],
+        F.inline(F.array(*per_axis)),
+    )
+    # One case without motion says nothing, but keeps the fit defined if there is no other.
+    at_rest = cases.sparkSession.sql("SELECT 1D AS weight, 0D AS label")
+    owners = [leg for leg in _LEGS for _ in range(_SLOTS_PER_LEG)]
+    features = [
+        F.when(F.col(f"{leg}_slot") == slot, F.col(leg)).otherwise(0.0)
+        for slot, leg in enumerate(owners)
+    ]
+    return rows.unionByName(at_rest, allowMissingColumns=True).select(
+        "weight", "label", array_to_vector(F.array(*features)).alias("features")
+    )

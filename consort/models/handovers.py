@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from consort.functions.times import HOUR
-from consort.operators.fixes import fixes_in_order
+from consort.operators.sequences import Sequences
 from consort.operators.tracks import INBOUND
 from consort.sources.schemas import SIM, TIME
 
@@ -18,16 +18,15 @@ SLACK_MILES = 5
 CRUISING_MPH = 25
 
 
-def handovers(pings: DataFrame) -> DataFrame:
+def handovers(timeline: Sequences) -> DataFrame:
     """Per handover: group, the later time, ``hours``, ``miles`` and whether it is ``impossible``.
 
     Args:
-        pings: Raw pings with ``loaded_at`` and ``group_id``.
+        timeline: The result of ``fixes_in_order`` by group.
     """
     hours = INBOUND.micros / HOUR
     return (
-        fixes_in_order(pings, ["group_id"])
-        .neighbours(F.col("fix"), previous=-1)
+        timeline.neighbours(F.col("fix"), previous=-1)
         .rows.where(F.col(f"previous.{SIM}") != F.col(SIM))
         .select("group_id", TIME, hours.alias("hours"), INBOUND.miles.alias("miles"))
         .withColumn("impossible", F.col("miles") > SLACK_MILES + CRUISING_MPH * F.col("hours"))

@@ -47,7 +47,7 @@ def group_traits(edition: Edition) -> DataFrame:
     )
     log_miles = F.log10(F.col("miles") + 1)
     spacing = (
-        handovers(edition.tagged_with_loads)
+        handovers(edition.member_fixes_by("group_id"))
         .groupBy("group_id")
         .agg(
             F.avg(log_miles).alias("log_miles"),
@@ -72,7 +72,9 @@ def rank_outliers(traits: DataFrame, key: str) -> DataFrame:
         spread = max((high - low) / _DECILE_RANGE, _LEAST_SPREAD)
         deviations[name] = F.coalesce(F.abs(F.col(name) - centre) / spread, F.lit(0.0))
 
-    named = [F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in deviations.items()]
+    named = [
+        F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in deviations.items()
+    ]
     scored = traits.withColumns(
         {
             "score": F.sqrt(sum(size * size for size in deviations.values())),
@@ -80,5 +82,6 @@ def rank_outliers(traits: DataFrame, key: str) -> DataFrame:
         }
     )
     one_list = scored.withColumns({"list": F.lit(0), "place": -F.col("score")})
-    ranked = Sequences.of(one_list, ["list"], "place", key).running_total(F.lit(1), "list_rank", "size")
+    in_order = Sequences.of(one_list, ["list"], "place", key)
+    ranked = in_order.running_total(F.lit(1), "list_rank", "size")
     return ranked.rows.select("list_rank", key, "score", "main_reason", *names)

@@ -72,7 +72,9 @@ def fit_regimes(values: DataFrame) -> DataFrame:
     for number, (mean, sd, weight) in enumerate(parts, start=1):
         regime = F.lit(number).cast("long").alias("regime")
         fitted = {"weight": weight, "log_mean": mean, "log_sd": sd}
-        regimes.append(F.struct(regime, *[F.lit(value).alias(name) for name, value in fitted.items()]))
+        regimes.append(
+            F.struct(regime, *[F.lit(value).alias(name) for name, value in fitted.items()])
+        )
         surprise = ((F.col("x") - mean) / sd) ** 2 / 2 + float(np.log(sd / weight))
         surprises.append(F.struct(surprise.alias("surprise"), regime))
     assigned = values.groupBy(F.least(*surprises)["regime"].alias("regime"))

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from consort.functions.times import midnight, utc_month
 from consort.models.handovers import handovers
 from consort.operators import quantiles
+from consort.operators.fixes import fixes_in_order
 from consort.operators.periods import report_months
 from consort.plans.edition import Edition
 from consort.settings import PINNED_EDITION, ReportSettings, month_start
 from consort.sources.readers import Sources, read_source
-from consort.sources.schemas import SIM, TIME
+from consort.sources.schemas import TIME
 from consort.sources.scratch import checkpointed, new_folder
 
 GROUP_MONTH = ["group_id", "month"]
@@ -76,7 +77,7 @@ def monthly_features(edition: Edition) -> DataFrame:
         "distance": F.avg(F.log10((F.col("miles") + 1) / (edition.settings.far_miles + 1))),
     }
     observed = (
-        handovers(past.join(edition.members, SIM))
+        handovers(fixes_in_order(edition.members.join_to(past), ["group_id"]))
         .groupBy("group_id", utc_month(TIME).alias("month"))
         .agg(*[value.alias(name) for name, value in evidence.items()])
     )
@@ -100,7 +101,8 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
     """
     width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
     prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), width)).alias("features"), F.col("id").alias("label")
+        array_to_vector(F.array_repeat(F.lit(0.0), width)).alias("features"),
+        F.col("id").alias("label"),
     )
     learner = LogisticRegression(regParam=0.05, tol=1e-4)
     return learner.fit(checkpointed(examples.select(prior.columns).unionByName(prior)))
@@ -116,10 +118,11 @@ def quality(scores: DataFrame) -> DataFrame:
     count, ones, score = F.col("count"), F.col("ones"), F.col("score")
     positives, negatives = F.sum(ones).cast("double"), F.sum(count - ones)
     rank_sum = F.sum(ones * (F.col("at_most") - (count - 1) / 2))
+    well_ordered = rank_sum - positives * (positives + 1) / 2
     squared_error = F.sum(ones * (1 - score) ** 2 + (count - ones) * score**2)
     return ranked.groupBy("split_name").agg(
         F.sum(count).alias("examples"),
         F.sum(ones).alias("positives"),
-        F.try_divide(rank_sum - positives * (positives + 1) / 2, positives * negatives).alias("roc_area"),
+        F.try_divide(well_ordered, positives * negatives).alias("roc_area"),
         (squared_error / F.sum(count)).alias("brier_score"),
     )

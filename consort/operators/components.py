@@ -38,7 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         joined = merges.pop().join(later, "parent", "left")
         roots = joined.select("node", F.coalesce("root", "parent").alias("parent"))
     roots = checkpointed(roots)
-    summary = roots.groupBy("parent").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    summary = roots.groupBy("parent").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return roots.join(checkpointed(summary), "parent").drop("parent")
 
 
@@ -53,8 +55,8 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id"))
         for end in ("low", "high")
     ]
-    offers = edges.select(F.explode(F.array("low", "high")).alias("node"), F.least(*bids).alias("bid"))
-    return offers.groupBy("node").agg(F.min("bid")["id"].alias("parent"))
+    ends = edges.withColumn("node", F.explode(F.array("low", "high")))
+    return ends.groupBy("node").agg(F.min(F.least(*bids))["id"].alias("parent"))
 
 
 def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:

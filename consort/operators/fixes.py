@@ -12,6 +12,7 @@ from consort.functions.geo import is_valid, position, wrap_longitude
 from consort.functions.times import midnight
 from consort.operators.ranking import first_per_key
 from consort.operators.sequences import Sequences
+from consort.operators.skew import Probe
 from consort.sources.schemas import SIM, TIME
 
 # A receiver that has lost its clock reports dates in 1980.
@@ -56,7 +57,9 @@ def to_fixes(positions: DataFrame, keys: Sequence[str] = (SIM,)) -> DataFrame:
     return with_wrapped_longitude(kept)
 
 
-def fixes_in_order(positions: DataFrame, keys: Sequence[str] = (SIM,)) -> Sequences:
+def fixes_in_order(
+    positions: DataFrame, keys: Sequence[str] = (SIM,), probe: Probe | None = None
+) -> Sequences:
     """The same fixes in time order per key, each also packed into a struct column ``fix``.
 
     With the default key these are the SIMs' tracks. Where a key spans several SIMs, the fixes of
@@ -64,7 +67,7 @@ def fixes_in_order(positions: DataFrame, keys: Sequence[str] = (SIM,)) -> Sequen
     """
     order = [TIME] if SIM in keys else [TIME, SIM]
     return (
-        Sequences.of(accepted_pings(positions), keys, *order)
+        Sequences.of(accepted_pings(positions), keys, *order, probe=probe)
         .without_ties(repeat_preference())
         .drop("loaded_at")
         .with_columns(longitude=wrap_longitude(F.col("longitude")))

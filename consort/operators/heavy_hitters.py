@@ -34,7 +34,8 @@ def heavy_hitters(rows: DataFrame, key: str, item: str, share: float) -> DataFra
                 # A last row without an item carries the number of all rows.
                 names = pa.array([*kept.field(0).to_pylist(), None], items.type)
                 numbers = pa.array([*kept.field(1).to_pylist(), len(items)], pa.int64())
-                yield pa.record_batch([pa.repeat(value, len(names)), names, numbers], [key, item, "n"])
+                keys = pa.repeat(value, len(names))
+                yield pa.record_batch({key: keys, item: names, "n": numbers})
 
     narrow = rows.select(key, item)
     summaries = narrow.mapInArrow(summarise, narrow.schema.toNullable().add("n", "long"))

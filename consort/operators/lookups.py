@@ -1,11 +1,15 @@
-"""Preparing the smaller side of a join with the ping table."""
+"""Joining the pings with a much smaller table that still grows with the fleet."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from consort.operators.skew import find_busy_keys
+from consort.sources.schemas import SIM, TIME
 from consort.sources.scratch import checkpointed
 
 BROADCAST_BYTES_SETTING = "spark.consort.broadcastBytes"
@@ -13,19 +17,46 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _FIXED_WIDTH = (T.IntegralType, T.DoubleType, T.BooleanType, T.DateType, T.TimestampType)
 _BYTES_PER_FIELD = 8
+_MAX_SALTS = 1024
+_SALT = "_salt"
 
 
-def lookup(rows: DataFrame) -> DataFrame:
-    """Compute a table of fixed-width columns once, and broadcast it if it proves small.
+class Lookup:
+    """A table of fixed-width columns that is computed once and measured before it is joined.
 
     Spark cannot foresee the size of a derived table, so it would shuffle all pings before it
-    learns that it need not. A table beyond the limit gets a shuffle join. Because it is stored,
-    both sides of that join are plain shuffles, which is the shape in which adaptive execution
-    splits the partition of a hot key.
+    learns that it need not.
+
+    Attributes:
+        rows: The stored table.
+        is_small: Whether it is within the broadcast limit.
     """
-    if not all(isinstance(field.dataType, _FIXED_WIDTH) for field in rows.schema):
-        raise TypeError("the size of a lookup is only known if all its columns have a fixed width")
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    stored = checkpointed(rows)
-    size = stored.count() * (len(stored.columns) + 1) * _BYTES_PER_FIELD
-    return F.broadcast(stored) if size <= limit else stored
+
+    def __init__(self, rows: DataFrame) -> None:
+        if not all(isinstance(field.dataType, _FIXED_WIDTH) for field in rows.schema):
+            raise TypeError("the size of a lookup is only known if its columns have a fixed width")
+        limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        self.rows = checkpointed(rows)
+        self.is_small = self.rows.count() * (len(rows.columns) + 1) * _BYTES_PER_FIELD <= int(limit)
+
+    def join_to(
+        self, pings: DataFrame, on: Sequence[str] = (SIM,), how: str = "inner"
+    ) -> DataFrame:
+        """``pings`` joined with this table: by broadcast if it is small, else by a salted shuffle.
+
+        Args:
+            how: 'inner', or a kind of left join.
+        """
+        if self.is_small:
+            return pings.join(F.broadcast(self.rows), list(on), how)
+        busy = None if pings.isStreaming else find_busy_keys(pings, on, TIME)
+        if busy is None:
+            return pings.join(self.rows, list(on), how)
+
+        # Only busy keys are salted, so the table hardly grows. Copies of one ping share a salt,
+        # but since no later step can reuse this partitioning, adaptive execution may split them.
+        salts = min(busy.slices, _MAX_SALTS)
+        one = F.when(busy.condition, F.pmod(F.hash(TIME), F.lit(salts))).otherwise(0)
+        every = F.sequence(F.lit(0), F.when(busy.condition, salts - 1).otherwise(0))
+        repeated = self.rows.withColumn(_SALT, F.explode(every))
+        return pings.withColumn(_SALT, one).join(repeated, [*on, _SALT], how).drop(_SALT)

@@ -13,5 +13,7 @@ def without_repeats(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         # A stream's state compares bytes, in which there are two zeros and many NaNs.
         doubles = [name for name, kind in rows.dtypes if kind == "double"]
-        rows = rows.withColumns({name: F.nanvl(F.col(name) + 0.0, F.lit(math.nan)) for name in doubles})
+        rows = rows.withColumns(
+            {name: F.nanvl(F.col(name) + 0.0, F.lit(math.nan)) for name in doubles}
+        )
     return rows.dropDuplicates()

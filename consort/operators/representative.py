@@ -24,6 +24,7 @@ from consort.operators.pairing import (
 )
 from consort.operators.ranking import first_per_key
 from consort.operators.sequences import Sequences
+from consort.operators.skew import Probe
 from consort.sources.schemas import SIM, TIME
 from consort.sources.scratch import checkpointed
 
@@ -42,16 +43,16 @@ def pair_preference() -> list[Column]:
 
 
 def representative_pairs(
-    tagged: DataFrame, keys: Sequence[str], band_minutes: int, sized_by: DataFrame | None = None
+    tagged: DataFrame, keys: Sequence[str], band_minutes: int, probe: Probe | None = None
 ) -> DataFrame:
     """The best pair of every value of ``keys`` that has one, with its gap and distance.
 
     Args:
         tagged: Pings with the key columns, usually group, month and period. Repeats do no harm.
-        sized_by: A superset of the pings that is cheaper to read, for finding busy keys.
+        probe: As for :meth:`Sequences.of`.
     """
     pings = tagged.select(*keys, *PING)
-    by_time = Sequences.of(pings, keys, TIME, sized_by=sized_by)
+    by_time = Sequences.of(pings, keys, TIME, probe=probe)
     if by_time.is_busy is not None:
         contenders = _contenders(by_time.frame.where(by_time.is_busy), by_time.piece, band_minutes)
         pings = pings.where(~by_time.is_busy).unionByName(contenders.select(*keys, *PING))
@@ -119,7 +120,7 @@ def _contenders(pings: DataFrame, piece: Sequence[str], band_minutes: int) -> Da
     """
     # An instant is never divided, so copies and crowds are trimmed before the slices are sorted.
     per_sim = first_per_key(pings, [*piece, TIME, SIM], _precedence()[1:])
-    trimmed = checkpointed(first_per_key(per_sim, [*piece, TIME], _precedence(), count=2))
+    trimmed = first_per_key(per_sim, [*piece, TIME], _precedence(), count=2)
     return (
         _best_neighbours(trimmed, piece, band_minutes)
         .select(*piece, F.inline(both_pings()))

@@ -22,7 +22,9 @@ TILE_POINTS = 128
 _CURVE_STEPS_PER_DEGREE = 2**16
 
 
-def route_offsets(fixes: DataFrame, keys: Sequence[str], tile_points: int = TILE_POINTS) -> DataFrame:
+def route_offsets(
+    fixes: DataFrame, keys: Sequence[str], tile_points: int = TILE_POINTS
+) -> DataFrame:
     """One row per distinct position of a SIM and other SIM with the same ``keys``.
 
     Returns:

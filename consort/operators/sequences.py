@@ -20,15 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from consort.operators.ranking import first_per_key
-
-SLICE_ROWS_SETTING = "spark.consort.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
-
-# These bound the measurements, never the data: a key outside the busiest 10,000 holds less than
-# a 10,000th of all rows, and beyond 20,000 slices each slice simply grows.
-_MAX_BUSY_KEYS = 10_000
-_MAX_SLICES = 20_000
-_PROBES_PER_SLICE = 250
+from consort.operators.skew import Probe, find_busy_keys
 
 _SLICE = "_slice"
 _VALUE = "_value"
@@ -46,7 +38,7 @@ class Sequences:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], *order: str, sized_by: DataFrame | None = None
+        cls, rows: DataFrame, keys: Sequence[str], *order: str, probe: Probe | None = None
     ) -> Sequences:
         """Measure the keys of ``rows`` and slice the busy ones. This reads the rows once.
 
@@ -54,16 +46,17 @@ class Sequences:
             keys: Columns that identify a sequence. They must not be null.
             order: Ascending sort columns. The first is a non-null number or time; rows that
                 agree in it always share a slice.
-            sized_by: A table that is cheaper to read, with about the same keys and order values.
+            probe: As for :func:`find_busy_keys`.
         """
-        busy_keys, cuts = _measure(rows if sized_by is None else sized_by, keys, order[0])
-        if not busy_keys:
+        busy = find_busy_keys(rows, keys, order[0], probe)
+        if busy is None:
             return cls(rows, tuple(keys), order)
-        is_busy = F.xxhash64(*keys).isin(busy_keys)
-        slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=_VALUE, outputCol=_SLICE)
+        splits = [-math.inf, *busy.cuts, math.inf]
+        slicer = Bucketizer(splits=splits, inputCol=_VALUE, outputCol=_SLICE)
         sliced = slicer.transform(rows.withColumn(_VALUE, F.col(order[0]).cast("double")))
-        number = F.when(is_busy, F.col(_SLICE).cast("int")).otherwise(_UNSLICED)
-        return cls(sliced.withColumn(_SLICE, number).drop(_VALUE), tuple(keys), order, is_busy)
+        number = F.when(busy.condition, F.col(_SLICE).cast("int")).otherwise(_UNSLICED)
+        frame = sliced.withColumn(_SLICE, number).drop(_VALUE)
+        return cls(frame, tuple(keys), order, busy.condition)
 
     @property
     def rows(self) -> DataFrame:
@@ -203,29 +196,3 @@ def _non_null_at(offset: int) -> Column:
 
 def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def _measure(rows: DataFrame, keys: Sequence[str], order: str) -> tuple[list[int], list[float]]:
-    """The hashes of the busy keys, and order values that cut their rows into equal slices.
-
-    Both are estimated from a thin draw of rows. They only decide which task handles a row.
-    """
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    probes_per_slice = min(_PROBES_PER_SLICE, slice_rows)
-    probes = (
-        rows.select(F.xxhash64(*keys).alias("key"), F.col(order).cast("double").alias("place"))
-        .sample(probes_per_slice / slice_rows, seed=0)
-        .persist()
-    )
-    try:
-        sizes = probes.groupBy("key").count().where(F.col("count") > probes_per_slice)
-        busy = dict(sizes.orderBy(F.desc("count")).take(_MAX_BUSY_KEYS))
-        if not busy:
-            return [], []
-        slices = min(math.ceil(sum(busy.values()) / probes_per_slice), _MAX_SLICES)
-        cuts = probes.where(F.col("key").isin(list(busy))).approxQuantile(
-            "place", [cut / slices for cut in range(1, slices)], 0.1 / slices
-        )
-        return sorted(busy), sorted(set(cuts))
-    finally:
-        probes.unpersist()

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from consort.functions.geo import is_valid, position
 from consort.operators import membership
-from consort.operators.fixes import to_fixes
-from consort.operators.lookups import lookup
+from consort.operators.fixes import fixes_in_order, to_fixes
+from consort.operators.lookups import Lookup
 from consort.operators.pairing import GROUP_PERIOD, PING, band_join, bracket, with_gap_and_miles
 from consort.operators.periods import PERIOD, label_periods
 from consort.operators.representative import representative_pairs
+from consort.operators.sequences import Sequences
 from consort.settings import ReportSettings
 from consort.sources.readers import Sources, read_loaded_positions, read_source
 from consort.sources.schemas import SIM
-from consort.sources.scratch import checkpointed
 
 
 @dataclass(frozen=True, eq=False)
@@ -92,14 +93,14 @@ class Edition:
         return membership.installed_names(self.member_rows)
 
     @cached_property
-    def members(self) -> DataFrame:
+    def members(self) -> Lookup:
         """The installed members that pings can match, by group and ``accessid``."""
-        return lookup(membership.installed_sims(self.member_rows))
+        return Lookup(membership.installed_sims(self.member_rows))
 
     @cached_property
-    def matches(self) -> DataFrame:
+    def matches(self) -> Lookup:
         """The members entered into the matches that the band join needs."""
-        return lookup(bracket(self.members))
+        return Lookup(bracket(self.members.rows))
 
     @cached_property
     def pings(self) -> DataFrame:
@@ -119,7 +120,8 @@ class Edition:
     @cached_property
     def report(self) -> DataFrame:
         """The representative pair of every group and period."""
-        return self.choose_pairs(self.tagged)
+        band = self.settings.band_minutes
+        return representative_pairs(self.tagged, GROUP_PERIOD, band, self._probe)
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -136,24 +138,23 @@ class Edition:
         """The clean fixes of the reported months, once for each group of their SIM."""
         return to_fixes(self.tagged_with_loads, ["group_id", SIM]).drop("loaded_at")
 
+    def member_fixes_by(self, *keys: str) -> Sequences:
+        """Those fixes in time order per key."""
+        return fixes_in_order(self.tagged_with_loads, keys, self._probe)
+
     def tag(self, positions: DataFrame) -> DataFrame:
         """Narrow a table or stream of pings to this edition, adding group, month and period."""
-        return label_periods(positions, self.settings).join(self.members, SIM)
-
-    def periods_touched_by(self, condition: Column) -> DataFrame:
-        """All tagged pings, with load times, of the group-periods where one meets ``condition``."""
-        tagged = self.tagged_with_loads
-        touched = lookup(tagged.where(condition).select(GROUP_PERIOD).distinct())
-        return checkpointed(tagged.join(touched, GROUP_PERIOD))
+        return self.members.join_to(label_periods(positions, self.settings))
 
-    def choose_pairs(
-        self, tagged: DataFrame, grouping: str = "group_id", sized_by: DataFrame | None = None
-    ) -> DataFrame:
+    def choose_pairs(self, tagged: DataFrame, keys: Sequence[str] = GROUP_PERIOD) -> DataFrame:
         """The representative pairs of any tagged pings."""
-        keys = [grouping, *PERIOD]
-        return representative_pairs(tagged, keys, self.settings.band_minutes, sized_by)
+        return representative_pairs(tagged, keys, self.settings.band_minutes)
 
-    def distinct_pairs(self, pings: DataFrame, matches: DataFrame) -> DataFrame:
+    def distinct_pairs(self, pings: DataFrame, matches: Lookup) -> DataFrame:
         """The distinct pairs of any table or stream of labelled pings, with gap and distance."""
-        entries, band = pings.join(matches, SIM), self.settings.band_minutes
+        entries, band = matches.join_to(pings), self.settings.band_minutes
         return with_gap_and_miles(band_join(entries, GROUP_PERIOD, band, distinct=True))
+
+    def _probe(self, share: float) -> DataFrame:
+        # Drawing before the join means that looking for busy keys never shuffles all pings.
+        return self.members.join_to(self.pings.sample(share, seed=0))

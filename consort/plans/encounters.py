@@ -37,7 +37,7 @@ def usual_companion(
     companion = "companion_accessid"
     each_way = F.explode(F.create_map(*TWO_SIMS, *reversed(TWO_SIMS))).alias(SIM, companion)
     shared_days = close_encounters(spark, sources, settings).groupBy(TWO_SIMS).count()
-    partners = edition.members.select("group_id", F.col(SIM).alias(companion))
+    partners = edition.members.rows.select("group_id", F.col(SIM).alias(companion))
     is_partner = F.isnotnull("listed")
     best = F.max(F.struct("count", is_partner.alias("is_partner"), companion))
     return (

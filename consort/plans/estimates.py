@@ -84,5 +84,8 @@ def approx_chatty_sims(
     """The SIMs that flood the feed: all that send at least ``share`` of a month's pings."""
     pings = Edition(spark, sources, settings).pings.where(F.isnotnull(SIM))
     return heavy_hitters(pings, "month", SIM, share).select(
-        "month", SIM, F.col("total").alias("month_pings"), F.col("estimate").alias("estimated_pings")
+        "month",
+        SIM,
+        F.col("total").alias("month_pings"),
+        F.col("estimate").alias("estimated_pings"),
     )

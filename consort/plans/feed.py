@@ -10,12 +10,14 @@ from consort.functions.times import HOUR, SECOND, micros_between, midnight, utc_
 from consort.operators import presence, quantiles
 from consort.operators.changes import compare_versions
 from consort.operators.loads import loaded_before
+from consort.operators.lookups import Lookup
 from consort.operators.pairing import GROUP_PERIOD, PAIR
 from consort.operators.periods import PERIOD, label_periods
 from consort.plans.edition import Edition
 from consort.settings import PINNED_EDITION, ReportSettings
 from consort.sources.readers import Sources
 from consort.sources.schemas import SIM, SIM_NAME, TIME
+from consort.sources.scratch import checkpointed
 
 
 def refresh_late_changes(
@@ -24,7 +26,8 @@ def refresh_late_changes(
     """The report rows that pings loaded since the 1st of the month add or replace."""
     edition = Edition(spark, sources, settings)
     on_time = loaded_before(midnight(settings.run_month))
-    pings = edition.periods_touched_by(~on_time)
+    touched = Lookup(edition.tagged_with_loads.where(~on_time).select(GROUP_PERIOD).distinct())
+    pings = checkpointed(touched.join_to(edition.tagged_with_loads, GROUP_PERIOD))
     early, late = edition.choose_pairs(pings.where(on_time)), edition.choose_pairs(pings)
     changes = compare_versions(early, late, GROUP_PERIOD, PAIR)
     return changes.where(F.col("change_type") != "kept").select(
@@ -128,7 +131,9 @@ def member_silences(
     pings = edition.tagged.select("group_id", F.col(SIM).cast("string").alias(SIM_NAME), TIME)
     # The two ends count as signs of life, so that silence before and after all pings shows too.
     ends = edition.member_names.withColumn(TIME, F.explode(F.array(start, end)))
-    gaps = presence.silences(pings.unionByName(ends), ["group_id", SIM_NAME], longer_than_hours * HOUR)
+    gaps = presence.silences(
+        pings.unionByName(ends), ["group_id", SIM_NAME], longer_than_hours * HOUR
+    )
     return gaps.withColumns(
         {
             "silent_hours": whole_units(micros_between("silent_from", "silent_until"), HOUR),

@@ -12,7 +12,7 @@ from consort.functions.geo import grid_cell, position
 from consort.functions.times import MINUTE, midnight, shifted, whole_units
 from consort.operators import membership, pairing, quantiles
 from consort.operators.band_counts import count_pairs
-from consort.operators.lookups import lookup
+from consort.operators.lookups import Lookup
 from consort.operators.pairing import GROUP_PERIOD, PING
 from consort.operators.periods import period_bounds, period_labels
 from consort.operators.sequences import Sequences
@@ -29,7 +29,7 @@ def any_size_group_distances(
     """Monthly distances between the SIMs of a group that paired, for groups of any size."""
     edition = Edition(spark, sources, settings)
     rows = membership.with_known_account(edition.snapshot, edition.accounts)
-    matches = lookup(pairing.bracket(checkpointed(membership.installed_sims(rows))))
+    matches = Lookup(pairing.bracket(checkpointed(membership.installed_sims(rows))))
     return (
         edition.distinct_pairs(edition.pings, matches)
         .groupBy("group_id", "month", "objectid_t1", "objectid_t2")
@@ -75,9 +75,11 @@ def edge_crossing_pairs(
     near_an_edge = (shifted(TIME, -band) < midnight(bounds["first_day"])) | (
         shifted(TIME, band) >= midnight(F.date_add(bounds["last_day"], 1))
     )
-    entries = edition.pings.where(near_an_edge).select(SIM, TIME).join(edition.matches, SIM)
+    entries = edition.matches.join_to(edition.pings.where(near_an_edge).select(SIM, TIME))
     first, second = (
-        F.struct(F.col(f"noted_datetime{side}").alias("time"), F.col(f"objectid{side}").alias("sim"))
+        F.struct(
+            F.col(f"noted_datetime{side}").alias("time"), F.col(f"objectid{side}").alias("sim")
+        )
         for side in ("_t1", "_t2")
     )
     return (
@@ -105,7 +107,7 @@ def tolerance_sweep(
 ) -> DataFrame:
     """How the number of pairs and the report's coverage change with the band's width in minutes."""
     edition = Edition(spark, sources, settings)
-    counts = count_pairs(edition.pings.join(edition.matches, SIM), GROUP_PERIOD, bands)
+    counts = count_pairs(edition.matches.join_to(edition.pings), GROUP_PERIOD, bands)
     totals = counts.groupBy("band_minutes").agg(
         F.sum("pairs").alias("pairs"),
         F.count("*").alias("report_rows"),
@@ -148,8 +150,9 @@ def separation_map_grid(
         .groupBy("group_id", "month", *PING)
         .agg(F.bool_or(is_far(settings)).alias("far"))
     )
+    zoom_levels = F.lit(list(cell_degrees)).cast("array<long>")
     return (
-        sightings.withColumn("cell_degrees", F.explode(F.lit(list(cell_degrees)).cast("array<long>")))
+        sightings.withColumn("cell_degrees", F.explode(zoom_levels))
         .withColumns(grid_cell(position(), F.col("cell_degrees")))
         .groupBy("cell_degrees", "month", "cell_west", "cell_south")
         .agg(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from consort.functions.geo import miles_between, position, position_in
 from consort.functions.times import HOUR, SECOND, micros_between
-from consort.operators.fixes import fixes_in_order
 from consort.operators.pairing import GROUP_PERIOD, PARTNER
 from consort.operators.partners import with_nearest_partner, with_partner_positions
 from consort.operators.periods import PERIOD
@@ -28,7 +27,7 @@ def nearest_partner_fix(
     spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
 ) -> DataFrame:
     """For every fix of a member, the partner's fix that is nearest in time, at any gap."""
-    timeline = fixes_in_order(Edition(spark, sources, settings).tagged_with_loads, ["group_id"])
+    timeline = Edition(spark, sources, settings).member_fixes_by("group_id")
     return with_nearest_partner(timeline).select(
         "group_id",
         SIM,
@@ -46,7 +45,7 @@ def interpolated_separation(
     settings: ReportSettings = PINNED_EDITION,
     max_span_hours: int = 6,
 ) -> DataFrame:
-    """The distance between a group's SIMs at one instant, without the miles sailed between pings."""
+    """The distance between a group's SIMs at one instant, free of miles sailed between pings."""
     fixes = Edition(spark, sources, settings).member_fixes
     miles = miles_between(position(), position("_partner"))
     return with_partner_positions(fixes, max_span_hours * HOUR).select(
@@ -64,7 +63,7 @@ def member_period_travel(
 ) -> DataFrame:
     """How far each member and its partner travelled per period; on one vessel the two agree."""
     keys = ["group_id", SIM, *PERIOD]
-    tracks = fixes_in_order(Edition(spark, sources, settings).tagged_with_loads, keys)
+    tracks = Edition(spark, sources, settings).member_fixes_by(*keys)
     too_fast = INBOUND.mph > TOP_SPEED_MPH
     travel = checkpointed(
         tracks.neighbours(F.col("fix"), previous=-1)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consort.operators import membership, pairing
-from consort.operators.lookups import lookup
+from consort.operators.lookups import Lookup
 from consort.operators.membership import COMBINATION
 from consort.operators.pairing import FIRST_PING, GAP_AND_MILES, GROUP_PERIOD, PAIR, SECOND_PING
 from consort.operators.periods import PERIOD, calendar
@@ -126,7 +126,7 @@ def pairs_within(
 ) -> DataFrame:
     """All ordered pairs of pings from different SIMs of a group and period within the band."""
     edition = Edition(spark, sources, settings)
-    entries = edition.pings.join(edition.matches, SIM)
+    entries = edition.matches.join_to(edition.pings)
     pairs = pairing.band_join(entries, GROUP_PERIOD, settings.band_minutes)
     pairs = pairing.in_both_directions(pairs, GROUP_PERIOD)
     return pairing.with_band_bounds(pairs, settings.band_minutes)
@@ -162,8 +162,8 @@ def point_in_time_report(
     months = membership.in_months(edition.subscriptions, settings.first_month, settings.run_month)
     snapshots = membership.counted_active_rows(months, edition.products, settings)
     rows = membership.qualifying_rows(snapshots, edition.accounts, settings.group_size)
-    members = lookup(membership.installed_sims(rows, ["group_id", "month"]))
-    return edition.choose_pairs(edition.pings.join(members, [SIM, "month"]))
+    members = Lookup(membership.installed_sims(rows, ["group_id", "month"]))
+    return edition.choose_pairs(members.join_to(edition.pings, [SIM, "month"]))
 
 
 def scap_pair_report(
@@ -174,5 +174,5 @@ def scap_pair_report(
     grouping = "scap_instance_id"
     ungrouped = edition.snapshot.where(F.isnull("group_id"))
     rows = membership.qualifying_rows(ungrouped, edition.accounts, settings.group_size, grouping)
-    members = lookup(membership.installed_sims(rows, [grouping]))
-    return edition.choose_pairs(edition.pings.join(members, SIM), grouping)
+    members = Lookup(membership.installed_sims(rows, [grouping]))
+    return edition.choose_pairs(members.join_to(edition.pings), [grouping, *PERIOD])

@@ -62,7 +62,9 @@ def month_array(spark: SparkSession, sources: Sources) -> DataFrame:
     """Per instance, all months from its first snapshot to its last and those that are missing."""
     months = month_series(F.min("month"), F.max("month"))
     series = {"months": months, "missing_months": F.array_except(months, F.collect_set("month"))}
-    as_text = [F.array_join(dates.cast("array<string>"), ",").alias(name) for name, dates in series.items()]
+    as_text = [
+        F.array_join(dates.cast("array<string>"), ",").alias(name) for name, dates in series.items()
+    ]
     return trunc_date_month(spark, sources).groupBy("instance_id").agg(*as_text)
 
 

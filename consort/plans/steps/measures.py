@@ -30,7 +30,7 @@ def elapsed_units(
 def absolute_gap(
     spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
 ) -> DataFrame:
-    """For every pair, the exact gap that the band is tested on and the minutes that are reported."""
+    """For every pair, the exact gap that the band is tested on and the reported minutes."""
     pairs = Edition(spark, sources, settings).pairs
     return pairs.select(*PAIR_TIMES, pair_gap().alias("gap_micros"), "between_two_accessid_minutes")
 

@@ -103,7 +103,7 @@ def join_self_theta(
 
     That is always one of the group's two highest, so the join never forms all pairs of a group.
     """
-    members = Edition(spark, sources, settings).members
+    members = Edition(spark, sources, settings).members.rows
     highest = first_per_key(members, ["group_id"], [F.desc(SIM)], count=2)
     return (
         members.join(highest.withColumnRenamed(SIM, "other"), "group_id")

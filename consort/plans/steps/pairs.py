@@ -28,7 +28,7 @@ def join_cast_key(
 ) -> DataFrame:
     """The pings of any time whose id, as text, names an installed member, with its group."""
     edition = Edition(spark, sources, settings)
-    return edition.positions.join(edition.members, SIM)
+    return edition.members.join_to(edition.positions)
 
 
 def project_rename(
@@ -57,7 +57,7 @@ def shift_minutes(
 def reuse_relation(
     spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
 ) -> DataFrame:
-    """Per member and period, its own pings and those of the other SIMs that they could pair with."""
+    """Per member and period, its own pings and the other SIMs' pings that they could pair with."""
     tagged = Edition(spark, sources, settings).tagged
     per_sim = tagged.groupBy(*GROUP_PERIOD, SIM).agg(F.count("*").alias("pings"))
     per_group = per_sim.groupBy(GROUP_PERIOD).agg(F.sum("pings").alias("group_pings"))
@@ -70,7 +70,7 @@ def join_interval(
 ) -> DataFrame:
     """The times at which two SIMs of a group reported within the band, across period edges too."""
     edition = Edition(spark, sources, settings)
-    entries = edition.pings.select(SIM, TIME).join(edition.matches, SIM)
+    entries = edition.matches.join_to(edition.pings.select(SIM, TIME))
     return pairing.band_join(entries, ["group_id"], settings.band_minutes, distinct=True)
 
 

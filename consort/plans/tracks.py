@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consort.functions.times import utc_month
 from consort.operators import tracks
-from consort.operators.components import connected_components
-from consort.operators.fixes import fixes_in_order
+from consort.operators.anchorages import stops_in_anchorages
+from consort.operators.fixes import fixes_in_order, rejection_reason
 from consort.operators.pairing import PING
 from consort.operators.thinning import thin_tracks
 from consort.sources.readers import Sources, read_loaded_positions
 from consort.sources.schemas import SIM, TIME
-from consort.sources.scratch import checkpointed
-
-CELLS_PER_DEGREE = 8
-BUSY_CELL_STOPS = 2
 
 
 def track_legs(spark: SparkSession, sources: Sources) -> DataFrame:
@@ -30,12 +26,38 @@ def suspect_fixes(spark: SparkSession, sources: Sources) -> DataFrame:
     return judged.rows.where(F.isnotnull("reason")).select(*PING, "reason")
 
 
+def receiver_quality(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Per SIM, what became of its pings, to find the terminals that need repair.
+
+    The counts after ``pings`` add up to it, and ``sound_share`` is the part that can be trusted.
+    """
+    positions, reason = read_loaded_positions(spark, sources), F.col("reason")
+
+    def counts_of(*reasons: str) -> list[Column]:
+        return [F.count_if(reason == name).alias(name) for name in reasons]
+
+    sent = positions.withColumn("reason", rejection_reason()).groupBy(SIM)
+    sent = sent.agg(F.count("*").alias("pings"), *counts_of("bad_time", "bad_coordinates"))
+    judged = tracks.with_faults(fixes_in_order(positions)).rows.groupBy(SIM)
+    judged = judged.agg(*counts_of("spike", "frozen"), F.count_if(reason.isNull()).alias("sound"))
+    explained = sum(map(F.col, ["bad_time", "bad_coordinates", "spike", "frozen", "sound"]))
+    return (
+        sent.where(F.isnotnull(SIM))
+        .join(judged, SIM, "left")
+        .fillna(0)
+        .withColumn("repeated", F.col("pings") - explained)
+        .withColumn("sound_share", F.col("sound") / F.col("pings"))
+    )
+
+
 def track_stops(spark: SparkSession, sources: Sources) -> DataFrame:
     """Where and for how long each SIM lay still."""
     return tracks.stops(fixes_in_order(read_loaded_positions(spark, sources)))
 
 
-def simplify_tracks(spark: SparkSession, sources: Sources, tolerance_miles: float = 1.0) -> DataFrame:
+def simplify_tracks(
+    spark: SparkSession, sources: Sources, tolerance_miles: float = 1.0
+) -> DataFrame:
     """Each SIM's monthly track, thinned for the map to within a tolerance of every fix."""
     positions = read_loaded_positions(spark, sources).withColumn("month", utc_month(TIME))
     return thin_tracks(fixes_in_order(positions, [SIM, "month"]), tolerance_miles)
@@ -52,28 +74,3 @@ def anchorage_clusters(spark: SparkSession, sources: Sources) -> DataFrame:
             F.count_distinct(SIM).alias("sims"),
         )
     )
-
-
-def stops_in_anchorages(stops: DataFrame) -> DataFrame:
-    """The stops in busy cells, each with its anchorage's lowest cell and number of ``cells``."""
-    x, y = (F.floor(F.col(degrees) * CELLS_PER_DEGREE) for degrees in ("longitude", "latitude"))
-    stops = checkpointed(stops.withColumn("node", F.struct(x.alias("cell_x"), y.alias("cell_y"))))
-    counts = stops.groupBy("node").count()
-    busy = checkpointed(counts.where(F.col("count") >= BUSY_CELL_STOPS).select("node"))
-
-    half_turn = 180 * CELLS_PER_DEGREE
-    touching = [
-        F.struct(
-            (F.pmod(F.col("node.cell_x") + east + half_turn, 2 * half_turn) - half_turn).alias("cell_x"),
-            (F.col("node.cell_y") + north).alias("cell_y"),
-        )
-        # The other four directions are these, seen from the neighbour.
-        for east, north in ((0, 1), (1, 1), (1, 0), (1, -1))
-    ]
-    edges = busy.withColumn("other", F.explode(F.array(*touching))).join(busy.toDF("other"), "other")
-    anchorages = busy.join(connected_components(edges), "node", "left").select(
-        "node",
-        F.coalesce("component", "node").alias("lowest"),
-        F.coalesce("size", F.lit(1)).alias("cells"),
-    )
-    return stops.join(checkpointed(anchorages), "node").select("*", "lowest.*").drop("node", "lowest")

@@ -51,7 +51,8 @@ def validate_sources(spark: SparkSession, sources: Sources) -> DataFrame:
 def _row_checks(rows: DataFrame, key: list[str], **faults: Column) -> DataFrame:
     """Count incomplete keys, repeated keys and the given faults in one pass."""
     per_key = rows.groupBy(key).agg(
-        F.count("*").alias("count"), *[F.count_if(test).alias(name) for name, test in faults.items()]
+        F.count("*").alias("count"),
+        *[F.count_if(test).alias(name) for name, test in faults.items()],
     )
     complete = reduce(lambda a, b: a & b, map(F.isnotnull, key))
     return per_key.agg(
@@ -78,4 +79,6 @@ def _dangling(rows: DataFrame, targets: DataFrame, key: str, check: str) -> Data
 
 def _as_rows(table: str, counts: DataFrame) -> DataFrame:
     checks = counts.fillna(0).unpivot("total_rows", None, "check_name", "failed_rows")
-    return checks.select(F.lit(table).alias("source_table"), "check_name", "total_rows", "failed_rows")
+    return checks.select(
+        F.lit(table).alias("source_table"), "check_name", "total_rows", "failed_rows"
+    )

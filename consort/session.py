@@ -1,35 +1,50 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for.
+
+Results never depend on these settings; they only affect speed and housekeeping.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results never depend on these; they only affect speed and housekeeping.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Fixed when Spark starts.
+_STARTUP_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
+# Applied unless the cluster, the submit command or the caller says otherwise.
+_DEFAULT_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+    # Keeps a stream's state on the executors' disks instead of in their heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(
     app_name: str = "consort", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``conf``.
-
-    Leave ``master`` unset under ``spark-submit``, which supplies it.
-    """
-    merged = SparkConf().setAll(list({**RECOMMENDED_CONF, **(conf or {})}.items()))
-    builder = SparkSession.builder.appName(app_name).config(conf=merged)
+    """Start a session, or tune the running one. Leave ``master`` unset under ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_CONF, **(conf or {})})
     if master is not None:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    return tuned(builder.getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a session the library's defaults for whatever Spark was not started with."""
+    given = spark.sparkContext.getConf()
+    for name, value in _DEFAULT_CONF.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark

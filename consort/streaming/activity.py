@@ -37,7 +37,10 @@ class FeedHealth(StreamJob):
         per_sim = (
             on_time(pings)
             .groupBy(F.window(TIME, HEALTH_WINDOW, HEALTH_SLIDE), SIM)
-            .agg(F.count("*").alias("pings"), F.sum((~is_valid(position())).cast("long")).alias("bad"))
+            .agg(
+                F.count("*").alias("pings"),
+                F.sum((~is_valid(position())).cast("long")).alias("bad"),
+            )
         )
         return {"windows": self._append_to("windows", self._per_window(per_sim))}
 
@@ -67,7 +70,9 @@ class SimSessions(StreamJob):
 
     # Merge sessions before the shuffle, so that a SIM that floods the feed reaches its task as a
     # few sessions per partition instead of as all its pings.
-    required_settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    required_settings = {
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+    }
 
     _SCHEMA = f"{SIM} long, started_at timestamp, ended_at timestamp, ping_times long"
 

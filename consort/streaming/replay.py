@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consort.operators.loads import loaded_before
@@ -13,7 +12,7 @@ from consort.sources.scratch import new_folder
 from consort.streaming.job import StreamJob, read_ping_stream, session_settings
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_LEAST_ROWS_PER_PARTITION = 25_000
+_LEAST_ROWS_PER_PARTITION = 100_000
 
 
 def replay(positions: DataFrame, job: StreamJob, batches: int = 3) -> DataFrame:
@@ -28,12 +27,20 @@ def replay(positions: DataFrame, job: StreamJob, batches: int = 3) -> DataFrame:
     rows, cuts = positions.agg(F.count("*"), load_times).first()
     delivered = [F.lit(False), *map(loaded_before, sorted(set((cuts or [])[:-1]))), F.lit(True)]
 
-    # Adaptive execution cannot merge the partitions of a stream's state, so a small history
-    # starts with fewer than the session's usual number.
-    partitions = min(int(spark.conf.get(_PARTITIONS)), 1 + math.ceil(rows / _LEAST_ROWS_PER_PARTITION))
     landing = new_folder(spark, "landing")
-    with session_settings(spark, {_PARTITIONS: str(partitions)}):
+    with session_settings(spark, _replay_settings(spark, rows // batches)):
         for before, after in pairwise(delivered):
             positions.where(after & ~before).write.parquet(landing, mode="append")
             job.catch_up(read_ping_stream(spark, landing))
     return job.finish()
+
+
+def _replay_settings(spark: SparkSession, batch_rows: int) -> dict[str, str]:
+    enough = 2 + batch_rows // _LEAST_ROWS_PER_PARTITION
+    return {
+        # Adaptive execution cannot merge the partitions of a stream's state, so small batches
+        # start with fewer than the session's usual number.
+        _PARTITIONS: str(min(int(spark.conf.get(_PARTITIONS)), enough)),
+        # The next batch follows at once, so none is spent only on moving the watermark.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from consort.jobs.stored_report import keep_better_pairs, months_of
-from consort.operators.lookups import lookup
+from consort.operators.lookups import Lookup
 from consort.operators.pairing import GROUP_PERIOD, PING
 from consort.plans.edition import Edition
 from consort.settings import PINNED_EDITION, ReportSettings
@@ -41,10 +41,10 @@ class LiveReport(StreamJob):
         """Store a batch of tagged pings and update the report. Repeating a batch does no harm."""
         if batch > self._pings.progress().get("batch", -1):
             self._pings.update(tagged, batch=batch)
-        touched = lookup(tagged.select(GROUP_PERIOD).distinct())
-        months = months_of(touched)
-        candidates = self._edition.choose_pairs(self._pings.read(months).join(touched, GROUP_PERIOD))
-        keep_better_pairs(self._report, candidates, months, batch=batch)
+        touched = Lookup(tagged.select(GROUP_PERIOD).distinct())
+        months = months_of(touched.rows)
+        affected = touched.join_to(self._pings.read(months), GROUP_PERIOD)
+        keep_better_pairs(self._report, self._edition.choose_pairs(affected), months, batch=batch)
 
 
 def stream_pair_report(

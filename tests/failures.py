@@ -13,7 +13,7 @@ from consort.sources.files import Folder
 
 @contextmanager
 def stopped_at_publication(number: int) -> Iterator[None]:
-    """Expect the block to fail when its ``number``-th table write has written all but the version."""
+    """Expect the block to fail when its ``number``-th table write lacks only its version file."""
     create, calls = Folder.create, count(1)
 
     def create_or_stop(folder: Folder, name: str, text: str) -> None:
@@ -21,6 +21,8 @@ def stopped_at_publication(number: int) -> Iterator[None]:
             raise RuntimeError("stopped by the test")
         create(folder, name, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped by the test"
+    ):
         patch.setattr(Folder, "create", create_or_stop)
         yield

@@ -75,7 +75,9 @@ class Fleet:
             "subscription_plan_name": "FB Standard",
             **columns,
         }
-        self.rows["subscriptions"] += [{**row, "view_month": date.fromisoformat(day)} for day in snapshots]
+        self.rows["subscriptions"] += [
+            {**row, "view_month": date.fromisoformat(day)} for day in snapshots
+        ]
         self.rows["products"] += [row] * product_rows
         self.rows["accounts"] += [row] * account_rows
         return self
@@ -121,8 +123,17 @@ class Fleet:
         return str(folder)
 
 
-_EDGES = ["2023-07-11", "2023-08-01", "2023-10-11", "2023-11-05", "2024-01-01", "2024-01-21", "2024-02-01"]
-_HARBOURS = [(179.999, 10.0), (-179.999, 10.0), (20.0, 89.999), (-160.0, 89.999), (3.0, -0.001), (350.0, 45.0)]
+_EDGES = [
+    "2023-07-11", "2023-08-01", "2023-10-11", "2023-11-05", "2024-01-01", "2024-01-21", "2024-02-01"
+]
+_HARBOURS = [
+    (179.999, 10.0),
+    (-179.999, 10.0),
+    (20.0, 89.999),
+    (-160.0, 89.999),
+    (3.0, -0.001),
+    (350.0, 45.0),
+]
 _SPOILT = [None, math.nan, math.inf, 0.0, -0.0, 90.0, 91.0, 180.0, -180.0, 540.0, -999.0]
 _MICROSECOND = timedelta(microseconds=1)
 _DELAYS = [timedelta(hours=hours) for hours in (-1, 0, 1, 1, 1, 2, 30, 48, 100, 400)]
@@ -144,11 +155,17 @@ def messy_fleet(seed: int) -> Fleet:
             fleet.subscribe(
                 rarely(sim, None, f"0{sim}", f"SIM-{sim}", f"{sim}\n", "", "pending"),
                 None if group % 8 == 0 else group,
-                [str(month.replace(day=rng.choice([1, 28]))) for month in months if rarely(True, False)],
+                [
+                    str(month.replace(day=rng.choice([1, 28])))
+                    for month in months
+                    if rarely(True, False)
+                ],
                 product_rows=rarely(1, 0, 2),
                 account_rows=rarely(rng.choice([1, 2]), 0),
                 product_name="Terminal B" if seat >= 2 and size > 3 else "Terminal A",
-                product_cluster=rng.choice(["Maritime", None, ""]) if seat >= 2 and size > 3 else None,
+                product_cluster=rng.choice(["Maritime", None, ""])
+                if seat >= 2 and size > 3
+                else None,
                 subscription_plan_name=["ｆＢ 50", "Surfboard", 'FB, "old"\r\nterms '][group % 3],
                 scap_instance_id=group // 8 if group % 4 == 0 else None,
                 status=rarely("Active", "active", None),
@@ -164,15 +181,24 @@ def messy_fleet(seed: int) -> Fleet:
 
 
 def _report_messily(
-    fleet: Fleet, rng: random.Random, sim: int, place: tuple[float, float], edges: list[str], count: int
+    fleet: Fleet,
+    rng: random.Random,
+    sim: int,
+    place: tuple[float, float],
+    edges: list[str],
+    count: int,
 ) -> None:
-    steps = [(rng.choice(edges), rng.randint(-12, 12) * rng.choice([1, 1, 8])) for _ in range(count)]
+    steps = [
+        (rng.choice(edges), rng.randint(-12, 12) * rng.choice([1, 1, 8])) for _ in range(count)
+    ]
     for edge, step in sorted(steps):
         if rng.random() < 0.1:
             place = rng.choice(_HARBOURS)
         elif rng.random() < 0.2:
             place = place[0] + rng.uniform(-0.01, 0.01), place[1] - rng.uniform(0, 0.01)
-        sent = utc(edge) + step * timedelta(minutes=30) + rng.choice([0, 0, 0, -1, 1]) * _MICROSECOND
+        sent = utc(edge) + step * timedelta(minutes=30) + rng.choice(
+            [0, 0, 0, -1, 1]
+        ) * _MICROSECOND
         for _ in range(rng.choice([1, 1, 1, 2])):
             reported = [rng.choice(_SPOILT) if rng.random() < 0.06 else value for value in place]
             delay = rng.choice([*_DELAYS, timedelta(hours=48) + _MICROSECOND, None])

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import io
-from contextlib import redirect_stdout
-
 from pyspark.sql import DataFrame, SparkSession
 
 from consort.operators.lookups import BROADCAST_BYTES_SETTING
-from consort.operators.sequences import SLICE_ROWS_SETTING
+from consort.operators.skew import SLICE_ROWS_SETTING
 
 
 def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
@@ -34,6 +31,5 @@ def under_stress(spark: SparkSession) -> SparkSession:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after an action, the one that was run."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")

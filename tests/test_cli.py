@@ -35,12 +35,25 @@ def test_refresh_runs_as_of_today_by_default(spark, recent, tmp_path):
 
 
 def test_a_query_takes_the_given_settings(spark, recent, tmp_path):
-    main(["query", "pair_report", "--sources", recent, "--band-minutes", "29", "--target", str(tmp_path)])
+    main(
+        [
+            "query",
+            "pair_report",
+            "--sources",
+            recent,
+            "--band-minutes",
+            "29",
+            "--target",
+            str(tmp_path),
+        ]
+    )
     assert VersionedTable(spark, str(tmp_path)).read().isEmpty()
 
 
 def test_options_that_are_not_given_keep_their_defaults():
-    args = build_parser().parse_args(["query", "pair_report", "--months", "3", "--period-cuts", "15"])
+    args = build_parser().parse_args(
+        ["query", "pair_report", "--months", "3", "--period-cuts", "15"]
+    )
     settings = settings_from(args)
     assert (settings.months, list(settings.period_cuts), settings.band_minutes) == (3, [15], 60)
 

@@ -28,12 +28,16 @@ def test_sims_per_area_are_close_and_their_sketches_small(spark, tmp_path):
     pings = Fleet().ping(None, "2023-08-05").ping(1, "2023-08-06", None).sources(spark)["positions"]
     pings = pings.union(visit(0, 60_000, "2023-08-05", 180.0, 90.0))
     pings = pings.union(visit(40_000, 90_000, "2023-10-05", -175.0, 85.0))
-    found = records(approx_reporting_sims(spark, {"positions": pings}, target=str(tmp_path)), "month")
+    found = records(
+        approx_reporting_sims(spark, {"positions": pings}, target=str(tmp_path)), "month"
+    )
     assert [list(row.values())[1:] for row in found] == [
         [-180, 80, 60_000, pytest.approx(60_000, rel=0.05), pytest.approx(60_000, rel=0.05)],
         [-180, 80, 50_000, pytest.approx(50_000, rel=0.05), pytest.approx(90_000, rel=0.05)],
     ]
-    assert all(len(row.sims) < 10_000 for row in VersionedTable(spark, str(tmp_path)).read().collect())
+    assert all(
+        len(row.sims) < 10_000 for row in VersionedTable(spark, str(tmp_path)).read().collect()
+    )
 
 
 def test_distance_percentiles_are_within_one_rank_in_a_hundred(spark, tables):
@@ -53,7 +57,9 @@ def test_chatty_sims_are_all_found(spark, messy_tables):
     pings = run_sql(plain_sql("positions_by_period"), messy_tables).select(["month", "accessid"])
     counts = Counter(tuple(row.values()) for row in pings.drop_null().to_pylist())
     totals = Counter(month for month, _ in counts.elements())
-    found = {(row.month, row.accessid): row for row in approx_chatty_sims(spark, messy_tables).collect()}
+    found = {
+        (row.month, row.accessid): row for row in approx_chatty_sims(spark, messy_tables).collect()
+    }
     assert set(found) >= {key for key, pings in counts.items() if pings >= totals[key[0]] / 100}
     for key, row in found.items():
         assert row.month_pings == totals[row.month] <= counts[key] * 200

@@ -37,7 +37,9 @@ def at(longitude, latitude):
 )
 def test_miles_are_the_same_both_ways(spark, start, end, expected):
     for a, b in ((start, end), (end, start)):
-        assert evaluate(spark, geo.miles_if_valid(at(*a), at(*b))) == pytest.approx(expected, abs=1e-6)
+        assert evaluate(
+            spark, geo.miles_if_valid(at(*a), at(*b))
+        ) == pytest.approx(expected, abs=1e-6)
 
 
 def test_all_antipodes_have_a_distance(spark):
@@ -65,7 +67,9 @@ def test_map_points(spark, point, expected):
 
 @pytest.mark.parametrize("start, end, halfway", [(179, -179, 180), (0, -180, -90), (-90, 90, -180)])
 def test_interpolation_takes_the_short_way_and_goes_west_on_a_tie(spark, start, end, halfway):
-    assert evaluate(spark, geo.interpolate(at(start, 0), at(end, 0), F.lit(0.5)).longitude) == halfway
+    assert evaluate(
+        spark, geo.interpolate(at(start, 0), at(end, 0), F.lit(0.5)).longitude
+    ) == halfway
 
 
 @pytest.mark.parametrize("point, corner", [((180, 90), [-180, 60]), ((-0.1, -90), [-30, -90])])
@@ -106,7 +110,9 @@ def test_plan_token(spark, name, token, expected):
 )
 def test_sim_text(spark, name, sim, repaired):
     row = spark.range(1).withColumn("name", F.lit(name))
-    assert tuple(row.select(text.sim_id("name"), text.first_number("name")).first()) == (sim, repaired)
+    assert tuple(
+        row.select(text.sim_id("name"), text.first_number("name")).first()
+    ) == (sim, repaired)
 
 
 @pytest.mark.parametrize(

@@ -15,7 +15,7 @@ from consort.models.areas import operating_areas
 from consort.models.forecast import next_position_forecast
 from consort.models.outliers import unusual_group_scores
 from consort.models.regimes import distance_regimes, fit_regimes
-from consort.models.smoothing import smoothed_tracks
+from consort.models.smoothing import smoothed_pair_report, smoothed_tracks
 from consort.models.vessels import separate_vessel_classifier
 from consort.plain_sql import plain_sql
 from consort.sources.readers import table_path
@@ -26,9 +26,13 @@ from tests.fleets import MILES_PER_DEGREE, Fleet, miles, records, utc
 
 
 def test_the_classifier_ranks_held_out_months_and_never_sees_their_labels(spark, tables, tmp_path):
-    rows = records(separate_vessel_classifier(spark, tables, target=str(tmp_path)), "group_id", "month")
+    rows = records(
+        separate_vessel_classifier(spark, tables, target=str(tmp_path)), "group_id", "month"
+    )
     zeros, ones = (
-        np.array([row["score"] for row in rows if (row["split_name"], row["label"]) == ("test", label)])
+        np.array(
+            [row["score"] for row in rows if (row["split_name"], row["label"]) == ("test", label)]
+        )
         for label in (0, 1)
     )
     area = np.mean(np.sign(ones[:, None] - zeros) + 1) / 2
@@ -37,11 +41,19 @@ def test_the_classifier_ranks_held_out_months_and_never_sees_their_labels(spark,
     assert recorded.roc_area == pytest.approx(area)
 
     sources = {table: table_path(tables, table) for table in COLUMN_TYPES}
-    verdict = F.when(F.col("review_month") < "2023-12-01", F.col("verdict")).otherwise("same_vessel")
-    sources["group_reviews"] = spark.read.parquet(sources["group_reviews"]).withColumn("verdict", verdict)
-    sources["positions"] = spark.read.parquet(sources["positions"]).where("year(gpsrecord_timestamp) < 2024")
+    verdict = F.when(
+        F.col("review_month") < "2023-12-01", F.col("verdict")
+    ).otherwise("same_vessel")
+    sources["group_reviews"] = spark.read.parquet(
+        sources["group_reviews"]
+    ).withColumn("verdict", verdict)
+    sources["positions"] = spark.read.parquet(sources["positions"]).where(
+        "year(gpsrecord_timestamp) < 2024"
+    )
     blind = records(separate_vessel_classifier(spark, sources), "group_id", "month")
-    before, after = ([row["score"] for row in run if row["month"].year < 2024] for run in (rows, blind))
+    before, after = (
+        [row["score"] for row in run if row["month"].year < 2024] for run in (rows, blind)
+    )
     assert after == pytest.approx(before, abs=1e-9)
 
 
@@ -50,7 +62,9 @@ def test_the_classifier_scores_silent_groups_without_any_training_label(spark):
     fleet.review(1, "2023-08-01", "same_vessel").review(1, "2023-08-15", "separate_vessels")
     fleet.review(1, "2024-01-01", "separate_vessels").review(1, "2024-01-01", "unclear")
     rows = records(separate_vessel_classifier(spark, fleet.sources(spark)), "month")
-    assert [(row["label"], row["split_name"]) for row in rows] == [(None, "unlabelled")] * 5 + [(1, "test")]
+    assert [
+        (row["label"], row["split_name"]) for row in rows
+    ] == [(None, "unlabelled")] * 5 + [(1, "test")]
     assert [row["score"] for row in rows] == pytest.approx([0.5] * 6)
 
 
@@ -67,8 +81,12 @@ def test_regimes_are_a_likelihood_optimum_that_beats_fixed_cuts(spark, tables):
     by_cuts = densities(x, [(piece.size / x.size, piece.mean(), piece.std()) for piece in pieces])
 
     assert np.log(fitted.sum(axis=0)).sum() >= np.log(by_cuts.sum(axis=0)).sum()
-    assert [row["weight"] for row in rows] == pytest.approx((fitted / fitted.sum(axis=0)).mean(axis=1), abs=1e-3)
-    assert [row["pairs"] for row in rows] == np.bincount(fitted.argmax(axis=0), minlength=3).tolist()
+    assert [row["weight"] for row in rows] == pytest.approx(
+        (fitted / fitted.sum(axis=0)).mean(axis=1), abs=1e-3
+    )
+    assert [row["pairs"] for row in rows] == np.bincount(
+        fitted.argmax(axis=0), minlength=3
+    ).tolist()
     assert {row["total_pairs"] for row in rows} == {x.size}
 
 
@@ -120,22 +138,32 @@ def test_the_forecast_halves_the_miss_without_looking_ahead(spark, tables):
     key = "gpsrecord_timestamp", "accessid"
     rows = records(next_position_forecast(spark, tables), *key)
     moving = [row for row in rows if 1 <= row["baseline_miles"] <= 300]
-    error, baseline = (np.median([row[name] for row in moving]) for name in ("error_miles", "baseline_miles"))
+    error, baseline = (
+        np.median([row[name] for row in moving]) for name in ("error_miles", "baseline_miles")
+    )
     assert len(moving) >= 100 and error <= baseline / 2
-    assert all(-180 <= row["predicted_longitude"] < 180 and abs(row["predicted_latitude"]) <= 90 for row in rows)
+    assert all(
+        -180 <= row["predicted_longitude"] < 180 and abs(row["predicted_latitude"]) <= 90
+        for row in rows
+    )
 
     targets = run_sql(
         f"SELECT ended_at, accessid FROM ({plain_sql('track_legs')})"
-        " WHERE gap_seconds BETWEEN 3600 AND 21600 AND strftime(ended_at, '%Y-%m') = '2024-01' ORDER BY ALL",
+        " WHERE gap_seconds BETWEEN 3600 AND 21600"
+        " AND strftime(ended_at, '%Y-%m') = '2024-01' ORDER BY ALL",
         tables,
     )
-    assert [[row[name] for name in key] for row in rows] == [list(row.values()) for row in targets.to_pylist()]
+    assert [[row[name] for name in key] for row in rows] == [
+        list(row.values()) for row in targets.to_pylist()
+    ]
 
     turn = moving[len(moving) // 2]["gpsrecord_timestamp"]
     mirrored = F.when(F.col(key[0]) >= turn, -F.col("latitude")).otherwise(F.col("latitude"))
     positions = spark.read.parquet(table_path(tables, "positions")).withColumn("latitude", mirrored)
     changed = records(next_position_forecast(spark, {"positions": positions}), *key)
-    before, after = ([row["predicted_latitude"] for row in run if row[key[0]] <= turn] for run in (rows, changed))
+    before, after = (
+        [row["predicted_latitude"] for row in run if row[key[0]] <= turn] for run in (rows, changed)
+    )
     assert after == pytest.approx(before, abs=1e-9)
 
 
@@ -147,7 +175,9 @@ def test_smoothing_learns_each_receiver_and_comes_closer_to_the_truth(either):
             time = utc("2024-01-05") + timedelta(minutes=4 * step)
             truth[sim, time] = 177 + step * 0.01, math.sin(step / 300)
             if not 400 < step < 790:
-                reported = [value + rng.gauss(0, sd / MILES_PER_DEGREE) for value in truth[sim, time]]
+                reported = [
+                    value + rng.gauss(0, sd / MILES_PER_DEGREE) for value in truth[sim, time]
+                ]
             fleet.ping(sim, time, reported[0], reported[1] + 30 * (step in (100, 200)))
     fleet.ping(3, "2024-01-05").ping(None, "2024-01-05").ping(1, "2024-02-01", None)
     rows = records(smoothed_tracks(either, fleet.sources(either)))
@@ -155,7 +185,9 @@ def test_smoothing_learns_each_receiver_and_comes_closer_to_the_truth(either):
     def mean_miss(sim, status, prefix):
         chosen = [row for row in rows if (row["accessid"], row["fix_status"]) == (sim, status)]
         places = [(row[f"{prefix}longitude"], row[f"{prefix}latitude"]) for row in chosen]
-        return np.mean([miles(at, truth[sim, row["gpsrecord_timestamp"]]) for at, row in zip(places, chosen)])
+        return np.mean(
+            [miles(at, truth[sim, row["gpsrecord_timestamp"]]) for at, row in zip(places, chosen)]
+        )
 
     assert len(rows) == 1801 and all(-180 <= row["smoothed_longitude"] < 180 for row in rows)
     learned = {row["accessid"]: row["noise_miles"] for row in rows}
@@ -166,6 +198,21 @@ def test_smoothing_learns_each_receiver_and_comes_closer_to_the_truth(either):
         assert mean_miss(sim, "frozen", "smoothed_") < 0.1 * mean_miss(sim, "frozen", "")
 
 
+def test_a_spike_is_a_false_alarm_but_another_vessel_is_not(spark):
+    fleet = Fleet()
+    reported = {1: [(10.0, 30.0), (10.1, -30.0), (10.2, 30.0)], 2: [(50.0, 30.0)] * 3}
+    for group, track in (reported | {3: [(0.0, 0.0)] * 3}).items():
+        fleet.subscribe(2 * group, group).subscribe(2 * group + 1, group)
+        fleet.ping(2 * group, "2024-01-05 12:00", 10.1, 30.0)
+        for hour, place in zip((10, 12, 14), track):
+            fleet.ping(2 * group + 1, f"2024-01-05 {hour}:00", *place)
+    rows = records(smoothed_pair_report(spark, fleet.sources(spark)), "group_id")
+    assert [row["status_t1"] for row in rows] == ["spike", "sound", "rejected"]
+    assert [row["false_alarm"] for row in rows] == [True, False, False]
+    expected = [0, rows[1]["distance_miles"], None]
+    assert [row["smoothed_miles"] for row in rows] == pytest.approx(expected, abs=1e-6)
+
+
 def test_planted_oddities_rank_first_for_the_right_reason(either):
     rng, fleet = random.Random(9), Fleet()
     for group in range(1, 41):
@@ -179,5 +226,7 @@ def test_planted_oddities_rank_first_for_the_right_reason(either):
         fleet.ping(26, utc("2024-01-25") + timedelta(minutes=minute))
     rows = records(unusual_group_scores(either, fleet.sources(either)), "list_rank")
     assert [row["list_rank"] for row in rows] == list(range(1, 41))
-    assert {row["group_id"]: row["main_reason"] for row in rows[:2]} == {7: "log_miles", 13: "log_imbalance"}
+    assert {row["group_id"]: row["main_reason"] for row in rows[:2]} == {
+        7: "log_miles", 13: "log_imbalance"
+    }
     assert rows[1]["score"] > 5 > rows[2]["score"]

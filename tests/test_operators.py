@@ -40,7 +40,8 @@ def crowded_pings():
         (
             group,
             rng.randrange(group % 6 + 1) - 2,
-            START + timedelta(minutes=15 * rng.randrange(group + 2), microseconds=rng.choice([0, 0, 1])),
+            START
+            + timedelta(minutes=15 * rng.randrange(group + 2), microseconds=rng.choice([0, 0, 1])),
             rng.choice([1.0, 2.0]),
             rng.choice([1.0, 2.0]),
         )
@@ -58,7 +59,9 @@ def all_pairs(pings, band):
 
 
 def entered(pings):
-    return pings.join(bracket(pings.select("group_id", "accessid").distinct()), ["group_id", "accessid"])
+    return pings.join(
+        bracket(pings.select("group_id", "accessid").distinct()), ["group_id", "accessid"]
+    )
 
 
 def test_any_two_sims_of_a_group_meet_in_exactly_one_of_few_matches(either):
@@ -92,10 +95,14 @@ def test_pairs_are_counted_without_being_formed(either):
 def test_neighbours_in_time_hold_the_best_of_all_pairs(either, band):
     def preference(pair):
         _, sim, time, longitude, latitude, other, other_time, *other_place = pair
-        return -sim, abs(time - other_time), time, other_time, -other, longitude, latitude, other_place
+        return -sim, abs(
+            time - other_time
+        ), time, other_time, -other, longitude, latitude, other_place
 
     pings = crowded_pings()
-    expected = {pair[0]: pair for pair in sorted(all_pairs(pings, band), key=preference, reverse=True)}
+    expected = {
+        pair[0]: pair for pair in sorted(all_pairs(pings, band), key=preference, reverse=True)
+    }
     found = representative_pairs(frame(either, pings, TAGGED), ["group_id"], band)
     assert sorted(tuples(found, ["group_id", *PAIR])) == sorted(expected.values())
 
@@ -134,7 +141,9 @@ def test_pruned_tiles_never_hold_the_closest_point(either):
             fixes.append((1, sim, START, longitude, latitude))
     offsets = records(route_offsets(frame(either, fixes, TAGGED), ["group_id"], tile_points=4))
     for own, other in permutations(range(3), 2):
-        expected = [min(miles(a[3:], b[3:]) for b in fixes if b[1] == other) for a in fixes if a[1] == own]
+        expected = [
+            min(miles(a[3:], b[3:]) for b in fixes if b[1] == other) for a in fixes if a[1] == own
+        ]
         found = [
             row["offset_miles"]
             for row in offsets
@@ -146,7 +155,9 @@ def test_pruned_tiles_never_hold_the_closest_point(either):
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain, leaves = range(100, 400), range(1000, 1500)
-    edges = [*pairwise(chain), *[(2000, leaf) for leaf in leaves], (1, 2), (2, 1), (2, 3), (3, 1), (9, 9)]
+    edges = [
+        *pairwise(chain), *[(2000, leaf) for leaf in leaves], (1, 2), (2, 1), (2, 3), (3, 1), (9, 9)
+    ]
     families = [chain, [*leaves, 2000], [1, 2, 3]]
     expected = [(node, min(family), len(family)) for family in families for node in family]
     found = connected_components(frame(spark, edges, ["a", "b"]))
@@ -157,8 +168,12 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
 def test_heavy_hitters_keep_their_bounds_in_any_row_order(spark, order):
     session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000"})
     number = F.col("id")
-    item = F.when(number < 1000, -1).when(number < 1499, -2).when(number < 35_000, -3).otherwise(number)
-    rows = session.range(100_000).orderBy(F.expr(order)).select(F.lit("k").alias("key"), item.alias("item"))
+    item = F.when(number < 1000, -1).when(number < 1499, -2).when(
+        number < 35_000, -3
+    ).otherwise(number)
+    rows = session.range(100_000).orderBy(F.expr(order)).select(
+        F.lit("k").alias("key"), item.alias("item")
+    )
     found = {row.item: row for row in heavy_hitters(rows, "key", "item", share=0.01).collect()}
     assert set(found) == {-1, -3}
     assert 600 <= found[-1].estimate <= 1000 and 33_101 <= found[-3].estimate <= 33_501

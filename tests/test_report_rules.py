@@ -1,4 +1,4 @@
-"""The report's rules, one hand-worked case each. All cases run together, in a group of their own."""
+"""The report's rules, one hand-worked case each. All run together, each in its own group."""
 
 from __future__ import annotations
 
@@ -63,12 +63,20 @@ CASES = {
         columns={"longitude_t1": 7.0},
     ),
     "repeated pings add nothing": Case(USUAL_PAIR, pings=USUAL_PINGS * 20),
-    "no pair across a period edge": Case([], pings=[(1, "2024-01-10 23:50"), (2, "2024-01-11 00:10")]),
-    "no pair across a month edge": Case([], pings=[(1, "2023-12-31 23:50"), (2, "2024-01-01 00:10")]),
-    "a pair across midnight": Case([(2, 1, 20)], pings=[(1, "2024-01-05 23:50"), (2, "2024-01-06 00:10")]),
+    "no pair across a period edge": Case(
+        [], pings=[(1, "2024-01-10 23:50"), (2, "2024-01-11 00:10")]
+    ),
+    "no pair across a month edge": Case(
+        [], pings=[(1, "2023-12-31 23:50"), (2, "2024-01-01 00:10")]
+    ),
+    "a pair across midnight": Case(
+        [(2, 1, 20)], pings=[(1, "2024-01-05 23:50"), (2, "2024-01-06 00:10")]
+    ),
     "exactly the band": Case([(2, 1, 60)], pings=[(1, NOON), (2, "2024-01-05 13:00")]),
     "a microsecond beyond the band": Case([], pings=[(1, NOON), (2, "2024-01-05 13:00:00.000001")]),
-    "minutes are cut": Case([(2, 1, 0)], pings=[(1, "2024-01-05 12:00:50"), (2, "2024-01-05 12:01:10")]),
+    "minutes are cut": Case(
+        [(2, 1, 0)], pings=[(1, "2024-01-05 12:00:50"), (2, "2024-01-05 12:01:10")]
+    ),
     "the first reported instant": Case([(2, 1, 0)], pings=both_at("2023-08-01")),
     "outside the six months": Case([], pings=both_at("2023-07-31 23:59:59.999999", "2024-02-01")),
     "one row per period": Case(
@@ -98,7 +106,9 @@ CASES = {
     ),
     "a scap id alone is not enough": Case([], both_with(group_id=None, scap_instance_id=7)),
     "a plan needs an id": Case([], both_with(subscription_plan_id=None)),
-    "the token may stand inside a word": Case(USUAL_PAIR, both_with(subscription_plan_name="Surfboard")),
+    "the token may stand inside a word": Case(
+        USUAL_PAIR, both_with(subscription_plan_name="Surfboard")
+    ),
     "other plans do not count": Case([], both_with(subscription_plan_name="F B")),
     "an unknown account": Case([], {2: {"account_rows": 0}}),
     "accounts are checked after counting": Case([], {3: {"account_rows": 0}}),

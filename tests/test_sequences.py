@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from consort.operators import quantiles
-from consort.operators.sequences import SLICE_ROWS_SETTING, Sequences
+from consort.operators.sequences import Sequences
+from consort.operators.skew import SLICE_ROWS_SETTING
 from tests.fleets import records
 from tests.sessions import session_with
 
@@ -53,7 +54,9 @@ def test_neighbours_skip_nulls_and_cross_any_number_of_slices(rows):
     found = by_key(Sequences.of(rows, ["key"], "place").neighbours(F.col("value"), **offsets))
     for key, values in VALUES.items():
         for name, offset in offsets.items():
-            sides = [values[at + 1 :] if offset > 0 else values[:at][::-1] for at in range(len(values))]
+            sides = [
+                values[at + 1 :] if offset > 0 else values[:at][::-1] for at in range(len(values))
+            ]
             assert found[key][name] == [nth_known(side, abs(offset)) for side in sides], (key, name)
 
 

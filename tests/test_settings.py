@@ -24,7 +24,9 @@ def test_only_the_month_of_the_run_date_matters(day):
 
 def test_editions_can_be_moved_from_any_day():
     assert ReportSettings(date(2024, 3, 31)).months_later(-1).run_month == date(2024, 2, 1)
-    assert month_range(date(2023, 12, 31), date(2024, 1, 1)) == [date(2023, 12, 1), date(2024, 1, 1)]
+    assert month_range(date(2023, 12, 31), date(2024, 1, 1)) == [
+        date(2023, 12, 1), date(2024, 1, 1)
+    ]
 
 
 @pytest.mark.parametrize(

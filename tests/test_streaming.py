@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from consort.plans.edition import Edition
+from consort.session import tuned
 from consort.settings import PINNED_EDITION
 from consort.streaming.activity import FeedHealth, SimSessions
 from consort.streaming.alerts import SeparationAlerts
@@ -36,14 +37,16 @@ class Feed:
         """Deliver (SIM, hour, longitude) pings at an hour, and return the stream."""
         fleet = Fleet()
         for sim, hour, *place in pings:
-            fleet.ping(sim, START + timedelta(hours=hour), *place, loaded=timedelta(hours=at - hour))
+            fleet.ping(
+                sim, START + timedelta(hours=hour), *place, loaded=timedelta(hours=at - hour)
+            )
         pq.write_table(fleet.table("positions"), self._folder / f"{next(self._numbers)}.parquet")
         return self.stream
 
 
 @pytest.fixture(scope="module")
 def session(spark):
-    return session_with(spark, {"spark.sql.shuffle.partitions": "2"})
+    return tuned(session_with(spark, {"spark.sql.shuffle.partitions": "2"}))
 
 
 @pytest.fixture(scope="module")

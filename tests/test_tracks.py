@@ -36,7 +36,9 @@ def test_frozen_runs_and_spikes(either):
     sail(fleet, 3, *[(hour, 10.0) for hour in (0, 10, 20, 30)], (35, 10.1), (40, 10.0))
     sail(fleet, 4, (0, -10.0), (1, 10.0), (2, 10.1), (3, -10.2), (4, 10.3), (5, 10.4), (6, -10.5))
     found = records(suspect_fixes(either, fleet.sources(either)), "accessid", "gpsrecord_timestamp")
-    assert [(row["accessid"], hours_in(row["gpsrecord_timestamp"]), row["reason"]) for row in found] == [
+    assert [
+        (row["accessid"], hours_in(row["gpsrecord_timestamp"]), row["reason"]) for row in found
+    ] == [
         *[(1, hour, "frozen") for hour in (12, 18, 24, 30)],
         (4, 3, "spike"),
     ]
@@ -46,7 +48,9 @@ def test_a_long_silence_or_a_move_ends_a_stop(either):
     times = [0, 1, 2, 3, 4, 5, 6, 55, 103, 152, 157]
     fleet = sail(Fleet(), 1, *[(hour, 10 + hour / 1e5) for hour in times], (158, 11.0), (170, 11.0))
     stops = records(track_stops(either, fleet.sources(either)), "started_at")
-    found = [(hours_in(row["started_at"]), hours_in(row["ended_at"]), row["fixes"]) for row in stops]
+    found = [
+        (hours_in(row["started_at"]), hours_in(row["ended_at"]), row["fixes"]) for row in stops
+    ]
     assert found == [(0, 6, 7), (55, 103, 2), (158, 170, 2)]
     assert stops[1]["longitude"] == 10.00055
 
@@ -64,7 +68,9 @@ def test_an_anchorage_reaches_across_the_antimeridian(spark):
 def error(track, first, at, last):
     (start, west, south), (time, *place), (end, east, north) = track[first], track[at], track[last]
     share = (time - start) / (end - start)
-    return miles(place, (west + share * ((east - west + 180) % 360 - 180), south + share * (north - south)))
+    return miles(
+        place, (west + share * ((east - west + 180) % 360 - 180), south + share * (north - south))
+    )
 
 
 def kept_by_the_plain_rule(track):
@@ -111,7 +117,11 @@ def test_regular_spikes_cost_few_extra_fixes():
 @pytest.mark.parametrize("slice_rows, allowance", [("100000", 1.0), ("60", 1.15)])
 def test_monthly_tracks_are_thinned_like_the_plain_rule(spark, small_tables, slice_rows, allowance):
     session = session_with(
-        spark, {"spark.consort.sliceRows": slice_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": "17"}
+        spark,
+        {
+            "spark.consort.sliceRows": slice_rows,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
+        },
     )
     found = [tuple(row.values()) for row in records(simplify_tracks(session, small_tables))]
     fixes = run_sql(plain_sql("clean_fixes"), small_tables).drop("loaded_at").to_pylist()
