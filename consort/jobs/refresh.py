@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consort.operators.periods import PERIOD
-from consort.plans.report import exact_size_groups, pair_report
+from consort.plans.report import pair_report
 from consort.settings import PINNED_EDITION, ReportSettings
 from consort.sources.readers import Sources
 from consort.sources.scratch import new_folder
@@ -38,11 +38,13 @@ def refresh(
 
 
 def replace_table(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession,
+    sources: Sources,
+    settings: ReportSettings = PINNED_EDITION,
+    target: str | None = None,
 ) -> DataFrame:
-    """The report, read back after it has replaced a table with other columns and rows."""
-    table = VersionedTable(spark, new_folder(spark, "report"))
-    table.replace(exact_size_groups(spark, sources, settings))
+    """The report as its readers see it, after it has replaced whatever the target held."""
+    table = published_table(spark, target or new_folder(spark, "report"))
     refresh(spark, sources, table, settings)
     return table.read()
 

@@ -8,15 +8,17 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from consort.functions.text import first_number
 from consort.functions.times import midnight, utc_month
 from consort.models.handovers import handovers
 from consort.operators import quantiles
 from consort.operators.fixes import fixes_in_order
+from consort.operators.lookups import Lookup
 from consort.operators.periods import report_months
 from consort.plans.edition import Edition
 from consort.settings import PINNED_EDITION, ReportSettings, month_start
 from consort.sources.readers import Sources, read_source
-from consort.sources.schemas import TIME
+from consort.sources.schemas import SIM, SIM_NAME, TIME
 from consort.sources.scratch import checkpointed, new_folder
 
 GROUP_MONTH = ["group_id", "month"]
@@ -68,8 +70,12 @@ def monthly_features(edition: Edition) -> DataFrame:
 
     Each kind of evidence is positive for separate vessels, negative for one, and zero if unknown.
     It is given for the month itself, for the latest month that has any, and for all so far, so a
-    month in which one SIM was silent is judged by the group's past.
+    month in which one SIM was silent is judged by the group's past. Every SIM that the snapshot
+    lists for a group gives evidence, even one that the report loses to a misspelt id.
     """
+    sim = first_number(SIM_NAME).try_cast("long").alias(SIM)
+    groups = checkpointed(edition.member_rows.select("group_id").distinct())
+    listed = edition.snapshot.select("group_id", sim).dropna().distinct().join(groups, "group_id")
     past = edition.loaded_positions.where(F.col(TIME) < midnight(edition.settings.run_month))
     evidence = {
         "impossible": F.avg(F.col("impossible").cast("double")) - 0.5,
@@ -77,12 +83,12 @@ def monthly_features(edition: Edition) -> DataFrame:
         "distance": F.avg(F.log10((F.col("miles") + 1) / (edition.settings.far_miles + 1))),
     }
     observed = (
-        handovers(fixes_in_order(edition.members.join_to(past), ["group_id"]))
+        handovers(fixes_in_order(Lookup(listed).join_to(past), ["group_id"]))
         .groupBy("group_id", utc_month(TIME).alias("month"))
         .agg(*[value.alias(name) for name, value in evidence.items()])
     )
-    wanted = edition.member_rows.select("group_id", F.lit(True).alias("wanted")).distinct()
-    wanted = wanted.withColumn("month", F.explode(report_months(edition.settings)))
+    month = F.explode(report_months(edition.settings)).alias("month")
+    wanted = groups.select("group_id", month, F.lit(True).alias("wanted"))
 
     so_far = Window.partitionBy("group_id").orderBy("month")
     history = {f"latest_{name}": F.last(name, ignorenulls=True).over(so_far) for name in evidence}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from consort.functions.times import MINUTE
 from consort.operators.sequences import Sequences
+from consort.operators.skew import find_busy_keys
 from consort.sources.schemas import TIME
 from consort.sources.scratch import checkpointed
 
@@ -28,13 +29,13 @@ def count_pairs(entries: DataFrame, keys: Sequence[str], bands: Sequence[int]) -
     instants = pings.groupBy(*match, "at").agg(
         F.count_if("upper").alias("asking"), F.count_if(~F.col("upper")).alias("counted")
     )
-    is_busy = Sequences.of(pings, match, "at").is_busy
-    if is_busy is None:
+    busy = find_busy_keys(pings, match, "at")
+    if busy is None:
         parts = _by_range_frames(instants, match, bands)
     else:
-        parts = _by_range_frames(instants.where(~is_busy), match, bands).unionByName(
-            _by_markers(checkpointed(instants.where(is_busy)), match, bands)
-        )
+        crowded = _fewer_asking(checkpointed(instants.where(busy.condition)), match)
+        parts = _by_range_frames(instants.where(~busy.condition), match, bands)
+        parts = parts.unionByName(_by_markers(crowded, match, bands))
     totals = parts.groupBy(*keys, "band_minutes").agg(F.sum("pairs").alias("pairs"))
     return totals.where(F.col("pairs") > 0)
 
@@ -60,6 +61,17 @@ def _by_range_frames(instants: DataFrame, match: list[str], bands: Sequence[int]
     return asking.select(*match, F.explode("counts").alias("band_minutes", "pairs"))
 
 
+def _fewer_asking(instants: DataFrame, match: list[str]) -> DataFrame:
+    """Let the quieter side of each busy match ask. Either side counts the same pairs."""
+    sides = instants.groupBy(match).agg((F.sum("asking") > F.sum("counted")).alias("swap"))
+    swapped = {
+        role: F.when(F.col("swap"), F.col(other)).otherwise(F.col(role))
+        for role, other in (("asking", "counted"), ("counted", "asking"))
+    }
+    # There is one row per busy key, and their number has a fixed bound.
+    return instants.join(F.broadcast(sides), match).withColumns(swapped).drop("swap")
+
+
 def _by_markers(instants: DataFrame, match: list[str], bands: Sequence[int]) -> DataFrame:
     """Read the running count through marker rows at the band ends, which can be sliced."""
     ends = [

@@ -51,6 +51,6 @@ def geo_distance(
 def meters_to_miles(
     spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
 ) -> DataFrame:
-    """Those metres next to the miles that the report gives for them."""
+    """The metres of every located pair next to the miles that the report gives for them."""
     miles = (F.col("distance_meters") * MILES_PER_METER).alias("distance_miles")
     return geo_distance(spark, sources, settings).select(*PAIR_TIMES, "distance_meters", miles)

@@ -47,7 +47,7 @@ def join_equi(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def join_star(spark: SparkSession, sources: Sources) -> DataFrame:
-    """The same once per account row: accounts add no column, but drop and multiply rows."""
+    """Subscription rows joined to products and accounts, which only drop and multiply them."""
     return join_equi(spark, sources).join(read_source(spark, sources, "accounts"), ACCOUNT)
 
 

@@ -42,7 +42,7 @@ def project_rename(
 def project_extend(
     spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
 ) -> DataFrame:
-    """The same with the band in which each of them looks for a partner."""
+    """The member pings as a pair's first side, with the band in which they look for a partner."""
     return pairing.with_band_bounds(project_rename(spark, sources, settings), settings.band_minutes)
 
 

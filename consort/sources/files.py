@@ -15,9 +15,13 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self) -> bool:
+        """Whether there is a folder, rather than a file or nothing, at the path."""
+        return self._files.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The names of the finished files, sorted; none if the folder does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))

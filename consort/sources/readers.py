@@ -7,18 +7,15 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from consort.sources.files import Folder
 from consort.sources.schemas import conform
+from consort.sources.tables import VersionedTable, is_path
 
 # Either one folder that holds ``<table>.parquet`` for every table, or a mapping from each table's
-# name to its own Parquet path, catalog table name or DataFrame.
+# name to its own path, catalog name or DataFrame. A path holds Parquet or a published table.
 Sources = str | PathLike | Mapping[str, str | DataFrame]
 
 
-def is_path(location: str) -> bool:
-    """Whether a location is a path or URI. Anything without a slash names a catalog table."""
-    return "/" in location
-
-
 def table_path(folder: str | PathLike, table: str) -> str:
     """Where a table lies in a folder that holds all sources."""
     return f"{folder}/{table}.parquet"
@@ -36,12 +33,19 @@ def read_source(spark: SparkSession, sources: Sources, table: str, *extra: str)
     else:
         raise ValueError(f"no location is given for source {table!r}")
 
-    if isinstance(location, DataFrame):
-        return conform(location, table, extra)
-    rows = spark.read.parquet(location) if is_path(location) else spark.table(location)
+    rows = location if isinstance(location, DataFrame) else _read(spark, str(location))
     return conform(rows, table, extra)
 
 
 def read_loaded_positions(spark: SparkSession, sources: Sources) -> DataFrame:
     """Read the pings together with the time of the load that brought each."""
     return read_source(spark, sources, "positions", "loaded_at")
+
+
+def _read(spark: SparkSession, location: str) -> DataFrame:
+    if not is_path(location):
+        return spark.table(location)
+    published = VersionedTable(spark, location)
+    if Folder(spark, location).exists() and published.exists():
+        return published.read()
+    return spark.read.parquet(location)

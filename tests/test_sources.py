@@ -27,7 +27,9 @@ def test_each_source_has_its_own_location_and_needs_only_its_columns(spark, tmp_
     frames = one_pair().sources(spark)
     frames["products"].withColumn("colour", F.lit("red")).write.saveAsTable("catalog_products")
     frames["positions"].drop("loaded_at").write.parquet(str(tmp_path / "pings"))
-    sources = frames | {
+    VersionedTable(spark, str(tmp_path / "published")).replace(frames["subscriptions"])
+    sources = {
+        "subscriptions": str(tmp_path / "published"),
         "products": "catalog_products",
         "positions": str(tmp_path / "pings"),
         "accounts": frames["accounts"].drop("customer_name"),
