@@ -97,7 +97,9 @@ def build_parser() -> ArgumentParser:
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--landing", required=True, help="the folder that receives the loads")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '10 minutes'")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '10 minutes'")
+    ending.add_argument("--finish", action="store_true", help="no more pings will come")
     return parser
 
 
@@ -212,6 +214,8 @@ def _stream(edition: Edition, args: Namespace) -> None:
         edition.spark.streams.awaitAnyTermination()
     else:
         job.catch_up(pings)
+    if args.finish:
+        job.finish()
 
 
 def _report(what: str, done: Sequence[object]) -> None:

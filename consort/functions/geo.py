@@ -52,7 +52,7 @@ def meters_between(a: Position, b: Position) -> Column:
     north = F.sin(F.radians(b.latitude - a.latitude) / 2)
     east = F.sin(F.radians(b.longitude - a.longitude) / 2)
     parallels = F.cos(F.radians(a.latitude)) * F.cos(F.radians(b.latitude))
-    haversine = north * north + parallels * east * east
+    haversine = north**2 + parallels * east**2
     # Between antipodes the haversine can exceed 1 in its last bit, where asin is undefined.
     half_angle = F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
     return half_angle * (2 * EARTH_RADIUS_METERS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,8 @@ def fixes_in_order(
     one instant are ordered by SIM.
     """
     order = [TIME] if SIM in keys else [TIME, SIM]
+    # Sizing the keys on unchecked pings spares it the coordinates and load times.
+    probe = probe or partial(positions.select(*keys, TIME).dropna().sample, seed=0)
     return (
         Sequences.of(accepted_pings(positions), keys, *order, probe=probe)
         .without_ties(repeat_preference())

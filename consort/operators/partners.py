@@ -21,9 +21,6 @@ def with_nearest_partner(timeline: Sequences) -> DataFrame:
     Args:
         timeline: The result of ``fixes_in_order`` by group.
     """
-    fix = F.col("fix")
-    same_instant = Window.partitionBy(*timeline.piece).orderBy(TIME).rangeBetween(0, 0)
-    runner_up = F.max(F.when(F.col(SIM) != F.col(f"highest.{SIM}"), fix)).over(same_instant)
 
     def other_at(instant: str) -> Column:
         highest = F.col(f"{instant}.highest")
@@ -32,11 +29,10 @@ def with_nearest_partner(timeline: Sequences) -> DataFrame:
     # Where one SIM reports several times in a row, only the ends of that run see another SIM
     # next to them, and the fixes in between inherit what the ends saw.
     seen = (
-        timeline.with_columns(highest=F.max(fix).over(same_instant))
-        .with_columns(now=F.struct("highest", runner_up.alias("runner_up")))
+        timeline.per_piece(_with_two_highest)
         .neighbours(F.col("now"), previous=-1, next=1)
         .with_columns(here=other_at("now"), before=other_at("previous"), after=other_at("next"))
-        .drop("highest", "now", "previous", "next")
+        .drop("now", "previous", "next")
         .spread("earlier", F.col("before"))
         .spread("later", F.col("after"), backwards=True)
     )
@@ -45,6 +41,17 @@ def with_nearest_partner(timeline: Sequences) -> DataFrame:
     return seen.rows.select(*timeline.rows.columns, partner.alias("partner"))
 
 
+def _with_two_highest(fixes: DataFrame, piece: list[str]) -> DataFrame:
+    """Add ``now``: the fixes of the ``highest`` SIM at a row's instant and of the ``runner_up``."""
+    instant = Window.partitionBy(*piece).orderBy(TIME).rangeBetween(0, 0)
+    of_others = F.when(F.col(SIM) != F.col(f"highest.{SIM}"), F.col("fix"))
+    return (
+        fixes.withColumn("highest", F.max("fix").over(instant))
+        .withColumn("now", F.struct("highest", F.max(of_others).over(instant).alias("runner_up")))
+        .drop("highest")
+    )
+
+
 def with_partner_positions(fixes: DataFrame, max_span: int) -> DataFrame:
     """For each fix and other SIM of its group, where that SIM was at the fix's time.
 

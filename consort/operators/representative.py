@@ -53,9 +53,9 @@ def representative_pairs(
     """
     pings = tagged.select(*keys, *PING)
     by_time = Sequences.of(pings, keys, TIME, probe=probe)
-    if by_time.is_busy is not None:
-        contenders = _contenders(by_time.frame.where(by_time.is_busy), by_time.piece, band_minutes)
-        pings = pings.where(~by_time.is_busy).unionByName(contenders.select(*keys, *PING))
+    if by_time.busy is not None:
+        contenders = _contenders(by_time.busy, by_time.slice_keys, band_minutes)
+        pings = by_time.calm.unionByName(contenders.select(*keys, *PING))
     return with_gap_and_miles(_best_neighbours(pings, keys, band_minutes))
 
 

@@ -64,18 +64,22 @@ def _tiles(fixes: DataFrame, keys: Sequence[str], tile_points: int) -> DataFrame
     route = [*keys, SIM]
     points = fixes.groupBy(*route, "longitude", "latitude").agg(F.count("*").alias("fixes"))
     on_curve = Sequences.of(checkpointed(points.withColumn("curve", _z_order())), route, "curve")
-    along = Window.partitionBy(*on_curve.piece).orderBy("curve", "longitude", "latitude")
     box = F.struct(
         *[F.min(axis).alias(f"low_{axis}") for axis in AXES],
         *[F.max(axis).alias(f"high_{axis}") for axis in AXES],
     )
-    return (
-        on_curve.frame.withColumn("number", F.ceil(F.row_number().over(along) / tile_points))
-        .withColumns(unit_vector(position()))
-        .groupBy(*on_curve.piece, "number")
-        .agg(box.alias("box"), F.collect_list(F.struct(*AXES, "fixes")).alias("points"))
-        .select(*route, F.xxhash64(*on_curve.piece, "number").alias("tile"), "box", "points")
-    )
+
+    def cut(rows: DataFrame, piece: list[str]) -> DataFrame:
+        along = Window.partitionBy(*piece).orderBy("curve", "longitude", "latitude")
+        return (
+            rows.withColumn("number", F.ceil(F.row_number().over(along) / tile_points))
+            .withColumns(unit_vector(position()))
+            .groupBy(*piece, "number")
+            .agg(box.alias("box"), F.collect_list(F.struct(*AXES, "fixes")).alias("points"))
+            .select(*route, F.xxhash64(*piece, "number").alias("tile"), "box", "points")
+        )
+
+    return on_curve.per_piece(cut).rows
 
 
 def _z_order() -> Column:

@@ -1,17 +1,17 @@
 """Ordered work per key, such as "the SIM's previous fix", that survives a dominant key.
 
-A plain window sorts all rows of a key in one task. :class:`Sequences` first looks for *busy*
-keys and cuts their rows into *slices* of about equal size along the ordering column. Windows run
-per key and slice. A second, tiny window over one summary row per slice then tells each slice
-what lies beyond its edges. The results are exactly those of the plain window, wherever the cuts
-fall, and if no key is busy the plan is that plain window.
+A plain window sorts all rows of a key in one task. :class:`Sequences` keeps that for *calm* keys
+and cuts the rows of *busy* ones into *slices* of about equal size along the ordering column. There
+the windows run per key and slice, and a second, tiny window over one summary row per slice tells
+each slice what lies beyond its edges. The results are exactly those of the plain window, wherever
+the cuts fall, and calm keys never pay for the busy ones.
 """
 
 from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -21,26 +21,31 @@ from pyspark.sql import functions as F
 
 from consort.operators.ranking import first_per_key
 from consort.operators.skew import Probe, find_busy_keys
+from consort.sources.scratch import checkpointed
 
 _SLICE = "_slice"
 _VALUE = "_value"
-_UNSLICED = -1
 
 
 @dataclass(frozen=True, eq=False)
 class Sequences:
-    """A table seen as one ordered sequence of rows per key. Make one with :meth:`of`."""
+    """A table seen as one ordered sequence of rows per key. Make one with :meth:`of`.
 
-    frame: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    is_busy: Column | None = None
+    Attributes:
+        calm: The rows of the keys that fit one task.
+        busy: The other rows with their slice, or None if no key is busy.
+    """
+
+    keys: list[str]
+    order: list[str]
+    calm: DataFrame
+    busy: DataFrame | None = None
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], *order: str, probe: Probe | None = None
     ) -> Sequences:
-        """Measure the keys of ``rows`` and slice the busy ones. This reads the rows once.
+        """Measure the keys of ``rows`` and slice the busy ones.
 
         Args:
             keys: Columns that identify a sequence. They must not be null.
@@ -48,52 +53,58 @@ class Sequences:
                 agree in it always share a slice.
             probe: As for :func:`find_busy_keys`.
         """
-        busy = find_busy_keys(rows, keys, order[0], probe)
-        if busy is None:
-            return cls(rows, tuple(keys), order)
-        splits = [-math.inf, *busy.cuts, math.inf]
+        found = find_busy_keys(rows, keys, order[0], probe)
+        if found is None:
+            return cls(list(keys), list(order), rows)
+        splits = [-math.inf, *found.cuts, math.inf]
         slicer = Bucketizer(splits=splits, inputCol=_VALUE, outputCol=_SLICE)
-        sliced = slicer.transform(rows.withColumn(_VALUE, F.col(order[0]).cast("double")))
-        number = F.when(busy.condition, F.col(_SLICE).cast("int")).otherwise(_UNSLICED)
-        frame = sliced.withColumn(_SLICE, number).drop(_VALUE)
-        return cls(frame, tuple(keys), order, busy.condition)
+        placed = rows.where(found.condition).withColumn(_VALUE, F.col(order[0]).cast("double"))
+        sliced = slicer.transform(placed).withColumn(_SLICE, F.col(_SLICE).cast("int"))
+        return cls(list(keys), list(order), rows.where(~found.condition), sliced.drop(_VALUE))
 
     @property
     def rows(self) -> DataFrame:
-        """The table with all columns added so far."""
-        return self.frame.drop(_SLICE)
+        """The whole table with all columns added so far."""
+        return self.calm if self.busy is None else self.calm.unionByName(self.busy.drop(_SLICE))
 
     @property
-    def piece(self) -> list[str]:
-        """The columns of :attr:`frame` that identify a stretch small enough for one task."""
-        return list(self.keys) if self.is_busy is None else [*self.keys, _SLICE]
+    def slice_keys(self) -> list[str]:
+        """The columns of :attr:`busy` that identify one slice of one key."""
+        return [*self.keys, _SLICE]
+
+    def per_piece(self, step: Callable[[DataFrame, list[str]], DataFrame]) -> Sequences:
+        """Apply a step that never needs to look beyond a *piece*: a calm key, or one slice.
+
+        The step gets the rows and the columns that identify their piece.
+        """
+        busy = None if self.busy is None else step(self.busy, self.slice_keys)
+        return replace(self, calm=step(self.calm, self.keys), busy=busy)
 
     def with_columns(self, **columns: Column) -> Sequences:
         """Add or replace columns."""
-        return replace(self, frame=self.frame.withColumns(columns))
+        return self.per_piece(lambda rows, _: rows.withColumns(columns))
 
     def drop(self, *names: str) -> Sequences:
         """Remove columns."""
-        return replace(self, frame=self.frame.drop(*names))
+        return self.per_piece(lambda rows, _: rows.drop(*names))
 
     def where(self, condition: Column) -> Sequences:
         """Drop rows from the sequences."""
-        return replace(self, frame=self.frame.where(condition))
+        return self.per_piece(lambda rows, _: rows.where(condition))
 
     def without_ties(self, preference: Sequence[Column]) -> Sequences:
         """Of the rows that agree in key and order, keep the first by ``preference``.
 
-        This shares its shuffle and sort with the steps that follow. Only the rows of busy keys
-        are trimmed beforehand, because no cut can divide a mass of copies.
+        For calm keys this shares its shuffle and sort with the steps that follow. Busy keys are
+        trimmed before their shuffle, because no cut can divide a mass of copies.
         """
-        rows = self.frame
-        if self.is_busy is not None:
-            trimmed = first_per_key(rows.where(self.is_busy), [*self.keys, *self.order], preference)
-            rows = rows.where(~self.is_busy).unionByName(trimmed)
-        window = self._window().orderBy(*self.order, *preference)
+        window = Window.partitionBy(*self.keys).orderBy(*self.order, *preference)
         same = [F.lag(name).over(window).eqNullSafe(F.col(name)) for name in self.order]
-        rows = rows.withColumn("_tied", reduce(operator.and_, same))
-        return replace(self, frame=rows.where(~F.col("_tied")).drop("_tied"))
+        calm = self.calm.withColumn("_first", ~reduce(operator.and_, same)).where("_first")
+        busy = self.busy
+        if busy is not None:
+            busy = first_per_key(busy, [*self.keys, *self.order], preference)
+        return replace(self, calm=calm.drop("_first"), busy=busy)
 
     def neighbours(self, value: Column, **offsets: int) -> Sequences:
         """Add, under each given name, the ``value`` of another row of the same key.
@@ -101,17 +112,20 @@ class Sequences:
         An offset of -1 is the nearest earlier row whose value is not null, 2 the second nearest
         later one, and so on. The column is null where there is no such row.
         """
-        rows = self.frame.withColumn(_VALUE, value)
-        window = self._window()
-        found = rows.withColumns(
-            {name: _non_null_at(offset).over(window) for name, offset in offsets.items()}
-        )
-        if self.is_busy is not None:
-            for later in (False, True):
-                steps = {name: abs(n) for name, n in offsets.items() if (n > 0) == later}
-                if steps:
-                    found = self._look_across_slices(found, rows, steps, later)
-        return replace(self, frame=found.drop(_VALUE))
+
+        def within_piece(rows: DataFrame, piece: list[str]) -> DataFrame:
+            window = self._window(piece)
+            found = {name: _non_null_at(offset).over(window) for name, offset in offsets.items()}
+            return rows.withColumns(found)
+
+        valued = self._with_busy_rows_stored().with_columns(**{_VALUE: value})
+        found = valued.per_piece(within_piece)
+        busy = found.busy
+        for later in (False, True):
+            steps = {name: abs(offset) for name, offset in offsets.items() if (offset > 0) == later}
+            if steps and busy is not None:
+                busy = valued._look_across_slices(busy, steps, later)
+        return replace(found, busy=busy).drop(_VALUE)
 
     def spread(self, name: str, value: Column, backwards: bool = False) -> Sequences:
         """Add ``value``, filling its nulls from earlier rows, or from later ones if backwards.
@@ -122,77 +136,84 @@ class Sequences:
         return nearest.with_columns(**{name: F.coalesce(value, name)})
 
     def running_total(self, weight: Column, running: str, total: str) -> Sequences:
-        """Add the sum of a whole-number ``weight`` up to and including each row, and overall."""
-        so_far = F.sum(weight).over(self._window().rowsBetween(Window.unboundedPreceding, 0))
-        overall = F.sum(weight).over(_whole(self._window()))
-        found = self.frame.withColumns({running: so_far, total: overall})
-        if self.is_busy is None:
-            return replace(self, frame=found)
+        """Add the sum of a non-null whole ``weight`` up to and including each row, and overall."""
+
+        def within_piece(rows: DataFrame, piece: list[str]) -> DataFrame:
+            window, added = self._window(piece), F.sum(weight)
+            frames = {running: _up_to(window, 0), total: _whole(window)}
+            return rows.withColumns({name: added.over(frame) for name, frame in frames.items()})
+
+        stored = self._with_busy_rows_stored()
+        found = stored.per_piece(within_piece)
+        if stored.busy is None:
+            return found
 
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        sums = self.frame.where(self.is_busy).groupBy(self.piece).agg(F.sum(weight).alias(_VALUE))
+        sums = stored.busy.groupBy(self.slice_keys).agg(F.sum(weight).alias(_VALUE))
         carried = sums.select(
-            *self.piece,
-            F.sum(_VALUE).over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-            F.sum(_VALUE).over(_whole(slices)).alias("_overall"),
+            *self.slice_keys,
+            F.coalesce(F.sum(_VALUE).over(_up_to(slices, -1)), F.lit(0)).alias("_before"),
+            F.sum(_VALUE).over(_whole(slices)).alias(total),
         )
-        found = found.join(carried, self.piece, "left").withColumns(
-            {
-                running: F.col(running) + F.coalesce("_before", F.lit(0)),
-                total: F.coalesce("_overall", total),
-            }
-        )
-        return replace(self, frame=found.drop("_before", "_overall"))
+        busy = found.busy.drop(total).join(carried, self.slice_keys)
+        busy = busy.withColumn(running, F.col(running) + F.col("_before")).drop("_before")
+        return replace(found, busy=busy)
+
+    def _window(self, piece: list[str]) -> WindowSpec:
+        return Window.partitionBy(*piece).orderBy(*self.order)
 
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.piece).orderBy(*self.order)
+    def _with_busy_rows_stored(self) -> Sequences:
+        """A step across slices reads the busy rows repeatedly, which would compound in a chain."""
+        return self if self.busy is None else replace(self, busy=checkpointed(self.busy))
 
     def _look_across_slices(
-        self, found: DataFrame, rows: DataFrame, steps: dict[str, int], later: bool
+        self, found: DataFrame, steps: dict[str, int], later: bool
     ) -> DataFrame:
         """Fill in the neighbours that lie beyond one edge of a row's slice."""
-        reach = max(steps.values())
+        reach, window = max(steps.values()), self._window(self.slice_keys)
+        # How many values lie between a row and that edge. If the nearest is missing, none do.
         passed = F.lit(0)
         if reach > 1:
-            earlier = self._window().rowsBetween(Window.unboundedPreceding, 0 if later else -1)
-            passed = F.count(_VALUE).over(earlier)
+            passed = F.count(_VALUE).over(_up_to(window, 0 if later else -1))
             if later:
-                passed = F.count(_VALUE).over(_whole(self._window())) - passed
-        beyond = {
+                passed = F.count(_VALUE).over(_whole(window)) - passed
+        completed = {
             name: F.coalesce(name, F.get("_beyond", step - 1 - F.col("_passed")))
             for name, step in steps.items()
         }
         return (
             found.withColumn("_passed", passed.cast("int"))
-            .join(self._beyond(rows, reach, later), self.piece, "left")
-            .withColumns(beyond)
+            .join(self._beyond(reach, later), self.slice_keys)
+            .withColumns(completed)
             .drop("_passed", "_beyond")
         )
 
-    def _beyond(self, rows: DataFrame, reach: int, later: bool) -> DataFrame:
-        """Per slice of a busy key, the ``reach`` values past one of its edges, nearest first."""
+    def _beyond(self, reach: int, later: bool) -> DataFrame:
+        """Per slice, the ``reach`` values past one of its edges, nearest first."""
         away = F.asc if later else F.desc
-        entering = Window.partitionBy(*self.piece).orderBy(F.isnull(_VALUE), *map(away, self.order))
-        nearest_first = F.sort_array(F.collect_list(F.struct("_depth", _VALUE)))[_VALUE]
+        entering = [F.isnull(_VALUE), *map(away, self.order)]
+        depth = F.row_number().over(Window.partitionBy(*self.slice_keys).orderBy(*entering))
+        met = F.array_compact(F.sort_array(F.collect_list(F.struct("_depth", _VALUE)))[_VALUE])
         edges = (
-            rows.where(self.is_busy)
-            .withColumn("_depth", F.row_number().over(entering))
+            self.busy.withColumn("_depth", depth)
             .where(F.col("_depth") <= reach)
-            .groupBy(self.piece)
-            .agg(F.array_compact(nearest_first).alias("_edge"))
+            .groupBy(self.slice_keys)
+            .agg(F.when(F.size(met) > 0, met).alias(_VALUE))
         )
-        # Every slice that has values has at least one, so ``reach`` such slices are enough.
+        # Slices without values are skipped, so the next ``reach`` others have enough of them.
         outward = Window.partitionBy(*self.keys).orderBy(away(_SLICE))
-        edges = edges.withColumn(_VALUE, F.when(F.size("_edge") > 0, F.col("_edge")))
         ahead = F.array(*[_non_null_at(step + 1).over(outward) for step in range(reach)])
-        return edges.withColumn("_ahead", ahead).select(
-            *self.piece, F.slice(F.flatten(F.array_compact("_ahead")), 1, reach).alias("_beyond")
-        )
+        beyond = F.slice(F.flatten(F.array_compact("_ahead")), 1, reach).alias("_beyond")
+        return edges.withColumn("_ahead", ahead).select(*self.slice_keys, beyond)
 
 
 def _non_null_at(offset: int) -> Column:
     return F.expr(f"{'lead' if offset > 0 else 'lag'}({_VALUE}, {abs(offset)}) IGNORE NULLS")
 
 
+def _up_to(window: WindowSpec, last: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, last)
+
+
 def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return _up_to(window, Window.unboundedFollowing)

@@ -36,10 +36,8 @@ def thin_tracks(tracks: Sequences, tolerance_miles: float) -> DataFrame:
     Each track keeps its ends. A busy track also keeps those of its slices: two more fixes for
     every hundred thousand.
     """
-    in_time = Window.partitionBy(*tracks.piece).orderBy(TIME)
-    stretches = tracks.frame.select(*PING, F.lead(TIME).over(in_time).isNull().alias("is_last"))
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fixes in _whole_stretches(batches):
             kept = fixes_to_keep(
                 fixes[TIME].cast(pa.int64()).to_numpy(),
@@ -50,7 +48,13 @@ def thin_tracks(tracks: Sequences, tolerance_miles: float) -> DataFrame:
             )
             yield from fixes.filter(kept).select(PING).to_batches()
 
-    return stretches.mapInArrow(thin, stretches.select(PING).schema)
+    def thin(fixes: DataFrame, piece: list[str]) -> DataFrame:
+        # The window leaves each stretch's fixes together and in order, as the batches need them.
+        is_last = F.lead(TIME).over(Window.partitionBy(*piece).orderBy(TIME)).isNull()
+        stretches = fixes.select(*PING, is_last.alias("is_last"))
+        return stretches.mapInArrow(thin_batches, fixes.select(PING).schema)
+
+    return tracks.per_piece(thin).rows
 
 
 def _whole_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

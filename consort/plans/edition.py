@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from consort.functions.geo import is_valid, position
 from consort.operators import membership
-from consort.operators.fixes import fixes_in_order, to_fixes
+from consort.operators.fixes import fixes_in_order
 from consort.operators.lookups import Lookup
 from consort.operators.pairing import GROUP_PERIOD, PING, band_join, bracket, with_gap_and_miles
 from consort.operators.periods import PERIOD, label_periods
@@ -18,7 +18,6 @@ from consort.operators.representative import representative_pairs
 from consort.operators.sequences import Sequences
 from consort.settings import ReportSettings
 from consort.sources.readers import Sources, read_loaded_positions, read_source
-from consort.sources.schemas import SIM
 
 
 @dataclass(frozen=True, eq=False)
@@ -133,13 +132,8 @@ class Edition:
         """The distinct pairs that have a distance."""
         return self.distinct_pairs(self.pings.where(is_valid(position())), self.matches)
 
-    @cached_property
-    def member_fixes(self) -> DataFrame:
-        """The clean fixes of the reported months, once for each group of their SIM."""
-        return to_fixes(self.tagged_with_loads, ["group_id", SIM]).drop("loaded_at")
-
     def member_fixes_by(self, *keys: str) -> Sequences:
-        """Those fixes in time order per key."""
+        """The members' clean fixes, once for each group of their SIM, in time order per key."""
         return fixes_in_order(self.tagged_with_loads, keys, self._probe)
 
     def tag(self, positions: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def interpolated_separation(
     max_span_hours: int = 6,
 ) -> DataFrame:
     """The distance between a group's SIMs at one instant, free of miles sailed between pings."""
-    fixes = Edition(spark, sources, settings).member_fixes
+    fixes = Edition(spark, sources, settings).member_fixes_by("group_id", SIM).rows
     miles = miles_between(position(), position("_partner"))
     return with_partner_positions(fixes, max_span_hours * HOUR).select(
         "group_id",
@@ -93,7 +93,8 @@ def pair_route_distance(
     Every fix is measured against the other SIM's closest one. The greatest such offset is the
     Hausdorff distance of the two routes.
     """
-    offsets = route_offsets(Edition(spark, sources, settings).member_fixes, GROUP_PERIOD)
+    routes = Edition(spark, sources, settings).member_fixes_by(*GROUP_PERIOD, SIM)
+    offsets = route_offsets(routes.rows, GROUP_PERIOD)
     is_higher, fixes = F.col(SIM) > F.col(PARTNER), F.col("fixes")
     return offsets.groupBy(
         *GROUP_PERIOD,

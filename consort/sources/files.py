@@ -11,24 +11,25 @@ class Folder:
     """A folder of small text files, accessed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._path_class(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._root = self._path_class(path)
+        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
         """Whether there is a folder, rather than a file or nothing, at the path."""
-        return self._files.isDirectory(self._path)
+        return self._files.isDirectory(self._root)
 
     def names(self) -> list[str]:
         """The names of the finished files, sorted; none if the folder does not exist."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read(self, name: str) -> str:
         """The text of one file."""
-        stream = self._files.open(self._path_class(self._path, name))
+        stream = self._files.open(self._path_class(self._root, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -40,12 +41,12 @@ class Folder:
         Raises:
             FileExistsError: if the name is taken.
         """
-        draft = self._path_class(self._path, f"_{uuid.uuid4().hex}")
+        draft = self._path_class(self._root, f"_{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        final = self._path_class(self._path, name)
+        final = self._path_class(self._root, name)
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another run")

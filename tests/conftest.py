@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from consort.catalog import named_queries
 from consort.session import build_session
+from tests.comparison import assert_matches_sql
 from tests.fleets import messy_fleet
-from tests.sessions import under_stress
+from tests.sessions import plan_of, under_stress
+
+_SQL_VARIANTS = {
+    "sample": (SparkSession.newSession, "small_tables"),
+    "messy": (under_stress, "messy_tables"),
+}
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +68,34 @@ def tables(data_root: Path) -> str:
 @pytest.fixture(scope="session")
 def messy_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return messy_fleet(seed=7).write(tmp_path_factory.mktemp("messy"))
+
+
+def _compares_with_sql(item: pytest.Item) -> bool:
+    return item.name.startswith("test_query_matches_its_sql[")
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=_compares_with_sql)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def sql_comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected comparisons with SQL beside the other tests; their own tests come last.
+
+    On small tables a query mostly waits for Spark's scheduler and leaves the other cores idle.
+    """
+
+    def compare(session: SparkSession, name: str, folder: str) -> None:
+        result = queries[name](session, folder)
+        assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan_of(result))
+        assert_matches_sql(result, name, folder)
+
+    queries, pool, futures = named_queries(), ThreadPoolExecutor(max_workers=4), {}
+    for item in filter(_compares_with_sql, request.session.items):
+        name, variant = item.callspec.params["name"], item.callspec.params["variant"]
+        new_session, fixture = _SQL_VARIANTS[variant]
+        session = new_session(request.getfixturevalue("spark"))
+        folder = request.getfixturevalue(fixture)
+        futures[name, variant] = pool.submit(compare, session, name, folder)
+    yield futures
+    pool.shutdown(cancel_futures=True)

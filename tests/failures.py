@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -12,17 +13,15 @@ from consort.sources.files import Folder
 
 
 @contextmanager
-def stopped_at_publication(number: int) -> Iterator[None]:
-    """Expect the block to fail when its ``number``-th table write lacks only its version file."""
-    create, calls = Folder.create, count(1)
+def stopped_at_publication(root: Path, number: int) -> Iterator[None]:
+    """Fail the ``number``-th table write under ``root`` when it lacks only its version file."""
+    create, calls, message = Folder.create, count(1), "stopped by the test"
 
     def create_or_stop(folder: Folder, name: str, text: str) -> None:
-        if next(calls) == number:
-            raise RuntimeError("stopped by the test")
+        if Path(folder.path).is_relative_to(root) and next(calls) == number:
+            raise RuntimeError(message)
         create(folder, name, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(
-        Exception, match="stopped by the test"
-    ):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=message):
         patch.setattr(Folder, "create", create_or_stop)
         yield

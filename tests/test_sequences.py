@@ -101,5 +101,6 @@ def test_a_burst_is_sliced_as_evenly_as_a_steady_flood(spark):
         F.when(number < 50_000, number).otherwise(number * 10**9).alias("place"),
     )
     sequences = Sequences.of(rows, ["key"], "place")
-    assert sequences.frame.groupBy(sequences.piece).count().agg(F.max("count")).first()[0] < 7000
-    assert Sequences.of(rows.where("key >= 0"), ["key"], "place").is_busy is None
+    pieces = sequences.per_piece(lambda part, piece: part.groupBy(piece).count()).rows
+    assert pieces.agg(F.max("count")).first()[0] < 7000
+    assert Sequences.of(rows.where("key >= 0"), ["key"], "place").busy is None

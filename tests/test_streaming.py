@@ -85,7 +85,7 @@ def test_the_live_report_improves_and_survives_a_half_done_batch(edition, feed,
     times = "noted_datetime_t1", "noted_datetime_t2"
     job = LiveReport(edition, str(tmp_path))
     job.catch_up(feed.load(3, (1, 1), (2, 2)))
-    with stopped_at_publication(2):
+    with stopped_at_publication(tmp_path, 2):
         job.catch_up(feed.load(900, (2, 1.5)))
     assert hours(job.result(), *times) == [(2, 1)]
 
@@ -119,7 +119,7 @@ def test_alerts_follow_time_order_and_are_written_once(edition, feed, tmp_path):
     job.catch_up(feed.load(40, *moment(30, 20.0), *moment(40, 20.0)))
     assert job.result().isEmpty()
 
-    with stopped_at_publication(2):
+    with stopped_at_publication(tmp_path, 2):
         feed.load(60, *moment(20, 20.0), *moment(25, 10.1))
         job.catch_up(feed.load(100, *moment(90, 20.0), *moment(100, 20.0)))
     job.catch_up(feed.load(110, (2, 100, 10.0)))
