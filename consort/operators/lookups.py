@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from consort.operators.skew import find_busy_keys
+from consort.operators.skew import Probe, find_busy_keys
 from consort.sources.schemas import SIM, TIME
 from consort.sources.scratch import checkpointed
 
@@ -17,7 +17,6 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _FIXED_WIDTH = (T.IntegralType, T.DoubleType, T.BooleanType, T.DateType, T.TimestampType)
 _BYTES_PER_FIELD = 8
-_MAX_SALTS = 1024
 _SALT = "_salt"
 
 
@@ -40,23 +39,26 @@ class Lookup:
         self.is_small = self.rows.count() * (len(rows.columns) + 1) * _BYTES_PER_FIELD <= int(limit)
 
     def join_to(
-        self, pings: DataFrame, on: Sequence[str] = (SIM,), how: str = "inner"
+        self,
+        pings: DataFrame,
+        on: Sequence[str] = (SIM,),
+        how: str = "inner",
+        probe: Probe | None = None,
     ) -> DataFrame:
         """``pings`` joined with this table: by broadcast if it is small, else by a salted shuffle.
 
         Args:
             how: 'inner', or a kind of left join.
+            probe: Where to look for busy keys instead of in ``pings``. A stream needs one.
         """
         if self.is_small:
             return pings.join(F.broadcast(self.rows), list(on), how)
-        busy = None if pings.isStreaming else find_busy_keys(pings, on, TIME)
+        busy = find_busy_keys(pings, on, TIME, probe)
         if busy is None:
             return pings.join(self.rows, list(on), how)
 
         # Only busy keys are salted, so the table hardly grows. Copies of one ping share a salt,
         # but since no later step can reuse this partitioning, adaptive execution may split them.
-        salts = min(busy.slices, _MAX_SALTS)
-        one = F.when(busy.condition, F.pmod(F.hash(TIME), F.lit(salts))).otherwise(0)
-        every = F.sequence(F.lit(0), F.when(busy.condition, salts - 1).otherwise(0))
-        repeated = self.rows.withColumn(_SALT, F.explode(every))
-        return pings.withColumn(_SALT, one).join(repeated, [*on, _SALT], how).drop(_SALT)
+        salted = pings.withColumn(_SALT, F.pmod(F.hash(TIME), busy.salts))
+        repeated = self.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), busy.salts - 1)))
+        return salted.join(repeated, [*on, _SALT], how).drop(_SALT)

@@ -19,6 +19,7 @@ from consort.functions.geo import miles_if_valid, point_text, position
 from consort.functions.times import MINUTE, micros_between, shifted, time_bin, whole_units
 from consort.operators.repeats import without_repeats
 from consort.operators.sequences import Sequences
+from consort.operators.skew import BusyKeys
 from consort.sources.schemas import SIM, TIME
 
 GROUP_PERIOD = ["group_id", "month", "period"]
@@ -60,6 +61,32 @@ def bracket(members: DataFrame) -> DataFrame:
     )
 
 
+def with_lanes(matches: DataFrame, busy_sims: BusyKeys | None) -> DataFrame:
+    """Give every match as many ``lanes`` as its busiest SIM needs, which is mostly one.
+
+    ``floods`` marks that SIM's side. See :func:`split_into_lanes`.
+    """
+    key = ["group_id", "match"]
+    needs = matches.withColumn("lanes", busy_sims.salts if busy_sims else F.lit(1))
+    busiest = F.max(F.struct("lanes", "upper")).alias("busiest")
+    flooded = needs.where(F.col("lanes") > 1).groupBy(key).agg(busiest)
+    return matches.join(flooded, key, "left").select(
+        *matches.columns,
+        F.coalesce("busiest.lanes", F.lit(1)).alias("lanes"),
+        F.col("upper").eqNullSafe(F.col("busiest.upper")).alias("floods"),
+    )
+
+
+def split_into_lanes(entries: DataFrame) -> DataFrame:
+    """Add ``lane``, a further join key: a flooding side's ping takes one lane, its opponent all.
+
+    Streams need this. A batch spans only a few time bins, and its join cannot be split adaptively.
+    """
+    one = F.array(F.pmod(F.hash(TIME), "lanes"))
+    every = F.sequence(F.lit(0), F.col("lanes") - 1)
+    return entries.withColumn("lane", F.explode(F.when(F.col("floods"), one).otherwise(every)))
+
+
 def pair_gap() -> Column:
     """The absolute time between a pair's pings, in microseconds."""
     return F.abs(micros_between("noted_datetime_t1", "noted_datetime_t2"))

@@ -7,6 +7,7 @@ estimate that is off costs balance, never correctness.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -17,9 +18,10 @@ SLICE_ROWS_SETTING = "spark.consort.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 
 # These bound the measurements, never the data: a key outside the busiest 10,000 holds less than
-# a 10,000th of all rows, and beyond 20,000 slices each slice simply grows.
+# a 10,000th of all rows, and beyond the most slices or salts each of them simply grows.
 _MAX_BUSY_KEYS = 10_000
 _MAX_SLICES = 20_000
+_MAX_SALTS = 1024
 _DRAWS_PER_SLICE = 250
 
 # Draws the given share of a table's rows at random.
@@ -31,12 +33,12 @@ class BusyKeys(NamedTuple):
 
     Attributes:
         condition: True for the rows of busy keys, in any table that has the key columns.
-        slices: Into how many parts those rows should be divided.
-        cuts: Ascending values of the ordering column that divide them about evenly.
+        salts: Into how many parts a join should divide the row's key; 1 if it is not busy.
+        cuts: Ascending values of the ordering column that divide the busy rows about evenly.
     """
 
     condition: Column
-    slices: int
+    salts: Column
     cuts: list[float]
 
 
@@ -63,6 +65,15 @@ def find_busy_keys(
         cuts = drawn.where(F.col("key").isin(list(busy))).approxQuantile(
             "place", [cut / slices for cut in range(1, slices)], 0.1 / slices
         )
-        return BusyKeys(key.isin(sorted(busy)), slices, sorted(set(cuts)))
+        salts = _salts(key, {value: count / per_slice for value, count in busy.items()})
+        return BusyKeys(key.isin(sorted(busy)), salts, sorted(set(cuts)))
     finally:
         drawn.unpersist()
+
+
+def _salts(key: Column, slices: dict[int, float]) -> Column:
+    """Each key's number of slices as a power of two, so that a few set lookups find it."""
+    tiers = defaultdict(list)
+    for value, count in slices.items():
+        tiers[min(2 ** math.ceil(math.log2(count)), _MAX_SALTS)].append(value)
+    return F.coalesce(*[F.when(key.isin(values), tier) for tier, values in tiers.items()], F.lit(1))

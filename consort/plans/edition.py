@@ -120,7 +120,7 @@ class Edition:
     def report(self) -> DataFrame:
         """The representative pair of every group and period."""
         band = self.settings.band_minutes
-        return representative_pairs(self.tagged, GROUP_PERIOD, band, self._probe)
+        return representative_pairs(self.tagged, GROUP_PERIOD, band, self._draw_tagged)
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -134,21 +134,26 @@ class Edition:
 
     def member_fixes_by(self, *keys: str) -> Sequences:
         """The members' clean fixes, once for each group of their SIM, in time order per key."""
-        return fixes_in_order(self.tagged_with_loads, keys, self._probe)
+        return fixes_in_order(self.tagged_with_loads, keys, self._draw_tagged)
 
     def tag(self, positions: DataFrame) -> DataFrame:
         """Narrow a table or stream of pings to this edition, adding group, month and period."""
-        return self.members.join_to(label_periods(positions, self.settings))
+        probe = self.draw_pings if positions.isStreaming else None
+        return self.members.join_to(label_periods(positions, self.settings), probe=probe)
 
     def choose_pairs(self, tagged: DataFrame, keys: Sequence[str] = GROUP_PERIOD) -> DataFrame:
         """The representative pairs of any tagged pings."""
         return representative_pairs(tagged, keys, self.settings.band_minutes)
 
     def distinct_pairs(self, pings: DataFrame, matches: Lookup) -> DataFrame:
-        """The distinct pairs of any table or stream of labelled pings, with gap and distance."""
+        """The distinct pairs of any labelled pings, with gap and distance."""
         entries, band = matches.join_to(pings), self.settings.band_minutes
         return with_gap_and_miles(band_join(entries, GROUP_PERIOD, band, distinct=True))
 
-    def _probe(self, share: float) -> DataFrame:
+    def draw_pings(self, share: float) -> DataFrame:
+        """A random share of the stored pings, which tells which SIMs flood the feed."""
+        return self.pings.sample(share, seed=0)
+
+    def _draw_tagged(self, share: float) -> DataFrame:
         # Drawing before the join means that looking for busy keys never shuffles all pings.
-        return self.members.join_to(self.pings.sample(share, seed=0))
+        return self.members.join_to(self.draw_pings(share))

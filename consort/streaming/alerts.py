@@ -17,8 +17,7 @@ from consort.settings import PINNED_EDITION, ReportSettings
 from consort.sources.readers import Sources
 from consort.sources.scratch import checkpointed, new_folder
 from consort.sources.tables import VersionedTable
-from consort.streaming.job import StreamJob
-from consort.streaming.pairs import pair_stream
+from consort.streaming.pairs import PairingJob
 from consort.streaming.replay import replay
 
 
@@ -33,7 +32,7 @@ def state_changes(moments: DataFrame, settings: ReportSettings) -> DataFrame:
     return history.rows.where(F.col("apart") != F.coalesce("was", F.lit(False)))
 
 
-class SeparationAlerts(StreamJob):
+class SeparationAlerts(PairingJob):
     """Writes an alert for each change of state, in time order whatever the order of arrival.
 
     A moment is *settled* once no on-time ping can add a pair at or before it. Between batches the
@@ -42,16 +41,14 @@ class SeparationAlerts(StreamJob):
     """
 
     def __init__(self, edition: Edition, folder: str) -> None:
-        super().__init__(edition.spark, folder)
-        self._edition = edition
+        super().__init__(edition, folder)
         self._alerts = VersionedTable(self.spark, f"{folder}/alerts")
         self._moments = VersionedTable(self.spark, f"{folder}/moments")
 
     def writers(self, pings: DataFrame) -> dict[str, DataStreamWriter]:
         if self._alerts.progress().get("finished"):
             raise RuntimeError(f"the alerts at {self.folder} have been finished")
-        pairs = pair_stream(pings, self._edition)
-        return {"alerts": pairs.writeStream.foreachBatch(self.apply_batch)}
+        return {"alerts": self.pairs(pings).writeStream.foreachBatch(self.apply_batch)}
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -82,7 +79,7 @@ class SeparationAlerts(StreamJob):
         if batch > self._alerts.progress().get("batch", -1):
             self._alerts.update(self._new_alerts(settled), batch=batch)
         if batch > self._moments.progress().get("batch", -1):
-            decisive = settled.where(_is_decisive(self._edition.settings))
+            decisive = settled.where(_is_decisive(self.edition.settings))
             states = first_per_key(decisive, ["group_id"], [F.desc("moment")])
             kept = moments.where(F.col("moment") >= horizon).unionByName(
                 states.withColumn("judged", F.lit(True))
@@ -90,7 +87,7 @@ class SeparationAlerts(StreamJob):
             self._moments.replace(kept, batch=batch)
 
     def _new_alerts(self, moments: DataFrame) -> DataFrame:
-        changes = state_changes(moments, self._edition.settings).where(~F.col("judged"))
+        changes = state_changes(moments, self.edition.settings).where(~F.col("judged"))
         return changes.select(
             "group_id",
             F.col("moment").alias("alert_time"),

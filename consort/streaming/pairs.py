@@ -2,26 +2,60 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from consort.operators.loads import is_on_time
+from consort.operators.lookups import Lookup
+from consort.operators.pairing import (
+    GROUP_PERIOD,
+    band_join,
+    bracket,
+    split_into_lanes,
+    with_gap_and_miles,
+    with_lanes,
+)
 from consort.operators.periods import label_periods
+from consort.operators.skew import find_busy_keys
 from consort.plans.edition import Edition
 from consort.settings import PINNED_EDITION, ReportSettings
 from consort.sources.readers import Sources
-from consort.sources.schemas import declared_schema
+from consort.sources.schemas import SIM, TIME, declared_schema
 from consort.sources.scratch import new_folder
+from consort.sources.tables import VersionedTable
 from consort.streaming.job import StreamJob, on_time
 from consort.streaming.replay import replay
 
 
-def pair_stream(pings: DataFrame, edition: Edition) -> DataFrame:
-    """Each distinct pair of on-time pings, with gap and distance, as soon as both have arrived."""
-    return edition.distinct_pairs(label_periods(on_time(pings), edition.settings), edition.matches)
+class PairingJob(StreamJob):
+    """A job that works on the pairs of on-time pings."""
+
+    def __init__(self, edition: Edition, folder: str) -> None:
+        super().__init__(edition.spark, folder)
+        self.edition = edition
+
+    def pairs(self, pings: DataFrame) -> DataFrame:
+        """Each distinct pair, with gap and distance, as soon as both of its pings have arrived."""
+        settings = self.edition.settings
+        labelled = label_periods(on_time(pings), settings)
+        entries = split_into_lanes(self._matches.join_to(labelled, probe=self.edition.draw_pings))
+        pairs = band_join(entries, [*GROUP_PERIOD, "lane"], settings.band_minutes, distinct=True)
+        return with_gap_and_miles(pairs.drop("lane"))
 
+    @cached_property
+    def _matches(self) -> Lookup:
+        # The join's state is keyed by matches and lanes, so a restart must find the same ones
+        # even if the sources have changed since.
+        stored, edition = VersionedTable(self.spark, f"{self.folder}/matches"), self.edition
+        if not stored.exists():
+            busy_sims = find_busy_keys(edition.pings, [SIM], TIME)
+            stored.replace(with_lanes(bracket(edition.members.rows), busy_sims))
+        return Lookup(stored.read())
 
-class Pairs(StreamJob):
+
+class Pairs(PairingJob):
     """Appends every pair once, and sets the pings that are not on time aside."""
 
     _SCHEMA = (
@@ -31,13 +65,9 @@ class Pairs(StreamJob):
         " between_two_accessid_minutes long, distance_miles double"
     )
 
-    def __init__(self, edition: Edition, folder: str) -> None:
-        super().__init__(edition.spark, folder)
-        self._edition = edition
-
     def writers(self, pings: DataFrame) -> dict[str, DataStreamWriter]:
         return {
-            "pairs": self._append_to("pairs", pair_stream(pings, self._edition)),
+            "pairs": self._append_to("pairs", self.pairs(pings)),
             "set_aside": self._append_to("set_aside", pings.where(~is_on_time())),
         }
 

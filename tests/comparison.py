@@ -16,7 +16,7 @@ from consort.sources.schemas import COLUMN_TYPES
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run a statement in DuckDB over the source tables in ``folder``."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in COLUMN_TYPES:
             path = Path(folder) / f"{table}.parquet"

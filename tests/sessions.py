@@ -24,6 +24,7 @@ def under_stress(spark: SparkSession) -> SparkSession:
             SLICE_ROWS_SETTING: "5",
             BROADCAST_BYTES_SETTING: "0",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/St_Johns",
         },
     )

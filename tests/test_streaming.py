@@ -9,6 +9,7 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
+from consort.operators.skew import SLICE_ROWS_SETTING
 from consort.plans.edition import Edition
 from consort.session import tuned
 from consort.settings import PINNED_EDITION
@@ -111,6 +112,22 @@ def test_the_pairing_state_forgets_pings_that_can_no_longer_pair(edition, feed,
     assert all(state.numRowsTotal <= 3 for state in queries[0].lastProgress.stateOperators)
 
 
+def test_a_flooding_sim_is_spread_and_keeps_its_lanes_across_a_restart(spark, tmp_path):
+    session = session_with(spark, {SLICE_ROWS_SETTING: "10", "spark.sql.shuffle.partitions": "4"})
+    feed, fleet = Feed(session, tmp_path / "landing"), Fleet().subscribe(1).subscribe(2)
+    for second in range(400):
+        fleet.ping(1, START - timedelta(seconds=second))
+    job = Pairs(Edition(session, fleet.sources(session), PINNED_EDITION), str(tmp_path))
+    job.catch_up(feed.load(1, *[(1, step / 1000) for step in range(400)]))
+
+    job = Pairs(Edition(session, Fleet().sources(session), PINNED_EDITION), str(tmp_path))
+    job.catch_up(feed.load(2, (2, 0.5)))
+    per_task = [
+        row["count"] for row in job.result().groupBy("_metadata.file_name").count().collect()
+    ]
+    assert sum(per_task) == 400 and max(per_task) < 200
+
+
 def test_alerts_follow_time_order_and_are_written_once(edition, feed, tmp_path):
     def moment(hour, longitude):
         return (1, hour, 10.0), (2, hour, longitude)
