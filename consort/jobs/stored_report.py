@@ -14,6 +14,7 @@ from consort.operators.changes import compare_versions
 from consort.operators.loads import end_of_loads, loaded_before
 from consort.operators.lookups import Lookup
 from consort.operators.pairing import GROUP_PERIOD, PAIR
+from consort.operators.periods import label_periods
 from consort.operators.ranking import first_per_key
 from consort.operators.representative import pair_preference
 from consort.plans.edition import Edition
@@ -67,6 +68,7 @@ class StoredReport:
         self.rows.replace(
             _changed_on(pairs, None),
             run_month=str(edition.settings.run_month),
+            rules=_rules(edition.settings),
             loads_end=end,
             applied_days=[],
         )
@@ -75,13 +77,15 @@ class StoredReport:
         """Apply the pings loaded since the last run, one batch per UTC day, oldest first.
 
         The source is read for all pending days together. For each day, the group-periods that it
-        touches are judged again from the pings loaded by its end.
+        touches are judged again from the pings loaded by its end, with the stored members.
 
         Returns:
             The days that this run applied. Each is recorded together with its rows.
         """
-        self._expect_edition(edition.settings.run_month)
-        progress, pings = self.rows.progress(), edition.tagged_with_loads
+        settings, progress = edition.settings, self.rows.progress()
+        self._expect_edition(settings)
+        members = Lookup(self._stored_members(settings.run_month))
+        pings = members.join_to(label_periods(edition.loaded_positions, settings))
         touched = Lookup(
             pings.where(~loaded_before(progress["loads_end"]))
             .groupBy(*GROUP_PERIOD, utc_date("loaded_at").alias("changed_on"))
@@ -109,7 +113,7 @@ class StoredReport:
         """
         run_month = edition.settings.run_month
         if self.rows.progress().get("run_month") != str(run_month):
-            self._expect_edition(edition.settings.snapshot_month)
+            self._expect_edition(edition.settings.months_later(-1))
             log = self._change_log(edition).withColumn("run_month", F.lit(run_month))
             self.changes.update(log, drop_months=[run_month])
             self._store_members(edition)
@@ -123,7 +127,7 @@ class StoredReport:
 
     def _change_log(self, edition: Edition) -> DataFrame:
         settings = edition.settings
-        former = self.members.read([settings.snapshot_month]).drop("run_month")
+        former = self._stored_members(settings.snapshot_month)
         listings = former.unionByName(edition.members.rows).groupBy("group_id", SIM).count()
         movers = listings.where(F.col("count") == 1)
         changed = Lookup(movers.select("group_id", F.lit(True).alias("changed")).distinct())
@@ -148,10 +152,14 @@ class StoredReport:
         members = edition.members.rows.withColumn("run_month", F.lit(run_month))
         self.members.update(members, drop_months=[run_month])
 
-    def _expect_edition(self, run_month: date) -> None:
-        stored = self.rows.progress().get("run_month")
-        if stored != str(run_month):
-            raise ValueError(f"expected the stored edition of {run_month}, but found {stored}")
+    def _stored_members(self, run_month: date) -> DataFrame:
+        return self.members.read([run_month]).drop("run_month")
+
+    def _expect_edition(self, settings: ReportSettings) -> None:
+        expected = str(settings.run_month), _rules(settings)
+        stored = tuple(map(self.rows.progress().get, ("run_month", "rules")))
+        if stored != expected:
+            raise ValueError(f"expected the stored edition {expected}, but found {stored}")
 
 
 def report_incremental_merge(
@@ -176,3 +184,9 @@ def report_month_rollover(
 
 def _changed_on(pairs: DataFrame, day: date | None) -> DataFrame:
     return pairs.withColumn("changed_on", F.lit(day).cast("date"))
+
+
+def _rules(settings: ReportSettings) -> dict[str, Any]:
+    """The settings that must stay the same for stored rows to be reusable."""
+    cuts = list(settings.period_cuts)
+    return {"months": settings.months, "period_cuts": cuts, "band_minutes": settings.band_minutes}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from consort.functions.geo import interpolate, position_in
 from consort.functions.times import micros_between, time_bin
-from consort.operators.pairing import PARTNER, PING, for_each_other_sim
+from consort.operators.pairing import PARTNER, PING
 from consort.operators.sequences import Sequences
 from consort.sources.schemas import SIM, TIME
 from consort.sources.scratch import checkpointed
@@ -52,27 +52,39 @@ def _with_two_highest(fixes: DataFrame, piece: list[str]) -> DataFrame:
     )
 
 
-def with_partner_positions(fixes: DataFrame, max_span: int) -> DataFrame:
+def with_partner_positions(tracks: Sequences, max_span: int) -> DataFrame:
     """For each fix and other SIM of its group, where that SIM was at the fix's time.
 
     Args:
-        fixes: ``group_id`` and the ping columns, at most one row per group, SIM and instant.
+        tracks: The result of ``fixes_in_order`` by group and SIM.
         max_span: The most microseconds between the partner's two surrounding fixes.
 
     Returns:
         The fix with ``partner_accessid``, ``span``, ``longitude_partner`` and
         ``latitude_partner``, wherever the partner has such fixes.
     """
-    fixes = checkpointed(fixes.select("group_id", *PING))
-    own_bin = time_bin(TIME, max_span)
-    recently_seen = fixes.withColumn("bin", F.explode(F.array(own_bin, own_bin + 1)))
-    questions = for_each_other_sim(
-        fixes.withColumn("bin", own_bin), recently_seen, ["group_id", "bin"]
+    is_bridged = micros_between(TIME, "next") <= max_span
+    until = F.when(is_bridged, F.col("next")).otherwise(F.col(TIME)).alias("until")
+    fixes = checkpointed(
+        tracks.neighbours(F.col(TIME), next=1).rows.select("group_id", *PING, until)
+    )
+    # A fix asks only those partners whose position is known before and after it in its time bin.
+    bins = F.sequence(time_bin(TIME, max_span), time_bin("until", max_span))
+    known = (
+        fixes.withColumn("bin", F.explode(bins))
+        .groupBy("group_id", "bin", F.col(SIM).alias(PARTNER))
+        .agg(F.min(TIME).alias("known_from"), F.max("until").alias("known_until"))
+    )
+    questions = (
+        fixes.withColumn("bin", time_bin(TIME, max_span))
+        .join(known, ["group_id", "bin"])
+        .where(F.col(SIM) != F.col(PARTNER))
+        .where(F.col(TIME).between(F.col("known_from"), F.col("known_until")))
     )
     # Each question is filed into its partner's own track, after a fix of the same instant.
     timeline = checkpointed(
-        questions.drop("bin")
-        .unionByName(fixes.withColumn(PARTNER, F.col(SIM)))
+        questions.select("group_id", *PING, PARTNER)
+        .unionByName(fixes.select("group_id", *PING, F.col(SIM).alias(PARTNER)))
         .withColumn("is_question", F.col(SIM) != F.col(PARTNER))
     )
     own_fix = F.when(~F.col("is_question"), F.struct(TIME, "longitude", "latitude"))

@@ -46,9 +46,9 @@ def interpolated_separation(
     max_span_hours: int = 6,
 ) -> DataFrame:
     """The distance between a group's SIMs at one instant, free of miles sailed between pings."""
-    fixes = Edition(spark, sources, settings).member_fixes_by("group_id", SIM).rows
+    tracks = Edition(spark, sources, settings).member_fixes_by("group_id", SIM)
     miles = miles_between(position(), position("_partner"))
-    return with_partner_positions(fixes, max_span_hours * HOUR).select(
+    return with_partner_positions(tracks, max_span_hours * HOUR).select(
         "group_id",
         SIM,
         TIME,

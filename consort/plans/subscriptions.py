@@ -146,23 +146,26 @@ def sim_membership_spells(
 
 def linked_group_components(spark: SparkSession, sources: Sources) -> DataFrame:
     """Families of groups that are tied together by handed-on SIMs or by a shared scap id."""
-    products = read_source(spark, sources, "products")
-    groups = products.select("instance_id", "group_id").dropna().distinct()
     sim_tie = F.when(F.col(SIM_NAME).rlike(r"\A[0-9]+\z"), F.col(SIM_NAME))
     scap_tie = F.concat(F.lit("scap "), "scap_instance_id")
+    groups = read_source(spark, sources, "products").select("instance_id", "group_id").dropna()
+    # Groups that share an instance or a tie are each linked to the lowest of them, which connects
+    # n groups with n - 1 edges.
+    leads = checkpointed(groups.groupBy("instance_id").agg(F.min("group_id").alias("lead")))
     ties = checkpointed(
         read_source(spark, sources, "subscriptions")
         .select("instance_id", F.explode(F.array(sim_tie, scap_tie)).alias("tie"))
         .distinct()
-        .join(groups, "instance_id")
-        .select("group_id", "tie")
-        .distinct()
+        .join(leads, "instance_id")
     )
-    # Linking each group to the lowest one with the same tie connects them all with n - 1 edges.
-    hubs = checkpointed(ties.groupBy("tie").agg(F.min("group_id").alias("hub")))
-    families = connected_components(ties.join(hubs, "tie").select("group_id", "hub"))
+    hubs = checkpointed(ties.groupBy("tie").agg(F.min("lead").alias("hub")))
+    tied_lead = F.min(F.when(F.isnotnull("tie"), F.col("lead"))).alias("lead")
+    matched = groups.distinct().join(ties.groupBy("instance_id").agg(tied_lead), "instance_id")
+
+    by_instance = matched.select("group_id", "lead").dropna()
+    families = connected_components(by_instance.union(ties.join(hubs, "tie").select("lead", "hub")))
     return (
-        ties.select("group_id")
+        matched.select("group_id")
         .distinct()
         .join(families.withColumnRenamed("node", "group_id"), "group_id", "left")
         .select(
