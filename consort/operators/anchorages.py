@@ -36,7 +36,7 @@ def stops_in_anchorages(stops: DataFrame) -> DataFrame:
 
 
 def _cell(x: Column, y: Column) -> Column:
-    """A cell's id. Columns of cells wrap about the antimeridian."""
+    """A cell's id. Columns of cells wrap around the antimeridian."""
     half_turn = 180 * CELLS_PER_DEGREE
     wrapped = F.pmod(x + half_turn, 2 * half_turn) - half_turn
     return F.struct(wrapped.alias("cell_x"), y.alias("cell_y"))

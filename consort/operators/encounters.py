@@ -1,6 +1,6 @@
 """A join of fixes on closeness in both time and place, whatever their SIMs' groups.
 
-Fixes are put in cubes of the space about the globe, which has no antimeridian and no poles, and
+Fixes are put in cubes of the space around the globe, which has no antimeridian and no poles, and
 in bins of time. A fix looks into every cube and bin that its reach touches, so nothing is missed.
 """
 

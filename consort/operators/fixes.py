@@ -13,7 +13,7 @@ from consort.functions.geo import is_valid, position, wrap_longitude
 from consort.functions.times import midnight
 from consort.operators.ranking import first_per_key
 from consort.operators.sequences import Sequences
-from consort.operators.skew import Probe
+from consort.operators.skew import Probe, draw
 from consort.sources.schemas import SIM, TIME
 
 # A receiver that has lost its clock reports dates in 1980.
@@ -67,8 +67,8 @@ def fixes_in_order(
     one instant are ordered by SIM.
     """
     order = [TIME] if SIM in keys else [TIME, SIM]
-    # Sizing the keys on unchecked pings spares it the coordinates and load times.
-    probe = probe or partial(positions.select(*keys, TIME).dropna().sample, seed=0)
+    # Keys are sized on unchecked pings, so that scan needs neither coordinates nor load times.
+    probe = probe or partial(draw, positions.select(*keys, TIME).dropna())
     return (
         Sequences.of(accepted_pings(positions), keys, *order, probe=probe)
         .without_ties(repeat_preference())

@@ -152,7 +152,7 @@ def in_both_directions(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_band_bounds(
     pairs: DataFrame, band_minutes: int, about: str = "noted_datetime_t1"
 ) -> DataFrame:
-    """Add ``minus`` and ``plus``, the ends of the band about the first ping."""
+    """Add ``minus`` and ``plus``, the ends of the band around the first ping."""
     band = band_minutes * MINUTE
     return pairs.withColumns({"minus": shifted(about, -band), "plus": shifted(about, band)})
 

@@ -1,7 +1,7 @@
 """The exact distance from each point of one SIM's route to the nearest point of another's.
 
 Routes are cut into *tiles*: a bounded number of points that lie close together, with the box
-about them. The boxes alone show how far a tile's points can at most be from the other route, and
+around them. The boxes alone show how far a tile's points can at most be from the other route, and
 only the tiles within that reach have their points compared.
 """
 

@@ -42,6 +42,11 @@ class BusyKeys(NamedTuple):
     cuts: list[float]
 
 
+def draw(rows: DataFrame, share: float) -> DataFrame:
+    """A random share of the rows, the same in every run over the same files."""
+    return rows.sample(share, seed=1)
+
+
 def find_busy_keys(
     rows: DataFrame, keys: Sequence[str], order: str, probe: Probe | None = None
 ) -> BusyKeys | None:
@@ -54,7 +59,7 @@ def find_busy_keys(
     per_slice = min(_DRAWS_PER_SLICE, slice_rows)
     share = per_slice / slice_rows
     key = F.xxhash64(*keys)
-    drawn = probe(share) if probe else rows.sample(share, seed=0)
+    drawn = probe(share) if probe else draw(rows, share)
     drawn = drawn.select(key.alias("key"), F.col(order).cast("double").alias("place")).persist()
     try:
         sizes = drawn.groupBy("key").count().where(F.col("count") > per_slice)

@@ -16,6 +16,7 @@ from consort.operators.pairing import GROUP_PERIOD, PING, band_join, bracket, wi
 from consort.operators.periods import PERIOD, label_periods
 from consort.operators.representative import representative_pairs
 from consort.operators.sequences import Sequences
+from consort.operators.skew import draw
 from consort.settings import ReportSettings
 from consort.sources.readers import Sources, read_loaded_positions, read_source
 
@@ -152,7 +153,7 @@ class Edition:
 
     def draw_pings(self, share: float) -> DataFrame:
         """A random share of the stored pings, which tells which SIMs flood the feed."""
-        return self.pings.sample(share, seed=0)
+        return draw(self.pings, share)
 
     def _draw_tagged(self, share: float) -> DataFrame:
         # Drawing before the join means that looking for busy keys never shuffles all pings.

@@ -49,7 +49,7 @@ def project_extend(
 def shift_minutes(
     spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
 ) -> DataFrame:
-    """The ends of the band about every ping, member or not."""
+    """The ends of the band around every ping, member or not."""
     pings = read_source(spark, sources, "positions").select(SIM, TIME)
     return pairing.with_band_bounds(pings, settings.band_minutes, about=TIME)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -20,12 +21,13 @@ class Folder:
         """Whether there is a folder, rather than a file or nothing, at the path."""
         return self._files.isDirectory(self._root)
 
-    def names(self) -> list[str]:
-        """The names of the finished files, sorted; none if the folder does not exist."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def names(self) -> Iterator[str]:
+        """The names of the finished files, greatest first; none if the folder does not exist."""
+        if self.exists():
+            # A glob's result is sorted, so finding the greatest name fetches only that one.
+            entries = self._files.globStatus(self._path_class(self._root, "[^_.]*"))
+            for place in reversed(range(len(entries))):
+                yield entries[place].getPath().getName()
 
     def read(self, name: str) -> str:
         """The text of one file."""

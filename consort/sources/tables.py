@@ -65,7 +65,7 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._versions.names())
+        return any(self._versions.names())
 
     def progress(self) -> dict[str, Any]:
         """What the finished writes have recorded about their work."""
@@ -101,8 +101,8 @@ class VersionedTable:
         self._publish(rows, _Version(base.number, None, kept, {**base.progress, **progress}))
 
     def _current(self) -> _Version:
-        names = self._versions.names()
-        return _Version(**json.loads(self._versions.read(names[-1]))) if names else _Version()
+        newest = next(self._versions.names(), None)
+        return _Version(**json.loads(self._versions.read(newest))) if newest else _Version()
 
     def _paths(self, version: _Version, months: Iterable[object] | None) -> list[str]:
         wanted = sorted(version.folders if months is None else set(map(str, months)))

@@ -121,3 +121,9 @@ def test_a_control_file_is_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.create("1.json", "second")
     assert [folder.read(name) for name in folder.names()] == ["første"]
+
+
+def test_control_files_are_listed_greatest_first(spark, tmp_path):
+    for name in ["02", "10", "_draft", "07", ".07.crc", "01"]:
+        (tmp_path / name).touch()
+    assert list(Folder(spark, str(tmp_path)).names()) == ["10", "07", "02", "01"]
