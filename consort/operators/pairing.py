@@ -62,14 +62,16 @@ def bracket(members: DataFrame) -> DataFrame:
 
 
 def with_lanes(matches: DataFrame, busy_sims: BusyKeys | None) -> DataFrame:
-    """Give every match as many ``lanes`` as its busiest SIM needs, which is mostly one.
+    """Salt the matches of busy SIMs, if there are any, for the band join.
 
-    ``floods`` marks that SIM's side. See :func:`split_into_lanes`.
+    A match gets as many ``lanes`` as its busiest SIM needs, and ``floods`` marks that SIM's side.
+    Time bins alone would not spread a burst, nor a stream's batch, which spans only a few.
     """
+    if busy_sims is None:
+        return matches
     key = ["group_id", "match"]
-    needs = matches.withColumn("lanes", busy_sims.salts if busy_sims else F.lit(1))
-    busiest = F.max(F.struct("lanes", "upper")).alias("busiest")
-    flooded = needs.where(F.col("lanes") > 1).groupBy(key).agg(busiest)
+    busiest = F.max(F.struct(busy_sims.salts.alias("lanes"), "upper")).alias("busiest")
+    flooded = matches.where(busy_sims.condition).groupBy(key).agg(busiest)
     return matches.join(flooded, key, "left").select(
         *matches.columns,
         F.coalesce("busiest.lanes", F.lit(1)).alias("lanes"),
@@ -77,14 +79,10 @@ def with_lanes(matches: DataFrame, busy_sims: BusyKeys | None) -> DataFrame:
     )
 
 
-def split_into_lanes(entries: DataFrame) -> DataFrame:
-    """Add ``lane``, a further join key: a flooding side's ping takes one lane, its opponent all.
-
-    Streams need this. A batch spans only a few time bins, and its join cannot be split adaptively.
-    """
+def _lanes_taken() -> Column:
+    """A ping of the flooding side takes one lane of its match, and any other ping all of them."""
     one = F.array(F.pmod(F.hash(TIME), "lanes"))
-    every = F.sequence(F.lit(0), F.col("lanes") - 1)
-    return entries.withColumn("lane", F.explode(F.when(F.col("floods"), one).otherwise(every)))
+    return F.when(F.col("floods"), one).otherwise(F.sequence(F.lit(0), F.col("lanes") - 1))
 
 
 def pair_gap() -> Column:
@@ -99,7 +97,7 @@ def band_join(
 
     Args:
         entries: A table or stream of pings, with or without coordinates, joined to the result of
-            :func:`bracket`.
+            :func:`bracket` or :func:`with_lanes`.
         keys: Columns that both pings share, ``group_id`` among them.
         distinct: Drop repeated entries before they meet. Otherwise they give repeated pairs.
 
@@ -110,11 +108,14 @@ def band_join(
     width = max(2 * band, 1)
     reached = F.sequence(*[time_bin(shifted(TIME, end), width) for end in (-band, band)])
     ping = [column for column in PING if column in entries.columns]
+    meeting = ["match"]
+    if "lanes" in entries.columns:
+        entries, meeting = entries.withColumn("lane", F.explode(_lanes_taken())), ["match", "lane"]
 
     def side(upper: bool, names: Sequence[str], bins: Column) -> DataFrame:
         # On a stream each side needs a state of its own: a shared one would not see the
         # watermark on the second side, and would never expire there.
-        rows = entries.where(F.col("upper") == upper).select(*keys, "match", *ping)
+        rows = entries.where(F.col("upper") == upper).select(*keys, *meeting, *ping)
         rows = without_repeats(rows) if distinct else rows
         return rows.withColumn("bin", bins).withColumnsRenamed(dict(zip(PING, names)))
 
@@ -125,7 +126,7 @@ def band_join(
         in_band = F.col("noted_datetime_t2").between(time - reach, time + reach)
     first = side(True, FIRST_PING, F.explode(reached))
     second = side(False, SECOND_PING, time_bin(TIME, width))
-    return first.join(second, [*keys, "match", "bin"]).where(in_band).drop("match", "bin")
+    return first.join(second, [*keys, *meeting, "bin"]).where(in_band).drop(*meeting, "bin")
 
 
 def for_each_other_sim(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:

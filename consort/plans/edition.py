@@ -12,13 +12,21 @@ from consort.functions.geo import is_valid, position
 from consort.operators import membership
 from consort.operators.fixes import fixes_in_order
 from consort.operators.lookups import Lookup
-from consort.operators.pairing import GROUP_PERIOD, PING, band_join, bracket, with_gap_and_miles
+from consort.operators.pairing import (
+    GROUP_PERIOD,
+    PING,
+    band_join,
+    bracket,
+    with_gap_and_miles,
+    with_lanes,
+)
 from consort.operators.periods import PERIOD, label_periods
 from consort.operators.representative import representative_pairs
 from consort.operators.sequences import Sequences
-from consort.operators.skew import draw
+from consort.operators.skew import draw, find_busy_keys
 from consort.settings import ReportSettings
 from consort.sources.readers import Sources, read_loaded_positions, read_source
+from consort.sources.schemas import SIM, TIME
 
 
 @dataclass(frozen=True, eq=False)
@@ -100,7 +108,7 @@ class Edition:
     @cached_property
     def matches(self) -> Lookup:
         """The members entered into the matches that the band join needs."""
-        return Lookup(bracket(self.members.rows))
+        return Lookup(self.matches_among(self.members.rows))
 
     @cached_property
     def pings(self) -> DataFrame:
@@ -137,9 +145,13 @@ class Edition:
         """The members' clean fixes, once for each group of their SIM, in time order per key."""
         return fixes_in_order(self.tagged_with_loads, keys, self._draw_tagged)
 
+    def matches_among(self, members: DataFrame) -> DataFrame:
+        """Any members entered into matches, with lanes for the SIMs that flood the feed."""
+        return with_lanes(bracket(members), find_busy_keys(self.pings, [SIM], TIME))
+
     def tag(self, positions: DataFrame) -> DataFrame:
         """Narrow a table or stream of pings to this edition, adding group, month and period."""
-        probe = self.draw_pings if positions.isStreaming else None
+        probe = self._draw_pings if positions.isStreaming else None
         return self.members.join_to(label_periods(positions, self.settings), probe=probe)
 
     def choose_pairs(self, tagged: DataFrame, keys: Sequence[str] = GROUP_PERIOD) -> DataFrame:
@@ -147,14 +159,14 @@ class Edition:
         return representative_pairs(tagged, keys, self.settings.band_minutes)
 
     def distinct_pairs(self, pings: DataFrame, matches: Lookup) -> DataFrame:
-        """The distinct pairs of any labelled pings, with gap and distance."""
-        entries, band = matches.join_to(pings), self.settings.band_minutes
+        """The distinct pairs of any table or stream of labelled pings, with gap and distance."""
+        entries, band = matches.join_to(pings, probe=self._draw_pings), self.settings.band_minutes
         return with_gap_and_miles(band_join(entries, GROUP_PERIOD, band, distinct=True))
 
-    def draw_pings(self, share: float) -> DataFrame:
+    def _draw_pings(self, share: float) -> DataFrame:
         """A random share of the stored pings, which tells which SIMs flood the feed."""
         return draw(self.pings, share)
 
     def _draw_tagged(self, share: float) -> DataFrame:
         # Drawing before the join means that looking for busy keys never shuffles all pings.
-        return self.members.join_to(self.draw_pings(share))
+        return self.members.join_to(self._draw_pings(share))

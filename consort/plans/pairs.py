@@ -29,7 +29,7 @@ def any_size_group_distances(
     """Monthly distances between the SIMs of a group that paired, for groups of any size."""
     edition = Edition(spark, sources, settings)
     rows = membership.with_known_account(edition.snapshot, edition.accounts)
-    matches = Lookup(pairing.bracket(checkpointed(membership.installed_sims(rows))))
+    matches = Lookup(edition.matches_among(checkpointed(membership.installed_sims(rows))))
     return (
         edition.distinct_pairs(edition.pings, matches)
         .groupBy("group_id", "month", "objectid_t1", "objectid_t2")

@@ -25,7 +25,7 @@ def validate_sources(spark: SparkSession, sources: Sources) -> DataFrame:
     findings = [
         (
             "subscriptions",
-            _row_checks(
+            _row_faults(
                 subscriptions.withColumn("month", F.trunc("view_month", "month")),
                 ["instance_id", "month"],
                 bad_sim=F.isnull(SIM_NAME) | ~F.col(SIM_NAME).rlike(r"\A[1-9][0-9]*\z"),
@@ -33,11 +33,11 @@ def validate_sources(spark: SparkSession, sources: Sources) -> DataFrame:
         ),
         ("subscriptions", _dangling(subscriptions, products, "instance_id", "no_product")),
         ("subscriptions", _dangling(subscriptions, accounts, ACCOUNT, "no_account")),
-        ("products", _row_checks(products, ["instance_id"])),
-        ("accounts", _row_checks(accounts, [ACCOUNT])),
+        ("products", _row_faults(products, ["instance_id"])),
+        ("accounts", _row_faults(accounts, [ACCOUNT])),
         (
             "positions",
-            _row_checks(
+            _row_faults(
                 positions,
                 [SIM, TIME],
                 bad_coordinates=~is_valid(position()),
@@ -48,7 +48,7 @@ def validate_sources(spark: SparkSession, sources: Sources) -> DataFrame:
     return reduce(DataFrame.unionByName, [_as_rows(*finding) for finding in findings])
 
 
-def _row_checks(rows: DataFrame, key: list[str], **faults: Column) -> DataFrame:
+def _row_faults(rows: DataFrame, key: list[str], **faults: Column) -> DataFrame:
     """Count incomplete keys, repeated keys and the given faults in one pass."""
     per_key = rows.groupBy(key).agg(
         F.count("*").alias("count"),

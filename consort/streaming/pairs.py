@@ -9,20 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from consort.operators.loads import is_on_time
 from consort.operators.lookups import Lookup
-from consort.operators.pairing import (
-    GROUP_PERIOD,
-    band_join,
-    bracket,
-    split_into_lanes,
-    with_gap_and_miles,
-    with_lanes,
-)
 from consort.operators.periods import label_periods
-from consort.operators.skew import find_busy_keys
 from consort.plans.edition import Edition
 from consort.settings import PINNED_EDITION, ReportSettings
 from consort.sources.readers import Sources
-from consort.sources.schemas import SIM, TIME, declared_schema
+from consort.sources.schemas import declared_schema
 from consort.sources.scratch import new_folder
 from consort.sources.tables import VersionedTable
 from consort.streaming.job import StreamJob, on_time
@@ -38,11 +29,8 @@ class PairingJob(StreamJob):
 
     def pairs(self, pings: DataFrame) -> DataFrame:
         """Each distinct pair, with gap and distance, as soon as both of its pings have arrived."""
-        settings = self.edition.settings
-        labelled = label_periods(on_time(pings), settings)
-        entries = split_into_lanes(self._matches.join_to(labelled, probe=self.edition.draw_pings))
-        pairs = band_join(entries, [*GROUP_PERIOD, "lane"], settings.band_minutes, distinct=True)
-        return with_gap_and_miles(pairs.drop("lane"))
+        labelled = label_periods(on_time(pings), self.edition.settings)
+        return self.edition.distinct_pairs(labelled, self._matches)
 
     @cached_property
     def _matches(self) -> Lookup:
@@ -50,8 +38,7 @@ class PairingJob(StreamJob):
         # even if the sources have changed since.
         stored, edition = VersionedTable(self.spark, f"{self.folder}/matches"), self.edition
         if not stored.exists():
-            busy_sims = find_busy_keys(edition.pings, [SIM], TIME)
-            stored.replace(with_lanes(bracket(edition.members.rows), busy_sims))
+            stored.replace(edition.matches_among(edition.members.rows))
         return Lookup(stored.read())
 
 

@@ -75,6 +75,14 @@ def test_a_flooding_sim_is_salted_where_the_members_cannot_be_broadcast(spark):
     assert sum(sizes) == 80_000 and max(sizes) < 20_000
 
 
+def test_a_burst_is_paired_in_many_lanes_without_adaptive_execution(spark):
+    settings = {SLICE_ROWS_SETTING: "1000", "spark.sql.adaptive.enabled": "false"}
+    session = session_with(spark, NO_BROADCASTS | settings)
+    pairs = report.pair_metrics(session, flooded_sources(session, 80_001))
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 80_000 and max(sizes) < 20_000
+
+
 def test_the_band_join_can_split_a_flooded_time_bin(spark):
     small_partitions = {
         SLICE_ROWS_SETTING: "10000",
