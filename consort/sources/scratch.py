@@ -7,8 +7,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from consort.session import session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Otherwise a finished query's shuffle files stay on the executors until the next collection of
+# garbage, and those of a chain of steps pile up.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -44,5 +50,6 @@ def staged(rows: DataFrame, label: str = "stage") -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    with session_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

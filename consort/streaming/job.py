@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from consort.operators.loads import ON_TIME_HOURS, is_on_time
+from consort.session import session_settings
 from consort.sources.schemas import TIME, declared_schema
 
 # Loads arrive in order, so an on-time ping is never more than ON_TIME_HOURS older than the newest
@@ -29,19 +29,6 @@ def on_time(pings: DataFrame) -> DataFrame:
     return pings.where(is_on_time()).withWatermark(TIME, WATERMARK_DELAY)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the duration of a block. A stream keeps those that it started with."""
-    previous = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            spark.conf.set(name, value)
-
-
 class StreamJob(ABC):
     """A job that consumes the ping stream and keeps everything that it needs in ``folder``."""
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consort.operators.loads import loaded_before
+from consort.session import session_settings
 from consort.sources.scratch import new_folder
-from consort.streaming.job import StreamJob, read_ping_stream, session_settings
+from consort.streaming.job import StreamJob, read_ping_stream
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _LEAST_ROWS_PER_PARTITION = 100_000
