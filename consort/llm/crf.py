@@ -7,6 +7,7 @@ log odds, and one NumPy step advances all chains by a position.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -58,6 +59,18 @@ class Features(NamedTuple):
         return np.concatenate([amounts @ self.dense, sparse])
 
 
+def stacked(parts: Sequence[Features]) -> Features:
+    """The rows of several parts, one part after the other."""
+    firsts = np.cumsum([0, *(len(part.dense) for part in parts)])
+    return Features(
+        dense=np.vstack([part.dense for part in parts]),
+        rows=np.concatenate([part.rows + first for part, first in zip(parts, firsts)]),
+        columns=np.concatenate([part.columns for part in parts]),
+        values=np.concatenate([part.values for part in parts]),
+        sparse_width=parts[0].sparse_width,
+    )
+
+
 class Crf(NamedTuple):
     """The weights of the features, and the 2 x 2 transition scores."""
 

@@ -17,7 +17,7 @@ from consort.llm.fitting import fit_logistic, sigmoid
 # The prior counts as this many candidates per class, plus this share of all. Votes alone often
 # cannot tell the classes apart, so it must keep its say however large the corpus is.
 _PRIOR_CANDIDATES = 20
-_PRIOR_SHARE = 0.1
+_PRIOR_SHARE = 0.25
 _MAX_STEPS = 10_000
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -10,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from consort.llm.batches import chunks
 from consort.llm.crf import Chains
 from consort.llm.words import KarpRabin, Words, as_strings, scrambled, utf8_bytes
 
@@ -170,3 +172,9 @@ class Lines:
 
     def _per_line(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self._first_words, dtype=np.int64)
+
+
+def lines_in_chunks(texts: pa.ChunkedArray) -> Iterator[Lines]:
+    """The lines of a sample in at least one part, so that few word arrays are alive at a time."""
+    whole = texts.combine_chunks()
+    return (Lines(whole[part]) for part in chunks(whole))

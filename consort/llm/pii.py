@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from consort.llm import pii_labelers as labelers
 from consort.llm.columns import let, running, text_or_empty, with_derived
 from consort.llm.label_model import LabelModel, fit_label_model, fit_span_classifier
-from consort.llm.pii_labelers import DETECTORS, KINDS, LABELERS, PREREQUISITES, SHAPES
+from consort.llm.pii_labelers import DETECTORS, KINDS, LABELERS, PREREQUISITES, SHAPES, Detector
 
 # How each labeler is expected to vote (against, not at all, for) on false and on true candidates.
 _EXPECTED_VOTES = {
@@ -28,7 +28,8 @@ _EXPECTED_VOTES = {
     "gazetteer": [[0.15, 0.79, 0.06], [0.01, 0.49, 0.50]],
     "context": [[0.15, 0.83, 0.02], [0.005, 0.495, 0.50]],
 }
-_PRIOR = LabelModel(0.4, np.array([_EXPECTED_VOTES[name] for name in LABELERS]))
+_SILENT = [[0.001, 0.998, 0.001]] * 2
+_EXPECTED_TRUE_SHARE = 0.3
 
 
 class PiiModel(NamedTuple):
@@ -47,13 +48,13 @@ def fit_pii_model(docs: DataFrame) -> PiiModel:
     counted = candidates.groupBy("detector", "votes", "shapes", "is_base").count()
     patterns = sorted(counted.collect())
     model = PiiModel([], [])
-    for number in range(len(DETECTORS)):
+    for number, detector in enumerate(DETECTORS):
         own = [row for row in patterns if row.detector == number]
         votes = np.array([row.votes for row in own], int).reshape(-1, len(LABELERS))
         shapes = np.array([row.shapes for row in own], int).reshape(-1, len(SHAPES))
         counts = np.array([row["count"] for row in own], float)
         is_base = np.array([row.is_base for row in own], bool)
-        fitted = fit_label_model(votes, counts, is_base, _PRIOR)
+        fitted = fit_label_model(votes, counts, is_base, _prior(detector))
         model.label_models.append(fitted)
         model.weights.append(fit_span_classifier(fitted, votes, shapes, counts, is_base).tolist())
     return model
@@ -96,6 +97,13 @@ def redact_pii(docs: DataFrame, model: PiiModel | None = None, threshold: float
     return with_derived(docs, spans, redacted)
 
 
+def _prior(detector: Detector) -> LabelModel:
+    """The silence of a labeler that knows nothing about a detector's values is no evidence."""
+    knows = {"format": detector.is_valid, "gazetteer": detector.known}
+    expected = [_EXPECTED_VOTES[name] if knows.get(name, True) else _SILENT for name in LABELERS]
+    return LabelModel(_EXPECTED_TRUE_SHARE, np.array(expected))
+
+
 def _candidates(text: Column) -> Column:
     """The candidates of all detectors, with their places, votes and shapes."""
 

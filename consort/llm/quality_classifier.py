@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from consort.llm.batches import with_computed
 from consort.llm.columns import text_or_empty
-from consort.llm.crf import Crf, Features, fit_crf, forward_backward
+from consort.llm.crf import Chains, Crf, Features, fit_crf, forward_backward, stacked
 from consort.llm.fitting import SampleBound, bounded_sample
-from consort.llm.lines import Lines
+from consort.llm.lines import Lines, lines_in_chunks
 
 _WORD_BUCKETS = 1 << 14
 
@@ -53,12 +53,12 @@ def fit_quality_model(
     labelled = docs.select("doc_id", text_or_empty("text").alias("text")).join(decided, "doc_id")
     drawn = bounded_sample(labelled, "doc_id", sample)
 
-    lines = Lines(drawn["text"].combine_chunks())
+    parts, counts = zip(*[(_features(p), p.counts) for p in lines_in_chunks(drawn["text"])])
+    features, counts = stacked(parts), np.concatenate(counts)
     good = drawn["good"].to_numpy().astype(int)
-    features = _features(lines)
     neutral = Crf(np.zeros(features.dense.shape[1] + _WORD_BUCKETS), np.zeros((2, 2)))
-    crf = fit_crf(features, good[lines.owners], lines.chains, neutral, penalty)
-    wordless = good[lines.counts == 0]
+    crf = fit_crf(features, np.repeat(good, counts), Chains(counts), neutral, penalty)
+    wordless = good[counts == 0]
     return QualityModel(crf, wordless.sum() / (wordless.size + 1))
 
 

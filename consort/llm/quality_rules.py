@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 
 from consort.llm.batches import computed, with_computed
 from consort.llm.columns import text_or_empty
-from consort.llm.crf import UNKNOWN, Crf, Features, fit_crf, viterbi
+from consort.llm.crf import UNKNOWN, Chains, Crf, Features, fit_crf, stacked, viterbi
 from consort.llm.fitting import SampleBound, bounded_sample
-from consort.llm.lines import Lines
+from consort.llm.lines import Lines, lines_in_chunks
 
 # A line of at least so many words is boilerplate if the feature exceeds the limit.
 _BOILERPLATE_RULES = {
@@ -68,8 +68,10 @@ class Limits(NamedTuple):
 def fit_line_model(docs: DataFrame, sample: SampleBound = SampleBound(rows=2000)) -> Crf:
     """Fit the field to the lines that the rules can judge, in a bounded sample of ``text``."""
     texts = bounded_sample(docs.select(text_or_empty("text").alias("text")), "text", sample)
-    lines = Lines(texts["text"].combine_chunks())
-    return fit_crf(_features(lines), _rule_labels(lines), lines.chains, PRIOR_MODEL, penalty=2.0)
+    parts = lines_in_chunks(texts["text"])
+    features, labels, counts = zip(*[(_features(p), _rule_labels(p), p.counts) for p in parts])
+    chains = Chains(np.concatenate(counts))
+    return fit_crf(stacked(features), np.concatenate(labels), chains, PRIOR_MODEL, penalty=2.0)
 
 
 def apply_quality_rules(
