@@ -1,8 +1,9 @@
 """Learning from labelers' votes without true labels (Dawid and Skene, 1979).
 
-Expectation-maximisation estimates how each labeler votes on true and on false candidates. The
-posteriors then serve as soft labels for a logistic classifier. Both work on the counts of the
-distinct patterns of votes, a table whose size does not depend on the corpus.
+Expectation-maximisation estimates how often each labeler is right when it votes. The posteriors
+then serve as soft labels for a logistic classifier. Both work on the counts of the distinct
+patterns of votes, a table whose size does not depend on the corpus. A vote is 1, -1 or, to
+abstain, 0.
 """
 
 from __future__ import annotations
@@ -14,30 +15,26 @@ import numpy as np
 
 from consort.llm.fitting import fit_logistic, sigmoid
 
-# The prior counts as this many candidates per class, plus this share of all. Votes alone often
-# cannot tell the classes apart, so it must keep its say however large the corpus is.
-_PRIOR_CANDIDATES = 20
+# A prior counts as this many observations plus this share of the real ones. Few labelers vote on
+# the same candidate, so it must keep its say however large the corpus is.
+_PRIOR_COUNT = 10
 _PRIOR_SHARE = 0.25
+
+# A candidate on which no labeler votes is taken to be false with about these log odds.
+_SILENCE_ODDS = -3.0
 _MAX_STEPS = 10_000
 
 
 class LabelModel(NamedTuple):
-    """The share of true candidates, and the labelers' reliabilities.
-
-    ``reliabilities[labeler, truth]`` holds the probabilities of the votes -1, 0 and 1.
-    """
+    """The share of true candidates among those with a vote, and each labeler's reliability."""
 
     true_share: float
     reliabilities: np.ndarray
 
-    def evidence(self) -> np.ndarray:
-        """Per labeler and vote, the log odds that it adds."""
-        return np.log(self.reliabilities[:, 1] / self.reliabilities[:, 0])
-
-    def log_odds(self, votes: np.ndarray) -> np.ndarray:
-        """The log odds of being true for each row of votes."""
-        added = self.evidence()[np.arange(votes.shape[1]), votes + 1].sum(axis=1)
-        return np.log(self.true_share / (1 - self.true_share)) + added
+    def weights(self) -> np.ndarray:
+        """The log odds before any vote, followed by those that each labeler's vote adds."""
+        shares = np.append(self.true_share, self.reliabilities)
+        return np.log(shares / (1 - shares))
 
 
 def fit_label_model(
@@ -45,21 +42,28 @@ def fit_label_model(
 ) -> LabelModel:
     """Run expectation-maximisation from ``prior``, and warn if it does not converge.
 
+    No labeler is taken to be worse than chance.
+
     Args:
         votes: A row per pattern and a column per labeler.
         counts: The number of candidates with each pattern.
         is_certain: The patterns that are known to be true.
     """
-    cast = np.eye(3)[votes + 1]
-    strength = _PRIOR_CANDIDATES + _PRIOR_SHARE * counts.sum()
-    model = prior
+
+    def estimate(successes: np.ndarray, trials: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        strength = _PRIOR_COUNT + _PRIOR_SHARE * trials
+        return (successes + strength * expected) / (trials + strength)
+
+    model, counts = prior, counts * votes.any(axis=1)
     for _ in range(_MAX_STEPS):
-        truth = np.where(is_certain, 1.0, sigmoid(model.log_odds(votes)))
-        masses = counts[:, None] * np.stack([1 - truth, truth], axis=1)
-        tallies = np.einsum("pt,plv->ltv", masses, cast) + strength * prior.reliabilities
-        share = (counts @ truth + 2 * strength * prior.true_share) / (counts.sum() + 2 * strength)
-        before, model = model, LabelModel(share, tallies / tallies.sum(axis=2, keepdims=True))
-        if np.abs(model.reliabilities - before.reliabilities).max() < 1e-9:
+        before = model.weights()
+        truth = np.where(is_certain, 1.0, sigmoid(before[0] + votes @ before[1:]))
+        right = (counts * truth) @ (votes > 0) + (counts * (1 - truth)) @ (votes < 0)
+        model = LabelModel(
+            estimate(counts @ truth, counts.sum(), prior.true_share),
+            np.maximum(estimate(right, counts @ np.abs(votes), prior.reliabilities), 0.5),
+        )
+        if np.abs(model.weights() - before).max() < 1e-9:
             return model
     warnings.warn("the label model has not converged", RuntimeWarning, stacklevel=2)
     return model
@@ -72,14 +76,13 @@ def fit_span_classifier(
     counts: np.ndarray,
     is_certain: np.ndarray,
 ) -> np.ndarray:
-    """Weights for a bias, each labeler's vote for, each one's vote against, and the shapes.
+    """Weights for a bias, each labeler's vote, the lack of any vote, and the shapes.
 
-    They are drawn towards the label model's own log odds, which so decide on unseen patterns.
+    They are drawn towards the label model's own log odds, which so decide on unseen patterns. The
+    classes count as equally likely, so that a candidate is judged by its own evidence and not by
+    how many like it the corpus holds.
     """
-    against, abstains, in_favour = model.evidence().T
-    silent = model.log_odds(np.zeros((1, votes.shape[1]), int))
-    prior = [silent, in_favour - abstains, against - abstains, np.zeros(shapes.shape[1])]
-    features = np.hstack([np.ones((counts.size, 1)), votes > 0, votes < 0, shapes])
-    targets = np.where(is_certain, 1.0, sigmoid(model.log_odds(votes)))
-    penalty = 1 + _PRIOR_SHARE * counts.sum()
-    return fit_logistic(features, targets, counts, np.concatenate(prior), penalty)
+    features = np.column_stack([np.ones(counts.size), votes, ~votes.any(axis=1), shapes])
+    prior = np.concatenate([[0], model.weights()[1:], [_SILENCE_ODDS], np.zeros(shapes.shape[1])])
+    targets = np.where(is_certain, 1.0, sigmoid(features @ prior))
+    return fit_logistic(features, targets, counts, prior, 1 + _PRIOR_SHARE * counts.sum())

@@ -19,17 +19,11 @@ from pyspark.sql import functions as F
 from consort.llm import pii_labelers as labelers
 from consort.llm.columns import let, running, text_or_empty, with_derived
 from consort.llm.label_model import LabelModel, fit_label_model, fit_span_classifier
-from consort.llm.pii_labelers import DETECTORS, KINDS, LABELERS, PREREQUISITES, SHAPES, Detector
+from consort.llm.pii_labelers import DETECTORS, KINDS, LABELERS, PREREQUISITES, SHAPES
 
-# How each labeler is expected to vote (against, not at all, for) on false and on true candidates.
-_EXPECTED_VOTES = {
-    "format": [[0.45, 0.52, 0.03], [0.02, 0.43, 0.55]],
-    "boundary": [[0.20, 0.79, 0.01], [0.01, 0.98, 0.01]],
-    "gazetteer": [[0.15, 0.79, 0.06], [0.01, 0.49, 0.50]],
-    "context": [[0.15, 0.83, 0.02], [0.005, 0.495, 0.50]],
-}
-_SILENT = [[0.001, 0.998, 0.001]] * 2
-_EXPECTED_TRUE_SHARE = 0.3
+# How often each labeler is expected to be right when it votes, before the corpus is seen.
+_EXPECTED_RELIABILITY = {"format": 0.95, "boundary": 0.9, "gazetteer": 0.8, "context": 0.93}
+_PRIOR = LabelModel(0.5, np.array([_EXPECTED_RELIABILITY[name] for name in LABELERS]))
 
 
 class PiiModel(NamedTuple):
@@ -48,13 +42,13 @@ def fit_pii_model(docs: DataFrame) -> PiiModel:
     counted = candidates.groupBy("detector", "votes", "shapes", "is_base").count()
     patterns = sorted(counted.collect())
     model = PiiModel([], [])
-    for number, detector in enumerate(DETECTORS):
+    for number in range(len(DETECTORS)):
         own = [row for row in patterns if row.detector == number]
         votes = np.array([row.votes for row in own], int).reshape(-1, len(LABELERS))
         shapes = np.array([row.shapes for row in own], int).reshape(-1, len(SHAPES))
         counts = np.array([row["count"] for row in own], float)
         is_base = np.array([row.is_base for row in own], bool)
-        fitted = fit_label_model(votes, counts, is_base, _prior(detector))
+        fitted = fit_label_model(votes, counts, is_base, _PRIOR)
         model.label_models.append(fitted)
         model.weights.append(fit_span_classifier(fitted, votes, shapes, counts, is_base).tolist())
     return model
@@ -65,7 +59,7 @@ def find_pii(docs: DataFrame, model: PiiModel | None = None, threshold: float =
 
     *Base* spans are always reported: e-mail addresses, IPv4 addresses with parts up to 255, card
     numbers of 12 to 19 digits that pass the Luhn check, and international phone numbers of 9 to
-    15 digits. Any other candidate is added if its probability reaches ``threshold`` and it does
+    15 digits. Any other candidate is added if its probability exceeds ``threshold`` and it does
     not lie within another span. Null and empty texts have none; repeated rows get equal results.
 
     Args:
@@ -97,13 +91,6 @@ def redact_pii(docs: DataFrame, model: PiiModel | None = None, threshold: float
     return with_derived(docs, spans, redacted)
 
 
-def _prior(detector: Detector) -> LabelModel:
-    """The silence of a labeler that knows nothing about a detector's values is no evidence."""
-    knows = {"format": detector.is_valid, "gazetteer": detector.known}
-    expected = [_EXPECTED_VOTES[name] if knows.get(name, True) else _SILENT for name in LABELERS]
-    return LabelModel(_EXPECTED_TRUE_SHARE, np.array(expected))
-
-
 def _candidates(text: Column) -> Column:
     """The candidates of all detectors, with their places, votes and shapes."""
 
@@ -186,8 +173,8 @@ def _spans(text: Column, model: PiiModel, threshold: float) -> Column:
     def classified(candidate: Column) -> Column:
         features = F.concat(
             F.array(F.lit(1)),
-            F.transform(candidate["votes"], lambda vote: (vote > 0).cast("int")),
-            F.transform(candidate["votes"], lambda vote: (vote < 0).cast("int")),
+            candidate["votes"],
+            F.array(F.forall(candidate["votes"], lambda vote: vote == 0).cast("int")),
             candidate["shapes"],
         )
         terms = F.zip_with(weights[candidate["detector"]], features, lambda w, x: w * x)
@@ -209,7 +196,7 @@ def _spans(text: Column, model: PiiModel, threshold: float) -> Column:
         )
 
     scored = F.transform(_candidates(text), classified)
-    accepted = F.filter(scored, lambda span: span["is_base"] | (span["probability"] >= threshold))
+    accepted = F.filter(scored, lambda span: span["is_base"] | (span["probability"] > threshold))
     nested = _sorted(accepted, lambda span: [span["start"], -span["end"], ~span["is_base"]])
     return _sorted(
         let(nested, outermost),

@@ -117,8 +117,17 @@ def test_expectation_maximisation_finds_the_unreliable_labeler_and_a_useful_shap
     votes = truth[:, None] * np.where(draw.random((4000, 4)) < [0.95, 0.9, 0.8, 0.5], 1, -1)
     votes *= draw.random(votes.shape) < 0.8
     counts, is_certain = np.ones(4000), np.zeros(4000, bool)
-    prior = LabelModel(0.5, np.array([[[0.5, 0.3, 0.2], [0.2, 0.3, 0.5]]] * 4))
-    model = fit_label_model(votes, counts, is_certain, prior)
-    says = model.evidence()[:, 2]
+    model = fit_label_model(votes, counts, is_certain, LabelModel(0.5, np.full(4, 0.7)))
+    says = model.weights()[1:]
     assert says[0] > says[1] > says[2] > 1 and says[3] < 0.3
     assert fit_span_classifier(model, votes, truth[:, None] > 0, counts, is_certain)[-1] > 0
+
+
+@pytest.mark.parametrize("scale", [1, 1e3, 1e9])
+@pytest.mark.parametrize("counts", [(1, 0, 0), (1, 1, 0), (1, 0, 99), (1, 9, 9)])
+def test_a_lone_labeler_is_believed_at_any_size_and_mix_of_the_corpus(scale, counts):
+    votes, is_certain = np.array([[1, 0], [-1, 0], [0, 0]]), np.zeros(3, bool)
+    counts, prior = scale * np.array(counts), LabelModel(0.5, np.full(2, 0.9))
+    model = fit_label_model(votes, counts, is_certain, prior)
+    bias, vote, _, silence = fit_span_classifier(model, votes, np.zeros((3, 0)), counts, is_certain)
+    assert bias + vote > 1 and bias - vote < -1 and bias + silence < -1
