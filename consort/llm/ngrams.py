@@ -1,4 +1,4 @@
-"""Counting and looking up the word n-grams of a corpus, by 64-bit keys.
+"""Counting the word n-grams of a corpus, by 64-bit keys.
 
 An n-gram's key is made from those of its *context*, all but its last word, and its *suffix*, all
 but its first. A text is read as: boundary, its words, boundary.
@@ -7,21 +7,17 @@ but its first. A text is read as: boundary, its words, boundary.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from consort.llm.batches import chunks
-from consort.llm.columns import spare_name
-from consort.llm.joins import broadcast_limit
+from consort.llm.key_tables import key_filter
 from consort.llm.words import Words, ranges, scrambled
-from consort.sources.scratch import staged
 
 # Stands where an n-gram would reach back beyond the start of its text.
 NO_KEY = 0
@@ -30,9 +26,6 @@ NO_KEY = 0
 _BLOCK_BYTES = 8 << 20
 _PACKED = "shard long, contexts binary, suffixes binary, counts binary"
 
-# Gives the values of keys, and NaN for those that its table lacks.
-Values = Callable[[np.ndarray], np.ndarray]
-
 
 def joined_key(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     """The keys of n-grams. A word has the context 0, and its hash as suffix."""
@@ -62,103 +55,41 @@ class Tokens:
         keys = joined_key(np.zeros_like(self.hashes), self.hashes)
         yield keys
         for length in range(2, longest + 1):
-            keys = np.where(self._places >= length - 2, joined_key(np.roll(keys, 1), keys), NO_KEY)
+            keys = np.where(self.ends_gram(length), joined_key(np.roll(keys, 1), keys), NO_KEY)
             yield keys
 
-    def per_text(self, values: np.ndarray) -> np.ndarray:
-        """Values of the tokens, summed over each text."""
-        return np.add.reduceat(values, np.cumsum(self.counts) - self.counts)
-
-
-def count_words(texts: DataFrame, text_bytes: int) -> DataFrame:
-    """The ``count`` of every token of ``text``, by ``key``."""
-    shards = _shards(texts, text_bytes)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            hashes = Tokens(block["text"]).hashes
-            yield _packed_counts(np.zeros_like(hashes), hashes, shards)
-
-    return _merged_counts(texts.mapInArrow(pack, _PACKED), 1).select("key", "count")
+    def ends_gram(self, length: int) -> np.ndarray:
+        """Marks the tokens that have enough of their text before them to end such an n-gram."""
+        return self._places >= length - 2
 
 
-def count_frequent(
-    texts: DataFrame, text_bytes: int, shorter: DataFrame, length: int, min_count: int
+def count_grams(
+    texts: DataFrame, text_bytes: int, length: int, min_count: int, shorter: DataFrame | None = None
 ) -> DataFrame:
     """The ``key``, ``context``, ``suffix`` and ``count`` of all n-grams seen ``min_count`` times.
 
-    Args:
-        shorter: The same for ``length - 1``. An n-gram is no more frequent than its context and
-            its suffix, so only those with both among the shorter ones are shuffled.
-    """
-    shards = _shards(texts, text_bytes)
-
-    def wanted(block: pa.RecordBatch) -> np.ndarray:
-        return list(Tokens(block["text"]).grams(length - 1))[-1]
-
-    def pack(block: pa.RecordBatch, counts: Values) -> pa.RecordBatch:
-        *_, suffixes, keys = Tokens(block["text"]).grams(length)
-        is_frequent = ~np.isnan(counts(suffixes))
-        at = np.flatnonzero(is_frequent & np.roll(is_frequent, 1) & (keys != NO_KEY))
-        return _packed_counts(suffixes[at - 1], suffixes[at], shards)
-
-    frequent = shorter.where(F.col("count") >= min_count)
-    table = frequent.select("key", F.col("count").cast("double").alias("value"))
-    packed = map_with_table(texts, table, wanted, pack, _PACKED)
-    return _merged_counts(packed, min_count)
-
-
-def map_with_table(
-    rows: DataFrame,
-    table: DataFrame,
-    wanted: Callable[[pa.RecordBatch], np.ndarray],
-    work: Callable[[pa.RecordBatch, Values], pa.RecordBatch],
-    schema: T.StructType | str,
-) -> DataFrame:
-    """Run ``work`` on blocks of rows that have a ``text``, with the values of a table at hand.
-
-    A table that is counted to fit the broadcast limit goes to every task. Of a larger one each
-    block gets, by a join, just the keys that ``wanted`` lists for it. A block asks for a key once,
-    so even the commonest word makes only one row per block.
+    Counts are combined per block of text, so even the commonest word is one entry per block.
 
     Args:
-        table: A stored table of distinct longs in ``key`` and doubles in ``value``.
+        text_bytes: The size of all of ``text``, which decides the number of shards.
+        shorter: The frequent keys of ``length - 1``, unless that is 0. An n-gram is no more
+            frequent than its context and its suffix, so most others need not be shuffled.
     """
-    spark = rows.sparkSession
-    if table.count() * 16 <= broadcast_limit(spark):
-        entries = table.toArrow()
-        shared = spark.sparkContext.broadcast(_indexed(entries))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _blocks(batches):
-                yield work(block, _values(*shared.value))
-
-        return rows.mapInArrow(run, schema)
-
-    # Rows are dealt by their position, which spreads copies too. Storing them fixes the deal.
-    number = spare_name(rows, "block")
-    blocks = _shards(rows, rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0)
-    dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks))
-    numbered = staged(rows.withColumn(number, dealt), "blocks")
-
-    def ask(block: pa.Table) -> pa.Table:
-        keys = np.unique(np.concatenate([wanted(part) for part in _blocks(block.to_batches())]))
-        return pa.table({"asker": np.full(keys.size, block[number][0].as_py()), "key": keys})
-
-    def answer(block: pa.Table, found: pa.Table) -> pa.Table:
-        values, parts = _values(*_indexed(found)), _blocks(block.drop(number).to_batches())
-        return pa.Table.from_batches([work(part, values) for part in parts])
-
-    found = numbered.groupBy(number).applyInArrow(ask, "asker long, key long").join(table, "key")
-    return numbered.groupBy(number).cogroup(found.groupBy("asker")).applyInArrow(answer, schema)
-
-
-def _indexed(entries: pa.Table) -> tuple[pd.Index, np.ndarray]:
-    return pd.Index(entries["key"].to_numpy()), np.append(entries["value"].to_numpy(), np.nan)
-
+    shards = _shards(texts, text_bytes)
+    frequent = key_filter(shorter) if length > 1 else None
 
-def _values(index: pd.Index, values: np.ndarray) -> Values:
-    return lambda keys: values[index.get_indexer(keys)]
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            tokens = Tokens(block["text"])
+            if frequent is None:
+                yield _packed_counts(np.zeros_like(tokens.hashes), tokens.hashes, shards)
+                continue
+            *_, suffixes = tokens.grams(length - 1)
+            passes = frequent(suffixes)
+            at = np.flatnonzero(passes & np.roll(passes, 1) & tokens.ends_gram(length))
+            yield _packed_counts(suffixes[at - 1], suffixes[at], shards)
+
+    return _merged_counts(texts.mapInArrow(pack, _PACKED), min_count)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -149,7 +149,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     tree = fit_suffix_tree(docs.where("NOT held_out"))
     trained = F.lit(tree.tokens).cast("long").alias("train_tokens")
     return score_texts(docs, tree).select(
-        "doc_id", "held_out", "n_tokens", "n_known", trained, "base_score", "score", "mean_depth"
+        "doc_id", "held_out", "n_tokens", "n_known", trained, "base_score", "score"
     )
 
 

@@ -8,41 +8,37 @@ is scored by the longest state that is a suffix of the words before it.
 The root gives a word (c + 0.5) / (N + 0.5 (V + 1)), which leaves a share for unknown words. A
 state smooths the counts of its frequent next words towards its parent, and spreads the remaining
 probability over all other words in the parent's proportions. Every distribution sums to one.
+
+The tree stores what each state adds to its parent's log probability. Along a token's suffixes
+these steps add up to its log probability in the longest state, so scoring is a sum of lookups.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from consort.llm.columns import text_or_empty
+from consort.llm.columns import digest, text_or_empty
 from consort.llm.joins import look_up
-from consort.llm.ngrams import NO_KEY, Tokens, Values, count_frequent, count_words, map_with_table
+from consort.llm.key_tables import sum_per_text
+from consort.llm.ngrams import Tokens, count_grams
 from consort.sources.scratch import staged
 
-_SCORES = {
-    "n_tokens": T.LongType(),
-    "n_known": T.LongType(),
-    "base_score": T.DoubleType(),
-    "score": T.DoubleType(),
-    "mean_depth": T.DoubleType(),
-}
-
 
 class SuffixTree(NamedTuple):
     """A fitted tree. It is a table, so it can be as large as the corpus makes it.
 
     Attributes:
-        entries: ``key`` and ``value``. A word's key has its count. A longer n-gram's has the log10
-            probability of its last word in the state before it. The complement of a state's key
-            has the log10 factor on its parent's probabilities for all other words.
+        entries: Log10 factors in ``value``, by ``key``. An n-gram's key has what its context adds
+            for that word alone, plus, if the n-gram is a state, what it adds for any next word.
+            The complement of a word's key has how much likelier it is than an unknown word.
         depth: The most words that a state may have.
         tokens: The number of training tokens.
         vocabulary: The number of distinct ones.
@@ -77,30 +73,36 @@ def fit_suffix_tree(
         raise ValueError("max_depth must not be negative; min_count and smoothing must be positive")
     texts = docs.select(text_or_empty("text").alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    words = staged(count_words(texts, text_bytes), "words")
+    words = staged(count_grams(texts, text_bytes, 1, 1).select("key", "count"), "words")
     tokens, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     if min_gain is None:
         min_gain = math.log(max(tokens, 1)) / 2
 
-    level = words.withColumn("p", _root_probability(F.col("count"), tokens, vocabulary))
-    entries = [words.select("key", F.col("count").cast("double").alias("value"))]
+    count, parent = F.col("count"), F.col("parent")
+    level = words.withColumn("p", (2 * count + 1) * _unknown_probability(tokens, vocabulary))
+    factors = [words.select(F.bitwise_not("key").alias("key"), (2.0 * count + 1).alias("factor"))]
     for depth in range(1, max_depth + 1):
-        shorter = level.where(F.col("count") >= min_count).select("key", "count", "p")
-        grams = staged(count_frequent(texts, text_bytes, shorter, depth + 1, min_count), "grams")
-        grams = look_up(grams, F.col("suffix"), shorter, lambda row: {"parent": row["p"]}, "key")
+        # Each join is the last step before a write, so adaptive execution can split a common word.
+        shorter = level.where(count >= min_count)
+        parents = shorter.select(F.col("key").alias("suffix"), F.col("p").alias("parent"))
+        grams = count_grams(texts, text_bytes, depth + 1, min_count, shorter)
+        grams = staged(grams.join(parents, "suffix").drop("suffix"), "grams")
         states = staged(_states(grams, shorter, min_gain, smoothing), "states")
-        level = look_up(grams, F.col("context"), states, lambda row: {"seen": row["seen"]}, "key")
 
-        own = (F.col("count") + smoothing * F.col("parent")) / (F.col("seen") + smoothing)
-        level = level.select("key", "count", "seen", F.coalesce(own, "parent").alias("p"))
+        own = (count + smoothing * parent) / (F.col("seen") + smoothing)
+        probability, factor = F.coalesce(own, parent), own / parent / F.col("factor")
+        level = grams.join(states.withColumnRenamed("key", "context"), "context", "left")
+        level = level.select("key", "count", probability.alias("p"), factor.alias("factor"))
         level = staged(level, "level")
-        entries.append(level.where(F.isnotnull("seen")).select("key", F.log10("p")))
-        entries.append(states.select(F.bitwise_not("key"), F.log10("factor")))
-    return SuffixTree(reduce(DataFrame.union, entries), max_depth, tokens, vocabulary)
+        factors += [level.select("key", "factor").dropna(), states.select("key", "factor")]
+
+    by_key = reduce(DataFrame.union, factors).groupBy("key")
+    entries = staged(by_key.agg(F.sum(F.log10("factor")).alias("value")), "tree")
+    return SuffixTree(entries, max_depth, tokens, vocabulary)
 
 
-def _root_probability(count: Column | np.ndarray, tokens: int, vocabulary: int):
-    return (count + 0.5) / (tokens + 0.5 * (vocabulary + 1))
+def _unknown_probability(tokens: int, vocabulary: int) -> float:
+    return 0.5 / (tokens + 0.5 * (vocabulary + 1))
 
 
 def _states(grams: DataFrame, contexts: DataFrame, min_gain: float, smoothing: float) -> DataFrame:
@@ -128,49 +130,30 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     A tree fitted to no rows knows only the unknown word, and scores everything 0.
 
     Returns:
-        Every row without its ``text``, and with these columns, which replace any of the same name:
-        ``n_tokens``; ``n_known``, those seen in training; ``base_score`` and ``score``, the log10
-        probability of the text at the root and by the whole tree; and ``mean_depth``, the mean
-        number of words in the states used.
+        The rows with these columns, which replace any of the same name: ``n_tokens``; ``n_known``,
+        those seen in training; and ``base_score`` and ``score``, the log10 probability of the text
+        at the root and by the whole tree.
     """
-    entries, max_depth, known_tokens, vocabulary = tree
-
-    def steps(tokens: Tokens) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        """The tokens' keys, and per depth those of their n-grams and of the states before them."""
-        grams = list(tokens.grams(max_depth + 1))
-        return grams[0], [
-            (longer, np.where(longer != NO_KEY, ~np.roll(shorter, 1), NO_KEY))
-            for shorter, longer in zip(grams, grams[1:])
-        ]
-
-    def wanted(block: pa.RecordBatch) -> np.ndarray:
-        words, deeper = steps(Tokens(block["text"]))
-        return np.concatenate([words, *(keys for step in deeper for keys in step)])
-
-    def score(block: pa.RecordBatch, values: Values) -> pa.RecordBatch:
-        tokens = Tokens(block["text"])
-        words, deeper = steps(tokens)
-        counts = np.nan_to_num(values(words))
-        at_root = np.log10(_root_probability(counts, known_tokens, vocabulary))
-        scores, depths = at_root.copy(), np.zeros(words.size)
-        for depth, (grams, states) in enumerate(deeper, start=1):
-            factors = values(states)
-            at = np.flatnonzero(~np.isnan(factors))
-            own = values(grams[at])
-            scores[at], depths[at] = np.where(np.isnan(own), scores[at] + factors[at], own), depth
-        results = {
-            "n_tokens": tokens.counts,
-            "n_known": tokens.per_text((counts > 0).astype(np.int64)),
-            "base_score": tokens.per_text(at_root),
-            "score": tokens.per_text(scores),
-            "mean_depth": tokens.per_text(depths) / tokens.counts,
+    sums = staged(sum_per_text(docs, tree.entries, partial(_uses, tree.depth), kinds=2), "scores")
+    unknown = math.log10(_unknown_probability(tree.tokens, tree.vocabulary))
+
+    def scores(found: Column) -> dict[str, Column]:
+        at_root = found["uses_0"] * unknown + found["sum_0"]
+        return {
+            "n_tokens": found["uses_0"],
+            "n_known": found["hits_0"],
+            "base_score": at_root,
+            "score": at_root + found["sum_1"],
         }
-        return pa.record_batch({"row": block["row"], **results})
-
-    # The other columns travel as one struct, in which a placeholder stands for the text.
-    rows = docs.drop(*_SCORES)
-    others = F.struct("*").withField("text", F.lit(True))
-    packed = rows.select(others.alias("row"), text_or_empty("text").alias("text"))
-    fields = [packed.schema["row"], *(T.StructField(*field) for field in _SCORES.items())]
-    scored = map_with_table(packed, entries, wanted, score, T.StructType(fields))
-    return scored.select("row.*", *_SCORES).drop("text")
+
+    return look_up(docs, digest(F.col("text")), sums, scores, spread_by="doc_id")
+
+
+def _uses(depth: int, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The keys that score texts: of kind 0 at the root, and of kind 1 in the states."""
+    tokens = Tokens(texts)
+    owners = np.repeat(np.arange(len(texts)), tokens.counts)
+    for length, keys in enumerate(tokens.grams(depth + 1), start=1):
+        if length == 1:
+            yield 0, owners, ~keys
+        yield 1, owners, keys
