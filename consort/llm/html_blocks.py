@@ -50,7 +50,9 @@ class Element:
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None) -> None:
         self.tag, self.parent = tag, parent
         self.classes = attributes.get("class") or ""
-        others = (attributes.get(name) or "" for name in ("id", "role", "itemprop"))
+        # A heading's id merely repeats its words.
+        naming = () if tag in HEADINGS else ("id", "role", "itemprop")
+        others = (attributes.get(name) or "" for name in naming)
         self.names = " ".join([self.classes, *others]).strip() if attributes else ""
         self.depth = parent.depth + 1 if parent else 0
         self.box = parent.box if parent and tag not in _BLOCK_TAGS else self

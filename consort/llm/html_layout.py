@@ -152,7 +152,8 @@ def _furniture(page: Page, words: dict[Element, set[str]]) -> list[Element]:
         if not marks or element.tag in ("html", "body") or element in has_main:
             continue
         heads_article = marks == {"header"} and (element in in_article or own & _ARTICLE_WORDS)
-        may_wrap = element in has_article or element.tag in ("div", "form") and len(own) != 1
+        is_ambiguous = element.tag == "form" or element.tag == "div" and len(own) > 1
+        may_wrap = is_ambiguous or element in has_article
         wraps_page = may_wrap and element in has_h1 and prose[element] > prose[page.elements[0]] / 2
         if not heads_article and not wraps_page:
             furniture.append(element)
@@ -216,7 +217,8 @@ def _main_region(
     lines = Counter(block.element.box for block in blocks)
     for block in blocks:
         box = block.element.box
-        holder = box if box.tag == "div" and (lines[box] > 1 or box in marked) else _container(block)
+        holds_own_text = box.tag == "div" and (lines[box] > 1 or box in marked)
+        holder = box if holds_own_text else _container(block)
         if article_of[holder] or not _is_notice(block):
             scores[holder] += _prose(block) * (0.2 if block.element in in_record else 1)
 

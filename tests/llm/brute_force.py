@@ -55,7 +55,8 @@ def hamming_groups(keys: set[int], distance: int) -> dict[int, int]:
         while pending:
             if (key := pending.pop()) not in groups:
                 groups[key] = lowest
-                pending += everyone[np.bitwise_count(everyone ^ np.uint64(key)) <= distance].tolist()
+                is_close = np.bitwise_count(everyone ^ np.uint64(key)) <= distance
+                pending += everyone[is_close].tolist()
     return groups
 
 

@@ -63,6 +63,8 @@ def test_reordered_and_reformatted_items_are_caught_among_odd_rows(spark):
 
 def test_sample_documents_are_flagged_just_if_they_quote_an_item(spark, tables):
     items = [row.text.casefold() for row in read_table(spark, tables, "benchmark").collect()]
-    texts = {row[0]: row.text.casefold() for row in read_table(spark, tables, "documents").collect()}
+    docs = read_table(spark, tables, "documents").collect()
+    texts = {row.doc_id: row.text.casefold() for row in docs}
     expected = {doc: any(item in text for item in items) for doc, text in texts.items()}
-    assert dict(benchmark_leaks(spark, tables).select("doc_id", "contaminated").collect()) == expected
+    flags = benchmark_leaks(spark, tables).select("doc_id", "contaminated")
+    assert dict(flags.collect()) == expected

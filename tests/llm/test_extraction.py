@@ -41,7 +41,7 @@ LAYOUTS = {
     "split": """<div>{menu}</div><div>{title}<div class=x>{start}</div><div>{menu}</div>
         <div class=y>{rest}</div><div>{talk}</div></div><div>{other}</div>""",
     "table": "<table><tr><td>{menu}<td>{title}{lines}<td>{other}<tr><td>© Nobody</table>",
-    "wrapped": "<form><nav>{menu}</nav><div>{title}{divs}</div><div>{other}</div></form>",
+    "wrapped": "<form id=form1><nav>{menu}</nav><div>{title}{divs}</div><div>{other}</div></form>",
     "bare": "{menu}{title}{body}<div hidden>{other}</div><noscript>{other}</noscript>",
     "teasers": "<article>{title}{body}</article><div><article><h2>More</h2>{other}{other}{other}",
 }
@@ -78,8 +78,8 @@ def test_markup_references_and_white_space():
 @given(
     st.lists(
         st.sampled_from(
-            "<p> </p> <div> </div> <h1> <li> <td> <article> <nav> </b> <a href=x> <svg> <![ <![CDATA[ "
-            "]]> <!-- <? < > & &#1; &#xD800; x <h2>Comments</h2> <br/> <span hidden>".split()
+            "<p> </p> <div> </div> <h1> <li> <td> <article> <nav> </b> <a href=x> <svg> <![ "
+            "<![CDATA[ ]]> <!-- <? < > & &#1; &#xD800; x <h2>Comments</h2> <br/> <span hidden>".split()
             + [" ", "&#" + "9" * 5000]
         )
     )
@@ -94,7 +94,8 @@ def test_sample_pages_give_their_articles(spark, tables):
         pieces = re.split("<[^>]*>", re.search("<article>.*</article>", source, re.DOTALL)[0])
         return "\n".join(filter(None, (" ".join(html.unescape(each).split()) for each in pieces)))
 
-    expected = {row.page_id: article(row.html) for row in read_table(spark, tables, "pages").collect()}
+    pages = read_table(spark, tables, "pages").collect()
+    expected = {row.page_id: article(row.html) for row in pages}
     assert {row.page_id: row.text for row in page_texts(spark, tables).collect()} == expected
 
 

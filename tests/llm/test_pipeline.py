@@ -22,7 +22,8 @@ ITEM = prose(999, 2)
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
-    table(spark, [(0, ITEM)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    benchmark = table(spark, [(0, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 
@@ -39,7 +40,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder, monkey
 
     assert all(rows.dtypes == docs.dtypes for rows in written.values())
     kept = [sorted(rows.collect()) for rows in written.values()]
-    assert [[row.doc_id for row in rows] for rows in kept] == [[*range(n)] for n in (23, 22, 21, 21)]
+    ids = [[row.doc_id for row in rows] for rows in kept]
+    assert ids == [list(range(size)) for size in (23, 22, 21, 21)]
     assert [row.text for row in kept[-1]] == [*clean, f"{prose(50)} [EMAIL]"]
     assert all(row.n_chars == len(row.text) for row in kept[-1])
     assert mixed and {row[:5] for row in mixed} <= set(kept[-1])

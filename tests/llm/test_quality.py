@@ -48,7 +48,8 @@ def test_the_share_of_content_decides_and_doubtful_lines_follow_their_company(sp
 
 def test_rules_on_odd_rows(spark):
     a_fifth_repeated = " ".join(["Aa bb cc dd ee"] * 2 + [prose(1, 1, 40)])
-    limits = [prose(1, 1, 9), prose(1, 1, 10), a_fifth_repeated.rpartition(" ")[0], a_fifth_repeated]
+    over_a_fifth = a_fifth_repeated.rpartition(" ")[0]
+    limits = [prose(1, 1, 9), prose(1, 1, 10), over_a_fifth, a_fifth_repeated]
     texts = [*ODD_TEXTS, *limits, a_fifth_repeated, prose(2, 12_000)]
     docs = with_clashes(documents(spark, texts, [None] * len(texts)), "kept")
     rows = apply_quality_rules(docs).collect()

@@ -23,13 +23,15 @@ ALL_BITS = (1 << 64) - 1
 
 
 @pytest.mark.parametrize(("distance", "task_keys"), [(3, 100_000), (3, 150), (4, 4000)])
-def test_links_connect_what_brute_force_connects_however_the_trie_is_cut(spark, distance, task_keys):
+def test_links_agree_with_brute_force_however_the_trie_is_cut(spark, distance, task_keys):
     draw = random.Random(distance)
     crowd = draw.getrandbits(12) << 52
     keys = {0, 7, ALL_BITS, ALL_BITS >> 1}
-    for start in [draw.getrandbits(64) if n % 2 else crowd | draw.getrandbits(52) for n in range(90)]:
+    for chain in range(90):
+        key = draw.getrandbits(64) if chain % 2 else crowd | draw.getrandbits(52)
         for _ in range(8):
-            keys.add(start := start ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 5))))
+            key ^= sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 5)))
+            keys.add(key)
     signed = table(spark, [(key - (key >> 63 << 64),) for key in keys], "key long")
 
     groups = {key: {key} for key in keys}
@@ -52,7 +54,8 @@ def test_groups_of_odd_rows(spark):
     long_text = prose(1, 12_000)
     texts = [*ODD_TEXTS, "two  words", long_text, f"{long_text} more", "alone", "one"]
     ids = [*range(10), None, 3]
-    rows = near_duplicate_groups(with_clashes(documents(spark, texts, ids), "fingerprint")).collect()
+    docs = with_clashes(documents(spark, texts, ids), "fingerprint")
+    rows = near_duplicate_groups(docs).collect()
     expected = zip(ids, map(brute_force.simhash, texts), [0, 0, 0, 3, 4, 5, 6, 4, 8, 8, None, 3])
     found = [(row.doc_id, row.fingerprint & ALL_BITS, row.component_id) for row in rows]
     assert sorted(found, key=str) == sorted(expected, key=str)

@@ -45,7 +45,7 @@ def test_mined_rules_are_the_shortest_confident_ones_and_block_new_urls(stressed
 def test_listed_rules_and_odd_rows(spark):
     long_path = "/" + "a/" * 100_000
     cases = {
-        "https://WWW.Example.NET/en/x?y#z": ("www.example.net", "/en/x", "example.net/en/", "allow"),
+        "http://WWW.Example.NET/en/x?y#z": ("www.example.net", "/en/x", "example.net/en/", "allow"),
         "https://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "https://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "https://example.net?next=http://a.org/fr/": ("example.net", "", None, "allow"),
