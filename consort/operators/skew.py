@@ -42,6 +42,11 @@ class BusyKeys(NamedTuple):
     cuts: list[float]
 
 
+def slice_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a task should get."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 def draw(rows: DataFrame, share: float) -> DataFrame:
     """A random share of the rows, the same in every run over the same files."""
     return rows.sample(share, seed=1)
@@ -55,9 +60,9 @@ def find_busy_keys(
     Args:
         probe: A cheaper way to draw some of the rows than computing them all.
     """
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    per_slice = min(_DRAWS_PER_SLICE, slice_rows)
-    share = per_slice / slice_rows
+    limit = slice_rows(rows.sparkSession)
+    per_slice = min(_DRAWS_PER_SLICE, limit)
+    share = per_slice / limit
     key = F.xxhash64(*keys)
     drawn = probe(share) if probe else draw(rows, share)
     drawn = drawn.select(key.alias("key"), F.col(order).cast("double").alias("place")).persist()

@@ -1,41 +1,44 @@
 """Track simplification by the top-down time-ratio rule (Meratnia and de By, 2004).
 
 Between two kept fixes, the fix that lies farthest from where steady motion would put it at its
-time is kept too, until none is beyond the tolerance. The recursion has no relational form, so
-Spark sorts the fixes into stretches of bounded length and NumPy splits many stretches at once.
+time is kept too, until none is beyond the tolerance. Spark takes these steps itself for as long
+as a *stretch* between two kept fixes is too long for one task, and NumPy finishes all shorter ones.
+Like the rule itself, both take a step per fix on a track that does nothing but zigzag.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from consort.functions import geo
 from consort.functions.geo import EARTH_RADIUS_MILES
+from consort.functions.times import micros_between
 from consort.operators.pairing import PING
 from consort.operators.sequences import Sequences
+from consort.operators.skew import slice_rows
 from consort.sources.schemas import TIME
+from consort.sources.scratch import staged
 
 # Tasks get this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A zigzag makes the rule peel off one fix at a time, which takes quadratic time. After this many
-# lopsided splits in a row a span is halved instead, at the price of one fix in as many.
-_LOPSIDED_SPLITS = 24
-_LOPSIDED_SHARE = 0.95
+# A stretch is four arrays of numbers, so a task can hold this many slices' worth.
+_SLICES_PER_STRETCH = 10
 
+# Errors are compared in these units, so that Spark and NumPy see the same ties.
+_STEPS_PER_MILE = 1e7
 
-def thin_tracks(tracks: Sequences, tolerance_miles: float) -> DataFrame:
-    """The fixes needed to stay within the tolerance of every track.
 
-    Each track keeps its ends. A busy track also keeps those of its slices: two more fixes for
-    every hundred thousand.
-    """
+def thin_tracks(tracks: Sequences, tolerance_miles: float) -> DataFrame:
+    """The fixes that the rule keeps, whatever the size of a track and however it is partitioned."""
 
     def thin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fixes in _whole_stretches(batches):
@@ -54,7 +57,46 @@ def thin_tracks(tracks: Sequences, tolerance_miles: float) -> DataFrame:
         stretches = fixes.select(*PING, is_last.alias("is_last"))
         return stretches.mapInArrow(thin_batches, fixes.select(PING).schema)
 
-    return tracks.per_piece(thin).rows
+    kept = thin(tracks.calm, tracks.keys)
+    if tracks.busy is None:
+        return kept
+    stretches = _short_stretches(tracks.busy, tracks.keys, tolerance_miles)
+    return kept.union(thin(stretches, [*tracks.keys, "start"]).distinct())
+
+
+def _short_stretches(fixes: DataFrame, keys: list[str], tolerance_miles: float) -> DataFrame:
+    """Split tracks by the rule until each stretch fits a task or needs only its ends.
+
+    A stretch is named by the keys and its ``start``. A fix between two stretches is in both.
+    """
+    limit = _SLICES_PER_STRETCH * slice_rows(fixes.sparkSession)
+    columns, stretch = list(dict.fromkeys([*keys, *PING])), [*keys, "start"]
+    time, fix, split = F.col(TIME), F.struct(*PING[1:]), F.col("worst.fix")
+    start, end = F.col("start"), F.col("end")
+
+    share = F.try_divide(micros_between(start[TIME], time), micros_between(start[TIME], end[TIME]))
+    on_the_way = geo.interpolate(geo.position_in("start"), geo.position_in("end"), share)
+    error = F.ceil(geo.miles_between(on_the_way, geo.position()) * _STEPS_PER_MILE)
+    is_inner = (time > start[TIME]) & (time < end[TIME])
+    claim = F.struct(error.alias("error"), -F.unix_micros(time), fix.alias("fix"))
+    measures = F.count("*").alias("size"), F.max(F.when(is_inner, claim)).alias("worst")
+    fits, bends = F.col("size") <= limit, F.col("worst.error") > tolerance_miles * _STEPS_PER_MILE
+
+    def half(holds_fix: Column, first: Column, last: Column) -> Column:
+        return F.when(holds_fix, F.struct(first.alias("start"), last.alias("end")))
+
+    halves = F.array(half(time <= split[TIME], start, split), half(time >= split[TIME], split, end))
+    fixes = staged(fixes.select(columns), "fixes")
+    ends = fixes.groupBy(keys).agg(F.min(fix).alias("start"), F.max(fix).alias("end"))
+    remaining, short = fixes.join(staged(ends, "ends"), keys), []
+    while True:
+        measured = staged(remaining.groupBy(stretch).agg(*measures), "stretches")
+        judged = remaining.join(measured, stretch)
+        short.append(judged.where(fits | ~bends & ~is_inner).select(*columns, "start"))
+        if measured.where(~fits & bends).isEmpty():
+            return reduce(DataFrame.union, short)
+        divided = judged.where(~fits & bends).select(*columns, F.inline(F.array_compact(halves)))
+        remaining = staged(divided, "fixes")
 
 
 def _whole_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -78,29 +120,25 @@ def fixes_to_keep(
     """A mask over the fixes of consecutive stretches, each in time order and ending at a flag."""
     last = np.flatnonzero(is_last)
     first = np.concatenate([[0], last[:-1] + 1])
-    lopsided = np.zeros_like(first)
     keep = is_last.copy()
     keep[first] = True
 
     while (has_inner := last - first > 1).any():
-        first, last, lopsided = first[has_inner], last[has_inner], lopsided[has_inner]
+        first, last = first[has_inner], last[has_inner]
         counts = last - first - 1
         offsets = np.cumsum(counts) - counts
         span = np.repeat(np.arange(counts.size), counts)
         inner = np.arange(span.size) - offsets[span] + first[span] + 1
 
         errors = _errors(micros, longitude, latitude, inner, first[span], last[span])
+        errors = np.ceil(errors * _STEPS_PER_MILE)
         worst = np.maximum.reduceat(errors, offsets)
         split = np.minimum.reduceat(np.where(errors == worst[span], inner, keep.size), offsets)
-        split = np.where(lopsided < _LOPSIDED_SPLITS, split, (first + last) // 2)
 
-        beyond = worst > tolerance_miles
+        beyond = worst > tolerance_miles * _STEPS_PER_MILE
         first, split, last = first[beyond], split[beyond], last[beyond]
         keep[split] = True
-        parent_length = np.tile(last - first, 2)
         first, last = np.concatenate([first, split]), np.concatenate([split, last])
-        barely_shorter = last - first > _LOPSIDED_SHARE * parent_length
-        lopsided = np.where(barely_shorter, np.tile(lopsided[beyond], 2) + 1, 0)
     return keep
 
 

@@ -106,16 +106,16 @@ def test_any_thinned_track_stays_within_the_tolerance(steps):
     assert_within_a_mile(track, thinned(track))
 
 
-def test_regular_spikes_cost_few_extra_fixes():
+def test_regular_spikes_cost_no_extra_fix():
     rng = random.Random(6)
     track = [(time, 10.0 + (time % 9 == 4) + rng.gauss(0, 1e-4), 0.0) for time in range(900)]
     kept = thinned(track)
     assert_within_a_mile(track, kept)
-    assert len(kept) <= 1.05 * len(kept_by_the_plain_rule(track))
+    assert len(kept) == len(kept_by_the_plain_rule(track))
 
 
-@pytest.mark.parametrize("slice_rows, allowance", [("100000", 1.0), ("60", 1.15)])
-def test_monthly_tracks_are_thinned_like_the_plain_rule(spark, small_tables, slice_rows, allowance):
+@pytest.mark.parametrize("slice_rows", ["100000", "6"])
+def test_monthly_tracks_are_thinned_like_the_plain_rule(spark, small_tables, slice_rows):
     session = session_with(
         spark,
         {
@@ -134,4 +134,31 @@ def test_monthly_tracks_are_thinned_like_the_plain_rule(spark, small_tables, sli
         track = [row[1:] for row in rows]
         assert_within_a_mile(track, [at for at, row in enumerate(rows) if row in chosen])
         by_the_rule += len(kept_by_the_plain_rule(track))
-    assert len(found) <= allowance * by_the_rule
+    assert len(found) == by_the_rule
+
+
+def one_track(spark, fixes, latitude, partitions):
+    """A fix per second, moving steadily east."""
+    columns = [
+        "1L AS accessid",
+        "timestamp_seconds(1704067200 + id) AS gpsrecord_timestamp",
+        "10 + id / 1e5 AS longitude",
+        f"double({latitude}) AS latitude",
+        "timestamp_seconds(1707000000) AS loaded_at",
+    ]
+    return {"positions": spark.range(0, fixes, numPartitions=partitions).selectExpr(*columns)}
+
+
+def test_a_straight_track_keeps_only_its_ends_however_long(spark):
+    session = session_with(spark, {"spark.consort.sliceRows": "10000"})
+    assert simplify_tracks(session, one_track(session, 600_000, "5", 4)).count() == 2
+
+
+def test_slices_and_partitions_never_change_a_thinned_zigzag(spark):
+    zigzag = "5 + sin(id / 100) + if(id BETWEEN 300 AND 400, id % 2 / 10, 0)"
+    results = []
+    for slice_rows, partitions in (("100000", 1), ("30", 4), ("15", 7)):
+        session = session_with(spark, {"spark.consort.sliceRows": slice_rows})
+        kept = simplify_tracks(session, one_track(session, 1000, zigzag, partitions))
+        results.append(records(kept, "gpsrecord_timestamp"))
+    assert results[0] == results[1] == results[2] and 100 < len(results[0]) < 200
