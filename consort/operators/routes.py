@@ -2,13 +2,18 @@
 
 Routes are cut into *tiles*: a bounded number of points that lie close together, with the box
 around them. The boxes alone show how far a tile's points can at most be from the other route, and
-only the tiles within that reach have their points compared.
+only the tiles within that reach meet. Each point then descends a tree of ever smaller boxes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +21,14 @@ from consort.functions.geo import AXES, EARTH_RADIUS_MILES, position, unit_vecto
 from consort.operators.pairing import PARTNER, for_each_other_sim
 from consort.operators.sequences import Sequences
 from consort.sources.schemas import SIM
-from consort.sources.scratch import checkpointed
+from consort.sources.scratch import checkpointed, staged
 
-TILE_POINTS = 128
+# Tasks get this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+TILE_POINTS = 1 << 16
+_FEW_TARGETS = 64
+_FRONTIER = 1 << 17
 _CURVE_STEPS_PER_DEGREE = 2**16
 
 
@@ -31,34 +41,93 @@ def route_offsets(
         The keys, ``accessid``, ``partner_accessid``, the number of ``fixes`` at the position and
         ``offset_miles``, its distance to the partner's closest fix.
     """
-    tiles = checkpointed(_tiles(fixes, keys, tile_points))
-    targets = tiles.select(
-        *keys,
-        F.col(SIM).alias(PARTNER),
-        F.col("box").alias("target_box"),
-        F.col("points").alias("targets"),
-    )
+    tiles = staged(_tiles(fixes, keys, tile_points), "tiles")
+    own = tiles.drop("points")
+    others = own.toDF(*keys, PARTNER, "target_tile", "target_box")
     question = [*keys, SIM, "tile", PARTNER]
-    reaches = (
-        for_each_other_sim(tiles, tiles, keys)
-        .join(targets, [*keys, PARTNER])
-        .groupBy(question)
-        .agg(F.min(_box_gap_squared(farthest=True)).alias("reach"))
+    reach = F.min(_box_gap_squared(farthest=True)).over(Window.partitionBy(*question))
+    close_tiles = (
+        for_each_other_sim(own, own, keys)
+        .join(others, [*keys, PARTNER])
+        .withColumn("reach", reach)
+        .where(_box_gap_squared(farthest=False) <= F.col("reach"))
+        .select(*question, "target_tile")
     )
-    square = _squared_length([F.col(f"point.{axis}") - F.col(f"target.{axis}") for axis in AXES])
-    miles = 2 * EARTH_RADIUS_MILES * F.asin(F.least(F.sqrt(F.min(square)) / 2, F.lit(1.0)))
+    # Points are fetched by tile, so the tiles of a long route go to different tasks.
+    contents = tiles.drop("box")
+    targets = contents.toDF(*keys, PARTNER, "target_tile", "targets")
+    pairs = close_tiles.join(contents, [*keys, SIM, "tile"]).join(targets, targets.columns[:-1])
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = batch["points"]
+            found = list(map(nearest_squares, _vectors(points), _vectors(batch["targets"])))
+            rows = batch.select(question).take(pc.list_parent_indices(points))
+            yield (
+                rows.append_column("number", np.concatenate([np.arange(s.size) for s, _ in found]))
+                .append_column("fixes", points.flatten().field("fixes"))
+                .append_column("square", np.concatenate([squares for squares, _ in found]))
+            )
+
+    asked = pairs.select(question).schema.toNullable().toDDL()
+    square = F.min("square")
+    miles = 2 * EARTH_RADIUS_MILES * F.asin(F.least(F.sqrt(square) / 2, F.lit(1.0)))
     return (
-        tiles.join(reaches, [*keys, SIM, "tile"])
-        .join(targets, [*keys, PARTNER])
-        .where(_box_gap_squared(farthest=False) <= F.col("reach"))
-        .select(*question, "targets", F.posexplode("points").alias("number", "point"))
-        .select(*question, "number", "point", F.explode("targets").alias("target"))
+        pairs.mapInArrow(measure, f"{asked}, number long, fixes long, square double")
         .groupBy(*question, "number")
-        .agg(F.max("point.fixes").alias("fixes"), miles.alias("offset_miles"))
+        .agg(F.max("fixes").alias("fixes"), miles.alias("offset_miles"))
         .drop("tile", "number")
     )
 
 
+def _vectors(tiles: pa.ListArray) -> list[np.ndarray]:
+    points = np.column_stack([tiles.flatten().field(axis).to_numpy() for axis in AXES])
+    return np.split(points, np.cumsum(pc.list_value_length(tiles).to_numpy())[:-1])
+
+
+def nearest_squares(points: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, int]:
+    """Each point's squared distance to the nearest target, and how many targets were tried.
+
+    The targets are halved again and again across their widest extent. A point enters a half only
+    if that half's box is closer than the best target that it has met so far.
+    """
+    if len(targets) <= _FEW_TARGETS:
+        squares = np.square(points[:, None] - targets).sum(axis=2)
+        return squares.min(axis=1), squares.size
+
+    depth = (len(targets) - 1).bit_length()
+    nodes = targets[np.minimum(np.arange(1 << depth), len(targets) - 1)][None]
+    best, tried = np.full(len(points), np.inf), 0
+    levels = []
+    for _ in range(depth + 1):
+        low, high = nodes.min(axis=1), nodes.max(axis=1)
+        along = nodes[np.arange(len(nodes)), :, (high - low).argmax(axis=1)]
+        nodes = np.take_along_axis(nodes, along.argsort(axis=1)[:, :, None], axis=1)
+        levels.append((low, high, nodes[:, nodes.shape[1] // 2]))
+        nodes = nodes.reshape(-1, max(nodes.shape[1] // 2, 1), len(AXES))
+
+    def gaps(level: int, point: np.ndarray, node: np.ndarray) -> np.ndarray:
+        low, high, _ = levels[level]
+        return np.square(points[point] - np.clip(points[point], low[node], high[node])).sum(axis=1)
+
+    # Following the closer half all the way down gives a good first bound.
+    everyone, node = np.arange(len(points)), np.zeros(len(points), int)
+    for level in range(1, depth + 1):
+        node = 2 * node + (gaps(level, everyone, 2 * node + 1) < gaps(level, everyone, 2 * node))
+    pending = [(0, everyone, np.zeros_like(node)), (depth, everyone, node)]
+    while pending:
+        level, point, node = pending.pop()
+        promising = gaps(level, point, node) < best[point]
+        point, node = point[promising], node[promising]
+        np.minimum.at(best, point, np.square(points[point] - levels[level][2][node]).sum(axis=1))
+        tried += point.size
+        for start in range(0, point.size if level < depth else 0, _FRONTIER):
+            part = slice(start, start + _FRONTIER)
+            halves = (2 * node[part, None] + [0, 1]).ravel()
+            pending.append((level + 1, np.repeat(point[part], 2), halves))
+    return best, tried
+
+
 def _tiles(fixes: DataFrame, keys: Sequence[str], tile_points: int) -> DataFrame:
     """Cut each route into tiles along a space-filling curve. Equal positions become one point."""
     route = [*keys, SIM]
