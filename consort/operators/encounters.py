@@ -6,7 +6,7 @@ in bins of time. A fix looks into every cube and bin that its reach touches, so
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consort.functions.geo import (
@@ -17,7 +17,9 @@ from consort.functions.geo import (
     unit_vector,
 )
 from consort.functions.times import MINUTE, micros_between, shifted, time_bin, utc_date
-from consort.operators.pairing import PARTNER, PING, for_each_other_sim
+from consort.operators.lookups import Lookup
+from consort.operators.pairing import PARTNER, PING, renamed
+from consort.operators.skew import slice_rows
 from consort.sources.schemas import SIM, TIME
 from consort.sources.scratch import checkpointed
 
@@ -26,6 +28,8 @@ from consort.sources.scratch import checkpointed
 _CUBE_REACHES = 8
 _BIN_REACHES = 2
 
+_LATER = ["time_later", "longitude_later", "latitude_later"]
+
 
 def daily_encounters(fixes: DataFrame, miles: float = 0.5, minutes: int = 60) -> DataFrame:
     """Per two SIMs and UTC day, how often and how closely their fixes met.
@@ -55,22 +59,85 @@ def close_fixes(fixes: DataFrame, miles: float, minutes: int) -> DataFrame:
     placed = fixes.withColumns(unit_vector(position()))
 
     home = F.xxhash64(*[F.floor(F.col(axis) / cube) for axis in AXES], time_bin(TIME, width))
-    residents = placed.select(home.alias("cell"), *PING)
+    residents = placed.withColumn("cell", home).withColumnRenamed(SIM, PARTNER)
 
     for axis in AXES:
         touched = F.sequence(*[F.floor((F.col(axis) + end) / cube) for end in (-reach, reach)])
-        placed = placed.withColumn(axis, F.explode(touched))
+        placed = placed.withColumn(f"cube_{axis}", F.explode(touched))
     bins = F.sequence(time_bin(TIME, width), time_bin(shifted(TIME, wait), width))
-    seekers = placed.withColumn("bin", F.explode(bins))
-    seekers = seekers.select(F.xxhash64(*AXES, "bin").alias("cell"), *PING)
+    cell = F.xxhash64(*[f"cube_{axis}" for axis in AXES], "bin").alias("cell")
+    seekers = placed.withColumn("bin", F.explode(bins)).select(cell, *PING, *AXES)
 
-    later = residents.toDF("cell", PARTNER, "time_later", "longitude_later", "latitude_later")
     gap = micros_between(TIME, "time_later")
     return (
-        for_each_other_sim(seekers, residents, ["cell"])
-        .join(later, ["cell", PARTNER])
+        _candidates(seekers, residents, reach, wait)
         .where(gap.between(1, wait) | ((gap == 0) & (F.col(SIM) < F.col(PARTNER))))
         .withColumn("distance_miles", miles_between(position(), position("_later")))
         .where(F.col("distance_miles") <= miles)
         .select(*PING, PARTNER, "distance_miles")
     )
+
+
+def _candidates(seekers: DataFrame, residents: DataFrame, reach: float, wait: int) -> DataFrame:
+    """Each seeker with the fixes of those *stays* in its cell that come within its reach.
+
+    A stay is all fixes of another SIM in a cell, summed up by their box and their time span.
+    """
+    stay = ["cell", PARTNER]
+    extents = [
+        extreme(name).alias(f"{end}_{name}")
+        for end, extreme in (("low", F.min), ("high", F.max))
+        for name in (*AXES, TIME)
+    ]
+    stays = checkpointed(residents.groupBy(stay).agg(F.count("*").alias("fixes"), *extents))
+    later = residents.select(*stay, *renamed(PING[1:], _LATER))
+
+    outside = [
+        F.greatest(F.col(f"low_{x}") - F.col(x), F.col(x) - F.col(f"high_{x}"), F.lit(0.0))
+        for x in AXES
+    ]
+    in_reach = (F.col(SIM) != F.col(PARTNER)) & (sum(gap * gap for gap in outside) <= reach**2)
+    in_reach &= F.col(TIME).between(shifted(f"low_{TIME}", -wait), F.col(f"high_{TIME}"))
+
+    # A cell's work is its fixes times its SIMs, which no measure of a join's input would show.
+    limit = slice_rows(seekers.sparkSession)
+    salts = F.ceil(F.sum("fixes") * (F.count("*") / limit)).alias("salts")
+    loads = stays.groupBy("cell").agg(salts, F.sum("fixes").alias("crowd"))
+    crowded = Lookup(loads.where(F.col("salts") > 1))
+    if crowded.rows.isEmpty():
+        return seekers.join(stays, "cell").where(in_reach).join(later, stay)
+
+    # A stay meets the rest of a crowd in a grid: its own fixes in shares, the others' in lanes.
+    grid = {
+        "shares": F.ceil(F.col("fixes") / limit),
+        "lanes": F.ceil((F.col("crowd") - F.col("fixes") + 1) / limit),
+    }
+    stays = checkpointed(stays.join(crowded.rows, "cell", "left").withColumns(grid))
+    divided = Lookup(stays.where("shares * lanes > 1").select(*stay, *grid))
+    seekers = crowded.join_to(seekers, ["cell"], "left").withColumn("salt", _one_of("salts", SIM))
+    offers = stays.withColumn("salt", _all_of("salts"))
+    asking = _spread_join(seekers, offers, ["cell", "salt"]).where(in_reach)
+    asking = asking.select(
+        *stay, *PING, _one_of("lanes", SIM).alias("lane"), _all_of("shares").alias("share")
+    )
+    answering = divided.join_to(residents, stay, "left").select(
+        *stay,
+        *renamed(PING[1:], _LATER),
+        _all_of("lanes").alias("lane"),
+        _one_of("shares", PARTNER).alias("share"),
+    )
+    return _spread_join(asking, answering, [*stay, "lane", "share"])
+
+
+def _one_of(parts: str, sim: str) -> Column:
+    return F.pmod(F.xxhash64(sim, TIME), F.coalesce(parts, F.lit(1)))
+
+
+def _all_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(parts, F.lit(1)) - 1))
+
+
+def _spread_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """A join whose partitions are never merged, because it gives far more rows than it takes."""
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(partitions, *keys).join(right.repartition(partitions, *keys), keys)
