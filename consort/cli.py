@@ -8,17 +8,19 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from functools import partial
 
 from consort.catalog import named_queries
 from consort.jobs.backfill import backfill
 from consort.jobs.export import export, export_table
 from consort.jobs.positions import CleanPositions, PositionWindow
-from consort.jobs.refresh import refresh
+from consort.jobs.refresh import publish_edition, refresh
 from consort.jobs.stored_report import StoredReport
 from consort.jobs.subscription_state import merge_snapshots
 from consort.plans.edition import Edition
 from consort.session import build_session
 from consort.settings import ReportSettings
+from consort.sources.fixed_folder import FixedFolder
 from consort.sources.readers import table_path
 from consort.sources.schemas import COLUMN_TYPES, SchemaError
 from consort.sources.tables import VersionedTable, published_table
@@ -32,8 +34,8 @@ from consort.streaming.report import LiveReport
 STREAM_JOBS: dict[str, Callable[[Edition, str], StreamJob]] = {
     "report": LiveReport,
     "member-pings": MemberPings,
-    "pairs": Pairs,
-    "alerts": SeparationAlerts,
+    "pairs": partial(Pairs, live=True),
+    "alerts": partial(SeparationAlerts, live=True),
     "latest-positions": lambda edition, folder: LatestPositions(edition.spark, folder),
     "feed-health": lambda edition, folder: FeedHealth(edition.spark, folder),
     "sessions": lambda edition, folder: SimSessions(edition.spark, folder),
@@ -84,6 +86,8 @@ def build_parser() -> ArgumentParser:
     command("refresh", _refresh).add_argument(
         "--strict", action="store_true", help="fail if a kept latitude is beyond 90 degrees"
     )
+    for name, run in (("publish", _publish), ("superseded", _superseded)):
+        command(name, run).add_argument("--keep", type=int, default=2, help="versions to keep")
     history = command("backfill", _backfill)
     history.add_argument("--first-run", type=date.fromisoformat, required=True, metavar="DATE")
     history.add_argument("--redo", action="store_true", help="replace finished editions too")
@@ -159,6 +163,19 @@ def _refresh(edition: Edition, args: Namespace) -> None:
     refresh(edition.spark, edition.sources, args.target, edition.settings, args.strict)
 
 
+def _publish(edition: Edition, args: Namespace) -> None:
+    """Publish the edition as Parquet at a fixed folder, and print the expired versions."""
+    folder = FixedFolder(edition.spark, args.target, args.keep)
+    for path in publish_edition(edition.spark, edition.sources, folder, edition.settings):
+        print(path)
+
+
+def _superseded(edition: Edition, args: Namespace) -> None:
+    """Print the data folders of a versioned table that its latest versions no longer use."""
+    for path in VersionedTable(edition.spark, args.target).superseded(args.keep):
+        print(path)
+
+
 def _backfill(edition: Edition, args: Namespace) -> None:
     """Add the editions from the first run's month through the run date's to a history table."""
     spark, settings = edition.spark, edition.settings
@@ -184,9 +201,10 @@ def _roll_over(edition: Edition, args: Namespace) -> None:
 
 
 def _export(edition: Edition, args: Namespace) -> None:
-    """Export the labelled report as CSV and print its monthly folders."""
+    """Export the labelled report as monthly CSV folders, and print the expired versions."""
     export(edition, args.target)
-    print(*export_table(edition.spark, args.target).folders(), sep="\n")
+    for path in export_table(edition.spark, args.target).reclaim():
+        print(path)
 
 
 def _clean_positions(edition: Edition, args: Namespace) -> None:

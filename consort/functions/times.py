@@ -6,8 +6,10 @@ expressions work on epoch offsets instead, so they give the same answer in any s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+import operator
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,6 +59,15 @@ def within_days(time: str, first: date, end: date) -> Column:
     return (F.col(time) >= midnight(first)) & (F.col(time) < midnight(end))
 
 
+def on_days(time: str, days: Iterable[date]) -> Column:
+    """Whether an instant lies on one of the UTC days, as ranges that reach the file scan."""
+    days, one_day = set(days), timedelta(days=1)
+    firsts = sorted(day for day in days if day - one_day not in days)
+    ends = sorted(day + one_day for day in days if day + one_day not in days)
+    runs = [within_days(time, first, end) for first, end in zip(firsts, ends)]
+    return reduce(operator.or_, runs, F.lit(False))
+
+
 def shifted(time: Column | str, micros: int | Column) -> Column:
     """An instant moved by a number of microseconds."""
     return F.timestamp_micros(F.unix_micros(time) + micros)

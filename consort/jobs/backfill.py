@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings, month_range, month_start
+from consort.settings import ReportSettings, month_range, month_start
 from consort.sources.readers import Sources
 from consort.sources.scratch import new_folder
 from consort.sources.tables import VersionedTable
@@ -55,9 +55,10 @@ def backfill(
 
 
 def report_backfill(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The last three editions, from a run that ends after the first and one that resumes it."""
+    settings = settings or ReportSettings()
     target = new_folder(spark, "report-history")
     first = month_start(settings.run_month, -2)
     for last in (first, settings.run_month):

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from consort.plans.dashboard import labelled_report
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
+from consort.sources.fixed_folder import FileFormat, FixedFolder
 from consort.sources.readers import Sources
 from consort.sources.schemas import ACCOUNT
 from consort.sources.scratch import checkpointed, new_folder
-from consort.sources.tables import FileFormat, VersionedTable
 
 _DIALECT = {
     "header": True,
@@ -34,9 +34,9 @@ LOSSLESS_CSV = FileFormat(
 )
 
 
-def export_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The export at a path. Its ``folders()`` are what the dashboard loads."""
-    return VersionedTable(spark, path, month="month", file_format=LOSSLESS_CSV)
+def export_table(spark: SparkSession, path: str) -> FixedFolder:
+    """The export at a path, which holds just the monthly folders that the dashboard loads."""
+    return FixedFolder(spark, path, month="month", file_format=LOSSLESS_CSV)
 
 
 def export(edition: Edition, target: str) -> None:
@@ -50,7 +50,7 @@ def export(edition: Edition, target: str) -> None:
 
 
 def dashboard_extract(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The report with customer, plan and market, exported as CSV and read back."""
     target = new_folder(spark, "dashboard-export")

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from consort.functions.times import midnight_micros, utc_date, utc_month, within_days
+from consort.functions.times import midnight, on_days, utc_date, utc_month
 from consort.operators.fixes import rejected_pings, to_fixes
-from consort.operators.loads import end_of_loads, loaded_before
+from consort.operators.loads import changed_days, day_marks, loaded_before
 from consort.operators.periods import in_report_months
-from consort.settings import PINNED_EDITION, ReportSettings, month_range
+from consort.settings import ReportSettings, month_range
 from consort.sources.readers import Sources, read_loaded_positions
 from consort.sources.schemas import SIM, TIME
 from consort.sources.scratch import new_folder
@@ -42,25 +42,33 @@ class PositionWindow:
     ) -> None:
         """Expire old months, add new ones and take in what was loaded late, all in one step.
 
-        The table records the months and loads that it holds, and only other rows are written. A
-        row without a load time is therefore taken in with its month, and not later.
+        Afterwards the table holds exactly the source's rows of its months, whatever their load
+        times. Only days whose count or checksum has changed are compared row by row. Their new
+        rows are appended; a month from which the source has lost a row is written anew.
 
         Args:
             as_loaded_on: Leave the pings that were loaded from this day on to a later roll.
         """
-        held = self.pings.progress()
-        end = midnight_micros(as_loaded_on) if as_loaded_on else end_of_loads(positions)
-        end = max(end, held.get("loads_end", end))
-        wanted = in_report_months(positions, settings).where(loaded_before(end))
-        if held:
-            in_held_months = within_days(TIME, *map(date.fromisoformat, held["days"]))
-            wanted = wanted.where(~(in_held_months & loaded_before(held["loads_end"])))
-        current = map(str, month_range(settings.first_month, settings.snapshot_month))
+        wanted = in_report_months(positions, settings)
+        if as_loaded_on:
+            wanted = wanted.where(loaded_before(midnight(as_loaded_on)))
+        marks = day_marks(wanted, utc_date(TIME))
+        changed = changed_days(marks, self.pings.progress().get("marks", {}))
+        has_changed = on_days(TIME, map(date.fromisoformat, changed))
+        months = set(map(str, month_range(settings.first_month, settings.snapshot_month)))
+
+        added = wanted.where(has_changed)
+        if self.pings.exists():
+            held = self.pings.read(months).where(has_changed).drop("added_on")
+            month = utc_month(TIME).cast("string")
+            spoilt = held.exceptAll(added).agg(F.collect_set(month)).first()[0]
+            added = added.exceptAll(held).where(~month.isin(spoilt))
+            added = added.union(wanted.where(month.isin(spoilt)))
+            months.difference_update(spoilt)
         self.pings.update(
-            wanted.withColumn("added_on", F.lit(settings.run_date)),
-            drop_months=set(self.pings.months()).difference(current),
-            days=[str(settings.first_month), str(settings.run_month)],
-            loads_end=end,
+            added.withColumn("added_on", F.lit(settings.run_date)),
+            drop_months=set(self.pings.months()) - months,
+            marks=marks,
         )
 
 
@@ -72,9 +80,10 @@ def clean_positions(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def roll_position_window(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Per day, what the window holds after it has been rolled on from its state a month ago."""
+    settings = settings or ReportSettings()
     positions = read_loaded_positions(spark, sources)
     window = PositionWindow(spark, new_folder(spark, "position-window"))
     earlier = settings.months_later(-1)

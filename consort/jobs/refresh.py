@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consort.operators.periods import PERIOD
-from consort.plans.report import pair_report
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.plans.report import pair_report, representative_pair
+from consort.settings import ReportSettings
+from consort.sources.fixed_folder import FixedFolder
 from consort.sources.readers import Sources
 from consort.sources.scratch import new_folder
 from consort.sources.tables import CatalogTable, VersionedTable, published_table
@@ -37,13 +38,32 @@ def refresh(
     table.replace(report)
 
 
+def publish_edition(
+    spark: SparkSession, sources: Sources, folder: FixedFolder, settings: ReportSettings
+) -> list[str]:
+    """Publish an edition's pairs, with its ``run_month``, where outside tools can read them.
+
+    Storage is reclaimed afterwards, after a failure too.
+
+    Returns:
+        The expired versions of earlier runs, as for :meth:`FixedFolder.reclaim`.
+    """
+    pairs = representative_pair(spark, sources, settings)
+    try:
+        folder.replace(pairs.select(F.lit(settings.run_month).alias("run_month"), "*"))
+    finally:
+        expired = folder.reclaim()
+    return expired
+
+
 def replace_table(
     spark: SparkSession,
     sources: Sources,
-    settings: ReportSettings = PINNED_EDITION,
+    settings: ReportSettings | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """The report as its readers see it, after it has replaced whatever the target held."""
+    settings = settings or ReportSettings()
     table = published_table(spark, target or new_folder(spark, "report"))
     refresh(spark, sources, table, settings)
     return table.read()

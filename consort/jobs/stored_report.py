@@ -6,24 +6,28 @@ from collections.abc import Collection
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from consort.functions.times import midnight_micros, shifted, utc_date
+from consort.functions.times import midnight, utc_date
 from consort.operators.changes import compare_versions
-from consort.operators.loads import end_of_loads, loaded_before
+from consort.operators.loads import changed_days, day_marks, loaded_before
 from consort.operators.lookups import Lookup
+from consort.operators.nearby import within_reach
 from consort.operators.pairing import GROUP_PERIOD, PAIR
 from consort.operators.periods import label_periods
 from consort.operators.ranking import first_per_key
 from consort.operators.representative import pair_preference
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources
 from consort.sources.schemas import SIM
 from consort.sources.scratch import checkpointed, new_folder
 from consort.sources.tables import VersionedTable
 
+# The load day of the pings that have no load time.
+UNDATED = date(1970, 1, 1)
+
 
 def months_of(rows: DataFrame) -> list[date]:
     """The distinct values of ``month``."""
@@ -62,48 +66,48 @@ class StoredReport:
     def build(self, edition: Edition, as_loaded_on: date | None = None) -> None:
         """Compute the whole table, from all pings or from those loaded before a day."""
         positions = edition.loaded_positions
-        end = midnight_micros(as_loaded_on) if as_loaded_on else end_of_loads(positions)
-        pairs = edition.choose_pairs(edition.tag(positions.where(loaded_before(end))))
+        if as_loaded_on:
+            positions = positions.where(loaded_before(midnight(as_loaded_on)))
         self._store_members(edition)
         self.rows.replace(
-            _changed_on(pairs, None),
+            _changed_on(edition.choose_pairs(edition.tag(positions)), None),
             run_month=str(edition.settings.run_month),
             rules=_rules(edition.settings),
-            loads_end=end,
-            applied_days=[],
+            applied=day_marks(positions, _load_day()),
         )
 
     def merge_late_pings(self, edition: Edition) -> list[date]:
-        """Apply the pings loaded since the last run, one batch per UTC day, oldest first.
+        """Apply the pings that are new since the last run, one batch per load day, oldest first.
 
-        The source is read for all pending days together. For each day, the group-periods that it
-        touches are judged again from the pings loaded by its end, with the stored members.
+        A day is pending if its count or checksum differs from the recorded one, so no load time,
+        however wrong, hides a ping. Pings without one form the batch of ``UNDATED``, which leaves
+        ``changed_on`` null. A batch meets only the pings within its band, of the stored members.
 
         Returns:
-            The days that this run applied. Each is recorded together with its rows.
+            The pending days that had pings of members. Each is recorded together with its rows.
         """
-        settings, progress = edition.settings, self.rows.progress()
+        settings, positions, day = edition.settings, edition.loaded_positions, _load_day()
         self._expect_edition(settings)
-        members = Lookup(self._stored_members(settings.run_month))
-        pings = members.join_to(label_periods(edition.loaded_positions, settings))
-        touched = Lookup(
-            pings.where(~loaded_before(progress["loads_end"]))
-            .groupBy(*GROUP_PERIOD, utc_date("loaded_at").alias("changed_on"))
-            .agg(shifted(F.max("loaded_at"), 1).alias("loads_end"))
-        )
-        known = touched.join_to(pings, GROUP_PERIOD).where(loaded_before(F.col("loads_end")))
-        candidates = checkpointed(edition.choose_pairs(known, [*GROUP_PERIOD, "changed_on"]))
-        batches = touched.rows.groupBy("changed_on").agg(
-            F.unix_micros(F.max("loads_end")), F.collect_set("month")
-        )
+        marks, applied = day_marks(positions, day), self.rows.progress().get("applied", {})
+        is_pending = day.cast("string").isin(changed_days(marks, applied))
 
-        applied: list[date] = []
-        for day, end, months in sorted(batches.collect()):
-            applied.append(day)
-            days = sorted({*progress["applied_days"], *map(str, applied)})
-            of_day = candidates.where(F.col("changed_on") == day)
-            keep_better_pairs(self.rows, of_day, months, loads_end=end, applied_days=days)
-        return applied
+        members = Lookup(self._stored_members(settings.run_month))
+        pings = members.join_to(label_periods(positions, settings))
+        late = checkpointed(pings.where(is_pending).withColumn("batch", day))
+        nearby = within_reach(pings, late, settings.band_minutes, ["batch"])
+        known = nearby.where(~is_pending | (day <= F.col("batch")))
+        candidates = edition.choose_pairs(known, [*GROUP_PERIOD, "batch"])
+        candidates = candidates.withColumn("changed_on", F.nullif("batch", F.lit(UNDATED)))
+        candidates = checkpointed(candidates)
+
+        batches = sorted(late.groupBy("batch").agg(F.collect_set("month")).collect())
+        for batch, months in batches:
+            applied = applied | {str(batch): marks[str(batch)]}
+            of_day = candidates.where(F.col("batch") == batch).drop("batch")
+            keep_better_pairs(self.rows, of_day, months, applied=applied)
+        if applied != marks:
+            self.rows.record(applied=marks)
+        return [batch for batch, _ in batches]
 
     def roll_over(self, edition: Edition) -> DataFrame:
         """Bring the table from the previous month's edition to this one and return the change log.
@@ -163,9 +167,10 @@ class StoredReport:
 
 
 def report_incremental_merge(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The report as built on the 1st, after each later day's pings have been merged in."""
+    settings = settings or ReportSettings()
     edition = Edition(spark, sources, settings)
     stored = StoredReport(spark, new_folder(spark, "stored-report"))
     stored.build(edition, as_loaded_on=settings.run_month)
@@ -174,14 +179,19 @@ def report_incremental_merge(
 
 
 def report_month_rollover(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """What moving the stored report on from the previous month's edition does to each row."""
+    settings = settings or ReportSettings()
     stored = StoredReport(spark, new_folder(spark, "stored-report"))
     stored.build(Edition(spark, sources, settings.months_later(-1)))
     return stored.roll_over(Edition(spark, sources, settings))
 
 
+def _load_day() -> Column:
+    return F.coalesce(utc_date("loaded_at"), F.lit(UNDATED))
+
+
 def _changed_on(pairs: DataFrame, day: date | None) -> DataFrame:
     return pairs.withColumn("changed_on", F.lit(day).cast("date"))
 

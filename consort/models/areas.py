@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from consort.functions.geo import AXES, position, unit_vector
 from consort.operators.fixes import to_fixes
 from consort.operators.periods import in_report_months
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources, read_loaded_positions
 from consort.sources.schemas import SIM
 from consort.sources.scratch import checkpointed, new_folder
@@ -18,11 +20,13 @@ from consort.sources.tables import VersionedTable
 
 CENTRE = [f"centre_{axis}" for axis in AXES]
 
+_MAX_STEPS = 100
+
 
 def operating_areas(
     spark: SparkSession,
     sources: Sources,
-    settings: ReportSettings = PINNED_EDITION,
+    settings: ReportSettings | None = None,
     areas: int = 12,
     seed: int = 0,
     target: str | None = None,
@@ -31,6 +35,7 @@ def operating_areas(
 
     A SIM's point is the mean of its fixes as unit vectors, and every SIM weighs the same.
     """
+    settings = settings or ReportSettings()
     fixes = to_fixes(in_report_months(read_loaded_positions(spark, sources), settings))
     means = [F.avg(value).alias(axis) for axis, value in unit_vector(position()).items()]
     points = checkpointed(fixes.groupBy(SIM).agg(F.count("*").alias("fixes"), *means))
@@ -44,7 +49,9 @@ def learn_centres(points: DataFrame, count: int, seed: int) -> DataFrame:
     centres = [list(point) for point in points.select(*AXES).distinct().take(count + 1)]
     if len(centres) > count:
         vectors = points.select(array_to_vector(F.array(*AXES)).alias("features"))
-        model = KMeans(k=count, seed=seed, initSteps=3, maxIter=100, tol=0.002).fit(vectors)
+        model = KMeans(k=count, seed=seed, initSteps=3, maxIter=_MAX_STEPS, tol=0.002).fit(vectors)
+        if model.summary.numIter >= _MAX_STEPS:
+            warnings.warn("the area centres have not converged", RuntimeWarning, stacklevel=2)
         centres = [centre.tolist() for centre in model.clusterCenters()]
     listed = points.sparkSession.tvf.posexplode(F.lit(sorted(centres)).cast("array<array<double>>"))
     coordinates = [F.col("col")[place].alias(name) for place, name in enumerate(CENTRE)]

@@ -8,6 +8,8 @@ weights, so the model is the same on every heading, across the antimeridian and
 
 from __future__ import annotations
 
+import math
+import warnings
 from functools import reduce
 from itertools import pairwise
 
@@ -23,7 +25,7 @@ from consort.operators.fixes import fixes_in_order
 from consort.operators.pairing import PING
 from consort.operators.sequences import Sequences
 from consort.operators.tracks import TOP_SPEED_MPH, Leg
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources, read_loaded_positions
 from consort.sources.schemas import SIM, TIME
 from consort.sources.scratch import checkpointed, new_folder
@@ -34,14 +36,15 @@ _EARLIER = ["previous", "second_last", "third_last", "fourth_last"]
 _LEGS = ["last_leg", "second_last_leg", "third_last_leg"]
 _LEG_HOUR_CUTS = [0.05, 1, 8, 32]
 _SLOTS_PER_LEG = len(_LEG_HOUR_CUTS) + 1
-_REWEIGHTINGS = 2
+_MAX_REWEIGHTINGS = 20
+_SETTLED_WEIGHT = 0.05
 _CLOSE_ENOUGH_MILES = 0.5
 
 
 def next_position_forecast(
     spark: SparkSession,
     sources: Sources,
-    settings: ReportSettings = PINNED_EDITION,
+    settings: ReportSettings | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """Predictions for last month's fixes that came one to six hours after the one before.
@@ -49,6 +52,7 @@ def next_position_forecast(
     The model learns from earlier months and is saved at ``target``, a new folder. ``error_miles``
     is the prediction's miss, and ``baseline_miles`` that of assuming that the SIM has not moved.
     """
+    settings = settings or ReportSettings()
     target = target or new_folder(spark, "position-forecast")
     cases = checkpointed(forecast_cases(fixes_in_order(read_loaded_positions(spark, sources))))
     train(cases.where(F.col(TIME) < midnight(settings.snapshot_month))).save(target)
@@ -91,14 +95,18 @@ def train(cases: DataFrame) -> LinearRegressionModel:
     """Fit the correction that makes the sum of the misses, not of their squares, small.
 
     Departures and turns give huge misses that nothing foretells. Weighting each case by the
-    inverse of its current miss keeps them from dragging the fit.
+    inverse of its current miss keeps them from dragging the fit. That is repeated until the
+    model's weights settle, with a warning if they do not.
     """
     learner = LinearRegression(
         weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal"
     )
-    model = None
-    for _ in range(_REWEIGHTINGS):
-        model = learner.fit(_training_rows(cases, model))
+    model = learner.fit(_training_rows(cases, None))
+    for _ in range(_MAX_REWEIGHTINGS):
+        before, model = model, learner.fit(_training_rows(cases, model))
+        if (model.coefficients - before.coefficients).norm(math.inf) <= _SETTLED_WEIGHT:
+            return model
+    warnings.warn("the forecast has not converged", RuntimeWarning, stacklevel=2)
     return model
 
 

@@ -9,9 +9,9 @@ from consort.functions.geo import is_valid, position
 from consort.models.handovers import handovers
 from consort.operators.sequences import Sequences
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources
-from consort.sources.schemas import SIM
+from consort.sources.schemas import SIM, SIM_NAME
 from consort.sources.scratch import checkpointed
 
 # In a normal distribution, the 10th and 90th percentiles lie this many standard deviations apart.
@@ -23,9 +23,9 @@ _LEAST_SPREAD = 0.05
 
 
 def unusual_group_scores(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
-    """Every reporting group with its traits, a score, its rank and the trait that stands out most.
+    """Every group with its traits, a score, its rank and the trait that stands out most.
 
     The usual value and spread of each trait are learned from all groups. The score is the length
     of a group's vector of deviations, so about 2.5 is ordinary and beyond 5 deserves a look.
@@ -34,15 +34,24 @@ def unusual_group_scores(
 
 
 def group_traits(edition: Edition) -> DataFrame:
-    """Numbers that describe each group with pings; null where it has too few handovers."""
+    """Numbers that describe each group; null where it has too few pings or handovers.
+
+    Members that never reported make up ``silent_share``. The imbalance is that among the others.
+    """
+    counts = edition.tagged.groupBy("group_id", F.col(SIM).cast("string").alias(SIM_NAME)).agg(
+        F.count("*").alias("pings"), F.count_if(~is_valid(position())).alias("invalid")
+    )
+    reported = F.nullif("pings", F.lit(0))
+    imbalance = F.when(F.count(reported) > 1, F.max(reported) / F.min(reported))
     use = (
-        edition.tagged.groupBy("group_id", SIM)
-        .agg(F.count("*").alias("pings"), F.count_if(~is_valid(position())).alias("invalid"))
+        edition.member_names.join(counts, ["group_id", SIM_NAME], "left")
+        .fillna(0, ["pings", "invalid"])
         .groupBy("group_id")
         .agg(
-            F.log10(F.sum("pings")).alias("log_pings"),
-            F.log10(F.max("pings") / F.min("pings")).alias("log_imbalance"),
-            (F.sum("invalid") / F.sum("pings")).alias("invalid_share"),
+            F.log10(F.sum("pings") + 1).alias("log_pings"),
+            F.log10(imbalance).alias("log_imbalance"),
+            F.avg((F.col("pings") == 0).cast("double")).alias("silent_share"),
+            F.try_divide(F.sum("invalid"), F.sum("pings")).alias("invalid_share"),
         )
     )
     log_miles = F.log10(F.col("miles") + 1)

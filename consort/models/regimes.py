@@ -7,6 +7,7 @@ hundreds of expectation-maximisation steps run on those instead of on the pairs.
 
 from __future__ import annotations
 
+import warnings
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources
 from consort.sources.scratch import checkpointed
 
@@ -38,13 +39,14 @@ class _Bins(NamedTuple):
 
 class _Mixture(NamedTuple):
     likelihood: float
+    has_converged: bool
     weight: np.ndarray
     mean: np.ndarray
     sd: np.ndarray
 
 
 def distance_regimes(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Three regimes of pair distance, nearest first, learned without labels or a threshold."""
     pairs = Edition(spark, sources, settings).located_pairs
@@ -91,7 +93,10 @@ def _best_mixture(bins: _Bins) -> _Mixture:
     cumulative = np.cumsum(bins.share)
     thirds = bins.mean[np.searchsorted(cumulative, [1 / 3, 2 / 3]), 0]
     fits = (_maximise(bins, cuts) for cuts in ([0.0, 2.0], thirds))
-    return max(fits, key=lambda fit: fit.likelihood)
+    best = max(fits, key=lambda fit: fit.likelihood)
+    if not best.has_converged:
+        warnings.warn("the distance regimes have not converged", RuntimeWarning, stacklevel=2)
+    return best
 
 
 def _maximise(bins: _Bins, cuts: list[float] | np.ndarray) -> _Mixture:
@@ -109,6 +114,6 @@ def _maximise(bins: _Bins, cuts: list[float] | np.ndarray) -> _Mixture:
         log_total = np.logaddexp.reduce(log_density, axis=1, keepdims=True)
         membership = np.exp(log_density - log_total)
         before, likelihood = likelihood, float((log_total * bins.share).sum())
-        if likelihood - before < _CONVERGED:
+        if has_converged := likelihood - before < _CONVERGED:
             break
-    return _Mixture(likelihood, weight / weight.sum(), mean, np.sqrt(variance))
+    return _Mixture(likelihood, has_converged, weight / weight.sum(), mean, np.sqrt(variance))

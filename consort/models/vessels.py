@@ -16,7 +16,7 @@ from consort.operators.fixes import fixes_in_order
 from consort.operators.lookups import Lookup
 from consort.operators.periods import report_months
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings, month_start
+from consort.settings import ReportSettings, month_start
 from consort.sources.readers import Sources, read_source
 from consort.sources.schemas import SIM, SIM_NAME, TIME
 from consort.sources.scratch import checkpointed, new_folder
@@ -28,7 +28,7 @@ TEST_MONTHS = 2
 def separate_vessel_classifier(
     spark: SparkSession,
     sources: Sources,
-    settings: ReportSettings = PINNED_EDITION,
+    settings: ReportSettings | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """For every group and month, the probability that its SIMs were on separate vessels.
@@ -36,6 +36,7 @@ def separate_vessel_classifier(
     The model learns from the checks of all but the last two months and is measured on those two.
     ``target``, a new folder, receives the ``model`` and a table of its ``quality``.
     """
+    settings = settings or ReportSettings()
     target = target or new_folder(spark, "vessel-classifier")
     labels = review_labels(read_source(spark, sources, "group_reviews"))
     features = checkpointed(monthly_features(Edition(spark, sources, settings)))

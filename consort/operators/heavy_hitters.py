@@ -1,11 +1,7 @@
-"""Finding the items that dominate a table without shuffling a count for every item."""
+"""Finding the items that dominate a table."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,33 +9,14 @@ from consort.sources.scratch import checkpointed
 
 
 def heavy_hitters(rows: DataFrame, key: str, item: str, share: float) -> DataFrame:
-    """Per key, every item with at least ``share`` of its rows, and none with less than half that.
+    """Per key, the items with at least ``share`` of its rows: their ``count`` and its ``total``.
 
-    Each batch of rows passes on only the counts that reach 0.4 ``share`` of the key's rows in that
-    batch. An item thus loses less than that part of any batch, in any row order, so its
-    ``estimate`` is never too high and is short by less than that part of the exact ``total``.
+    Counts are combined before the shuffle, so a dominant item costs one row per task.
 
     Args:
         key: A non-null column with few values.
         item: A non-null column with any number of values.
     """
-    negligible = 0.4 * share
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for value in pc.unique(batch[key]):
-                items = batch[item].filter(pc.equal(batch[key], value))
-                counts = items.value_counts()
-                kept = counts.filter(pc.greater_equal(counts.field(1), negligible * len(items)))
-                # A last row without an item carries the number of all rows.
-                names = pa.array([*kept.field(0).to_pylist(), None], items.type)
-                numbers = pa.array([*kept.field(1).to_pylist(), len(items)], pa.int64())
-                keys = pa.repeat(value, len(names))
-                yield pa.record_batch({key: keys, item: names, "n": numbers})
-
-    narrow = rows.select(key, item)
-    summaries = narrow.mapInArrow(summarise, narrow.schema.toNullable().add("n", "long"))
-    sums = checkpointed(summaries.groupBy(key, item).agg(F.sum("n").alias("estimate")))
-    totals = sums.where(F.isnull(item)).select(key, F.col("estimate").alias("total"))
-    candidates = sums.where(F.isnotnull(item)).join(totals, key)
-    return candidates.where(F.col("estimate") >= F.col("total") * (share / 2))
+    counts = checkpointed(rows.groupBy(key, item).count())
+    totals = counts.groupBy(key).agg(F.sum("count").alias("total"))
+    return counts.join(totals, key).where(F.col("count") / F.col("total") >= share)

@@ -1,7 +1,9 @@
-"""Tests on ``loaded_at``, the time at which a ping reached the warehouse."""
+"""When pings reached the warehouse, and which of them a job has already taken in."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,21 @@ def loaded_before(instant: Column | int) -> Column:
     return F.isnull("loaded_at") | (F.col("loaded_at") < instant)
 
 
-def end_of_loads(positions: DataFrame) -> int:
-    """The first microsecond after the latest load."""
-    return positions.agg(F.coalesce(F.unix_micros(F.max("loaded_at")) + 1, F.lit(0))).first()[0]
+def day_marks(pings: DataFrame, day: Column) -> dict[str, str]:
+    """Per value of a non-null ``day``, the number of pings and a checksum over all their columns.
+
+    A job records the marks of what it has taken in. Comparing them with the source's finds every
+    change, where trusting the latest ``loaded_at`` would lose rows with a wrong or missing one.
+    """
+    # A hash skips nulls, so it must be told where they are.
+    row = F.xxhash64(*pings.columns, *map(F.isnull, pings.columns)).cast("decimal(20, 0)")
+    mark = F.concat_ws("/", F.count("*"), F.sum(row))
+    return dict(pings.groupBy(day.cast("string")).agg(mark).collect())
+
+
+def changed_days(marks: Mapping[str, str], recorded: Mapping[str, str]) -> list[str]:
+    """The days whose pings differ from those recorded, in order."""
+    return sorted({day for day, _ in marks.items() ^ recorded.items()})
 
 
 def is_on_time() -> Column:

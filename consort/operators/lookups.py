@@ -16,12 +16,13 @@ BROADCAST_BYTES_SETTING = "spark.consort.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _FIXED_WIDTH = (T.IntegralType, T.DoubleType, T.BooleanType, T.DateType, T.TimestampType)
+_MEASURABLE = (*_FIXED_WIDTH, T.StringType)
 _BYTES_PER_FIELD = 8
 _SALT = "_salt"
 
 
 class Lookup:
-    """A table of fixed-width columns that is computed once and measured before it is joined.
+    """A table of plain columns that is computed once and measured before it is joined.
 
     Spark cannot foresee the size of a derived table, so it would shuffle all pings before it
     learns that it need not.
@@ -32,11 +33,13 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame) -> None:
-        if not all(isinstance(field.dataType, _FIXED_WIDTH) for field in rows.schema):
-            raise TypeError("the size of a lookup is only known if its columns have a fixed width")
+        if not all(isinstance(field.dataType, _MEASURABLE) for field in rows.schema):
+            raise TypeError("a lookup's columns must be text or have a fixed width to be measured")
         limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         self.rows = checkpointed(rows)
-        self.is_small = self.rows.count() * (len(rows.columns) + 1) * _BYTES_PER_FIELD <= int(limit)
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        size = F.octet_length(F.concat_ws("", *texts)) + (len(rows.columns) + 1) * _BYTES_PER_FIELD
+        self.is_small = (self.rows.agg(F.sum(size)).first()[0] or 0) <= int(limit)
 
     def join_to(
         self,
@@ -49,7 +52,7 @@ class Lookup:
 
         Args:
             how: 'inner', or a kind of left join.
-            probe: Where to look for busy keys instead of in ``pings``. A stream needs one.
+            probe: Where to look for busy keys instead of in ``pings``.
         """
         if self.is_small:
             return pings.join(F.broadcast(self.rows), list(on), how)

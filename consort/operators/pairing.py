@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from consort.functions.geo import miles_if_valid, point_text, position
 from consort.functions.times import MINUTE, micros_between, shifted, time_bin, whole_units
-from consort.operators.repeats import without_repeats
 from consort.operators.sequences import Sequences
 from consort.operators.skew import BusyKeys
 from consort.sources.schemas import SIM, TIME
@@ -91,15 +90,20 @@ def pair_gap() -> Column:
 
 
 def band_join(
-    entries: DataFrame, keys: Sequence[str], band_minutes: int, distinct: bool = False
+    entries: DataFrame,
+    keys: Sequence[str],
+    band_minutes: int,
+    distinct: bool = False,
+    either: str | None = None,
 ) -> DataFrame:
     """Pair pings of different SIMs that agree in ``keys`` and lie within the band, inclusive.
 
     Args:
-        entries: A table or stream of pings, with or without coordinates, joined to the result of
-            :func:`bracket` or :func:`with_lanes`.
+        entries: Pings, with or without coordinates, joined to the result of :func:`bracket` or
+            :func:`with_lanes`.
         keys: Columns that both pings share, ``group_id`` among them.
         distinct: Drop repeated entries before they meet. Otherwise they give repeated pairs.
+        either: A boolean column that must hold for at least one ping of a pair.
 
     Returns:
         The keys and both pings, the higher SIM's first.
@@ -111,22 +115,19 @@ def band_join(
     meeting = ["match"]
     if "lanes" in entries.columns:
         entries, meeting = entries.withColumn("lane", F.explode(_lanes_taken())), ["match", "lane"]
+    flags = [either] if either else []
 
     def side(upper: bool, names: Sequence[str], bins: Column) -> DataFrame:
-        # On a stream each side needs a state of its own: a shared one would not see the
-        # watermark on the second side, and would never expire there.
-        rows = entries.where(F.col("upper") == upper).select(*keys, *meeting, *ping)
-        rows = without_repeats(rows) if distinct else rows
-        return rows.withColumn("bin", bins).withColumnsRenamed(dict(zip(PING, names)))
-
-    in_band = pair_gap() <= band
-    if entries.isStreaming:
-        # The same test in the slower form from which Spark learns when join state may expire.
-        time, reach = F.col("noted_datetime_t1"), F.make_interval(mins=F.lit(band_minutes))
-        in_band = F.col("noted_datetime_t2").between(time - reach, time + reach)
-    first = side(True, FIRST_PING, F.explode(reached))
-    second = side(False, SECOND_PING, time_bin(TIME, width))
-    return first.join(second, [*keys, *meeting, "bin"]).where(in_band).drop(*meeting, "bin")
+        rows = entries.where(F.col("upper") == upper).select(*keys, *meeting, *ping, *flags)
+        rows = rows.distinct() if distinct else rows
+        return rows.withColumn("bin", bins).withColumnsRenamed(dict(zip([*PING, *flags], names)))
+
+    first = side(True, [*FIRST_PING, "flag_t1"], F.explode(reached))
+    second = side(False, [*SECOND_PING, "flag_t2"], time_bin(TIME, width))
+    pairs = first.join(second, [*keys, *meeting, "bin"]).where(pair_gap() <= band)
+    if either:
+        pairs = pairs.where("flag_t1 OR flag_t2")
+    return pairs.drop(*meeting, "bin", "flag_t1", "flag_t2")
 
 
 def for_each_other_sim(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:

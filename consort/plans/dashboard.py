@@ -12,7 +12,7 @@ from consort.operators.pairing import GAP_AND_MILES, GROUP_PERIOD
 from consort.operators.periods import PERIOD, calendar, for_every_period, period_bounds
 from consort.operators.ranking import first_per_key
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources
 from consort.sources.schemas import ACCOUNT, SIM, SIM_NAME
 from consort.sources.scratch import checkpointed
@@ -35,9 +35,10 @@ def labelled_report(edition: Edition) -> DataFrame:
 
 
 def distance_band_trend(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """For every period and band of distance, even empty ones, how many groups fall in it."""
+    settings = settings or ReportSettings()
     report = Edition(spark, sources, settings).report
     counts = report.groupBy(*PERIOD, distance_band(settings).alias("band")).count()
     cells = calendar(spark, settings).withColumn("band", F.explode(F.lit(DISTANCE_BANDS)))
@@ -53,13 +54,14 @@ def distance_band_trend(
 
 
 def separation_cube(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Report totals by month, market and plan, with all subtotals.
 
     ``rolled_up`` adds 4, 2 and 1 for those three columns where they are summed over, which tells
     a subtotal from a real null.
     """
+    settings = settings or ReportSettings()
     dimensions = ["month", "product_cluster", "subscription_plan_name"]
     rows = labelled_report(Edition(spark, sources, settings))
     subsets = [
@@ -86,7 +88,7 @@ def separation_cube(
 def top_separated_groups(
     spark: SparkSession,
     sources: Sources,
-    settings: ReportSettings = PINNED_EDITION,
+    settings: ReportSettings | None = None,
     count: int = 100,
 ) -> DataFrame:
     """The groups whose SIMs were far apart most often: the list to look into first."""
@@ -97,7 +99,7 @@ def top_separated_groups(
 
 
 def account_separation_summary(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Per account, how many of its qualifying groups were located and how many were far apart."""
     edition = Edition(spark, sources, settings)
@@ -119,9 +121,10 @@ def account_separation_summary(
 
 
 def separation_streaks(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Runs of two or more consecutive periods in which a group's SIMs were far apart."""
+    settings = settings or ReportSettings()
     far = Edition(spark, sources, settings).report.where(is_far(settings))
     in_time = Window.partitionBy("group_id").orderBy("first_day")
     continues = F.date_add(F.lag("last_day").over(in_time), 1).eqNullSafe(F.col("first_day"))
@@ -141,9 +144,10 @@ def separation_streaks(
 
 
 def report_coverage(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """For every qualifying group and period, whether the report has a row and, if not, why."""
+    settings = settings or ReportSettings()
     edition = Edition(spark, sources, settings)
     groups = edition.combinations.select("group_id").dropna().distinct()
     sizes = edition.member_names.groupBy("group_id").agg(F.count("*").alias("members"))
@@ -170,7 +174,7 @@ def report_coverage(
 def review_sample(
     spark: SparkSession,
     sources: Sources,
-    settings: ReportSettings = PINNED_EDITION,
+    settings: ReportSettings | None = None,
     seed: int = 0,
     per_stratum: int = 20,
 ) -> DataFrame:
@@ -179,6 +183,7 @@ def review_sample(
     Rows are drawn in the order of a seeded hash of their key, so all rows of a stratum have the
     same chance and the row order plays no part. ``weight`` is how many rows a drawn one stands for.
     """
+    settings = settings or ReportSettings()
     stratum = ["month", "band"]
     report = Edition(spark, sources, settings).report
     rows = checkpointed(

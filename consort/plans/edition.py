@@ -23,19 +23,29 @@ from consort.operators.pairing import (
 from consort.operators.periods import PERIOD, label_periods
 from consort.operators.representative import representative_pairs
 from consort.operators.sequences import Sequences
-from consort.operators.skew import draw, find_busy_keys
+from consort.operators.skew import BusyKeys, draw, find_busy_keys
 from consort.settings import ReportSettings
 from consort.sources.readers import Sources, read_loaded_positions, read_source
-from consort.sources.schemas import SIM, TIME
+from consort.sources.schemas import SIM, SIM_NAME, TIME
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(eq=False)
 class Edition:
-    """The report's stages for one run date. A source is opened when a stage first needs it."""
+    """The report's stages for one run date. A source is opened when a stage first needs it.
+
+    Attributes:
+        settings: By default the standard rules as of today.
+        text_ids: Accept pings whose ``accessid`` is text. It must then equal a member's name
+            exactly, and is ordered by code point. The stages up to ``report`` support that.
+    """
 
     spark: SparkSession
     sources: Sources
-    settings: ReportSettings
+    settings: ReportSettings | None = None
+    text_ids: bool = False
+
+    def __post_init__(self) -> None:
+        self.settings = self.settings or ReportSettings()
 
     @cached_property
     def subscriptions(self) -> DataFrame:
@@ -55,7 +65,7 @@ class Edition:
     @cached_property
     def positions(self) -> DataFrame:
         """All pings."""
-        return read_source(self.spark, self.sources, "positions")
+        return read_source(self.spark, self.sources, "positions", text_ids=self.text_ids)
 
     @cached_property
     def loaded_positions(self) -> DataFrame:
@@ -103,6 +113,8 @@ class Edition:
     @cached_property
     def members(self) -> Lookup:
         """The installed members that pings can match, by group and ``accessid``."""
+        if self.text_ids and dict(self.positions.dtypes)[SIM] == "string":
+            return Lookup(self.member_names.withColumnRenamed(SIM_NAME, SIM))
         return Lookup(membership.installed_sims(self.member_rows))
 
     @cached_property
@@ -147,22 +159,25 @@ class Edition:
 
     def matches_among(self, members: DataFrame) -> DataFrame:
         """Any members entered into matches, with lanes for the SIMs that flood the feed."""
-        return with_lanes(bracket(members), find_busy_keys(self.pings, [SIM], TIME))
+        return with_lanes(bracket(members), self._busy_sims)
 
     def tag(self, positions: DataFrame) -> DataFrame:
-        """Narrow a table or stream of pings to this edition, adding group, month and period."""
-        probe = self._draw_pings if positions.isStreaming else None
-        return self.members.join_to(label_periods(positions, self.settings), probe=probe)
+        """Narrow any pings to this edition, adding group, month and period."""
+        return self.members.join_to(label_periods(positions, self.settings))
 
     def choose_pairs(self, tagged: DataFrame, keys: Sequence[str] = GROUP_PERIOD) -> DataFrame:
         """The representative pairs of any tagged pings."""
         return representative_pairs(tagged, keys, self.settings.band_minutes)
 
     def distinct_pairs(self, pings: DataFrame, matches: Lookup) -> DataFrame:
-        """The distinct pairs of any table or stream of labelled pings, with gap and distance."""
+        """The distinct pairs of any labelled pings, with gap and distance."""
         entries, band = matches.join_to(pings, probe=self._draw_pings), self.settings.band_minutes
         return with_gap_and_miles(band_join(entries, GROUP_PERIOD, band, distinct=True))
 
+    @cached_property
+    def _busy_sims(self) -> BusyKeys | None:
+        return find_busy_keys(self.pings, [SIM], TIME)
+
     def _draw_pings(self, share: float) -> DataFrame:
         """A random share of the stored pings, which tells which SIMs flood the feed."""
         return draw(self.pings, share)

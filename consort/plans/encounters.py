@@ -10,7 +10,7 @@ from consort.operators.encounters import daily_encounters
 from consort.operators.fixes import to_fixes
 from consort.operators.periods import in_report_months
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources, read_loaded_positions
 from consort.sources.schemas import SIM
 from consort.sources.scratch import checkpointed
@@ -19,15 +19,16 @@ TWO_SIMS = ["high_accessid", "low_accessid"]
 
 
 def close_encounters(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Per day, all SIMs that were within half a mile and an hour of each other."""
+    settings = settings or ReportSettings()
     positions = in_report_months(read_loaded_positions(spark, sources), settings)
     return daily_encounters(to_fixes(positions))
 
 
 def usual_companion(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """For each reporting member, the SIM that it met on most days and whether that is its partner.
 
@@ -58,7 +59,7 @@ def usual_companion(
 def co_travel_clusters(
     spark: SparkSession,
     sources: Sources,
-    settings: ReportSettings = PINNED_EDITION,
+    settings: ReportSettings | None = None,
     min_days: int = 3,
 ) -> DataFrame:
     """The SIMs that shared a vessel each month: chains of SIMs that met on several days."""

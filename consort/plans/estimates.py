@@ -13,7 +13,7 @@ from consort.operators.fixes import to_fixes
 from consort.operators.heavy_hitters import heavy_hitters
 from consort.operators.periods import in_report_months
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources, read_loaded_positions
 from consort.sources.schemas import SIM, TIME
 from consort.sources.scratch import new_folder
@@ -32,13 +32,14 @@ PERCENTILE_ACCURACY = 2000
 def approx_reporting_sims(
     spark: SparkSession,
     sources: Sources,
-    settings: ReportSettings = PINNED_EDITION,
+    settings: ReportSettings | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """Distinct reporting SIMs per sea area, in each month and up to that month.
 
     One sketch per month and area is stored at ``target``, and both estimates come from those.
     """
+    settings = settings or ReportSettings()
     fixes = to_fixes(in_report_months(read_loaded_positions(spark, sources), settings))
     sketches = VersionedTable(spark, target or new_folder(spark, "sim-sketches"), month="month")
     sketches.replace(
@@ -59,7 +60,7 @@ def approx_reporting_sims(
 def approx_distance_quantiles(
     spark: SparkSession,
     sources: Sources,
-    settings: ReportSettings = PINNED_EDITION,
+    settings: ReportSettings | None = None,
     ranks: Sequence[int] = (25, 50, 75, 90, 95, 99),
 ) -> DataFrame:
     """Percentiles of each month's pair distances, to help choose a distance threshold."""
@@ -78,7 +79,7 @@ def approx_distance_quantiles(
 def approx_chatty_sims(
     spark: SparkSession,
     sources: Sources,
-    settings: ReportSettings = PINNED_EDITION,
+    settings: ReportSettings | None = None,
     share: float = 0.01,
 ) -> DataFrame:
     """The SIMs that flood the feed: all that send at least ``share`` of a month's pings."""
@@ -87,5 +88,5 @@ def approx_chatty_sims(
         "month",
         SIM,
         F.col("total").alias("month_pings"),
-        F.col("estimate").alias("estimated_pings"),
+        F.col("count").alias("estimated_pings"),
     )

@@ -14,16 +14,17 @@ from consort.operators.lookups import Lookup
 from consort.operators.pairing import GROUP_PERIOD, PAIR
 from consort.operators.periods import PERIOD, label_periods
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources
 from consort.sources.schemas import SIM, SIM_NAME, TIME
 from consort.sources.scratch import checkpointed
 
 
 def refresh_late_changes(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The report rows that pings loaded since the 1st of the month add or replace."""
+    settings = settings or ReportSettings()
     edition = Edition(spark, sources, settings)
     on_time = loaded_before(midnight(settings.run_month))
     touched = Lookup(edition.tagged_with_loads.where(~on_time).select(GROUP_PERIOD).distinct())
@@ -41,9 +42,10 @@ def refresh_late_changes(
 
 
 def arrival_delay_profile(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """How complete each period's pings are by the 1st and the 9th, with exact delays in seconds."""
+    settings = settings or ReportSettings()
     pings = label_periods(Edition(spark, sources, settings).loaded_positions, settings)
     delays = pings.where(F.col("loaded_at") >= F.col(TIME)).withColumn(
         "delay", whole_units(micros_between(TIME, "loaded_at"), SECOND)
@@ -67,7 +69,7 @@ def arrival_delay_profile(
 
 
 def sim_id_reconciliation(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """For every member, whether its pings are lost because its id is written differently."""
     edition = Edition(spark, sources, settings)
@@ -88,9 +90,10 @@ def sim_id_reconciliation(
 
 
 def unsubscribed_usage(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """SIMs that sent positions in a month in which no active subscription listed them."""
+    settings = settings or ReportSettings()
     edition = Edition(spark, sources, settings)
     usage = (
         edition.pings.where(F.isnotnull(SIM))
@@ -122,10 +125,11 @@ def unsubscribed_usage(
 def member_silences(
     spark: SparkSession,
     sources: Sources,
-    settings: ReportSettings = PINNED_EDITION,
+    settings: ReportSettings | None = None,
     longer_than_hours: int = 240,
 ) -> DataFrame:
     """The long stretches of the reported time in which a member sent nothing."""
+    settings = settings or ReportSettings()
     edition = Edition(spark, sources, settings)
     start, end = midnight(settings.first_month), midnight(settings.run_month)
     pings = edition.tagged.select("group_id", F.col(SIM).cast("string").alias(SIM_NAME), TIME)
@@ -143,9 +147,10 @@ def member_silences(
 
 
 def simultaneous_use(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """How long a group's SIMs were online at once: it tells a backup from a SIM in parallel use."""
+    settings = settings or ReportSettings()
     stretches = presence.online_stretches(Edition(spark, sources, settings).tagged)
     shared = F.when(F.col("sims") > 1, F.col("micros")).otherwise(0)
     return (

@@ -17,14 +17,14 @@ from consort.operators.pairing import GROUP_PERIOD, PING
 from consort.operators.periods import period_bounds, period_labels
 from consort.operators.sequences import Sequences
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources
 from consort.sources.schemas import SIM, TIME
 from consort.sources.scratch import checkpointed
 
 
 def any_size_group_distances(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Monthly distances between the SIMs of a group that paired, for groups of any size."""
     edition = Edition(spark, sources, settings)
@@ -43,9 +43,10 @@ def any_size_group_distances(
 
 
 def period_distance_profile(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Exact statistics of each group and period's distances, next to the one that is reported."""
+    settings = settings or ReportSettings()
     edition = Edition(spark, sources, settings)
     miles, count = F.col("distance_miles"), F.col("count")
     profile = (
@@ -66,9 +67,10 @@ def period_distance_profile(
 
 
 def edge_crossing_pairs(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The pairs that the report misses because a period's edge lies between their pings."""
+    settings = settings or ReportSettings()
     edition = Edition(spark, sources, settings)
     band = settings.band_minutes * MINUTE
     bounds = period_bounds(settings)
@@ -102,7 +104,7 @@ def edge_crossing_pairs(
 def tolerance_sweep(
     spark: SparkSession,
     sources: Sources,
-    settings: ReportSettings = PINNED_EDITION,
+    settings: ReportSettings | None = None,
     bands: Sequence[int] = (5, 15, 30, 60, 120, 240),
 ) -> DataFrame:
     """How the number of pairs and the report's coverage change with the band's width in minutes."""
@@ -118,9 +120,10 @@ def tolerance_sweep(
 
 
 def separation_episodes(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """When each group's SIMs parted, and when they were next seen no longer far apart."""
+    settings = settings or ReportSettings()
     pairs = Edition(spark, sources, settings).located_pairs
     moments = checkpointed(pairing.closest_per_moment(pairs)).withColumn("far", is_far(settings))
     far_moments = (
@@ -140,10 +143,11 @@ def separation_episodes(
 def separation_map_grid(
     spark: SparkSession,
     sources: Sources,
-    settings: ReportSettings = PINNED_EDITION,
+    settings: ReportSettings | None = None,
     cell_degrees: Sequence[int] = (1, 5, 30),
 ) -> DataFrame:
     """A map layer of where paired SIMs were seen each month and where they were far apart."""
+    settings = settings or ReportSettings()
     pairs = Edition(spark, sources, settings).located_pairs
     sightings = (
         pairs.select("group_id", "month", "distance_miles", F.inline(pairing.both_pings()))

@@ -14,7 +14,7 @@ from consort.operators.ranking import first_per_key
 from consort.operators.routes import route_offsets
 from consort.operators.tracks import INBOUND, TOP_SPEED_MPH
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources
 from consort.sources.schemas import SIM, TIME
 from consort.sources.scratch import checkpointed
@@ -24,7 +24,7 @@ NEGLIGIBLE_MILES = 0.0001
 
 
 def nearest_partner_fix(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """For every fix of a member, the partner's fix that is nearest in time, at any gap."""
     timeline = Edition(spark, sources, settings).member_fixes_by("group_id")
@@ -42,7 +42,7 @@ def nearest_partner_fix(
 def interpolated_separation(
     spark: SparkSession,
     sources: Sources,
-    settings: ReportSettings = PINNED_EDITION,
+    settings: ReportSettings | None = None,
     max_span_hours: int = 6,
 ) -> DataFrame:
     """The distance between a group's SIMs at one instant, free of miles sailed between pings."""
@@ -59,7 +59,7 @@ def interpolated_separation(
 
 
 def member_period_travel(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """How far each member and its partner travelled per period; on one vessel the two agree."""
     keys = ["group_id", SIM, *PERIOD]
@@ -86,7 +86,7 @@ def member_period_travel(
 
 
 def pair_route_distance(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """How far the routes of two SIMs of a group lie apart in each period, whatever the times.
 

@@ -13,30 +13,26 @@ from consort.operators.membership import COMBINATION
 from consort.operators.pairing import FIRST_PING, GAP_AND_MILES, GROUP_PERIOD, PAIR, SECOND_PING
 from consort.operators.periods import PERIOD, calendar
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources
 from consort.sources.schemas import ACCOUNT, SIM, SIM_NAME
 
 METRICS = ["time_window_in_hour", *GAP_AND_MILES, "geopoint1", "geopoint2"]
 
-WEEKLY_TRIPLES = replace(
-    PINNED_EDITION.months_later(-1),
-    months=3,
-    period_cuts=(7, 14, 21),
-    group_size=3,
-    band_minutes=30,
-)
+WEEKLY_TRIPLES = {"months": 3, "period_cuts": (7, 14, 21), "group_size": 3, "band_minutes": 30}
 
 
 def pair_report(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """How far apart the SIMs of each two-SIM group were in each period of the last six months.
 
     One row per group, month and period in which two of the group's SIMs reported within the time
-    band of each other. Distance is reported, never filtered on.
+    band of each other. Distance is reported, never filtered on. The pings' ``accessid`` may be a
+    number or text.
     """
-    pairs = Edition(spark, sources, settings).report
+    settings = settings or ReportSettings()
+    pairs = Edition(spark, sources, settings, text_ids=True).report
     pairs = pairing.with_band_bounds(pairs, settings.band_minutes)
     return pairing.with_map_columns(pairs, settings.band_minutes).select(
         *METRICS,
@@ -52,9 +48,10 @@ def pair_report(
 
 
 def period_calendar(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The reported months with the bounds of their periods and the number of pings in each."""
+    settings = settings or ReportSettings()
     counts = Edition(spark, sources, settings).pings.groupBy(PERIOD).count()
     last = len(settings.period_cuts) + 1
     bounds, pings = [], []
@@ -70,31 +67,33 @@ def period_calendar(
 
 
 def active_snapshot(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Last month's active, closing-base subscriptions on covered plans, with their products.
 
     Repeats in either source stay, and multiply.
     """
+    settings = settings or ReportSettings()
     edition = Edition(spark, sources, settings)
     rows = membership.active_rows(edition.last_month_subscriptions, edition.products, settings)
     return rows.select("instance_id", ACCOUNT, SIM_NAME, "installed_at", *COMBINATION)
 
 
 def exact_size_groups(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The attribute combinations that held exactly two SIM rows last month."""
     return Edition(spark, sources, settings).combinations.drop("month")
 
 
 def group_members(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The SIMs of the qualifying groups with their plan attributes, sorted by group.
 
     A member is listed once per account row and qualifying combination that it matches.
     """
+    settings = settings or ReportSettings()
     edition = Edition(spark, sources, settings)
     key = membership.plan_key()
     return (
@@ -108,23 +107,24 @@ def group_members(
 
 
 def positions_by_period(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The pings of the reported months, each labelled with its UTC month and period."""
     return Edition(spark, sources, settings).pings
 
 
 def tag_positions(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The pings of installed members with their group. Last month's membership holds for all."""
     return Edition(spark, sources, settings).tagged
 
 
 def pairs_within(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """All ordered pairs of pings from different SIMs of a group and period within the band."""
+    settings = settings or ReportSettings()
     edition = Edition(spark, sources, settings)
     entries = edition.matches.join_to(edition.pings)
     pairs = pairing.band_join(entries, GROUP_PERIOD, settings.band_minutes)
@@ -133,31 +133,34 @@ def pairs_within(
 
 
 def pair_metrics(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Time gap, miles and both map points of every distinct pair, higher SIM first."""
+    settings = settings or ReportSettings()
     pairs = pairing.with_map_columns(Edition(spark, sources, settings).pairs, settings.band_minutes)
     return pairs.select(*GROUP_PERIOD, *PAIR, *METRICS)
 
 
 def representative_pair(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """One pair per group and period: that of the highest SIM which is closest in time."""
-    return Edition(spark, sources, settings).report
+    return Edition(spark, sources, settings, text_ids=True).report
 
 
 def custom_pair_report(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = WEEKLY_TRIPLES
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
-    """The report under other rules; by default groups of three, by week, in a 30-minute band."""
+    """The report under other rules; by default last month's, of triples, by week, in 30 minutes."""
+    settings = settings or replace(ReportSettings().months_later(-1), **WEEKLY_TRIPLES)
     return representative_pair(spark, sources, settings)
 
 
 def point_in_time_report(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The report with each month judged by its own snapshot, so that moved SIMs pair correctly."""
+    settings = settings or ReportSettings()
     edition = Edition(spark, sources, settings)
     months = membership.in_months(edition.subscriptions, settings.first_month, settings.run_month)
     snapshots = membership.counted_active_rows(months, edition.products, settings)
@@ -167,9 +170,10 @@ def point_in_time_report(
 
 
 def scap_pair_report(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The report for groups that have only a scap id, which the main report leaves out."""
+    settings = settings or ReportSettings()
     edition = Edition(spark, sources, settings)
     grouping = "scap_instance_id"
     ungrouped = edition.snapshot.where(F.isnull("group_id"))

@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from consort.functions.times import midnight, period_of, utc_date, utc_month
 from consort.operators.membership import with_month
-from consort.operators.periods import PERIOD, calendar, month_series, period_bounds, report_months
+from consort.operators.periods import (
+    PERIOD,
+    calendar,
+    in_report_months,
+    month_series,
+    period_bounds,
+    report_months,
+)
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources, read_source
 from consort.sources.schemas import SIM, TIME
 
@@ -17,9 +24,10 @@ SNAPSHOT_ROW = ["instance_id", "view_month"]
 
 
 def run_date(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Per SIM, the run date and how many days before it the SIM's latest ping lies."""
+    settings = settings or ReportSettings()
     today = F.lit(settings.run_date)
     return (
         read_source(spark, sources, "positions")
@@ -30,9 +38,10 @@ def run_date(
 
 
 def snapshot_month(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The month that decides membership and its number of rows: 0 until its snapshot has come."""
+    settings = settings or ReportSettings()
     rows = Edition(spark, sources, settings).last_month_subscriptions
     month = F.lit(settings.snapshot_month).alias("snapshot_month")
     return rows.agg(month, F.count("*").alias("snapshot_rows"))
@@ -51,9 +60,10 @@ def month_end(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def subtract_months(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """For every dated subscription row, the first month of the edition that it decides."""
+    settings = settings or ReportSettings()
     first = F.add_months("month", 1 - settings.months)
     return trunc_date_month(spark, sources).withColumn("first_reported_month", first)
 
@@ -69,9 +79,10 @@ def month_array(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def unnest_months(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """One row per qualifying group and month that the report covers."""
+    settings = settings or ReportSettings()
     groups = Edition(spark, sources, settings).combinations.select("group_id").dropna().distinct()
     return groups.withColumn("month", F.explode(report_months(settings)))
 
@@ -89,9 +100,10 @@ def trunc_ts_month(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def day_of_month(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Every ping's day number and the period that follows from it."""
+    settings = settings or ReportSettings()
     return ts_to_date(spark, sources).select(
         SIM,
         TIME,
@@ -109,16 +121,18 @@ def filter_day_range(
 
 
 def join_semi(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The pings whose month is in the calendar: the rows that the report's time filter keeps."""
-    pings = read_source(spark, sources, "positions")
+    settings = settings or ReportSettings()
+    pings = in_report_months(read_source(spark, sources, "positions"), settings)
     return pings.join(calendar(spark, settings), utc_month(TIME) == F.col("month"), "left_semi")
 
 
 def add_days(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Every reported ping with the first and last day of its period."""
+    settings = settings or ReportSettings()
     pings = Edition(spark, sources, settings).pings
     return pings.select(SIM, TIME, *PERIOD).withColumns(period_bounds(settings))

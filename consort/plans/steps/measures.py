@@ -9,18 +9,18 @@ from consort.functions.geo import MILES_PER_METER, meters_between, point_text, p
 from consort.functions.times import HOUR, MINUTE, micros_between, whole_units
 from consort.operators.pairing import GROUP_PERIOD, PAIR, pair_gap
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources, read_source
 
 PAIR_TIMES = ["group_id", "objectid_t1", "noted_datetime_t1", "objectid_t2", "noted_datetime_t2"]
 
 
 def elapsed_units(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
-    """For every pair, the first time minus the second in whole hours and minutes, with its sign."""
+    """Per reported pair, the first time minus the second in whole hours and minutes, signed."""
     elapsed = micros_between("noted_datetime_t2", "noted_datetime_t1")
-    return Edition(spark, sources, settings).pairs.select(
+    return Edition(spark, sources, settings).report.select(
         *PAIR_TIMES,
         whole_units(elapsed, HOUR).alias("elapsed_hours"),
         whole_units(elapsed, MINUTE).alias("elapsed_minutes"),
@@ -28,10 +28,10 @@ def elapsed_units(
 
 
 def absolute_gap(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
-    """For every pair, the exact gap that the band is tested on and the reported minutes."""
-    pairs = Edition(spark, sources, settings).pairs
+    """Per reported pair, the exact gap that the band is tested on and the reported minutes."""
+    pairs = Edition(spark, sources, settings).report
     return pairs.select(*PAIR_TIMES, pair_gap().alias("gap_micros"), "between_two_accessid_minutes")
 
 
@@ -41,16 +41,17 @@ def geo_points(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def geo_distance(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
-    """The great-circle metres of every pair with two valid positions."""
+    """The great-circle metres of every reported pair with two valid positions."""
     meters = meters_between(position("_t1"), position("_t2")).alias("distance_meters")
-    return Edition(spark, sources, settings).located_pairs.select(*GROUP_PERIOD, *PAIR, meters)
+    located = Edition(spark, sources, settings).report.where(F.isnotnull("distance_miles"))
+    return located.select(*GROUP_PERIOD, *PAIR, meters)
 
 
 def meters_to_miles(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
-    """The metres of every located pair next to the miles that the report gives for them."""
+    """The metres of every reported pair that has them, next to the miles that the report gives."""
     miles = (F.col("distance_meters") * MILES_PER_METER).alias("distance_miles")
     return geo_distance(spark, sources, settings).select(*PAIR_TIMES, "distance_meters", miles)

@@ -10,31 +10,34 @@ from consort.operators.periods import calendar
 from consort.operators.ranking import first_per_key
 from consort.plans.edition import Edition
 from consort.plans.report import active_snapshot, group_members
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources, read_source
 from consort.sources.schemas import ACCOUNT, SIM, SIM_NAME
 
 
 def filter_active(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The subscription rows of any month that are active and in the closing base."""
+    settings = settings or ReportSettings()
     return read_source(spark, sources, "subscriptions").where(membership.is_active(settings))
 
 
 def filter_scalar_subquery(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The subscription rows of the calendar's last month, which decides membership."""
+    settings = settings or ReportSettings()
     last_month = calendar(spark, settings).agg(F.max("month")).scalar()
-    rows = membership.with_month(read_source(spark, sources, "subscriptions"))
+    rows = membership.with_month(Edition(spark, sources, settings).last_month_subscriptions)
     return rows.where(F.col("month") == last_month).drop("month")
 
 
 def plan_contains(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """For every product row, whether its plan name holds the plan token."""
+    settings = settings or ReportSettings()
     covered = membership.is_on_plan(settings).alias("is_covered")
     products = read_source(spark, sources, "products")
     return products.select("instance_id", "subscription_plan_name", covered)
@@ -52,29 +55,30 @@ def join_star(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def filter_any_key(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The rows of the active snapshot that have a group id or a scap id."""
     return active_snapshot(spark, sources, settings).where(membership.is_grouped())
 
 
 def group_count(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Last month's number of SIM rows in every attribute combination, before the size test."""
     return membership.combination_sizes(Edition(spark, sources, settings).snapshot).drop("month")
 
 
 def having_count(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The combinations that pass the size test, in every snapshot month."""
+    settings = settings or ReportSettings()
     snapshots = Edition(spark, sources, settings).all_snapshots
     return membership.combinations_of_size(snapshots, settings.group_size)
 
 
 def join_composite(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The active snapshot's rows, once per qualifying combination of their group and plan."""
     key = ["group_id", "subscription_plan_id"]
@@ -83,21 +87,21 @@ def join_composite(
 
 
 def filter_installed(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The rows of the member list that name an installed SIM."""
     return group_members(spark, sources, settings).where(membership.is_installed())
 
 
 def sort_members(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The distinct installed members, sorted by group and SIM text."""
     return Edition(spark, sources, settings).member_names.orderBy("group_id", SIM_NAME)
 
 
 def join_self_theta(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Each member that has a partner, with the highest other SIM of its group.
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from consort.functions.times import on_days
 from consort.operators import pairing
 from consort.operators.pairing import FIRST_PING, GROUP_PERIOD, PING
 from consort.operators.ranking import first_per_key
 from consort.operators.representative import pair_preference, with_pair_rank
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources, read_source
 from consort.sources.schemas import SIM, TIME
 
@@ -24,7 +28,7 @@ def id_to_string(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def join_cast_key(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The pings of any time whose id, as text, names an installed member, with its group."""
     edition = Edition(spark, sources, settings)
@@ -32,7 +36,7 @@ def join_cast_key(
 
 
 def project_rename(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The member pings under the names that they have as the first side of a report row."""
     side = pairing.renamed(["group_id", *PING], ["group_id_t1", *FIRST_PING])
@@ -40,22 +44,24 @@ def project_rename(
 
 
 def project_extend(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The member pings as a pair's first side, with the band in which they look for a partner."""
+    settings = settings or ReportSettings()
     return pairing.with_band_bounds(project_rename(spark, sources, settings), settings.band_minutes)
 
 
 def shift_minutes(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The ends of the band around every ping, member or not."""
+    settings = settings or ReportSettings()
     pings = read_source(spark, sources, "positions").select(SIM, TIME)
     return pairing.with_band_bounds(pings, settings.band_minutes, about=TIME)
 
 
 def reuse_relation(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Per member and period, its own pings and the other SIMs' pings that they could pair with."""
     tagged = Edition(spark, sources, settings).tagged
@@ -66,33 +72,38 @@ def reuse_relation(
 
 
 def join_interval(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The times at which two SIMs of a group reported within the band, across period edges too."""
+    settings = settings or ReportSettings()
     edition = Edition(spark, sources, settings)
     entries = edition.matches.join_to(edition.pings.select(SIM, TIME))
     return pairing.band_join(entries, ["group_id"], settings.band_minutes, distinct=True)
 
 
 def rank_pairs(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Every distinct pair with its place among those of its group and period."""
     return with_pair_rank(Edition(spark, sources, settings).pairs, GROUP_PERIOD, "group_id_rank")
 
 
 def top1_per_group(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The first of all pairs per group and period: the report, without its shortcut."""
     return first_per_key(Edition(spark, sources, settings).pairs, GROUP_PERIOD, pair_preference())
 
 
 def union_periods(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The report put together from one run per period number, which do not affect each other."""
+    settings = settings or ReportSettings()
     edition = Edition(spark, sources, settings)
-    numbers = range(1, len(settings.period_cuts) + 2)
-    parts = [edition.choose_pairs(edition.tagged.where(F.col("period") == n)) for n in numbers]
-    return reduce(DataFrame.union, parts)
+    days = defaultdict(list)
+    for ahead in range((settings.run_month - settings.first_month).days):
+        day = settings.first_month + timedelta(days=ahead)
+        days[bisect_left(settings.period_cuts, day.day)].append(day)
+    parts = [edition.tagged.where(on_days(TIME, own)) for own in days.values()]
+    return reduce(DataFrame.union, map(edition.choose_pairs, parts))

@@ -9,16 +9,17 @@ from consort.operators import membership
 from consort.operators.components import connected_components
 from consort.operators.periods import month_series
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources, read_source
 from consort.sources.schemas import ACCOUNT, SIM_NAME
 from consort.sources.scratch import checkpointed
 
 
 def membership_funnel(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Per snapshot month, how many subscription rows survive each rule of membership in turn."""
+    settings = settings or ReportSettings()
     edition = Edition(spark, sources, settings)
     key, instance = membership.plan_key(), ["month", "instance_id"]
     qualifying = membership.combinations_of_size(edition.all_snapshots, settings.group_size)
@@ -60,9 +61,10 @@ def membership_funnel(
 
 
 def group_size_audit(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The groups for which counting rows disagrees with the real number of distinct SIMs."""
+    settings = settings or ReportSettings()
     edition = Edition(spark, sources, settings)
     sizes = (
         edition.snapshot.where(F.isnotnull("group_id"))
@@ -86,9 +88,10 @@ def group_size_audit(
 
 
 def group_base_movement(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Month by month, how many qualifying groups were kept, gained, regained and lost."""
+    settings = settings or ReportSettings()
     edition = Edition(spark, sources, settings)
     qualifying = membership.combinations_of_size(edition.all_snapshots, settings.group_size)
     history = Window.partitionBy("group_id").orderBy("month")
@@ -120,7 +123,7 @@ def group_base_movement(
 
 
 def sim_membership_spells(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """Which SIM was in which group from when to when: one row per unbroken run of months."""
     edition = Edition(spark, sources, settings)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
 
+RUN_DATE_VARIABLE = "CONSORT_RUN_DATE"
 
-def utc_today() -> date:
-    """Today's date in UTC, whatever the machine's time zone."""
-    return datetime.now(UTC).date()
+
+def default_run_date() -> date:
+    """Today's date in UTC, unless a scheduler gives another in the environment, as YYYY-MM-DD."""
+    given = os.environ.get(RUN_DATE_VARIABLE)
+    return date.fromisoformat(given) if given else datetime.now(UTC).date()
 
 
 def month_start(day: date, months_ahead: int = 0) -> date:
@@ -39,7 +43,7 @@ class ReportSettings:
         far_miles: SIMs more than this far apart count as separated.
     """
 
-    run_date: date = field(default_factory=utc_today)
+    run_date: date = field(default_factory=default_run_date)
     months: int = 6
     period_cuts: tuple[int, ...] = (10, 20)
     group_size: int = 2
@@ -85,8 +89,3 @@ class ReportSettings:
         """The same settings for a later edition, or an earlier one if ``months`` is negative."""
         day = min(self.run_date.day, 28)
         return replace(self, run_date=month_start(self.run_date, months).replace(day=day))
-
-
-# The named queries describe this edition unless they are given other settings, so that their
-# results do not drift with the clock. Scheduled jobs and the command line default to today.
-PINNED_EDITION = ReportSettings(run_date=date(2024, 2, 9))

@@ -29,6 +29,24 @@ class Folder:
             for place in reversed(range(len(entries))):
                 yield entries[place].getPath().getName()
 
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder of that name is in the folder."""
+        return self._files.exists(self._path_class(self._root, name))
+
+    def is_empty(self) -> bool:
+        """Whether the existing folder holds nothing at all, hidden files included."""
+        return not self._files.listStatusIterator(self._root).hasNext()
+
+    def move_to(self, path: str) -> None:
+        """Give the folder a new path, at which nothing may exist."""
+        target = self._path_class(path)
+        if self._files.exists(target) or not self._files.rename(self._root, target):
+            raise OSError(f"cannot move {self.path} to {path}")
+
+    def remove(self) -> None:
+        """Delete the folder with all that it holds. It must be one that this run has made."""
+        self._files.delete(self._root, True)
+
     def read(self, name: str) -> str:
         """The text of one file."""
         stream = self._files.open(self._path_class(self._root, name))

@@ -21,10 +21,13 @@ def table_path(folder: str | PathLike, table: str) -> str:
     return f"{folder}/{table}.parquet"
 
 
-def read_source(spark: SparkSession, sources: Sources, table: str, *extra: str) -> DataFrame:
+def read_source(
+    spark: SparkSession, sources: Sources, table: str, *extra: str, text_ids: bool = False
+) -> DataFrame:
     """Read one source, checked against its declared schema.
 
-    ``extra`` names the optional columns that the caller needs as well.
+    ``extra`` names the optional columns that the caller needs as well, and ``text_ids`` says that
+    it can work with SIM ids that are stored as text.
     """
     if not isinstance(sources, Mapping):
         location = table_path(sources, table)
@@ -34,7 +37,7 @@ def read_source(spark: SparkSession, sources: Sources, table: str, *extra: str)
         raise ValueError(f"no location is given for source {table!r}")
 
     rows = location if isinstance(location, DataFrame) else _read(spark, str(location))
-    return conform(rows, table, extra)
+    return conform(rows, table, extra, text_ids)
 
 
 def read_loaded_positions(spark: SparkSession, sources: Sources) -> DataFrame:

@@ -81,15 +81,21 @@ def declared_schema(table: str, extra: Collection[str] = ()) -> T.StructType:
     )
 
 
-def conform(rows: DataFrame, table: str, extra: Collection[str] = ()) -> DataFrame:
+def conform(
+    rows: DataFrame, table: str, extra: Collection[str] = (), text_ids: bool = False
+) -> DataFrame:
     """Select a source's declared columns in their declared types, ignoring all others.
 
+    With ``text_ids``, an ``accessid`` that is stored as text stays text.
+
     Raises:
         SchemaError: naming every column that is missing or wrongly typed. Floating-point ids
             are refused because their text never equals a subscription's SIM name.
     """
     stored = {field.name.lower(): field.dataType for field in rows.schema}
     declared = declared_schema(table, extra)
+    if text_ids and isinstance(stored.get(SIM), _CONVERTIBLE[T.StringType]):
+        declared[SIM].dataType = T.StringType()
     faults = [fault for field in declared if (fault := _fault(field, stored.get(field.name)))]
     if faults:
         raise SchemaError(f"source {table!r} is unusable: {'; '.join(faults)}")

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field, replace
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,15 +24,6 @@ _MONTH_FOLDER = "in_month"
 _UNDIVIDED = "all"
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source with the options for writing and for reading it."""
-
-    name: str = "parquet"
-    write_options: Mapping[str, Any] = field(default_factory=dict)
-    read_options: Mapping[str, Any] = field(default_factory=dict)
-
-
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -50,17 +42,10 @@ class VersionedTable:
         month: The column or expression that divides the table into monthly folders, if any.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        month: Column | str | None = None,
-        file_format: FileFormat = FileFormat(),
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, month: Column | str | None = None) -> None:
         self._spark = spark
         self._path = path.rstrip("/")
         self._month = F.col(month) if isinstance(month, str) else month
-        self._format = file_format
         self._versions = Folder(spark, f"{self._path}/versions")
 
     def exists(self) -> bool:
@@ -84,8 +69,8 @@ class VersionedTable:
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"no table has been published at {self._path}")
-        reader = self._spark.read.format(self._format.name).options(**self._format.read_options)
-        return reader.schema(StructType.fromJson(version.schema)).load(self._paths(version, months))
+        reader = self._spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*self._paths(version, months))
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Create the table, or replace its schema, its rows and its recorded progress."""
@@ -100,9 +85,31 @@ class VersionedTable:
         kept = {month: paths for month, paths in base.folders.items() if month not in dropped}
         self._publish(rows, _Version(base.number, None, kept, {**base.progress, **progress}))
 
+    def record(self, **progress: Any) -> None:
+        """Record further progress that changes no row."""
+        base = self._current()
+        self._commit(replace(base, number=base.number + 1, progress=base.progress | progress))
+
+    def superseded(self, keep: int = 2) -> list[str]:
+        """The data folders that none of the last ``keep`` versions uses.
+
+        They can be deleted whenever no job is writing to the table.
+        """
+        versions = [self._version(name) for name in islice(self._versions.names(), max(keep, 1))]
+        paths = [path for each in versions for own in each.folders.values() for path in own]
+        written = set(Folder(self._spark, f"{self._path}/data").names())
+        unused = written - {path.split("/")[1] for path in paths}
+        return [f"{self._path}/data/{name}" for name in sorted(unused)]
+
+    def _version(self, name: str) -> _Version:
+        return _Version(**json.loads(self._versions.read(name)))
+
+    def _commit(self, version: _Version) -> None:
+        self._versions.create(f"{version.number:010d}.json", json.dumps(asdict(version), indent=1))
+
     def _current(self) -> _Version:
         newest = next(self._versions.names(), None)
-        return _Version(**json.loads(self._versions.read(newest))) if newest else _Version()
+        return self._version(newest) if newest else _Version()
 
     def _paths(self, version: _Version, months: Iterable[object] | None) -> list[str]:
         wanted = sorted(version.folders if months is None else set(map(str, months)))
@@ -113,8 +120,7 @@ class VersionedTable:
         for month, path in self._write(rows).items():
             folders[month] = [*folders.get(month, []), path]
         schema = rows.schema.toNullable().jsonValue()
-        version = _Version(base.number + 1, schema, folders, base.progress)
-        self._versions.create(f"{version.number:010d}.json", json.dumps(asdict(version), indent=1))
+        self._commit(_Version(base.number + 1, schema, folders, base.progress))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new data folder and return the relative path of each month in it."""
@@ -124,7 +130,7 @@ class VersionedTable:
             writer = rows.withColumn(_MONTH_FOLDER, self._month).write.partitionBy(_MONTH_FOLDER)
         else:
             writer = rows.write
-        writer.save(f"{self._path}/{folder}", self._format.name, **self._format.write_options)
+        writer.parquet(f"{self._path}/{folder}")
         if not divided:
             return {_UNDIVIDED: folder}
         names = Folder(self._spark, f"{self._path}/{folder}").names()

@@ -49,7 +49,7 @@ class FeedHealth(StreamJob):
         return self._appended("windows", self._SCHEMA)
 
     def result(self) -> DataFrame:
-        per_sim = self._state("windows", operator=1).select(
+        per_sim = self._state("windows", 1, ["window", SIM], ["count", "sum"]).select(
             "key.*", F.col("value.count").alias("pings"), F.col("value.sum").alias("bad")
         )
         return self.closed_windows().unionByName(self._per_window(per_sim))
@@ -95,7 +95,7 @@ class SimSessions(StreamJob):
         return self._appended("sessions", self._SCHEMA)
 
     def result(self) -> DataFrame:
-        state = self._state("sessions", operator=0)
+        state = self._state("sessions", 0, [SIM], ["min", "max", "count"])
         still_open = state.select(f"key.{SIM}", "value.min", "value.max", "value.count")
         return self.closed_sessions().union(still_open)
 

@@ -13,7 +13,7 @@ from consort.operators.pairing import closest_per_moment
 from consort.operators.ranking import first_per_key
 from consort.operators.sequences import Sequences
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources
 from consort.sources.scratch import checkpointed, new_folder
 from consort.sources.tables import VersionedTable
@@ -40,15 +40,15 @@ class SeparationAlerts(PairingJob):
     is its state. That is a table rather than per-key state so that a busy group can be sliced.
     """
 
-    def __init__(self, edition: Edition, folder: str) -> None:
-        super().__init__(edition, folder)
+    def __init__(self, edition: Edition, folder: str, live: bool = False) -> None:
+        super().__init__(edition, folder, live)
         self._alerts = VersionedTable(self.spark, f"{folder}/alerts")
         self._moments = VersionedTable(self.spark, f"{folder}/moments")
 
     def writers(self, pings: DataFrame) -> dict[str, DataStreamWriter]:
         if self._alerts.progress().get("finished"):
             raise RuntimeError(f"the alerts at {self.folder} have been finished")
-        return {"alerts": self.pairs(pings).writeStream.foreachBatch(self.apply_batch)}
+        return {"alerts": pings.writeStream.foreachBatch(self.apply_batch)}
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -59,11 +59,12 @@ class SeparationAlerts(PairingJob):
             self._alerts.update(self._new_alerts(self._moments.read()), finished=True)
         return self.result()
 
-    def apply_batch(self, pairs: DataFrame, batch: int) -> None:
-        """Write the alerts that a batch of pairs settles, then the state that follows from it.
+    def apply_batch(self, pings: DataFrame, batch: int) -> None:
+        """Write the alerts that a batch of pings settles, then the state that follows from it.
 
         Each table records its last batch, so a batch that is run again skips what it has done.
         """
+        pairs = self.new_pairs(pings, batch)
         moments = closest_per_moment(pairs).withColumn("judged", F.lit(False))
         if self._moments.exists():
             moments = (
@@ -97,7 +98,7 @@ class SeparationAlerts(PairingJob):
 
 
 def stream_separation_alerts(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """All alerts, after the whole feed has streamed in."""
     edition = Edition(spark, sources, settings)

@@ -75,9 +75,18 @@ class StreamJob(ABC):
     def _appended(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
-    def _state(self, name: str, operator: int) -> DataFrame:
-        """The ``key`` and ``value`` rows that a stateful operator, counted from the sink, holds."""
-        return self.spark.read.load(self._checkpoint(name), "statestore", operatorId=operator)
+    def _state(self, name: str, operator: int, keys: list[str], values: list[str]) -> DataFrame:
+        """The ``key`` and ``value`` rows that a stateful operator, counted from the sink, holds.
+
+        Raises:
+            RuntimeError: if they lack one of the given fields. Their layout is Spark's own.
+        """
+        state = self.spark.read.load(self._checkpoint(name), "statestore", operatorId=operator)
+        for part, expected in (("key", keys), ("value", values)):
+            found = state.schema[part].dataType.names
+            if any(found.count(field) != 1 for field in expected):
+                raise RuntimeError(f"expected {expected} in the state's {part}, but found {found}")
+        return state
 
     def _checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"

@@ -1,65 +1,98 @@
-"""Pairing pings as they arrive, with a stream-to-stream join."""
+"""Pairing pings as they arrive, each batch against the stored pings within its band."""
 
 from __future__ import annotations
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from consort.functions.times import midnight
+from consort.operators import pairing
 from consort.operators.loads import is_on_time
 from consort.operators.lookups import Lookup
-from consort.operators.periods import label_periods
+from consort.operators.nearby import within_reach
+from consort.operators.periods import in_report_months, period_labels
+from consort.operators.skew import find_busy_keys
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources
-from consort.sources.schemas import declared_schema
-from consort.sources.scratch import new_folder
+from consort.sources.schemas import SIM, TIME, declared_schema
+from consort.sources.scratch import checkpointed, new_folder
 from consort.sources.tables import VersionedTable
-from consort.streaming.job import StreamJob, on_time
+from consort.streaming.job import StreamJob
 from consort.streaming.replay import replay
+from consort.streaming.store import PingStore
 
 
 class PairingJob(StreamJob):
-    """A job that works on the pairs of on-time pings."""
+    """A job that works on the pairs of on-time pings.
 
-    def __init__(self, edition: Edition, folder: str) -> None:
+    Args:
+        live: Go on beyond the edition's months, with its members, as a running feed needs.
+    """
+
+    def __init__(self, edition: Edition, folder: str, live: bool = False) -> None:
         super().__init__(edition.spark, folder)
         self.edition = edition
-
-    def pairs(self, pings: DataFrame) -> DataFrame:
-        """Each distinct pair, with gap and distance, as soon as both of its pings have arrived."""
-        labelled = label_periods(on_time(pings), self.edition.settings)
-        return self.edition.distinct_pairs(labelled, self._matches)
+        self._live = live
+        self._pings = PingStore(self.spark, f"{folder}/pings")
+
+    def new_pairs(self, pings: DataFrame, batch: int) -> DataFrame:
+        """The distinct pairs, with gap and distance, that a batch completes. It may be repeated."""
+        settings, pings = self.edition.settings, pings.where(is_on_time())
+        if self._live:
+            pings = pings.where(F.col(TIME) >= midnight(settings.first_month))
+        else:
+            pings = in_report_months(pings, settings)
+        tagged = self._members.join_to(pings.withColumns(period_labels(TIME, settings)))
+        new = self._pings.add(tagged, batch)
+
+        history = self._pings.with_batches().withColumn("is_new", F.col("batch") == batch)
+        nearby = checkpointed(within_reach(history, new, settings.band_minutes))
+        matches = self._matches
+        if busy := find_busy_keys(nearby, [SIM], TIME):
+            matches = Lookup(pairing.with_lanes(matches.rows, busy))
+        entries = matches.join_to(nearby, ["group_id", SIM])
+        band = settings.band_minutes
+        pairs = pairing.band_join(entries, pairing.GROUP_PERIOD, band, either="is_new")
+        return pairing.with_gap_and_miles(pairs)
 
     @cached_property
     def _matches(self) -> Lookup:
-        # The join's state is keyed by matches and lanes, so a restart must find the same ones
-        # even if the sources have changed since.
-        stored, edition = VersionedTable(self.spark, f"{self.folder}/matches"), self.edition
-        if not stored.exists():
-            stored.replace(edition.matches_among(edition.members.rows))
+        return Lookup(pairing.bracket(self._members.rows))
+
+    @cached_property
+    def _members(self) -> Lookup:
+        # Products keep no history, so a restart could not work out the edition's members again.
+        stored = VersionedTable(self.spark, f"{self.folder}/members")
+        run_month = str(self.edition.settings.run_month)
+        if stored.progress().get("run_month") != run_month:
+            stored.replace(self.edition.members.rows, run_month=run_month)
         return Lookup(stored.read())
 
 
 class Pairs(PairingJob):
     """Appends every pair once, and sets the pings that are not on time aside."""
 
-    _SCHEMA = (
-        "group_id long, month date, period long,"
-        " objectid_t1 long, noted_datetime_t1 timestamp, longitude_t1 double, latitude_t1 double,"
-        " objectid_t2 long, noted_datetime_t2 timestamp, longitude_t2 double, latitude_t2 double,"
-        " between_two_accessid_minutes long, distance_miles double"
-    )
+    def __init__(self, edition: Edition, folder: str, live: bool = False) -> None:
+        super().__init__(edition, folder, live)
+        self._pairs = VersionedTable(self.spark, f"{folder}/pairs")
 
     def writers(self, pings: DataFrame) -> dict[str, DataStreamWriter]:
         return {
-            "pairs": self._append_to("pairs", self.pairs(pings)),
+            "pairs": pings.writeStream.foreachBatch(self.apply_batch),
             "set_aside": self._append_to("set_aside", pings.where(~is_on_time())),
         }
 
     def result(self) -> DataFrame:
-        return self._appended("pairs", self._SCHEMA)
+        return self._pairs.read()
+
+    def apply_batch(self, pings: DataFrame, batch: int) -> None:
+        """Append the pairs that a batch completes, unless that has been done."""
+        if batch > self._pairs.progress().get("batch", -1):
+            self._pairs.update(self.new_pairs(pings, batch), batch=batch)
 
     def set_aside(self) -> DataFrame:
         """The pings that took no part because they were not on time."""
@@ -67,7 +100,7 @@ class Pairs(PairingJob):
 
 
 def stream_pairs(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """All pairs of on-time pings, after the whole feed has streamed in."""
     edition = Edition(spark, sources, settings)

@@ -8,41 +8,38 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from consort.operators.fixes import accepted_pings, repeat_preference, with_wrapped_longitude
 from consort.operators.pairing import PING
-from consort.operators.periods import PERIOD
 from consort.operators.ranking import first_per_key
-from consort.operators.repeats import without_repeats
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources, read_loaded_positions
 from consort.sources.schemas import SIM, TIME
 from consort.sources.scratch import new_folder
 from consort.sources.tables import VersionedTable
 from consort.streaming.job import StreamJob
 from consort.streaming.replay import replay
+from consort.streaming.store import PingStore
 
 
 class MemberPings(StreamJob):
     """Appends each distinct ping of a member, with group and period, to a table by month.
 
-    There is no watermark, because a repeat may come at any time. The state is bounded by the
-    edition's months instead, and each edition has a folder of its own.
+    A repeat may come at any time, so it is looked for in the table and the stream has no state.
     """
 
-    _SCHEMA = (
-        f"group_id long, {SIM} long, {TIME} timestamp, longitude double, latitude double,"
-        " period long, month date"
-    )
-
     def __init__(self, edition: Edition, folder: str) -> None:
         super().__init__(edition.spark, folder)
         self._edition = edition
+        self._store = PingStore(self.spark, f"{folder}/pings")
 
     def writers(self, pings: DataFrame) -> dict[str, DataStreamWriter]:
-        tagged = without_repeats(self._edition.tag(pings.select(PING)))
-        return {"pings": self._append_to("pings", tagged).partitionBy("month")}
+        return {"pings": pings.select(PING).writeStream.foreachBatch(self.apply_batch)}
 
     def result(self) -> DataFrame:
-        return self._appended("pings", self._SCHEMA).select("group_id", *PING, *PERIOD)
+        return self._store.read()
+
+    def apply_batch(self, pings: DataFrame, batch: int) -> None:
+        """Append what is new in a batch. Repeating a batch does no harm."""
+        self._store.add(self._edition.tag(pings), batch)
 
 
 class LatestPositions(StreamJob):
@@ -71,7 +68,7 @@ class LatestPositions(StreamJob):
 
 
 def stream_member_pings(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The table of member pings, free of repeats, after the whole feed has streamed in."""
     edition = Edition(spark, sources, settings)

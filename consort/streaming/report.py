@@ -6,49 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from consort.jobs.stored_report import keep_better_pairs, months_of
-from consort.operators.lookups import Lookup
-from consort.operators.pairing import GROUP_PERIOD, PING
+from consort.operators.nearby import within_reach
+from consort.operators.pairing import PING
 from consort.plans.edition import Edition
-from consort.settings import PINNED_EDITION, ReportSettings
+from consort.settings import ReportSettings
 from consort.sources.readers import Sources
-from consort.sources.scratch import new_folder
+from consort.sources.scratch import checkpointed, new_folder
 from consort.sources.tables import VersionedTable
 from consort.streaming.job import StreamJob
 from consort.streaming.replay import replay
+from consort.streaming.store import PingStore
 
 
 class LiveReport(StreamJob):
     """Replaces a period's pair whenever a better one arrives, however late.
 
     A ping may pair with one that came months ago, which is too much to keep in a stream's state.
-    Member pings are stored by month instead, and each batch revisits the group-periods it touches.
+    Member pings are stored instead, and a batch reads back only those within the band of its own.
     """
 
     def __init__(self, edition: Edition, folder: str) -> None:
         super().__init__(edition.spark, folder)
         self._edition = edition
-        self._pings = VersionedTable(self.spark, f"{folder}/pings", month="month")
+        self._pings = PingStore(self.spark, f"{folder}/pings")
         self._report = VersionedTable(self.spark, f"{folder}/report", month="month")
 
     def writers(self, pings: DataFrame) -> dict[str, DataStreamWriter]:
-        tagged = self._edition.tag(pings.select(PING))
-        return {"report": tagged.writeStream.foreachBatch(self.apply_batch)}
+        return {"report": pings.select(PING).writeStream.foreachBatch(self.apply_batch)}
 
     def result(self) -> DataFrame:
         return self._report.read()
 
-    def apply_batch(self, tagged: DataFrame, batch: int) -> None:
-        """Store a batch of tagged pings and update the report. Repeating a batch does no harm."""
-        if batch > self._pings.progress().get("batch", -1):
-            self._pings.update(tagged, batch=batch)
-        touched = Lookup(tagged.select(GROUP_PERIOD).distinct())
-        months = months_of(touched.rows)
-        affected = touched.join_to(self._pings.read(months), GROUP_PERIOD)
-        keep_better_pairs(self._report, self._edition.choose_pairs(affected), months, batch=batch)
+    def apply_batch(self, pings: DataFrame, batch: int) -> None:
+        """Store a batch of pings and update the report. Repeating a batch does no harm."""
+        edition = self._edition
+        new = self._pings.add(edition.tag(pings), batch)
+        nearby = within_reach(self._pings.read(), new, edition.settings.band_minutes)
+        candidates = checkpointed(edition.choose_pairs(nearby))
+        keep_better_pairs(self._report, candidates, months_of(candidates), batch=batch)
 
 
 def stream_pair_report(
-    spark: SparkSession, sources: Sources, settings: ReportSettings = PINNED_EDITION
+    spark: SparkSession, sources: Sources, settings: ReportSettings | None = None
 ) -> DataFrame:
     """The live report after the whole feed has streamed in. It equals the batch report."""
     edition = Edition(spark, sources, settings)

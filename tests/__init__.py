@@ -1,0 +1,7 @@
+"""The tests run as of the day on which the sample tables stand."""
+
+import os
+
+from consort.settings import RUN_DATE_VARIABLE
+
+os.environ[RUN_DATE_VARIABLE] = "2024-02-09"

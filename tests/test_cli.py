@@ -14,7 +14,7 @@ from tests.fleets import Fleet
 
 @pytest.fixture(scope="module")
 def recent(spark, tmp_path_factory) -> str:
-    """Sources with one pair last month, whenever the test runs."""
+    """Sources with one pair in the month before the default run date."""
     today = ReportSettings()
     months = [str(today.months_later(later).snapshot_month) for later in (0, 1)]
     fleet = Fleet().subscribe(1, snapshots=months).subscribe(2, snapshots=months)
@@ -29,7 +29,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_refresh_runs_as_of_today_by_default(spark, recent, tmp_path):
+def test_refresh_needs_no_run_date(spark, recent, tmp_path):
     assert main(["refresh", "--sources", recent, "--target", str(tmp_path)]) == 0
     assert VersionedTable(spark, str(tmp_path)).read().count() == 1
 
@@ -81,6 +81,7 @@ def test_the_stored_report_goes_through_its_month(recent, tmp_path, capsys):
     "command",
     [
         ["export"],
+        ["publish", "--keep", "3"],
         ["clean-positions"],
         ["roll-window"],
         ["merge-snapshots"],
@@ -90,7 +91,8 @@ def test_the_stored_report_goes_through_its_month(recent, tmp_path, capsys):
 )
 def test_each_job_publishes_at_its_target(recent, tmp_path, command):
     assert main([*command, "--sources", recent, "--target", str(tmp_path)]) == 0
-    assert list(tmp_path.rglob("versions/*.json")) and list(tmp_path.rglob("part-*"))
+    label = "_version.json" if command[0] in ("export", "publish") else "versions/*.json"
+    assert list(tmp_path.rglob(label)) and list(tmp_path.rglob("part-*"))
 
 
 def test_a_stream_catches_up_and_stops(spark, recent, tmp_path):

@@ -224,9 +224,16 @@ def test_planted_oddities_rank_first_for_the_right_reason(either):
             fleet.ping(2 * group + 1, later, 100.0 if group == 7 else 10 + rng.uniform(0, 0.05))
     for minute in range(600):
         fleet.ping(26, utc("2024-01-25") + timedelta(minutes=minute))
+    fleet.rows["positions"] = [row for row in fleet.rows["positions"] if row["accessid"] != 41]
     rows = records(unusual_group_scores(either, fleet.sources(either)), "list_rank")
     assert [row["list_rank"] for row in rows] == list(range(1, 41))
-    assert {row["group_id"]: row["main_reason"] for row in rows[:2]} == {
-        7: "log_miles", 13: "log_imbalance"
+    assert {row["group_id"]: row["main_reason"] for row in rows[:3]} == {
+        7: "log_miles", 13: "log_imbalance", 20: "silent_share"
     }
-    assert rows[1]["score"] > 5 > rows[2]["score"]
+    assert rows[2]["score"] > 5 > rows[3]["score"]
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, small_tables, monkeypatch):
+    monkeypatch.setattr("consort.models.regimes._MAX_STEPS", 2)
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        distance_regimes(spark, small_tables)

@@ -19,7 +19,6 @@ from consort.operators.pairing import PAIR, PING, band_join, bracket
 from consort.operators.representative import representative_pairs
 from consort.operators.routes import route_offsets
 from tests.fleets import miles, records, utc
-from tests.sessions import session_with
 
 START = utc("2024-01-05")
 TAGGED = ["group_id", *PING]
@@ -165,16 +164,15 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
 
 
 @pytest.mark.parametrize("order", ["id", "hash(id)", "pmod(id, 300)"])
-def test_heavy_hitters_keep_their_bounds_in_any_row_order(spark, order):
-    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000"})
+def test_heavy_hitters_are_exact_in_any_row_order(spark, order):
     number = F.col("id")
     item = F.when(number < 1000, -1).when(number < 1499, -2).when(
         number < 35_000, -3
     ).otherwise(number)
-    rows = session.range(100_000).orderBy(F.expr(order)).select(
+    rows = spark.range(100_000).orderBy(F.expr(order)).select(
         F.lit("k").alias("key"), item.alias("item")
     )
     found = {row.item: row for row in heavy_hitters(rows, "key", "item", share=0.01).collect()}
     assert set(found) == {-1, -3}
-    assert 600 <= found[-1].estimate <= 1000 and 33_101 <= found[-3].estimate <= 33_501
+    assert (found[-1]["count"], found[-3]["count"]) == (1000, 33_501)
     assert found[-1].total == 100_000

@@ -4,14 +4,22 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from consort.functions.times import shifted
+from consort.operators.encounters import close_fixes
 from consort.operators.lookups import BROADCAST_BYTES_SETTING, Lookup
+from consort.operators.nearby import within_reach
 from consort.operators.pairing import PING
+from consort.operators.routes import nearest_squares
 from consort.operators.skew import SLICE_ROWS_SETTING
 from consort.plans import report, tracks
+from consort.plans.edition import Edition
+from consort.plans.steps.dates import join_semi
+from consort.plans.steps.members import filter_scalar_subquery
+from consort.plans.steps.pairs import union_periods
 from tests.fleets import Fleet, utc
 from tests.sessions import plan_of, session_with
 
@@ -62,9 +70,15 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, rows, broadcast):
     assert ("BroadcastHashJoin" in plan_of(joined)) is broadcast
 
 
+def test_a_lookup_counts_the_bytes_of_its_texts(spark):
+    session = session_with(spark, {BROADCAST_BYTES_SETTING: "100"})
+    sized = [Lookup(session.range(1).select(F.lit("é" * size).alias("text"))) for size in (42, 43)]
+    assert [lookup.is_small for lookup in sized] == [True, False]
+
+
 def test_a_lookup_of_unknown_width_is_refused(spark):
     with pytest.raises(TypeError, match="fixed width"):
-        Lookup(spark.range(1).select(F.lit("text")))
+        Lookup(spark.range(1).select(F.array("id")))
 
 
 def test_a_flooding_sim_is_salted_where_the_members_cannot_be_broadcast(spark):
@@ -94,3 +108,59 @@ def test_the_band_join_can_split_a_flooded_time_bin(spark):
     pairs = report.pair_metrics(session, flooded_sources(session, 200_001))
     sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 200_000 and max(sizes) < 50_000
+
+
+def test_with_busy_keys_the_report_still_prunes_its_scans_and_forms_no_pairs(spark, small_tables):
+    session = session_with(spark, {SLICE_ROWS_SETTING: "20"})
+    plan = plan_of(report.pair_report(session, small_tables))
+    pruned = re.findall(r"PushedFilters.*LessThan\(gpsrecord_timestamp", plan)
+    assert count_of("Scan parquet", plan) == len(pruned) <= 4
+    assert not re.search("SortMergeJoin|ShuffledHashJoin|SinglePartition", plan)
+
+
+@pytest.mark.parametrize(
+    "query, bounds",
+    [
+        (join_semi, ["gpsrecord_timestamp,2023-08-01"]),
+        (filter_scalar_subquery, ["view_month,2024-01-01"]),
+        (union_periods, [f"gpsrecord_timestamp,2023-08-{day}" for day in ("01", "11", "21")]),
+    ],
+)
+def test_steps_push_their_time_ranges_to_the_scan(spark, small_tables, query, bounds):
+    pushed = "".join(re.findall("PushedFilters.*", plan_of(query(spark, small_tables))))
+    assert all(f"GreaterThanOrEqual({bound}" in pushed for bound in bounds)
+
+
+def test_new_pings_fetch_only_the_history_near_them(spark, tmp_path):
+    fleet = Fleet().subscribe(1).subscribe(2).ping(2, "2024-01-05 12:00")
+    for time in ("04 12:00", "05 09:00", "05 11:00", "05 13:00", "05 15:00"):
+        fleet.ping(1, f"2024-01-{time}")
+    tagged = Edition(spark, fleet.write(tmp_path)).tagged
+    nearby = within_reach(tagged, tagged.where("accessid = 2"), band_minutes=60)
+    assert nearby.count() == 3
+    assert re.search(r"PushedFilters.*Equal\(gpsrecord_timestamp,2024-01-05", plan_of(nearby))
+
+
+def test_a_full_harbour_is_spread_without_adaptive_execution(spark):
+    session = session_with(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    time = shifted(F.lit(utc("2024-01-05")), F.col("id"))
+    harbour = session.range(1200).select(F.col("id") % 400, time, F.lit(1.0), F.lit(1.0))
+    matches = close_fixes(harbour.toDF(*PING), miles=0.5, minutes=60)
+    sizes = [row["count"] for row in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1200 * 1197 // 2 and max(sizes) < sum(sizes) / 5
+    assert re.search(r"hashpartitioning\(cell#\w+, salt#", plan_of(matches))
+
+
+@pytest.mark.parametrize("shape", ["moored apart", "moored together", "under way"])
+def test_the_search_for_nearest_points_grows_about_linearly(shape):
+    def tried(size):
+        points, targets = np.random.default_rng(size).normal(0, 1e-5, (2, size, 3)) * [1, 1, 0]
+        course = np.linspace(0, 0.1, size)[:, None] * [1, 0.7, 0.2] * (shape == "under way")
+        points, targets = points + course, targets + course + 0.3 * (shape == "moored apart")
+        squares, count = nearest_squares(points, targets)
+        assert squares[:99] == pytest.approx(
+            np.square(points[:99, None] - targets).sum(axis=2).min(axis=1), rel=1e-12, abs=0
+        )
+        return count
+
+    assert tried(16_000) < min(8 * tried(4_000), 100 * 16_000)

@@ -1,17 +1,26 @@
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from datetime import UTC, date, datetime
 
 import pytest
 
 from consort.operators.periods import calendar
-from consort.settings import ReportSettings, month_range
+from consort.plans.edition import Edition
+from consort.settings import RUN_DATE_VARIABLE, ReportSettings, month_range
 from tests.fleets import records
 
 
-def test_run_date_is_today_by_default():
+def test_run_date_is_today_unless_the_environment_names_a_day():
+    assert Edition(None, {}).settings.run_date == date(2024, 2, 9)
+
+    code = "from consort.plans.edition import Edition; print(Edition(None, {}).settings.run_date)"
+    unset = os.environ | {RUN_DATE_VARIABLE: "", "PYTHONPATH": os.pathsep.join(sys.path)}
     before = datetime.now(UTC).date()
-    assert before <= ReportSettings().run_date <= datetime.now(UTC).date()
+    printed = subprocess.check_output([sys.executable, "-c", code], env=unset, text=True)
+    assert before <= date.fromisoformat(printed.strip()) <= datetime.now(UTC).date()
 
 
 @pytest.mark.parametrize("day", [1, 9, 29])

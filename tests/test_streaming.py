@@ -12,7 +12,6 @@ import pytest
 from consort.operators.skew import SLICE_ROWS_SETTING
 from consort.plans.edition import Edition
 from consort.session import tuned
-from consort.settings import PINNED_EDITION
 from consort.streaming.activity import FeedHealth, SimSessions
 from consort.streaming.alerts import SeparationAlerts
 from consort.streaming.job import read_ping_stream
@@ -52,7 +51,7 @@ def session(spark):
 
 @pytest.fixture(scope="module")
 def edition(session):
-    return Edition(session, Fleet().subscribe(1).subscribe(2).sources(session), PINNED_EDITION)
+    return Edition(session, Fleet().subscribe(1).subscribe(2).sources(session))
 
 
 @pytest.fixture
@@ -103,31 +102,36 @@ def test_pings_pair_across_loads_until_they_are_too_late(edition, feed, tmp_path
     assert hours(job.set_aside(), "gpsrecord_timestamp") == [(1.5,), (51,)]
 
 
-def test_the_pairing_state_forgets_pings_that_can_no_longer_pair(edition, feed, tmp_path):
-    job = Pairs(edition, str(tmp_path))
-    job.catch_up(feed.load(30, *[(sim, hour) for sim in (1, 2) for hour in range(30)]))
-    queries = job.start(feed.load(200, (1, 200), (2, 200)), availableNow=True)
+@pytest.mark.parametrize("kind", [Pairs, MemberPings])
+def test_jobs_that_remember_pings_keep_no_state(edition, feed, tmp_path, kind):
+    queries = kind(edition, str(tmp_path)).start(feed.load(1, (1, 0), (2, 0)), availableNow=True)
     for query in queries:
         query.awaitTermination()
-    assert all(state.numRowsTotal <= 3 for state in queries[0].lastProgress.stateOperators)
+        assert query.lastProgress.numInputRows and not query.lastProgress.stateOperators
 
 
-def test_a_flooding_sim_is_spread_and_keeps_its_lanes_across_a_restart(spark, tmp_path):
-    session = session_with(spark, {SLICE_ROWS_SETTING: "10", "spark.sql.shuffle.partitions": "4"})
+def test_a_sim_that_starts_to_flood_is_spread_and_members_outlast_a_restart(spark, tmp_path):
+    settings = {SLICE_ROWS_SETTING: "10", "spark.sql.adaptive.enabled": "false"}
+    session = session_with(spark, settings | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     feed, fleet = Feed(session, tmp_path / "landing"), Fleet().subscribe(1).subscribe(2)
-    for second in range(400):
-        fleet.ping(1, START - timedelta(seconds=second))
-    job = Pairs(Edition(session, fleet.sources(session), PINNED_EDITION), str(tmp_path))
-    job.catch_up(feed.load(1, *[(1, step / 1000) for step in range(400)]))
+    Pairs(Edition(session, fleet.sources(session)), str(tmp_path)).catch_up(feed.load(1, (2, 0.5)))
 
-    job = Pairs(Edition(session, Fleet().sources(session), PINNED_EDITION), str(tmp_path))
-    job.catch_up(feed.load(2, (2, 0.5)))
+    job = Pairs(Edition(session, Fleet().sources(session)), str(tmp_path))
+    job.catch_up(feed.load(2, *[(1, step / 1000) for step in range(400)]))
     per_task = [
         row["count"] for row in job.result().groupBy("_metadata.file_name").count().collect()
     ]
     assert sum(per_task) == 400 and max(per_task) < 200
 
 
+def test_a_live_run_alerts_in_the_running_month(edition, feed, tmp_path):
+    eighth_of_february = 38 * 24
+    job = SeparationAlerts(edition, str(tmp_path), live=True)
+    apart = (1, eighth_of_february, 10.0), (2, eighth_of_february, 20.0)
+    job.catch_up(feed.load(eighth_of_february + 1, *apart))
+    assert hours(job.finish(), "alert_time") == [(eighth_of_february,)]
+
+
 def test_alerts_follow_time_order_and_are_written_once(edition, feed, tmp_path):
     def moment(hour, longitude):
         return (1, hour, 10.0), (2, hour, longitude)
