@@ -26,7 +26,7 @@ _KEYS_PER_WORD = 4
 _BIT_OFFSETS = (0, 6, 12)
 
 # Lists what some texts use, in any number of parts: the kind of the keys (counted from 0), the text
-# that uses each, and the keys.
+# that uses each, in ascending order, and the keys.
 Uses = Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray]]]
 
 
@@ -70,9 +70,10 @@ def sum_per_text(docs: DataFrame, table: DataFrame, uses: Uses, kinds: int) -> D
         return _sum_by_join(docs, table, uses, kinds)
 
     fields = ", ".join(f"uses_{n} long, hits_{n} long, sum_{n} double" for n in range(kinds))
+    part_of_key = F.shiftright(F.shiftrightunsigned("key", 32) * passes, 32)
     parts = []
     for part in range(passes):
-        entries = table.where(F.pmod("key", F.lit(passes)) == part).toArrow()
+        entries = table.where(part_of_key == part).toArrow()
         shared = docs.sparkSession.sparkContext.broadcast(_with_directory(entries))
         sums = computed("text", partial(_sum_in_task, shared, uses, kinds), fields)
         summed = docs.select(digest(F.col("text")).alias("key"), sums.alias("sums"))
@@ -98,16 +99,20 @@ def _sum_in_task(shared: Broadcast, uses: Uses, kinds: int, texts: pa.Array) ->
     asked, hits = np.zeros((2, kinds, len(texts)), np.int64)
     sums = np.zeros((kinds, len(texts)))
     for kind, owners, used in uses(texts):
+        asked[kind] += np.diff(np.searchsorted(owners, np.arange(len(texts) + 1)))
+        # A part is a range of keys, so two comparisons rule out those of the other parts.
         wanted = used.view(np.uint64)
+        in_part = np.flatnonzero((wanted >= keys[0]) & (wanted <= keys[-2:][0]))
+        wanted = wanted[in_part]
         places = starts[(wanted >> shift).view(np.int64)].astype(np.intp)
         behind = np.flatnonzero(keys[places] < wanted)
         while behind.size:
             places[behind] += 1
             behind = behind[keys[places[behind]] < wanted[behind]]
         found = np.flatnonzero(keys[places] == wanted)
-        asked[kind] += np.bincount(owners, minlength=len(texts))
-        hits[kind] += np.bincount(owners[found], minlength=len(texts))
-        sums[kind] += np.bincount(owners[found], values[places[found]], len(texts))
+        users = owners[in_part[found]]
+        hits[kind] += np.bincount(users, minlength=len(texts))
+        sums[kind] += np.bincount(users, values[places[found]], len(texts))
     named = {"uses": asked, "hits": hits, "sum": sums}
     return {f"{name}_{kind}": named[name][kind] for kind in range(kinds) for name in named}
 

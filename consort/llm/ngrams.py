@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from consort.llm.batches import chunks
 from consort.llm.key_tables import key_filter
@@ -24,7 +25,7 @@ NO_KEY = 0
 
 # Counts are combined within so much text before they are shuffled.
 _BLOCK_BYTES = 8 << 20
-_PACKED = "shard long, contexts binary, suffixes binary, counts binary"
+_PACKED = "shard int, contexts binary, suffixes binary, counts binary"
 
 
 def joined_key(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -89,7 +90,8 @@ def count_grams(
             at = np.flatnonzero(passes & np.roll(passes, 1) & tokens.ends_gram(length))
             yield _packed_counts(suffixes[at - 1], suffixes[at], shards)
 
-    return _merged_counts(texts.mapInArrow(pack, _PACKED), min_count)
+    packed = texts.mapInArrow(pack, _PACKED).repartitionById(shards, F.col("shard"))
+    return _merged_counts(packed, min_count)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,9 +101,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shards(rows: DataFrame, text_bytes: int) -> int:
-    """Enough parts for each to fit a task, and for the shuffle partitions to fill evenly."""
+    """Enough parts for each to fit a task, and for all cores to work unless the text is tiny."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(math.ceil(text_bytes / _BLOCK_BYTES), min(4 * partitions, text_bytes >> 16), 1)
+    return max(math.ceil(text_bytes / _BLOCK_BYTES), min(partitions, text_bytes >> 18), 1)
 
 
 def _packed_counts(contexts: np.ndarray, suffixes: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -120,7 +122,7 @@ def _packed_counts(contexts: np.ndarray, suffixes: np.ndarray, shards: int) -> p
 
     return pa.record_batch(
         {
-            "shard": numbers.astype(np.int64),
+            "shard": numbers.astype(np.int32),
             "contexts": cells(contexts[example]),
             "suffixes": cells(suffixes[example]),
             "counts": cells(np.bincount(ids).astype(np.int32)),
