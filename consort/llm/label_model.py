@@ -1,9 +1,9 @@
 """Learning from labelers' votes without true labels (Dawid and Skene, 1979).
 
-Expectation-maximisation estimates how often each labeler is right when it votes. The posteriors
-then serve as soft labels for a logistic classifier. Both work on the counts of the distinct
-patterns of votes, a table whose size does not depend on the corpus. A vote is 1, -1 or, to
-abstain, 0.
+Expectation-maximisation estimates how often each labeler is right when it votes. Its verdicts,
+weighted by their confidence, then train a logistic classifier that also sees traits which no
+labeler uses. Both work on the counts of the distinct patterns of votes, a table whose size does
+not depend on the corpus. A vote is 1, -1 or, to abstain, 0.
 """
 
 from __future__ import annotations
@@ -84,5 +84,6 @@ def fit_span_classifier(
     """
     features = np.column_stack([np.ones(counts.size), votes, ~votes.any(axis=1), shapes])
     prior = np.concatenate([[0], model.weights()[1:], [_SILENCE_ODDS], np.zeros(shapes.shape[1])])
-    targets = np.where(is_certain, 1.0, sigmoid(features @ prior))
-    return fit_logistic(features, targets, counts, prior, 1 + _PRIOR_SHARE * counts.sum())
+    truth = np.where(is_certain, 1.0, sigmoid(features @ prior))
+    confidence = counts * np.abs(2 * truth - 1)
+    return fit_logistic(features, truth > 0.5, confidence, prior, 1 + _PRIOR_SHARE * counts.sum())
