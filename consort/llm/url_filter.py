@@ -71,9 +71,8 @@ def mine_block_rules(
         labelled: ``url``, and the boolean ``blocked``.
         min_support: The least share of the blocked URLs that a rule must cover.
         min_confidence: The least (blocked + 1) / (covered + 2), which discounts small counts.
-        basket_tokens: A blocked URL proposes combinations of only so many of its tokens, those
-            that predict blocking best, since n tokens have 2 ** n combinations. Counting and
-            matching use all tokens.
+        basket_tokens: A URL with more tokens is mined as several overlapping baskets, since n
+            tokens have 2 ** n combinations. It does not affect the result.
 
     Returns:
         Per rule that contains no other: its sorted ``tokens``, the rarest of them as ``anchor``,
@@ -81,6 +80,8 @@ def mine_block_rules(
     """
     if not (0 < min_support <= 1 and 0 < min_confidence < 1):
         raise ValueError("min_support must be in (0, 1], and min_confidence in (0, 1)")
+    if not 1 <= max_rule_tokens <= basket_tokens:
+        raise ValueError("max_rule_tokens must be from 1 to basket_tokens")
     votes = labelled.select("url", "blocked").dropna().groupBy("url")
     urls = votes.agg((F.avg(F.col("blocked").cast("int")) > 0.5).alias("blocked"))
     urls = staged(urls.withColumn("tokens", url_tokens("url")), "urls")
@@ -93,12 +94,18 @@ def mine_block_rules(
 
     stats = urls.select(F.explode("tokens").alias("key"), "blocked").groupBy("key").agg(*_counts())
     stats = staged(stats.where(F.col("support") >= min_count), "tokens")
-    miner = FPGrowth(itemsCol="basket", minSupport=(min_count - 0.5) / blocked)
-    itemsets = miner.fit(_baskets(urls.where("blocked"), stats, basket_tokens)).freqItemsets
+    baskets = _baskets(urls.where("blocked"), stats, min_confidence, max_rule_tokens, basket_tokens)
+    baskets = staged(baskets, "baskets")
+    least_share = (min_count - 0.5) / max(baskets.count(), min_count)
+    partitions = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    miner = FPGrowth(itemsCol="basket", minSupport=least_share, numPartitions=partitions)
+    itemsets = miner.fit(baskets).freqItemsets
     candidates = _anchored(itemsets.where(F.size("items") <= max_rule_tokens), stats)
 
     counted = _matches(urls, candidates, "url").groupBy("rule").agg(*_counts())
-    confident = counted.where(F.col("confidence") >= min_confidence)
+    # Overlapping baskets can make a combination look more frequent than it is.
+    frequent = counted.where(F.col("support") >= min_count)
+    confident = frequent.where(F.col("confidence") >= min_confidence)
     rules = staged(confident.select("rule.*", "support", "confidence"), "rules")
     shortest = _matches(rules, rules, "tokens").groupBy(*rules.columns).count().where("count = 1")
     return staged(shortest.drop("count"), "rules")
@@ -156,13 +163,32 @@ def _counts() -> list[Column]:
     return [support.alias("support"), covered.alias("covered"), confidence.alias("confidence")]
 
 
-def _baskets(urls: DataFrame, stats: DataFrame, size: int) -> DataFrame:
-    """Each URL's frequent tokens, the most confident first."""
-    tokens = urls.select("url", F.explode_outer("tokens").alias("token"))
-    rated = look_up(tokens, F.col("token"), stats, lambda row: {"rank": -row["confidence"]}, "url")
-    ranked = F.collect_list(F.when(F.isnotnull("rank"), F.struct("rank", "token")))
-    basket = F.slice(F.array_sort(ranked)["token"], 1, size)
-    return rated.groupBy("url").agg(basket.alias("basket"))
+def _baskets(
+    urls: DataFrame, stats: DataFrame, min_confidence: float, rule_tokens: int, size: int
+) -> DataFrame:
+    """Baskets of at most ``size`` tokens, such that any rule that fits a URL is in one of its own.
+
+    A rare token is in no rule, and one that is confident by itself in no longer rule. If a URL has
+    too many others, they are cut into parts, and every choice of ``rule_tokens`` parts is a basket.
+    """
+
+    def rating(token: Column) -> dict[str, Column]:
+        return {"confident": token["confidence"] >= min_confidence}
+
+    tokens = urls.select("url", F.explode("tokens").alias("token"))
+    rated = staged(look_up(tokens, F.col("token"), stats, rating, "url").dropna(), "rated")
+    alone = rated.where("confident").select(F.array("token").alias("basket"))
+    others = F.sort_array(F.collect_list("token")).alias("tokens")
+    together = rated.where("NOT confident").groupBy("url").agg(others)
+
+    fits, width, part = F.size("tokens") <= size, size // rule_tokens, F.col("part")
+    parts = F.ceil(F.size("tokens") / width).cast("int")
+    cut = together.where(~fits).withColumns({"basket": F.slice("tokens", 1, 0), "part": F.lit(-1)})
+    for missing in range(rule_tokens, 0, -1):
+        cut = cut.withColumn("part", F.explode(F.sequence(part + 1, parts - missing)))
+        chosen = F.slice("tokens", part * width + 1, width)
+        cut = cut.withColumn("basket", F.concat("basket", chosen))
+    return alone.union(together.where(fits).select("tokens")).union(cut.select("basket"))
 
 
 def _anchored(itemsets: DataFrame, stats: DataFrame) -> DataFrame:
@@ -175,7 +201,7 @@ def _anchored(itemsets: DataFrame, stats: DataFrame) -> DataFrame:
 def _matches(rows: DataFrame, rules: DataFrame, spread_by: str) -> DataFrame:
     """Each row once for every ``rule`` whose tokens are all among its own.
 
-    The minimum support and the basket size bound the number of rules, and so a token's list.
+    The minimum support and the length of a rule bound the number of rules, and so a token's list.
     """
     listed = F.collect_list(F.struct(*rules.columns)).alias("rules")
     index = staged(rules.groupBy(F.col("anchor").alias("key")).agg(listed), "index")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from itertools import combinations, product
 
+import pytest
+
 from consort.llm.queries import LISTED_URL_RULES, read_table, url_verdicts
 from consort.llm.url_filter import judge_urls, mine_block_rules
 from tests.comparison import assert_same_rows
@@ -42,6 +44,22 @@ def test_mined_rules_are_the_shortest_confident_ones_and_block_new_urls(stressed
     assert sorted(judged) == sorted([*verdicts.items()] * 8)
 
 
+@pytest.mark.parametrize("basket_tokens", [3, 10])
+def test_no_rule_is_lost_in_urls_with_more_tokens_than_a_basket(spark, basket_tokens):
+    # Only x, y and z together predict blocking, and each alone does so worse than any filler.
+    filler = "/".join("abcdefghijkl")
+    labelled = [(f"http://1/{filler}/x/y/z/{n}", True) for n in range(6)]
+    for (one, other), lead, n in product(combinations("xyz", 2), [filler, ""], range(4)):
+        labelled.append((f"http://1/{lead}/{one}/{other}/{n}", False))
+    rules = mine_block_rules(table(spark, labelled, LABELLED), basket_tokens=basket_tokens)
+    assert rules.select("tokens", "support").collect() == [(["path:x", "path:y", "path:z"], 6)]
+
+
+def test_urls_without_a_frequent_token_give_no_rules(spark):
+    labelled = [(f"http://{name}/", True) for name in "abcdefgh"]
+    assert mine_block_rules(table(spark, labelled, LABELLED)).collect() == []
+
+
 def test_listed_rules_and_odd_rows(spark):
     long_path = "/" + "a/" * 100_000
     cases = {
