@@ -33,8 +33,7 @@ def with_nearest_partner(timeline: Sequences) -> DataFrame:
         .neighbours(F.col("now"), previous=-1, next=1)
         .with_columns(here=other_at("now"), before=other_at("previous"), after=other_at("next"))
         .drop("now", "previous", "next")
-        .spread("earlier", F.col("before"))
-        .spread("later", F.col("after"), backwards=True)
+        .spread_both_ways(("earlier", F.col("before")), ("later", F.col("after")))
     )
     later_wins = micros_between(TIME, f"later.{TIME}") < micros_between(f"earlier.{TIME}", TIME)
     partner = F.coalesce("here", F.when(later_wins, F.col("later")), "earlier", "later")

@@ -112,20 +112,8 @@ class Sequences:
         An offset of -1 is the nearest earlier row whose value is not null, 2 the second nearest
         later one, and so on. The column is null where there is no such row.
         """
-
-        def within_piece(rows: DataFrame, piece: list[str]) -> DataFrame:
-            window = self._window(piece)
-            found = {name: _non_null_at(offset).over(window) for name, offset in offsets.items()}
-            return rows.withColumns(found)
-
-        valued = self._with_busy_rows_stored().with_columns(**{_VALUE: value})
-        found = valued.per_piece(within_piece)
-        busy = found.busy
-        for later in (False, True):
-            steps = {name: abs(offset) for name, offset in offsets.items() if (offset > 0) == later}
-            if steps and busy is not None:
-                busy = valued._look_across_slices(busy, steps, later)
-        return replace(found, busy=busy).drop(_VALUE)
+        stored = self._with_busy_rows_stored()
+        return stored._with_neighbours(stored, value, offsets)
 
     def spread(self, name: str, value: Column, backwards: bool = False) -> Sequences:
         """Add ``value``, filling its nulls from earlier rows, or from later ones if backwards.
@@ -135,6 +123,16 @@ class Sequences:
         nearest = self.neighbours(value, **{name: 1 if backwards else -1})
         return nearest.with_columns(**{name: F.coalesce(value, name)})
 
+    def spread_both_ways(
+        self, forwards: tuple[str, Column], backwards: tuple[str, Column]
+    ) -> Sequences:
+        """:meth:`spread` a name and value in each direction, storing the busy rows only once."""
+        found = stored = self._with_busy_rows_stored()
+        for (name, value), offset in ((forwards, -1), (backwards, 1)):
+            found = found._with_neighbours(stored, value, {name: offset})
+            found = found.with_columns(**{name: F.coalesce(value, name)})
+        return found
+
     def running_total(self, weight: Column, running: str, total: str) -> Sequences:
         """Add the sum of a non-null whole ``weight`` up to and including each row, and overall."""
 
@@ -166,6 +164,24 @@ class Sequences:
         """A step across slices reads the busy rows repeatedly, which would compound in a chain."""
         return self if self.busy is None else replace(self, busy=checkpointed(self.busy))
 
+    def _with_neighbours(
+        self, stored: Sequences, value: Column, offsets: dict[str, int]
+    ) -> Sequences:
+        """The edges of the slices are read from ``stored``: the same rows with fewer columns."""
+
+        def within_piece(rows: DataFrame, piece: list[str]) -> DataFrame:
+            window = self._window(piece)
+            found = {name: _non_null_at(offset).over(window) for name, offset in offsets.items()}
+            return rows.withColumns(found)
+
+        found = self.with_columns(**{_VALUE: value}).per_piece(within_piece)
+        valued, busy = stored.with_columns(**{_VALUE: value}), found.busy
+        for later in (False, True):
+            steps = {name: abs(offset) for name, offset in offsets.items() if (offset > 0) == later}
+            if steps and busy is not None:
+                busy = valued._look_across_slices(busy, steps, later)
+        return replace(found, busy=busy).drop(_VALUE)
+
     def _look_across_slices(
         self, found: DataFrame, steps: dict[str, int], later: bool
     ) -> DataFrame:

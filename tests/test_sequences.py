@@ -68,6 +68,13 @@ def test_spreading_fills_nulls_in_either_direction(rows):
         assert found[key]["back"] == [nth_known(values[at:], 1) for at in range(len(values))]
 
 
+def test_spreading_both_ways_at_once_equals_doing_so_in_turn(rows):
+    sequences, value = Sequences.of(rows, ["key"], "place"), F.col("value")
+    even = F.when(value % 2 == 0, value)
+    in_turn = sequences.spread("forth", value).spread("back", even, backwards=True)
+    assert by_key(sequences.spread_both_ways(("forth", value), ("back", even))) == by_key(in_turn)
+
+
 def test_running_totals(rows):
     sequences = Sequences.of(rows, ["key"], "place")
     found = by_key(sequences.running_total(F.zeroifnull("value"), "so_far", "overall"))
