@@ -11,6 +11,7 @@ import pytest
 
 from consort.plans import dashboard, encounters, feed, pairs, partners, report, subscriptions
 from consort.plans.steps.members import sort_members
+from consort.plans.tracks import receiver_quality
 from tests.fleets import MILES_PER_DEGREE as D
 from tests.fleets import Fleet, records, utc
 
@@ -214,3 +215,21 @@ def test_text_ids_match_exactly_and_are_ordered_as_text(either):
     named = sources["positions"].selectExpr("'SIM-' || accessid AS accessid", "* EXCEPT (accessid)")
     rows = report.pair_report(either, sources | {"positions": named})
     assert rows.select("objectid_t1", "objectid_t2").collect() == [("SIM-99", "SIM-100")]
+
+
+def test_every_ping_of_a_receiver_is_accounted_for(either):
+    fleet = Fleet().ping(None, "2024-01-01").ping(3, "2024-01-01", 181.0, 91.0)
+    # SIM 1 jumps 20 degrees and back, repeats a ping, and loses its clock and then its lock.
+    for hour, east in [(0, 10.0), (1, 30.0), (2, 10.1), (2, 10.1)]:
+        fleet.ping(1, f"2024-01-01 0{hour}:00", east)
+    fleet.ping(1, "1980-01-06").ping(1, "2024-01-02", 0.0, 0.0)
+    # SIM 2 shows one position on five days, of which only the first can be trusted.
+    for day in range(1, 6):
+        fleet.ping(2, f"2024-01-0{day}")
+    counts = "accessid pings bad_time bad_coordinates repeated spike frozen sound sound_share"
+    rows = receiver_quality(either, fleet.sources(either)).select(counts.split())
+    assert sorted(rows.collect()) == [
+        (1, 6, 1, 1, 1, 1, 0, 2, 2 / 6),
+        (2, 5, 0, 0, 0, 0, 4, 1, 1 / 5),
+        (3, 1, 0, 1, 0, 0, 0, 0, 0.0),
+    ]
