@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from consort.functions.geo import miles_if_valid, point_text, position
 from consort.functions.times import MINUTE, micros_between, shifted, time_bin, whole_units
 from consort.operators.sequences import Sequences
-from consort.operators.skew import BusyKeys
+from consort.operators.skew import BusyKeys, find_bursting_keys
 from consort.sources.schemas import SIM, TIME
 
 GROUP_PERIOD = ["group_id", "month", "period"]
@@ -60,6 +60,15 @@ def bracket(members: DataFrame) -> DataFrame:
     )
 
 
+def bursting_sims(pings: DataFrame, band_minutes: int) -> BusyKeys | None:
+    """The SIMs that have more pings in one time bin of the band join than a task should get."""
+    return find_bursting_keys(pings, [SIM], time_bin(TIME, _bin_width(band_minutes)))
+
+
+def _bin_width(band_minutes: int) -> int:
+    return max(2 * band_minutes * MINUTE, 1)
+
+
 def with_lanes(matches: DataFrame, busy_sims: BusyKeys | None) -> DataFrame:
     """Salt the matches of busy SIMs, if there are any, for the band join.
 
@@ -108,8 +117,7 @@ def band_join(
     Returns:
         The keys and both pings, the higher SIM's first.
     """
-    band = band_minutes * MINUTE
-    width = max(2 * band, 1)
+    band, width = band_minutes * MINUTE, _bin_width(band_minutes)
     reached = F.sequence(*[time_bin(shifted(TIME, end), width) for end in (-band, band)])
     ping = [column for column in PING if column in entries.columns]
     meeting = ["match"]

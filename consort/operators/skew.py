@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_ROWS_SETTING = "spark.consort.sliceRows"
@@ -60,9 +60,7 @@ def find_busy_keys(
     Args:
         probe: A cheaper way to draw some of the rows than computing them all.
     """
-    limit = slice_rows(rows.sparkSession)
-    per_slice = min(_DRAWS_PER_SLICE, limit)
-    share = per_slice / limit
+    per_slice, share = _draw_size(rows.sparkSession)
     key = F.xxhash64(*keys)
     drawn = probe(share) if probe else draw(rows, share)
     drawn = drawn.select(key.alias("key"), F.col(order).cast("double").alias("place")).persist()
@@ -81,6 +79,28 @@ def find_busy_keys(
         drawn.unpersist()
 
 
+def find_bursting_keys(rows: DataFrame, keys: Sequence[str], span: Column) -> BusyKeys | None:
+    """The keys that are busy within one value of ``span``, such as a time bin, without cuts.
+
+    A join that has the span among its keys spreads a steady flood by itself, so a key gets only
+    the salts that its fullest span needs.
+    """
+    per_slice, share = _draw_size(rows.sparkSession)
+    key = F.xxhash64(*keys)
+    spans = draw(rows, share).groupBy(key.alias("key"), span).count()
+    sizes = spans.where(F.col("count") > per_slice).groupBy("key").agg(F.max("count").alias("most"))
+    slices = sizes.orderBy(F.desc("most")).select("key", F.col("most") / per_slice)
+    busy = dict(slices.take(_MAX_BUSY_KEYS))
+    return BusyKeys(key.isin(sorted(busy)), _salts(key, busy), []) if busy else None
+
+
+def _draw_size(spark: SparkSession) -> tuple[int, float]:
+    """How many drawn rows stand for a full slice, and which share of all rows that takes."""
+    limit = slice_rows(spark)
+    per_slice = min(_DRAWS_PER_SLICE, limit)
+    return per_slice, per_slice / limit
+
+
 def _salts(key: Column, slices: dict[int, float]) -> Column:
     """Each key's number of slices as a power of two, so that a few set lookups find it."""
     tiers = defaultdict(list)

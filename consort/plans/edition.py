@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from consort.functions.geo import is_valid, position
 from consort.operators import membership
@@ -17,16 +17,18 @@ from consort.operators.pairing import (
     PING,
     band_join,
     bracket,
+    bursting_sims,
     with_gap_and_miles,
     with_lanes,
 )
 from consort.operators.periods import PERIOD, label_periods
 from consort.operators.representative import representative_pairs
 from consort.operators.sequences import Sequences
-from consort.operators.skew import BusyKeys, draw, find_busy_keys
+from consort.operators.skew import BusyKeys, Probe, draw
 from consort.settings import ReportSettings
 from consort.sources.readers import Sources, read_loaded_positions, read_source
 from consort.sources.schemas import SIM, SIM_NAME, TIME
+from consort.sources.scratch import staged
 
 
 @dataclass(eq=False)
@@ -130,12 +132,12 @@ class Edition:
     @cached_property
     def tagged(self) -> DataFrame:
         """Those pings once for each group that their SIM is a member of."""
-        return self.tag(self.positions).select("group_id", *PING, *PERIOD)
+        return self.tag(self.positions, self._stored_draw).select("group_id", *PING, *PERIOD)
 
     @cached_property
     def tagged_with_loads(self) -> DataFrame:
         """The same with the time of each ping's load."""
-        return self.tag(self.loaded_positions)
+        return self.tag(self.loaded_positions, self._stored_draw)
 
     @cached_property
     def report(self) -> DataFrame:
@@ -161,14 +163,26 @@ class Edition:
         """Any members entered into matches, with lanes for the SIMs that flood the feed."""
         return with_lanes(bracket(members), self._busy_sims)
 
-    def tag(self, positions: DataFrame) -> DataFrame:
+    def tag(self, positions: DataFrame, probe: Probe | None = None) -> DataFrame:
         """Narrow any pings to this edition, adding group, month and period."""
-        return self.members.join_to(label_periods(positions, self.settings))
+        return self.members.join_to(label_periods(positions, self.settings), probe=probe)
 
     def choose_pairs(self, tagged: DataFrame, keys: Sequence[str] = GROUP_PERIOD) -> DataFrame:
         """The representative pairs of any tagged pings."""
         return representative_pairs(tagged, keys, self.settings.band_minutes)
 
+    def report_of(self, periods: Column) -> DataFrame:
+        """The report of the whole periods that a condition on the time selects.
+
+        All such parts of one edition share one draw of the pings.
+        """
+
+        def probe(share: float) -> DataFrame:
+            return self.members.join_to(self._stored_draw(share).where(periods))
+
+        band = self.settings.band_minutes
+        return representative_pairs(self.tagged.where(periods), GROUP_PERIOD, band, probe)
+
     def distinct_pairs(self, pings: DataFrame, matches: Lookup) -> DataFrame:
         """The distinct pairs of any labelled pings, with gap and distance."""
         entries, band = matches.join_to(pings, probe=self._draw_pings), self.settings.band_minutes
@@ -176,12 +190,18 @@ class Edition:
 
     @cached_property
     def _busy_sims(self) -> BusyKeys | None:
-        return find_busy_keys(self.pings, [SIM], TIME)
+        return bursting_sims(self.pings, self.settings.band_minutes)
 
     def _draw_pings(self, share: float) -> DataFrame:
         """A random share of the stored pings, which tells which SIMs flood the feed."""
         return draw(self.pings, share)
 
+    @cached_property
+    def _stored_draw(self) -> Probe:
+        """That share written once, for the plans that would otherwise scan for it repeatedly."""
+        return cache(lambda share: staged(self._draw_pings(share).select(SIM, TIME, *PERIOD)))
+
     def _draw_tagged(self, share: float) -> DataFrame:
         # Drawing before the join means that looking for busy keys never shuffles all pings.
-        return self.members.join_to(self._draw_pings(share))
+        probe = self._draw_pings if self.members.is_small else self._stored_draw
+        return self.members.join_to(probe(share))

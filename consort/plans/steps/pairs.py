@@ -105,5 +105,4 @@ def union_periods(
     for ahead in range((settings.run_month - settings.first_month).days):
         day = settings.first_month + timedelta(days=ahead)
         days[bisect_left(settings.period_cuts, day.day)].append(day)
-    parts = [edition.tagged.where(on_days(TIME, own)) for own in days.values()]
-    return reduce(DataFrame.union, map(edition.choose_pairs, parts))
+    return reduce(DataFrame.union, [edition.report_of(on_days(TIME, own)) for own in days.values()])

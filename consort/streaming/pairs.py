@@ -14,7 +14,6 @@ from consort.operators.loads import is_on_time
 from consort.operators.lookups import Lookup
 from consort.operators.nearby import within_reach
 from consort.operators.periods import in_report_months, period_labels
-from consort.operators.skew import find_busy_keys
 from consort.plans.edition import Edition
 from consort.settings import ReportSettings
 from consort.sources.readers import Sources
@@ -52,7 +51,7 @@ class PairingJob(StreamJob):
         history = self._pings.with_batches().withColumn("is_new", F.col("batch") == batch)
         nearby = checkpointed(within_reach(history, new, settings.band_minutes))
         matches = self._matches
-        if busy := find_busy_keys(nearby, [SIM], TIME):
+        if busy := pairing.bursting_sims(nearby, settings.band_minutes):
             matches = Lookup(pairing.with_lanes(matches.rows, busy))
         entries = matches.join_to(nearby, ["group_id", SIM])
         band = settings.band_minutes

@@ -8,14 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from consort.functions.times import shifted
+from consort.functions.times import MINUTE, shifted
+from consort.operators import skew
 from consort.operators.encounters import close_fixes
 from consort.operators.lookups import BROADCAST_BYTES_SETTING, Lookup
 from consort.operators.nearby import within_reach
-from consort.operators.pairing import PING
+from consort.operators.pairing import PING, bursting_sims
 from consort.operators.routes import nearest_squares
 from consort.operators.skew import SLICE_ROWS_SETTING
-from consort.plans import report, tracks
+from consort.plans import edition, report, tracks
 from consort.plans.edition import Edition
 from consort.plans.steps.dates import join_semi
 from consort.plans.steps.members import filter_scalar_subquery
@@ -97,6 +98,31 @@ def test_a_burst_is_paired_in_many_lanes_without_adaptive_execution(spark):
     assert sum(sizes) == 80_000 and max(sizes) < 20_000
 
 
+def test_a_sim_gets_lanes_by_its_fullest_time_bin(spark):
+    session = session_with(spark, {SLICE_ROWS_SETTING: "200"})
+    every_minute = shifted(F.lit(utc("2024-01-10")), F.col("id") * MINUTE)
+    steady = session.range(20_000).select(F.lit(1), every_minute, F.lit(1.0), F.lit(1.0))
+    assert bursting_sims(steady.toDF(*PING), band_minutes=60) is None
+
+    pings = flood(session, 701).union(steady)
+    lanes = pings.select("accessid", bursting_sims(pings, band_minutes=60).salts).distinct()
+    assert sorted(lanes.collect()) == [(1, 4), (2, 1)]
+
+
+@pytest.mark.parametrize("query", [report.pair_report, union_periods])
+def test_the_pings_are_scanned_once_for_busy_keys(spark, small_tables, monkeypatch, query):
+    draw, scans = skew.draw, []
+
+    def counted_draw(rows, share):
+        scans.append(any("/positions.parquet" in path for path in rows.inputFiles()))
+        return draw(rows, share)
+
+    for module in (skew, edition):
+        monkeypatch.setattr(module, "draw", counted_draw)
+    query(session_with(spark, NO_BROADCASTS), small_tables)
+    assert sum(scans) == 1
+
+
 def test_the_band_join_can_split_a_flooded_time_bin(spark):
     small_partitions = {
         SLICE_ROWS_SETTING: "10000",
