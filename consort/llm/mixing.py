@@ -23,6 +23,9 @@ _DEVIATIONS = 9
 # A document's copies are made in blocks of this many, which different tasks can take.
 _BLOCK_COPIES = 32
 
+# Adaptive execution cannot split the ranges of the shuffle, so their number follows the mix's size.
+PARTITION_CHARS = 128 << 20
+
 
 def source_rates(
     docs: DataFrame,
@@ -66,6 +69,7 @@ def mix_sources(
     temperature: float = 2.0,
     epochs: float = 1.0,
     seed: int = 0,
+    partition_chars: int = PARTITION_CHARS,
 ) -> DataFrame:
     """Repeat or leave out documents so that sources reach their shares, and shuffle the result.
 
@@ -73,6 +77,9 @@ def mix_sources(
     source like any other. A null or empty text adds no size but is drawn at its source's rate.
     Rows with the same id and source get the same count; without an id the text seeds the draw.
 
+    Args:
+        partition_chars: About the most text in one partition. It affects neither rows nor order.
+
     Returns:
         One row per copy in the order of ``shuffle_key``, across partitions too. ``target_weight``,
         ``rate``, ``n_copies``, ``copy`` (from 0) and ``shuffle_key`` replace columns of those
@@ -93,7 +100,9 @@ def mix_sources(
     starts = F.when(last >= 0, F.sequence(F.lit(0).cast("long"), last, F.lit(_BLOCK_COPIES)))
     blocks = drawn.withColumn(block, F.explode(starts))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if not rates.where(F.col("rate") > _BLOCK_COPIES).isEmpty():
+    chars, top_rate = rates.agg(F.sum(F.col("chars") * F.col("rate")), F.max("rate")).first()
+    partitions = max(partitions, math.ceil((chars or 0) / partition_chars))
+    if (top_rate or 0) > _BLOCK_COPIES:
         blocks = blocks.repartition(partitions, F.xxhash64(*identity, block))
 
     numbers = F.sequence(F.col(block), F.least(F.col(block) + _BLOCK_COPIES - 1, last))

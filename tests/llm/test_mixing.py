@@ -62,3 +62,11 @@ def test_odd_rows(spark):
     assert mix_sources(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
         mix_sources(documents(spark, []), {"a": -1})
+
+
+def test_a_larger_mix_gets_more_partitions_and_the_same_order(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "'web' AS source", "'ten chars.' AS text")
+    divided = mix_sources(docs, partition_chars=1000)
+    sizes = divided.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()
+    assert len(sizes) == 20 and max(row["count"] for row in sizes) < 150
+    assert divided.collect() == mix_sources(docs).collect()
