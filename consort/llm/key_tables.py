@@ -4,23 +4,30 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from consort.llm.batches import chunks, computed
 from consort.llm.columns import digest, text_or_empty
-from consort.llm.joins import broadcast_limit, look_up
+from consort.llm.joins import broadcast_limit
+from consort.llm.packing import packed, unpacked
 from consort.sources.scratch import staged
 
-# A table that needs more broadcasts than this, each with a pass over the texts, is joined instead.
+# A table that needs more broadcasts than this, each with a pass over the texts, is exchanged.
 _MAX_PASSES = 8
+
+# About so much text makes a block, and at most about so much of a table a shard.
+_PART_BYTES = 32 << 20
 _BYTES_PER_ENTRY = 20
 
+# Questions and answers outweigh their texts, so only one wave of them is on disk at a time.
+_WAVES = 3
+
 # A Bloom filter's 64-bit word serves about so many keys, and each sets the bits at these offsets.
 _KEYS_PER_WORD = 4
 _BIT_OFFSETS = (0, 6, 12)
@@ -28,9 +35,10 @@ _BIT_OFFSETS = (0, 6, 12)
 # Lists what some texts use, in any number of parts: the kind of the keys (counted from 0), the text
 # that uses each, in ascending order, and the keys.
 Uses = Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray]]]
+KeyTest = Callable[[np.ndarray], np.ndarray]
 
 
-def key_filter(table: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+def key_filter(table: DataFrame) -> KeyTest:
     """A test for use in tasks that passes every ``key`` of a stored table, and few others.
 
     It is a Bloom filter within the broadcast limit. A table too large for that only makes it pass
@@ -52,96 +60,153 @@ def key_filter(table: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return passes
 
 
-def sum_per_text(docs: DataFrame, table: DataFrame, uses: Uses, kinds: int) -> DataFrame:
+def sum_per_text(
+    docs: DataFrame, table: DataFrame, uses: Uses, kinds: int, spread_by: str
+) -> DataFrame:
     """For each text: how many keys it uses, how many the table has, and the sum of their values.
 
-    A table of a few times the broadcast limit is sent to the texts in parts. With a larger one,
-    each distinct text's keys that pass the table's filter are joined with it, common keys salted.
+    A table of a few times the broadcast limit is sent to the texts in parts, which shuffles no
+    text. Of a larger one, each block of texts gets just the entries that it uses.
 
     Args:
         table: A stored table of distinct longs in ``key`` and doubles in ``value``.
+        spread_by: A column that differs among the copies of a text, such as their id.
 
     Returns:
         The digest of a text as ``key``, with ``uses_<kind>``, ``hits_<kind>`` and ``sum_<kind>``.
     """
-    size, limit = table.count() * _BYTES_PER_ENTRY, broadcast_limit(docs.sparkSession)
-    passes = max(math.ceil(size / max(limit, 1)), 1)
-    if passes > _MAX_PASSES:
-        return _sum_by_join(docs, table, uses, kinds)
-
+    spark, key = docs.sparkSession, digest(F.col("text")).alias("key")
     fields = ", ".join(f"uses_{n} long, hits_{n} long, sum_{n} double" for n in range(kinds))
+    table_bytes = table.count() * _BYTES_PER_ENTRY
+    passes = max(math.ceil(table_bytes / max(broadcast_limit(spark), 1)), 1)
+    if passes <= _MAX_PASSES:
+        return _sum_by_broadcast(docs, table, uses, kinds, fields, passes)
+
+    text_bytes = docs.agg(F.sum(F.octet_length(text_or_empty("text")) + 16)).first()[0] or 0
+    parts = math.ceil(max(text_bytes / _WAVES, table_bytes) / _PART_BYTES)
+    parts, may_hit = max(parts, spark.sparkContext.defaultParallelism), key_filter(table)
+
+    def add_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        own = _Entries(unpacked(answers["keys"], np.int64), unpacked(answers["values"], np.float64))
+        summed = pa.concat_tables(pa.table(_sums(own, uses, kinds, run)) for run in _runs(rows))
+        return summed.add_column(0, "key", rows["key"])
+
+    lot, waves = F.xxhash64(spread_by, "text"), []
+    block = _part_of(F.shiftright(lot, 32), parts).alias("block")
+    for wave in range(_WAVES):
+        texts = docs.where(_part_of(lot, _WAVES) == wave)
+        texts = texts.select(block, key, text_or_empty("text").alias("text"))
+        blocks = _grouped(texts, "block", parts)
+        answered = blocks.cogroup(_entries_per_block(blocks, table, uses, may_hit, parts))
+        waves.append(staged(answered.applyInArrow(add_up, f"key binary, {fields}"), "sums"))
+    return reduce(DataFrame.union, waves).distinct()
+
+
+def _sum_by_broadcast(
+    docs: DataFrame, table: DataFrame, uses: Uses, kinds: int, fields: str, passes: int
+) -> DataFrame:
     part_of_key = F.shiftright(F.shiftrightunsigned("key", 32) * passes, 32)
-    parts = []
-    for part in range(passes):
-        entries = table.where(part_of_key == part).toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast(_with_directory(entries))
-        sums = computed("text", partial(_sum_in_task, shared, uses, kinds), fields)
+
+    def one_pass(part: int) -> DataFrame:
+        entries = _Entries.of(table.where(part_of_key == part).toArrow())
+        shared = docs.sparkSession.sparkContext.broadcast(entries)
+        sums = computed("text", lambda texts: _sums(shared.value, uses, kinds, texts), fields)
         summed = docs.select(digest(F.col("text")).alias("key"), sums.alias("sums"))
-        parts.append(staged(summed.select("key", F.lit(part).alias("part"), "sums.*"), "sums"))
+        stored = staged(summed.select("key", F.lit(part).alias("part"), "sums.*"), "sums")
         shared.destroy()
-    once = reduce(DataFrame.union, parts).dropDuplicates(["key", "part"])
+        return stored
+
+    once = reduce(DataFrame.union, map(one_pass, range(passes))).dropDuplicates(["key", "part"])
     totals = {name: F.max if name.startswith("uses") else F.sum for name in once.columns[2:]}
     return once.groupBy("key").agg(*[total(name).alias(name) for name, total in totals.items()])
 
 
-def _with_directory(entries: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Sorted keys and values, where each value of the keys' top bits starts, and their shift."""
-    keys = entries["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    keys = np.append(keys[order], np.uint64(np.iinfo(np.uint64).max))
-    shift = 64 - max(order.size.bit_length() - 1, 1)
-    starts = np.searchsorted(keys, np.arange(1 << (64 - shift), dtype=np.uint64) << shift)
-    return keys, np.append(entries["value"].to_numpy()[order], 0.0), starts.astype(np.int32), shift
+def _entries_per_block(
+    blocks: GroupedData, table: DataFrame, uses: Uses, may_hit: KeyTest, parts: int
+) -> GroupedData:
+    """The packed ``keys`` and ``values`` of the entries that each block's texts use.
+
+    A block asks the table's shards for each key once, however often it uses it, so a common word
+    is no hot key. There are as many shards as blocks, so each gets about a block's questions.
+    """
+
+    def ask(block: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        used = (_distinct(keys) for run in _runs(rows) for _, _, keys in uses(run))
+        wanted = _distinct(np.concatenate([keys[may_hit(keys)] for keys in used]))
+        cells = packed("shard", wanted % parts, keys=wanted)
+        return pa.table({**cells, "block": pa.repeat(block[0], len(cells["shard"]))})
+
+    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+        wanted = unpacked(questions["keys"], np.int64)
+        sizes = pc.binary_length(questions["keys"]).to_numpy() // wanted.itemsize
+        askers = np.repeat(questions["block"].to_numpy(), sizes)
+        found, values = _Entries.of(shard).find(wanted)
+        return pa.table(packed("block", askers[found], keys=wanted[found], values=values))
+
+    asked = _grouped(blocks.applyInArrow(ask, "shard int, keys binary, block int"), "shard", parts)
+    shards = _grouped(table.withColumn("shard", _part_of(F.col("key"), parts)), "shard", parts)
+    answers = asked.cogroup(shards).applyInArrow(answer, "block int, keys binary, values binary")
+    return _grouped(answers, "block", parts)
+
+
+class _Entries:
+    """Keys in order with their values, and where each value of the keys' top bits starts."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        order = np.argsort(keys.view(np.uint64))
+        self._keys = np.append(keys.view(np.uint64)[order], np.uint64(np.iinfo(np.uint64).max))
+        self._values = values[order]
+        self._shift = 64 - max(order.size.bit_length() - 1, 1)
+        lowest = np.arange(1 << (64 - self._shift), dtype=np.uint64) << self._shift
+        self._starts = np.searchsorted(self._keys, lowest).astype(np.int32)
+
+    @classmethod
+    def of(cls, table: pa.Table) -> _Entries:
+        return cls(table["key"].to_numpy(), table["value"].to_numpy())
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in ``keys`` of those that are known, and their values."""
+        # A broadcast part is a range of keys, so two comparisons rule out those of other parts.
+        wanted = keys.view(np.uint64)
+        in_range = np.flatnonzero((wanted >= self._keys[0]) & (wanted <= self._keys[-2:][0]))
+        wanted = wanted[in_range]
+        places = self._starts[(wanted >> self._shift).view(np.int64)].astype(np.intp)
+        behind = np.flatnonzero(self._keys[places] < wanted)
+        while behind.size:
+            places[behind] += 1
+            behind = behind[self._keys[places[behind]] < wanted[behind]]
+        found = np.flatnonzero((self._keys[places] == wanted) & (places < self._values.size))
+        return in_range[found], self._values[places[found]]
 
 
-def _sum_in_task(shared: Broadcast, uses: Uses, kinds: int, texts: pa.Array) -> dict:
-    keys, values, starts, shift = shared.value
+def _sums(entries: _Entries, uses: Uses, kinds: int, texts: pa.Array) -> dict:
     asked, hits = np.zeros((2, kinds, len(texts)), np.int64)
     sums = np.zeros((kinds, len(texts)))
     for kind, owners, used in uses(texts):
         asked[kind] += np.diff(np.searchsorted(owners, np.arange(len(texts) + 1)))
-        # A part is a range of keys, so two comparisons rule out those of the other parts.
-        wanted = used.view(np.uint64)
-        in_part = np.flatnonzero((wanted >= keys[0]) & (wanted <= keys[-2:][0]))
-        wanted = wanted[in_part]
-        places = starts[(wanted >> shift).view(np.int64)].astype(np.intp)
-        behind = np.flatnonzero(keys[places] < wanted)
-        while behind.size:
-            places[behind] += 1
-            behind = behind[keys[places[behind]] < wanted[behind]]
-        found = np.flatnonzero(keys[places] == wanted)
-        users = owners[in_part[found]]
+        found, values = entries.find(used)
+        users = owners[found]
         hits[kind] += np.bincount(users, minlength=len(texts))
-        sums[kind] += np.bincount(users, values[places[found]], len(texts))
+        sums[kind] += np.bincount(users, values, len(texts))
     named = {"uses": asked, "hits": hits, "sum": sums}
     return {f"{name}_{kind}": named[name][kind] for kind in range(kinds) for name in named}
 
 
-def _sum_by_join(docs: DataFrame, table: DataFrame, uses: Uses, kinds: int) -> DataFrame:
-    may_hit = key_filter(table)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[part] for batch in batches for part in chunks(batch["text"])):
-            for kind, owners, used in uses(block["text"]):
-                # A text's first key is always sent, and carries the number of all of them.
-                carried = np.zeros(used.size, np.int64)
-                _, firsts, counts = np.unique(owners, return_index=True, return_counts=True)
-                carried[firsts] = counts
-                at = np.flatnonzero(may_hit(used) | (carried > 0))
-                columns = [block["asker"].take(owners[at]), np.full(at.size, kind), used[at]]
-                yield pa.record_batch([*columns, carried[at]], ["asker", "kind", "used", "uses"])
-
-    texts = docs.select(digest(F.col("text")).alias("asker"), text_or_empty("text").alias("text"))
-    asked = texts.distinct().mapInArrow(ask, "asker binary, kind long, used long, uses long")
-    found = look_up(asked, F.col("used"), table, lambda entry: {"value": entry["value"]}, "asker")
-    amounts = {
-        "uses": F.col("uses"),
-        "hits": F.isnotnull("value").cast("long"),
-        "sum": F.coalesce("value", F.lit(0.0)),
-    }
-    totals = [
-        F.sum(F.when(F.col("kind") == kind, amount).otherwise(0)).alias(f"{name}_{kind}")
-        for kind in range(kinds)
-        for name, amount in amounts.items()
-    ]
-    return found.groupBy(F.col("asker").alias("key")).agg(*totals)
+def _runs(rows: pa.Table) -> Iterator[pa.Array]:
+    """The texts of some rows in order, a little at a time."""
+    return (texts[part] for texts in rows["text"].chunks for part in chunks(texts))
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """Sorting finds the distinct ones among random integers faster than hashing does."""
+    keys = np.sort(keys)
+    return np.concatenate([keys[:1], keys[1:][keys[1:] != keys[:-1]]])
+
+
+def _part_of(value: Column, parts: int) -> Column:
+    return F.pmod(value, F.lit(parts)).cast("int")
+
+
+def _grouped(rows: DataFrame, part: str, parts: int) -> GroupedData:
+    """Grouped by the column ``part``, with a task for each group."""
+    return rows.repartitionById(parts, F.col(part)).groupBy(part)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from consort.llm.batches import chunks
 from consort.llm.key_tables import key_filter
+from consort.llm.packing import packed, unpacked
 from consort.llm.words import Words, ranges, scrambled
 
 # Stands where an n-gram would reach back beyond the start of its text.
@@ -90,8 +91,8 @@ def count_grams(
             at = np.flatnonzero(passes & np.roll(passes, 1) & tokens.ends_gram(length))
             yield _packed_counts(suffixes[at - 1], suffixes[at], shards)
 
-    packed = texts.mapInArrow(pack, _PACKED).repartitionById(shards, F.col("shard"))
-    return _merged_counts(packed, min_count)
+    cells = texts.mapInArrow(pack, _PACKED).repartitionById(shards, F.col("shard"))
+    return _merged_counts(cells, min_count)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,37 +112,20 @@ def _packed_counts(contexts: np.ndarray, suffixes: np.ndarray, shards: int) -> p
     ids, keys = pd.factorize(joined_key(contexts, suffixes))
     example = np.empty(keys.size, np.intp)
     example[ids] = np.arange(ids.size)
-    shard = (keys % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    numbers, starts = np.unique(shard[order], return_index=True)
-
-    def cells(values: np.ndarray) -> pa.Array:
-        offsets = (np.append(starts, keys.size) * values.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values[order])]
-        return pa.Array.from_buffers(pa.binary(), numbers.size, buffers)
-
-    return pa.record_batch(
-        {
-            "shard": numbers.astype(np.int32),
-            "contexts": cells(contexts[example]),
-            "suffixes": cells(suffixes[example]),
-            "counts": cells(np.bincount(ids).astype(np.int32)),
-        }
-    )
-
-
-def _merged_counts(packed: DataFrame, min_count: int) -> DataFrame:
-    def merge(shard: pa.Table) -> pa.Table:
-        def unpacked(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(shard[name].to_numpy()), kind)
+    halves = {"contexts": contexts[example], "suffixes": suffixes[example]}
+    counts = np.bincount(ids).astype(np.int32)
+    return pa.record_batch(packed("shard", keys % shards, **halves, counts=counts))
+
 
-        contexts, suffixes = unpacked("contexts", np.int64), unpacked("suffixes", np.int64)
+def _merged_counts(cells: DataFrame, min_count: int) -> DataFrame:
+    def merge(shard: pa.Table) -> pa.Table:
+        contexts, suffixes = (unpacked(shard[name], np.int64) for name in ("contexts", "suffixes"))
         ids, keys = pd.factorize(joined_key(contexts, suffixes))
-        counts = np.bincount(ids, unpacked("counts", np.int32)).astype(np.int64)
+        counts = np.bincount(ids, unpacked(shard["counts"], np.int32)).astype(np.int64)
         example = np.empty(keys.size, np.intp)
         example[ids] = np.arange(ids.size)
         columns = {"key": keys, "context": contexts[example], "suffix": suffixes[example]}
         return pa.table({**columns, "count": counts}).filter(counts >= min_count)
 
     schema = "key long, context long, suffix long, count long"
-    return packed.groupBy("shard").applyInArrow(merge, schema)
+    return cells.groupBy("shard").applyInArrow(merge, schema)

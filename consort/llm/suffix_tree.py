@@ -134,7 +134,8 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         those seen in training; and ``base_score`` and ``score``, the log10 probability of the text
         at the root and by the whole tree.
     """
-    sums = staged(sum_per_text(docs, tree.entries, partial(_uses, tree.depth), kinds=2), "scores")
+    uses = partial(_uses, tree.depth)
+    sums = staged(sum_per_text(docs, tree.entries, uses, kinds=2, spread_by="doc_id"), "scores")
     unknown = math.log10(_unknown_probability(tree.tokens, tree.vocabulary))
 
     def scores(found: Column) -> dict[str, Column]:
