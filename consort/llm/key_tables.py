@@ -150,15 +150,16 @@ def _entries_per_block(
 
 
 class _Entries:
-    """Keys in order with their values, and where each value of the keys' top bits starts."""
+    """Keys in order with their values, and where each of as many equal ranges of them starts."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
         order = np.argsort(keys.view(np.uint64))
         self._keys = np.append(keys.view(np.uint64)[order], np.uint64(np.iinfo(np.uint64).max))
         self._values = values[order]
-        self._shift = 64 - max(order.size.bit_length() - 1, 1)
-        lowest = np.arange(1 << (64 - self._shift), dtype=np.uint64) << self._shift
-        self._starts = np.searchsorted(self._keys, lowest).astype(np.int32)
+        self._span = int(self._keys[-2:][0] - self._keys[0])
+        self._width = np.uint64(self._span // max(order.size, 2) + 1)
+        steps = np.arange(self._span // int(self._width) + 1, dtype=np.uint64) * self._width
+        self._starts = np.searchsorted(self._keys, self._keys[0] + steps).astype(np.int32)
 
     @classmethod
     def of(cls, table: pa.Table) -> _Entries:
@@ -166,16 +167,18 @@ class _Entries:
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places in ``keys`` of those that are known, and their values."""
-        # A broadcast part is a range of keys, so two comparisons rule out those of other parts.
-        wanted = keys.view(np.uint64)
-        in_range = np.flatnonzero((wanted >= self._keys[0]) & (wanted <= self._keys[-2:][0]))
+        # A broadcast part is a range of keys, so one comparison rules out those of other parts.
+        wanted, lowest = keys.view(np.uint64), self._keys[0]
+        in_range = np.flatnonzero(wanted - lowest <= self._span)
         wanted = wanted[in_range]
-        places = self._starts[(wanted >> self._shift).view(np.int64)].astype(np.intp)
-        behind = np.flatnonzero(self._keys[places] < wanted)
+        places = self._starts[((wanted - lowest) // self._width).view(np.int64)].astype(np.intp)
+        met = self._keys[places]
+        behind = np.flatnonzero(met < wanted)
         while behind.size:
-            places[behind] += 1
-            behind = behind[self._keys[places[behind]] < wanted[behind]]
-        found = np.flatnonzero((self._keys[places] == wanted) & (places < self._values.size))
+            places[behind] = further = places[behind] + 1
+            met[behind] = following = self._keys[further]
+            behind = behind[following < wanted[behind]]
+        found = np.flatnonzero((met == wanted) & (places < self._values.size))
         return in_range[found], self._values[places[found]]
 
 

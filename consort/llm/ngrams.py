@@ -28,12 +28,37 @@ NO_KEY = 0
 _BLOCK_BYTES = 8 << 20
 _PACKED = "shard int, contexts binary, suffixes binary, counts binary"
 
+# Masks that keep the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def joined_key(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     """The keys of n-grams. A word has the context 0, and its hash as suffix."""
     return scrambled(contexts * np.int64(0x2545F4914F6CDD1D) + suffixes).view(np.int64)
 
 
+def word_hashes(words: Words) -> np.ndarray:
+    """A 64-bit hash of all the bytes of each word, taken eight at a time.
+
+    Every pass over the corpus hashes every word, and none needs the vocabulary that
+    ``Words.hashes`` builds on its way.
+    """
+    padded = np.concatenate([words.data, np.zeros(8, np.uint8)])
+    eight_from = np.ndarray(words.data.size, "<u8", padded, strides=1)
+
+    def mixed(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return scrambled(eight_from[starts] & _FIRST_BYTES.take(left, mode="clip"))
+
+    lengths = words.ends - words.starts
+    hashes = mixed(words.starts, lengths) + lengths.view(np.uint64)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    owners, offsets = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
+    pieces = mixed(words.starts[owners] + offsets, lengths[owners] - offsets)
+    np.add.at(hashes, owners, scrambled(pieces + offsets.view(np.uint64)))
+    return hashes.view(np.int64)
+
+
 class Tokens:
     """The words of some texts, A-Z lower-cased, each text followed by the boundary token.
 
@@ -45,7 +70,7 @@ class Tokens:
     def __init__(self, texts: pa.Array) -> None:
         words = Words(pc.ascii_lower(texts))
         self.counts = words.counts + 1
-        self.hashes = np.insert(words.hashes.view(np.int64), words.bounds[1:], 0)
+        self.hashes = np.insert(word_hashes(words), words.bounds[1:], 0)
         self._places = ranges(np.zeros_like(self.counts), self.counts)
 
     def grams(self, longest: int) -> Iterator[np.ndarray]:

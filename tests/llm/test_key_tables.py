@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 
 from consort.llm import key_tables
 from consort.llm.columns import digest
@@ -17,6 +19,7 @@ from consort.llm.words import Words
 from tests.sessions import plan_of
 
 VALUES = {f"w{number}": number / 8 for number in range(0, 400, 2)}
+LONGS = st.integers(-(2**63), 2**63 - 1)
 
 
 def _sums(session, texts, values):
@@ -67,6 +70,19 @@ def test_an_exchange_shuffles_the_texts_once(stressed, monkeypatch):
     assert all("ReusedExchange" in plan for plan in plans)
 
 
+@settings(deadline=None)
+@given(st.lists(LONGS, unique=True), st.lists(LONGS))
+@example([], [-1, 0])
+@example([-1], [0])
+@example([0, -1], [1, -2])
+def test_entries_find_just_their_own_keys_however_those_are_spread(known, others):
+    entries = key_tables._Entries(np.array(known, np.int64), np.arange(len(known), dtype=float))
+    asked = [*others, *known]
+    found = entries.find(np.array(asked, np.int64))
+    expected = [(at, known.index(key)) for at, key in enumerate(asked) if key in known]
+    assert list(zip(*found)) == expected
+
+
 def test_packing_keeps_every_value_in_its_order():
     cells = packed("shard", np.array([300, 0, 300, 7]), values=np.array([1.5, 2.5, 3.5, 4.5]))
     assert cells["shard"].to_pylist() == [0, 7, 300]
