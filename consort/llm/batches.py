@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +17,9 @@ from consort.llm.columns import text_or_empty, with_derived
 
 CHUNK_BYTES = 1 << 20
 
+# A task holds about so many bytes of counts before it adds them up.
+_TALLY_BYTES = 32 << 20
+
 # Takes texts without nulls and gives one value per text for each result field.
 Kernel = Callable[[pa.Array], Mapping[str, Sequence]]
 
@@ -29,6 +32,41 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
         yield slice(start, stop)
 
 
+def blocks_by(
+    batches: Iterable[pa.RecordBatch], key: str, block_bytes: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
+    """Each value of a ``key`` without nulls with its rows, in runs of about that much ``text``."""
+    for batch in batches:
+        values = batch[key].dictionary_encode()
+        numbers = values.indices.to_numpy()
+        groups = np.split(np.argsort(numbers, kind="stable"), np.cumsum(np.bincount(numbers)))
+        for value, places in zip(values.dictionary, groups):
+            rows = batch.take(places)
+            for part in chunks(rows["text"], block_bytes):
+                yield value, rows[part]
+
+
+def summed_per_task(tallies: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    """Add up the last column by all the others, over as many tables as bounded memory allows."""
+
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        *keys, count = tables[0].column_names
+        groups = pa.concat_tables(tables).group_by(keys, use_threads=False)
+        return groups.aggregate([(count, "sum")]).rename_columns([*keys, count])
+
+    held, size = [], 0
+    for tally in tallies:
+        held, size = [*held, tally], size + tally.nbytes
+        if size > _TALLY_BYTES:
+            held = [summed(held)]
+            size = held[0].nbytes
+            if size > _TALLY_BYTES // 2:
+                yield held.pop()
+                size = 0
+    if held:
+        yield summed(held)
+
+
 def computed(text: Column | str, kernel: Kernel, fields: str) -> Column:
     """A struct of the ``fields``, given as DDL, that the kernel computes. Null text is empty."""
     schema = T.StructType.fromDDL(fields)
@@ -42,6 +80,20 @@ def computed(text: Column | str, kernel: Kernel, fields: str) -> Column:
     return F.arrow_udf(compute, schema).asNondeterministic()(text_or_empty(text))
 
 
+def computed_per_task(text: Column | str, new_kernel: Callable[[], Kernel], fields: str) -> Column:
+    """Like ``computed``, for a kernel that each task sets up once, or whose results are large."""
+    schema = T.StructType.fromDDL(fields)
+    arrow_schema = to_arrow_schema(schema)
+
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kernel = new_kernel()
+        for texts in batches:
+            for part in chunks(texts):
+                yield pa.record_batch(kernel(texts[part]), arrow_schema).to_struct_array()
+
+    return F.arrow_udf(compute, schema).asNondeterministic()(text_or_empty(text))
+
+
 def with_computed(rows: DataFrame, text: Column | str, kernel: Kernel, fields: str) -> DataFrame:
     """Add the kernel's fields as columns. Only the text leaves the JVM, and nothing is shuffled."""
     names = T.StructType.fromDDL(fields).names
