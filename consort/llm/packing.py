@@ -1,23 +1,31 @@
-"""Shuffling many numbers as few rows: all that go to one place are packed into one cell."""
+"""Shuffling many values as few rows: all that go to one place are packed into one cell."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 
-def packed(name: str, places: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+def packed(name: str, places: np.ndarray, **columns: np.ndarray | pa.Array) -> dict[str, pa.Array]:
     """One row per distinct place, under ``name``, with its part of each column as bytes.
 
     Args:
         places: Where each value goes, as a number that is not negative. Order within one is kept.
+        columns: NumPy numbers, or Arrow strings without line feeds.
     """
     places = places.astype(np.min_scalar_type(places.max(initial=0)))
     order = np.argsort(places, kind="stable")
     numbers, starts = np.unique(places[order], return_index=True)
+    bounds = np.append(starts, places.size)
 
-    def cells(values: np.ndarray) -> pa.Array:
-        offsets = (np.append(starts, places.size) * values.itemsize).astype(np.int32)
+    def cells(values: np.ndarray | pa.Array) -> pa.Array:
+        if isinstance(values, pa.Array):
+            lines = pa.LargeListArray.from_arrays(bounds, values.take(order))
+            return pc.binary_join(lines, pa.scalar("\n", values.type)).cast(pa.binary())
+        offsets = (bounds * values.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values[order])]
         return pa.Array.from_buffers(pa.binary(), numbers.size, buffers)
 
@@ -28,3 +36,18 @@ def packed(name: str, places: np.ndarray, **columns: np.ndarray) -> dict[str, pa
 def unpacked(cells: pa.ChunkedArray, kind: type) -> np.ndarray:
     """The numbers of all cells, one cell after the other."""
     return np.frombuffer(b"".join(cells.to_numpy()), kind)
+
+
+def unpacked_lines(cells: pa.ChunkedArray) -> tuple[pa.Array, pa.Array]:
+    """The strings of all cells, as bytes, and the cell that each came from."""
+    lines = pc.split_pattern(cells.cast(pa.large_binary()).combine_chunks(), "\n")
+    return lines.flatten(), lines.value_parent_indices()
+
+
+def by_shard(rows: DataFrame, shard: str, shards: int) -> GroupedData:
+    """Grouped by the numbers in the column ``shard``, which are dealt evenly to the tasks.
+
+    A shard is what a task holds in memory at once. There may be many more than tasks.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(shards, partitions), F.col(shard)).groupBy(shard)

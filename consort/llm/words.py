@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 import numpy as np
@@ -18,6 +18,12 @@ def is_white_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
 
 
+def byte_class(members: Iterable[int]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that marks the bytes that are among the members."""
+    table = np.isin(np.arange(256), list(members)).tobytes()
+    return lambda data: np.frombuffer(bytearray(data).translate(table), bool)
+
+
 def utf8_bytes(strings: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an unsliced array, and the offsets that divide them into its strings."""
     _, offsets, data = strings.buffers()
@@ -36,6 +42,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.LargeStringArray:
+    """The strings between each start and end in ``data``. They may overlap."""
+    whole = data.tobytes()
+    joined = b"".join([whole[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
+    return as_strings(np.frombuffer(joined, np.uint8), np.cumsum(ends - starts))
+
+
 class Words:
     """The runs between separators in some texts, numbered through from the first text to the last.
 
