@@ -9,15 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from consort.llm.collocations import best_collocations, mine_collocations
 from consort.llm.decontamination import flag_contamination
 from consort.llm.extraction import extract_main_text
 from consort.llm.joins import look_up
+from consort.llm.language_id import fit_language_identifier, identify_languages
 from consort.llm.mixing import mix_sources
 from consort.llm.pii import find_pii
 from consort.llm.quality_classifier import fit_quality_model, score_quality
 from consort.llm.quality_rules import apply_quality_rules
 from consort.llm.simhash import near_duplicate_groups
 from consort.llm.suffix_tree import fit_suffix_tree, score_texts
+from consort.llm.token_alignment import COUNTS, align_tokens, score_agreement
 from consort.llm.url_filter import (
     ALLOW,
     BLOCK,
@@ -27,6 +30,7 @@ from consort.llm.url_filter import (
     url_path,
     url_tokens,
 )
+from consort.llm.vocabularies import load_vocabulary
 from consort.sources.readers import table_path
 from consort.sources.scratch import staged
 
@@ -38,8 +42,6 @@ LISTED_URL_RULES = [
 ]
 QUALITY_THRESHOLD = 0.3
 
-_FOLDS = 5
-
 # Words in the host names of adult, advertising, gambling, pharmacy and spam sites.
 _UNWANTED_HOST_WORDS = """
     ads adult bets betting casino escort gambling pills poker porn spam viagra warez xxx
@@ -153,6 +155,45 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _in_fold(fold: int) -> Column:
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's nearest language, learnt without the held-out quarter.
+
+    ``rejected`` marks the texts that fit even that language too badly to be trusted.
+    """
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, folds=4)
+    identified = identify_languages(docs, fit_language_identifier(docs.where(~held_out)))
+    return identified.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("nearest_language").alias("lang_pred"),
+        "score",
+        "cross_entropy",
+        (F.col("language") != F.col("nearest_language")).alias("rejected"),
+    )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    best = best_collocations(mine_collocations(read_table(spark, folder, "documents")), 2000)
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "words": "n"}
+    best = best.withColumnsRenamed(short_names)
+    return best.select("lang", "rank", "phrase", *short_names.values(), "score")
+
+
+def tokenizer_agreement(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Per document: how a byte-level and a piece tokenizer align, and how usual their links are."""
+    files = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    a, b = (load_vocabulary(file, tokenizer_folder) for file in files)
+    pairs = ["id_pairs", "pair_links"]
+    aligned = align_tokens(read_table(spark, folder, "documents"), a, b, ["groups", *pairs])
+    hashed = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    digested = aligned.select("doc_id", *COUNTS, *pairs, hashed.alias("groups_sha256"))
+    scored = score_agreement(digested)
+    return scored.select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def _in_fold(fold: int, folds: int = 5) -> Column:
     """Whether the CRC-32 of the id's text leaves that remainder. A null id is in no fold."""
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % _FOLDS).eqNullSafe(fold)
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
