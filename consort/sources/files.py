@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import copy
+import ctypes
+import sys
 import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# Linux's numbers for "relative to the working directory" and "exchange the two paths".
+_AT_FDCWD, _RENAME_EXCHANGE = -100, 2
+
 
 class Folder:
     """A folder of small text files, accessed through the session's Hadoop configuration."""
@@ -17,15 +23,21 @@ class Folder:
         self._root = self._path_class(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def child(self, name: str) -> Folder:
+        """The folder of that name within this one."""
+        child = copy.copy(self)
+        child.path, child._root = f"{self.path}/{name}", self._path_class(self._root, name)
+        return child
+
     def exists(self) -> bool:
         """Whether there is a folder, rather than a file or nothing, at the path."""
         return self._files.isDirectory(self._root)
 
-    def names(self) -> Iterator[str]:
+    def names(self, pattern: str = "[^_.]*") -> Iterator[str]:
         """The names of the finished files, greatest first; none if the folder does not exist."""
         if self.exists():
             # A glob's result is sorted, so finding the greatest name fetches only that one.
-            entries = self._files.globStatus(self._path_class(self._root, "[^_.]*"))
+            entries = self._files.globStatus(self._path_class(self._root, pattern))
             for place in reversed(range(len(entries))):
                 yield entries[place].getPath().getName()
 
@@ -43,6 +55,15 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._root, target):
             raise OSError(f"cannot move {self.path} to {path}")
 
+    def exchange_with(self, other: Folder) -> bool:
+        """Let two folders change places in one step. False if the file system cannot do that."""
+        uris = [each._files.makeQualified(each._root).toUri() for each in (self, other)]
+        if sys.platform != "linux" or any(uri.getScheme() != "file" for uri in uris):
+            return False
+        one, two = (uri.getPath().encode() for uri in uris)
+        exchange = getattr(ctypes.CDLL(None), "renameat2", None)
+        return bool(exchange) and exchange(_AT_FDCWD, one, _AT_FDCWD, two, _RENAME_EXCHANGE) == 0
+
     def remove(self) -> None:
         """Delete the folder with all that it holds. It must be one that this run has made."""
         self._files.delete(self._root, True)
@@ -55,6 +76,10 @@ class Folder:
         finally:
             stream.close()
 
+    def touch(self, name: str) -> None:
+        """Make an empty file, unless there is one of that name."""
+        self._files.createNewFile(self._path_class(self._root, name))
+
     def create(self, name: str, text: str) -> None:
         """Make a new file appear with all of its text at once.
 

@@ -31,12 +31,15 @@ class FileFormat:
 class FixedFolder:
     """A folder that always holds one whole version of a table, and nothing else.
 
-    A version is written in ``<path>.versions`` and changes places with its predecessor by two
-    renames, so a failed run leaves the old one in place. That needs a file system on which
-    renaming a folder is one step, such as HDFS, and one writer at a time.
+    A version is written in ``<path>.versions`` and then changes places with its predecessor: in
+    one step where the file system can do that, else by two renames. An entry that is first written
+    to ``<path>.switches`` names the published versions before and after the switch. Whichever
+    version is at the path tells which of the two holds, so one that was never visible never counts.
+
+    Renaming a folder must be one step, as on HDFS, and there may be one writer at a time.
 
     Args:
-        keep: How many finished versions stay, the published one included.
+        keep: How many published versions stay, the current one included.
         month: The column that divides the table into monthly folders, if any.
     """
 
@@ -53,6 +56,7 @@ class FixedFolder:
         self._spark, self._keep, self._month, self._format = spark, keep, month, file_format
         self._target = Folder(spark, path.rstrip("/"))
         self._store = Folder(spark, f"{self._target.path}.versions")
+        self._journal = Folder(spark, f"{self._target.path}.switches")
         self._written: list[str] = []
 
     def read(self) -> DataFrame:
@@ -60,48 +64,91 @@ class FixedFolder:
         return self._rows(self._target)
 
     def retained(self) -> list[DataFrame]:
-        """The earlier versions that are still stored, newest first."""
-        return [self._rows(self._stored(name)) for name in self._finished()]
+        """The earlier published versions that a rollback can return to, newest first."""
+        stored = self._stored()
+        return [self._rows(stored[name]) for name in self._published() if name in stored]
 
     def replace(self, rows: DataFrame) -> None:
-        """Publish ``rows`` in place of whatever version the folder holds.
+        """Publish ``rows`` in place of the current version, after repairing a broken switch.
 
         Raises:
             FileExistsError: if the folder holds something that was not published this way.
         """
-        target = self._target
-        former = self._label(target)["name"] if target.holds(_LABEL) else None
-        if not former and target.exists() and not target.is_empty():
-            raise FileExistsError(f"{target.path} holds files that are not a published version")
-        numbers = [int(name.partition("-")[0]) for name in [*self._finished(), former or "0"]]
-        name = f"{max(numbers) + 1:010d}-{uuid.uuid4().hex}"
+        self.recover()
+        name = uuid.uuid4().hex
         self._written.append(name)
         self._write(rows, name)
+        self._switch([name, *self._published()][: self._keep])
+
+    def recover(self) -> bool:
+        """Put the last published version back if a switch has left none. True if it did."""
+        if self._name_of(self._target):
+            return False
+        if self._target.exists() and not self._target.is_empty():
+            raise FileExistsError(f"{self._target.path} holds files that are not a version")
+        lost = self._stored().get(next(iter(self._published()), None))
+        if lost:
+            self._change_places(lost)
+        return bool(lost)
+
+    def roll_back(self) -> None:
+        """Publish the version before the current one again. The current one expires.
 
-        retired = self._stored(former or f"empty-{uuid.uuid4().hex}")
-        if target.exists():
-            target.move_to(retired.path)
-        try:
-            self._stored(name).move_to(target.path)
-        finally:
-            if retired.exists() and not target.exists():
-                retired.move_to(target.path)
+        Raises:
+            LookupError: if no earlier version is retained.
+        """
+        self.recover()
+        stored = self._stored()
+        earlier = [name for name in self._published() if name in stored]
+        if not earlier:
+            raise LookupError(f"no earlier version of {self._target.path} is retained")
+        self._switch(earlier)
 
     def reclaim(self) -> list[str]:
-        """Delete the superseded and unfinished versions that this object wrote.
+        """Delete the expired, unpublished and unfinished versions that this object wrote.
 
         Returns:
             The paths of those that earlier runs left. The library never deletes what it did not
             write in the same run, so these are for the scheduler to remove.
         """
-        kept = self._finished()[: self._keep - 1]
-        for name in self._written:
-            if name not in kept:
-                self._stored(name).remove()
-        return [self._stored(name).path for name in self._store.names() if name not in kept]
+        kept = self._published()[: self._keep]
+        expired = {name: folder for name, folder in self._stored().items() if name not in kept}
+        for name in expired.keys() & self._written:
+            expired.pop(name).remove()
+        return [folder.path for folder in expired.values()]
+
+    def _switch(self, after: list[str]) -> None:
+        number = int(next(self._journal.names(), "0").removesuffix(".json")) + 1
+        entry = {"before": self._published(), "after": after}
+        self._journal.create(f"{number:010d}.json", json.dumps(entry))
+        try:
+            self._change_places(self._stored()[after[0]])
+        except Exception:
+            self.recover()
+            raise
+
+    def _change_places(self, version: Folder) -> None:
+        if self._name_of(self._target) and version.exchange_with(self._target):
+            return
+        if self._target.exists():
+            self._target.move_to(self._store.child(uuid.uuid4().hex).path)
+        version.move_to(self._target.path)
+
+    def _published(self) -> list[str]:
+        """The names of the current version and of the retained ones, newest first."""
+        current, newest = self._name_of(self._target), next(self._journal.names(), None)
+        if newest is None:
+            return [current] if current else []
+        entry = json.loads(self._journal.read(newest))
+        return entry["after"] if entry["after"][0] == current else entry["before"]
+
+    def _stored(self) -> dict[str, Folder]:
+        """All that lies beside the path. Folders change places, so a label overrides the name."""
+        folders = {name: self._store.child(name) for name in self._store.names()}
+        return {self._name_of(folder) or name: folder for name, folder in folders.items()}
 
     def _write(self, rows: DataFrame, name: str) -> None:
-        folder, writer = self._stored(name), rows.write
+        folder, writer = self._store.child(name), rows.write
         if self._month:
             divided = rows.withColumn(_MONTH_FOLDER, F.col(self._month))
             writer = divided.write.partitionBy(_MONTH_FOLDER)
@@ -110,16 +157,10 @@ class FixedFolder:
         folder.create(_LABEL, json.dumps({"name": name, "schema": schema}))
 
     def _rows(self, folder: Folder) -> DataFrame:
-        schema = StructType.fromJson(self._label(folder)["schema"])
+        schema = StructType.fromJson(json.loads(folder.read(_LABEL))["schema"])
         options = {**self._format.read_options, "recursiveFileLookup": True}
         return self._spark.read.load(folder.path, self._format.name, schema, **options)
 
-    def _stored(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self._store.path}/{name}")
-
-    def _finished(self) -> list[str]:
-        return [name for name in self._store.names() if self._stored(name).holds(_LABEL)]
-
     @staticmethod
-    def _label(folder: Folder) -> dict[str, Any]:
-        return json.loads(folder.read(_LABEL))
+    def _name_of(folder: Folder) -> str | None:
+        return json.loads(folder.read(_LABEL))["name"] if folder.holds(_LABEL) else None
