@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from consort.operators.periods import PERIOD
 from consort.plans.report import pair_report, representative_pair
 from consort.settings import ReportSettings
+from consort.sources.catalog_table import CatalogTable
 from consort.sources.fixed_folder import FixedFolder
 from consort.sources.readers import Sources
 from consort.sources.scratch import new_folder
-from consort.sources.tables import CatalogTable, VersionedTable, published_table
+from consort.sources.tables import VersionedTable, published_table
 
 
 def refresh(
@@ -29,13 +30,14 @@ def refresh(
         strict: Fail if a kept ping has a latitude beyond 90 degrees, instead of publishing its
             pair without a distance.
     """
-    report = pair_report(spark, sources, settings or ReportSettings()).drop(*PERIOD)
+    settings = settings or ReportSettings()
+    report = pair_report(spark, sources, settings).drop(*PERIOD)
     if strict:
         report = report.withColumns(
             {name: _checked(name) for name in ("latitude_t1", "latitude_t2")}
         )
     table = published_table(spark, target) if isinstance(target, str) else target
-    table.replace(report)
+    table.replace(report, run_date=str(settings.run_date))
 
 
 def publish_edition(

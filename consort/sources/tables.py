@@ -9,20 +9,24 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from itertools import islice
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from consort.sources.catalog_table import CatalogTable
 from consort.sources.files import Folder
 
-_MONTH_FOLDER = "in_month"
+MONTH_FOLDER = "in_month"
 _UNDIVIDED = "all"
 
+# Sets up the write of rows that have the column MONTH_FOLDER, partitioned by that first.
+MonthWriter = Callable[[DataFrame], DataFrameWriter]
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -32,6 +36,14 @@ class _Version:
     progress: dict[str, Any] = field(default_factory=dict)
 
 
+class Draft(NamedTuple):
+    """Written rows that are not yet part of their table, with the folder of each month."""
+
+    base: _Version
+    schema: StructType
+    folders: dict[str, str]
+
+
 class VersionedTable:
     """A table in a folder, whose newest file in ``versions/`` lists its current data folders.
 
@@ -60,6 +72,10 @@ class VersionedTable:
         """The months that hold rows, as ISO dates."""
         return sorted(self._current().folders)
 
+    def layout(self) -> dict[str, list[str]]:
+        """The folders of each month, relative to the table."""
+        return self._current().folders
+
     def folders(self) -> list[str]:
         """The folders that make up the table now, for readers outside this library."""
         return self._paths(self._current(), None)
@@ -69,21 +85,40 @@ class VersionedTable:
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"no table has been published at {self._path}")
-        reader = self._spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*self._paths(version, months))
+        return self._rows(self._paths(version, months), StructType.fromJson(version.schema))
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Create the table, or replace its schema, its rows and its recorded progress."""
-        self._publish(rows, _Version(self._current().number, progress=progress))
+        base = _Version(self._current().number, progress=progress)
+        self._publish(self.write(rows), base)
 
     def update(self, rows: DataFrame, drop_months: Iterable[object] = (), **progress: Any) -> None:
         """In one step, drop some months' rows, add ``rows`` and record further progress."""
-        base = self._current()
-        if base.schema and StructType.fromJson(base.schema) != rows.schema.toNullable():
+        self.commit(self.write(rows), drop_months, **progress)
+
+    def write(self, rows: DataFrame, writer: MonthWriter | None = None) -> Draft:
+        """The first half of :meth:`update`: store rows where no reader sees them yet."""
+        folder, base = f"data/{uuid.uuid4().hex}", self._current()
+        path, schema = f"{self._path}/{folder}", rows.schema.toNullable()
+        if self._month is None:
+            rows.write.parquet(path)
+            return Draft(base, schema, {_UNDIVIDED: folder})
+        divided = rows.withColumn(MONTH_FOLDER, self._month)
+        (writer(divided) if writer else divided.write.partitionBy(MONTH_FOLDER)).parquet(path)
+        names = Folder(self._spark, path).names()
+        return Draft(base, schema, {name.partition("=")[2]: f"{folder}/{name}" for name in names})
+
+    def preview(self, draft: Draft) -> DataFrame:
+        """The rows of a draft, read back."""
+        return self._rows([f"{self._path}/{own}" for own in draft.folders.values()], draft.schema)
+
+    def commit(self, draft: Draft, drop_months: Iterable[object] = (), **progress: Any) -> None:
+        """The second half of :meth:`update`. It fails if the table has changed since the first."""
+        base, dropped = draft.base, set(map(str, drop_months))
+        if base.schema and StructType.fromJson(base.schema) != draft.schema:
             raise ValueError(f"the new rows do not have the columns of the table at {self._path}")
-        dropped = set(map(str, drop_months))
         kept = {month: paths for month, paths in base.folders.items() if month not in dropped}
-        self._publish(rows, _Version(base.number, None, kept, {**base.progress, **progress}))
+        self._publish(draft, _Version(base.number, None, kept, {**base.progress, **progress}))
 
     def record(self, **progress: Any) -> None:
         """Record further progress that changes no row."""
@@ -115,45 +150,14 @@ class VersionedTable:
         wanted = sorted(version.folders if months is None else set(map(str, months)))
         return [f"{self._path}/{path}" for key in wanted for path in version.folders.get(key, [])]
 
-    def _publish(self, rows: DataFrame, base: _Version) -> None:
+    def _publish(self, draft: Draft, base: _Version) -> None:
         folders = dict(base.folders)
-        for month, path in self._write(rows).items():
+        for month, path in draft.folders.items():
             folders[month] = [*folders.get(month, []), path]
-        schema = rows.schema.toNullable().jsonValue()
-        self._commit(_Version(base.number + 1, schema, folders, base.progress))
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a new data folder and return the relative path of each month in it."""
-        folder = f"data/{uuid.uuid4().hex}"
-        divided = self._month is not None
-        if divided:
-            writer = rows.withColumn(_MONTH_FOLDER, self._month).write.partitionBy(_MONTH_FOLDER)
-        else:
-            writer = rows.write
-        writer.parquet(f"{self._path}/{folder}")
-        if not divided:
-            return {_UNDIVIDED: folder}
-        names = Folder(self._spark, f"{self._path}/{folder}").names()
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
-
-
-class CatalogTable:
-    """A catalog name that is a view over the table which the last finished write made."""
-
-    def __init__(self, spark: SparkSession, name: str) -> None:
-        self._spark = spark
-        self._name = name
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._spark.table(self._name)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Create the table, or replace its schema and rows."""
-        version = f"{self._name}_v{uuid.uuid4().hex}"
-        rows.write.saveAsTable(version)
-        verb = "ALTER" if self._spark.catalog.tableExists(self._name) else "CREATE"
-        self._spark.sql(f"{verb} VIEW {self._name} AS SELECT * FROM {version}")
+        self._commit(_Version(base.number + 1, draft.schema.jsonValue(), folders, base.progress))
+
+    def _rows(self, paths: list[str], schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 def is_path(location: str) -> bool:

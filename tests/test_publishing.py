@@ -1,12 +1,15 @@
-"""Publishing at a fixed folder, and what may be reclaimed."""
+"""Publishing at a fixed folder or a catalog name, repairing it, and what may be reclaimed."""
 
 from __future__ import annotations
 
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from consort.sources.catalog_table import CatalogTable
+from consort.sources.files import Folder
 from consort.sources.fixed_folder import FixedFolder
 from consort.sources.tables import VersionedTable
 from tests.failures import stopped_at_publication
@@ -49,3 +52,106 @@ def test_a_versioned_table_lists_the_folders_that_it_no_longer_needs(spark, tmp_
     assert table.superseded(keep=2) == []
     table.update(spark.range(3))
     assert table.superseded(keep=2) == table.superseded(keep=1) == first and Path(*first).exists()
+
+
+class Killed(BaseException):
+    """Passes every handler of errors, as the end of the process would."""
+
+
+def sizes(folder):
+    return [rows.count() for rows in (folder.read(), *folder.retained())]
+
+
+@pytest.fixture
+def two_editions(spark, tmp_path):
+    """Gives a new object for a folder whose current edition is empty and replaced one of a row."""
+
+    def new_run():
+        return FixedFolder(spark, str(tmp_path / "report"))
+
+    for size in (1, 0):
+        new_run().replace(spark.range(size))
+    return new_run
+
+
+@pytest.mark.parametrize("failure", [OSError, Killed])
+@pytest.mark.parametrize("failing_rename", [1, 2])
+def test_a_broken_switch_loses_no_edition_and_its_own_never_counts(
+    spark, tmp_path, monkeypatch, two_editions, failing_rename, failure
+):
+    move, calls, failed = Folder.move_to, count(1), two_editions()
+
+    def move_or_fail(folder, path):
+        if next(calls) == failing_rename:
+            raise failure
+        move(folder, path)
+
+    monkeypatch.setattr(Folder, "exchange_with", lambda *_: False)
+    monkeypatch.setattr(Folder, "move_to", move_or_fail)
+    with pytest.raises(failure):
+        failed.replace(spark.range(3))
+
+    is_lost = (failing_rename, failure) == (2, Killed)
+    assert [two_editions().recover() for _ in range(2)] == [is_lost, False]
+    assert failed.reclaim() == [] and sizes(two_editions()) == [0, 1]
+    assert pq.read_table(tmp_path / "report.versions").num_rows == 1
+
+
+def test_a_run_first_restores_a_folder_that_was_lost_between_renames(spark, tmp_path, two_editions):
+    def killed_half_way(version, target):
+        target.move_to(f"{version.path}-retired")
+        raise Killed
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(Folder, "exchange_with", killed_half_way)
+        two_editions().replace(spark.range(3))
+    assert not (tmp_path / "report").exists()
+    two_editions().replace(spark.range(4))
+    assert sizes(two_editions()) == [4, 0]
+    assert sorted(pq.read_table(path).num_rows for path in two_editions().reclaim()) == [1, 3]
+
+
+def test_a_rollback_returns_to_the_retained_edition_and_no_further(spark, two_editions):
+    two_editions().roll_back()
+    with pytest.raises(LookupError):
+        two_editions().roll_back()
+    assert sizes(two_editions()) == [1]
+    two_editions().replace(spark.range(5))
+    assert sizes(two_editions()) == [5, 1]
+
+
+def test_the_folder_is_never_absent_where_folders_can_be_exchanged(
+    spark, tmp_path_factory, monkeypatch, two_editions
+):
+    one, other = (Folder(spark, str(tmp_path_factory.mktemp("probe"))) for _ in range(2))
+    if not one.exchange_with(other):
+        pytest.skip("this file system cannot exchange folders")
+    monkeypatch.delattr(Folder, "move_to")
+    two_editions().replace(spark.range(2))
+    two_editions().roll_back()
+    assert sizes(two_editions()) == [0]
+
+
+def test_a_catalog_name_lists_its_own_versions_and_how_to_free_them(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE editions LOCATION '{tmp_path}'")
+    lookalike = f"report_v{0:010d}_{0:032d}"
+    spark.range(9).write.saveAsTable(f"editions.{lookalike}")
+    table = CatalogTable(spark, "editions.report")
+    assert table.versions() == []
+    states = ["replaced", "unpublished", "replaced", "current", "unpublished"]
+    for size, state in enumerate(states):
+        (table.write if state == "unpublished" else table.replace)(spark.range(size), size=size)
+    assert [(int(own.notes["size"]), own.state) for own in table.versions()] == [*enumerate(states)]
+    assert len(table.superseded(keep=2)) == 3
+
+    first, *others = table.superseded(keep=1)
+    spark.sql(first)
+    assert table.superseded(keep=1) == others
+    for statement in others:
+        spark.sql(statement)
+    [current] = table.versions()
+    assert {f"editions.{path.name}" for path in tmp_path.iterdir()} == {
+        current.table,
+        f"editions.{lookalike}",
+    }
+    assert table.read().count() == 3
