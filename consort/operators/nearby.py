@@ -22,7 +22,11 @@ def days_near(pings: DataFrame, minutes: int = 0) -> list[date]:
 
 
 def within_reach(
-    history: DataFrame, new: DataFrame, band_minutes: int, labels: Sequence[str] = ()
+    history: DataFrame,
+    new: DataFrame,
+    band_minutes: int,
+    labels: Sequence[str] = (),
+    days: list[date] | None = None,
 ) -> DataFrame:
     """The tagged pings in the time bins that the band of a new one of their group-period touches.
 
@@ -31,11 +35,12 @@ def within_reach(
     Args:
         new: Tagged pings. They are read twice, so they should be stored.
         labels: Columns of ``new`` to add. A ping is returned once for each value that reaches it.
+        days: The days within the band of the new pings, if the caller has them already.
     """
     band = band_minutes * MINUTE
     width = max(band, 1)
     reached = F.sequence(*[time_bin(shifted(TIME, end), width) for end in (-band, band)])
     bins = Lookup(new.select(*GROUP_PERIOD, *labels, F.explode(reached).alias("bin")).distinct())
-    recent = history.where(on_days(TIME, days_near(new, band_minutes)))
+    recent = history.where(on_days(TIME, days_near(new, band_minutes) if days is None else days))
     binned = recent.withColumn("bin", time_bin(TIME, width))
     return bins.join_to(binned, [*GROUP_PERIOD, "bin"]).drop("bin")

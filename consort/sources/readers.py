@@ -7,6 +7,7 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from consort.sources.batch_log import BatchLog
 from consort.sources.files import Folder
 from consort.sources.schemas import conform
 from consort.sources.tables import VersionedTable, is_path
@@ -36,7 +37,7 @@ def read_source(
     else:
         raise ValueError(f"no location is given for source {table!r}")
 
-    rows = location if isinstance(location, DataFrame) else _read(spark, str(location))
+    rows = location if isinstance(location, DataFrame) else read_location(spark, str(location))
     return conform(rows, table, extra, text_ids)
 
 
@@ -45,10 +46,12 @@ def read_loaded_positions(spark: SparkSession, sources: Sources) -> DataFrame:
     return read_source(spark, sources, "positions", "loaded_at")
 
 
-def _read(spark: SparkSession, location: str) -> DataFrame:
+def read_location(spark: SparkSession, location: str) -> DataFrame:
+    """The rows under a catalog name, or at a path that holds Parquet or a published table."""
     if not is_path(location):
         return spark.table(location)
-    published = VersionedTable(spark, location)
-    if Folder(spark, location).exists() and published.exists():
-        return published.read()
+    if Folder(spark, location).exists():
+        for published in (VersionedTable(spark, location), BatchLog(spark, location)):
+            if published.exists():
+                return published.read()
     return spark.read.parquet(location)

@@ -14,12 +14,15 @@ from consort.operators.ranking import first_per_key
 from consort.operators.sequences import Sequences
 from consort.plans.edition import Edition
 from consort.settings import ReportSettings
+from consort.sources.batch_log import BatchLog
 from consort.sources.readers import Sources
 from consort.sources.scratch import checkpointed, new_folder
 from consort.sources.tables import VersionedTable
 from consort.streaming.pairs import PairingJob
 from consort.streaming.replay import replay
 
+_FINAL_BATCH = "final"
+
 
 def state_changes(moments: DataFrame, settings: ReportSettings) -> DataFrame:
     """The moments at which a group, which starts as together, parts or comes together again.
@@ -42,11 +45,11 @@ class SeparationAlerts(PairingJob):
 
     def __init__(self, edition: Edition, folder: str, live: bool = False) -> None:
         super().__init__(edition, folder, live)
-        self._alerts = VersionedTable(self.spark, f"{folder}/alerts")
+        self._alerts = BatchLog(self.spark, f"{folder}/alerts")
         self._moments = VersionedTable(self.spark, f"{folder}/moments")
 
     def writers(self, pings: DataFrame) -> dict[str, DataStreamWriter]:
-        if self._alerts.progress().get("finished"):
+        if self._alerts.holds(_FINAL_BATCH):
             raise RuntimeError(f"the alerts at {self.folder} have been finished")
         return {"alerts": pings.writeStream.foreachBatch(self.apply_batch)}
 
@@ -55,8 +58,8 @@ class SeparationAlerts(PairingJob):
 
     def finish(self) -> DataFrame:
         """Settle all remaining moments and write their alerts."""
-        if not self._alerts.progress().get("finished"):
-            self._alerts.update(self._new_alerts(self._moments.read()), finished=True)
+        if not self._alerts.holds(_FINAL_BATCH):
+            self._alerts.append(self._new_alerts(self._moments.read()), _FINAL_BATCH)
         return self.result()
 
     def apply_batch(self, pings: DataFrame, batch: int) -> None:
@@ -77,8 +80,8 @@ class SeparationAlerts(PairingJob):
         horizon = moments.agg(shifted(F.max("moment"), -ON_TIME_HOURS * HOUR)).scalar()
         settled = moments.where(F.col("moment") < horizon)
 
-        if batch > self._alerts.progress().get("batch", -1):
-            self._alerts.update(self._new_alerts(settled), batch=batch)
+        if not self._alerts.holds(batch):
+            self._alerts.append(self._new_alerts(settled), batch)
         if batch > self._moments.progress().get("batch", -1):
             decisive = settled.where(_is_decisive(self.edition.settings))
             states = first_per_key(decisive, ["group_id"], [F.desc("moment")])

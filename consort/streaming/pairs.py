@@ -12,10 +12,10 @@ from consort.functions.times import midnight
 from consort.operators import pairing
 from consort.operators.loads import is_on_time
 from consort.operators.lookups import Lookup
-from consort.operators.nearby import within_reach
 from consort.operators.periods import in_report_months, period_labels
 from consort.plans.edition import Edition
 from consort.settings import ReportSettings
+from consort.sources.batch_log import BatchLog
 from consort.sources.readers import Sources
 from consort.sources.schemas import SIM, TIME, declared_schema
 from consort.sources.scratch import checkpointed, new_folder
@@ -48,8 +48,8 @@ class PairingJob(StreamJob):
         tagged = self._members.join_to(pings.withColumns(period_labels(TIME, settings)))
         new = self._pings.add(tagged, batch)
 
-        history = self._pings.with_batches().withColumn("is_new", F.col("batch") == batch)
-        nearby = checkpointed(within_reach(history, new, settings.band_minutes))
+        nearby = self._pings.near(new, settings.band_minutes)
+        nearby = checkpointed(nearby.withColumn("is_new", F.col("batch") == batch))
         matches = self._matches
         if busy := pairing.bursting_sims(nearby, settings.band_minutes):
             matches = Lookup(pairing.with_lanes(matches.rows, busy))
@@ -77,7 +77,7 @@ class Pairs(PairingJob):
 
     def __init__(self, edition: Edition, folder: str, live: bool = False) -> None:
         super().__init__(edition, folder, live)
-        self._pairs = VersionedTable(self.spark, f"{folder}/pairs")
+        self._pairs = BatchLog(self.spark, f"{folder}/pairs")
 
     def writers(self, pings: DataFrame) -> dict[str, DataStreamWriter]:
         return {
@@ -90,8 +90,8 @@ class Pairs(PairingJob):
 
     def apply_batch(self, pings: DataFrame, batch: int) -> None:
         """Append the pairs that a batch completes, unless that has been done."""
-        if batch > self._pairs.progress().get("batch", -1):
-            self._pairs.update(self.new_pairs(pings, batch), batch=batch)
+        if not self._pairs.holds(batch):
+            self._pairs.append(self.new_pairs(pings, batch), batch)
 
     def set_aside(self) -> DataFrame:
         """The pings that took no part because they were not on time."""

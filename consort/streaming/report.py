@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from consort.jobs.stored_report import keep_better_pairs, months_of
-from consort.operators.nearby import within_reach
 from consort.operators.pairing import PING
 from consort.plans.edition import Edition
 from consort.settings import ReportSettings
@@ -41,7 +40,7 @@ class LiveReport(StreamJob):
         """Store a batch of pings and update the report. Repeating a batch does no harm."""
         edition = self._edition
         new = self._pings.add(edition.tag(pings), batch)
-        nearby = within_reach(self._pings.read(), new, edition.settings.band_minutes)
+        nearby = self._pings.near(new, edition.settings.band_minutes)
         candidates = checkpointed(edition.choose_pairs(nearby))
         keep_better_pairs(self._report, candidates, months_of(candidates), batch=batch)
 

@@ -1,8 +1,8 @@
 """The member pings that a stream has seen, as a table instead of as the stream's state.
 
 A repeat or a partner may come months late, so such state could never expire, and its partitioning
-would be fixed for good. A table costs nothing between batches, a batch reads only the days that it
-touches, and each batch can spread whichever SIM floods the feed just then.
+would be fixed for good. A table costs nothing between batches, a batch opens only the folders of
+the days that it touches, and each batch can spread whichever SIM floods the feed just then.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consort.functions.times import on_days
-from consort.operators.nearby import days_near
+from consort.operators.nearby import days_near, within_reach
 from consort.operators.pairing import PING
 from consort.operators.periods import PERIOD
+from consort.sources.batch_log import BatchLog
 from consort.sources.schemas import TIME
 from consort.sources.scratch import checkpointed
-from consort.sources.tables import VersionedTable
 
 _TAGGED = ["group_id", *PING, *PERIOD]
 
@@ -27,28 +27,28 @@ class PingStore:
     """Each distinct tagged ping once, by month. Null equals null, and NaN equals NaN."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, month="month")
+        self._log = BatchLog(spark, path)
 
     def read(self) -> DataFrame:
         """All stored pings."""
-        return self.with_batches().select(_TAGGED)
-
-    def with_batches(self) -> DataFrame:
-        """All stored pings, with the number of the ``batch`` that brought each."""
-        return self._table.read()
+        return self._log.read().select(_TAGGED)
 
     def add(self, tagged: DataFrame, batch: int) -> DataFrame:
         """Store the pings of a batch that are new, and return them, also if it is run again."""
-        if batch > self._table.progress().get("batch", -1):
-            new = checkpointed(tagged.select(_TAGGED).distinct())
-            days = days_near(new)
-            if self._table.exists():
-                new = new.subtract(self._on(days).select(_TAGGED))
+        if not self._log.holds(batch):
+            arrived = checkpointed(tagged.select(_TAGGED).distinct())
+            days = days_near(arrived)
+            new = arrived.subtract(self._on(days, arrived).select(_TAGGED))
             # In time order, a file's statistics let later batches skip most of it.
             rows = new.sortWithinPartitions("month", TIME).withColumn("batch", F.lit(batch))
-            self._table.update(rows, batch=batch, days=sorted(map(str, days)))
-        days = list(map(date.fromisoformat, self._table.progress()["days"]))
-        return self._on(days).where(F.col("batch") == batch).select(_TAGGED)
+            self._log.append(rows, batch, days)
+        return self._log.read(batch).select(_TAGGED)
+
+    def near(self, new: DataFrame, band_minutes: int) -> DataFrame:
+        """The stored pings that some could pair with, each with the ``batch`` that brought it."""
+        days = days_near(new, band_minutes)
+        return within_reach(self._on(days, new), new, band_minutes, days=days)
 
-    def _on(self, days: list[date]) -> DataFrame:
-        return self._table.read({day.replace(day=1) for day in days}).where(on_days(TIME, days))
+    def _on(self, days: list[date], like: DataFrame) -> DataFrame:
+        schema = like.withColumn("batch", F.lit(0)).schema
+        return self._log.read_days(days, schema).where(on_days(TIME, days))

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import struct
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from consort.operators.skew import SLICE_ROWS_SETTING
 from consort.plans.edition import Edition
 from consort.session import tuned
+from consort.sources.batch_log import BatchLog
 from consort.streaming.activity import FeedHealth, SimSessions
 from consort.streaming.alerts import SeparationAlerts
 from consort.streaming.job import read_ping_stream
@@ -124,6 +126,43 @@ def test_a_sim_that_starts_to_flood_is_spread_and_members_outlast_a_restart(spar
     assert sum(per_task) == 400 and max(per_task) < 200
 
 
+@pytest.mark.parametrize("kind", [MemberPings, Pairs, LiveReport, SeparationAlerts])
+def test_a_batch_opens_only_the_folders_of_the_days_within_its_band(
+    session, edition, tmp_path, monkeypatch, kind
+):
+    def load(*pings):
+        fleet = Fleet()
+        for sim, time in pings:
+            fleet.ping(sim, f"2024-01-{time}")
+        return session.createDataFrame(fleet.table("positions"))
+
+    log, folders = BatchLog(session, f"{tmp_path}/pings"), {}
+    for batch, day in enumerate([1, 9, 12, 13, 14, 21, 31]):
+        log.append(edition.tag(load((1, f"{day:02d} 23:45"))), batch, [date(2024, 1, day)])
+        [folders[day]] = set(map(str, tmp_path.glob("pings/data/*/in_*"))) - set(folders.values())
+
+    opened, read = set(), DataFrameReader.parquet
+
+    def watched(reader, *paths, **options):
+        opened.update(paths)
+        return read(reader, *paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", watched)
+    kind(edition, str(tmp_path)).apply_batch(load((2, "13 00:15")), len(folders))
+    expected = [13] if kind is MemberPings else [12, 13]
+    assert [day for day, folder in folders.items() if folder in opened] == expected
+
+
+def test_an_unfinished_append_is_never_read(session, tmp_path):
+    log, day = BatchLog(session, str(tmp_path)), date(2024, 1, 5)
+    rows = session.range(3).selectExpr("id", "DATE '2024-01-01' AS month")
+    with stopped_at_publication(tmp_path, 1):
+        log.append(rows, 0, [day])
+    assert not log.holds(0) and log.read_days([day], rows.schema).isEmpty()
+    log.append(rows.limit(2), 0, [day])
+    assert log.read().count() == log.read_days([day], rows.schema).count() == 2
+
+
 def test_a_live_run_alerts_in_the_running_month(edition, feed, tmp_path):
     eighth_of_february = 38 * 24
     job = SeparationAlerts(edition, str(tmp_path), live=True)
