@@ -53,6 +53,10 @@ COLUMN_TYPES: dict[str, dict[str, T.DataType]] = {
     },
 }
 
+# Further sources, each with the columns of one of those above.
+ALIKE_SOURCES = {"trial_positions": "positions"}
+SOURCE_NAMES = [*COLUMN_TYPES, *ALIKE_SOURCES]
+
 # The main report runs without these; a job that needs one asks for it by name.
 OPTIONAL_COLUMNS = frozenset({"loaded_at", "customer_name"})
 
@@ -75,7 +79,7 @@ def declared_schema(table: str, extra: Collection[str] = ()) -> T.StructType:
     return T.StructType(
         [
             T.StructField(name, data_type)
-            for name, data_type in COLUMN_TYPES[table].items()
+            for name, data_type in COLUMN_TYPES[ALIKE_SOURCES.get(table, table)].items()
             if name in extra or name not in OPTIONAL_COLUMNS
         ]
     )
@@ -102,6 +106,14 @@ def conform(
     return rows.select([_converted(field, stored[field.name]) for field in declared])
 
 
+def as_instant(name: str, stored: T.DataType) -> Column:
+    """A column of times. One without a time zone is read as UTC, not in the session's zone."""
+    if not isinstance(stored, T.TimestampNTZType):
+        return F.col(name).cast("timestamp")
+    since_epoch = F.col(name) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_seconds(since_epoch.cast("decimal(20, 6)"))
+
+
 def _fault(field: T.StructField, stored: T.DataType | None) -> str | None:
     if stored is None:
         return f"column {field.name} is missing"
@@ -115,8 +127,6 @@ def _fault(field: T.StructField, stored: T.DataType | None) -> str | None:
 def _converted(field: T.StructField, stored: T.DataType) -> Column | str:
     if stored == field.dataType:
         return field.name
-    if isinstance(stored, T.TimestampNTZType) and isinstance(field.dataType, T.TimestampType):
-        # A plain cast would read the wall clock in the session's time zone instead of UTC.
-        since_epoch = F.col(field.name) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-        return F.timestamp_seconds(since_epoch.cast("decimal(20, 6)")).alias(field.name)
+    if isinstance(field.dataType, T.TimestampType):
+        return as_instant(field.name, stored).alias(field.name)
     return F.col(field.name).cast(field.dataType).alias(field.name)
