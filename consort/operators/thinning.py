@@ -3,7 +3,12 @@
 Between two kept fixes, the fix that lies farthest from where steady motion would put it at its
 time is kept too, until none is beyond the tolerance. Spark takes these steps itself for as long
 as a *stretch* between two kept fixes is too long for one task, and NumPy finishes all shorter ones.
-Like the rule itself, both take a step per fix on a track that does nothing but zigzag.
+
+On a zigzag the plain rule peels off one fix per step. So a long stretch whose last eight cuts were
+all *lopsided*, leaving it over two thirds, is cut in its middle third. There a fix's distance from
+the way between its own neighbours is added to its error, which favours corners. That goes on while
+the best claim there nearly matches the worst error. Steps then grow with the logarithm of a track's
+length, and a fix with a weaker claim is kept only after eight that were the worst.
 """
 
 from __future__ import annotations
@@ -11,6 +16,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from functools import reduce
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +30,7 @@ from consort.functions.times import micros_between
 from consort.operators.pairing import PING
 from consort.operators.sequences import Sequences
 from consort.operators.skew import slice_rows
+from consort.operators.tracks import Leg
 from consort.sources.schemas import TIME
 from consort.sources.scratch import staged
 
@@ -36,6 +43,12 @@ _SLICES_PER_STRETCH = 10
 # Errors are compared in these units, so that Spark and NumPy see the same ties.
 _STEPS_PER_MILE = 1e7
 
+_MAX_LOPSIDED_CUTS = 8
+_LONG_STRETCH_LEGS = 64
+_NEARLY_WORST = 0.9
+
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 
 def thin_tracks(tracks: Sequences, tolerance_miles: float) -> DataFrame:
     """The fixes that the rule keeps, whatever the size of a track and however it is partitioned."""
@@ -48,19 +61,23 @@ def thin_tracks(tracks: Sequences, tolerance_miles: float) -> DataFrame:
                 fixes["latitude"].to_numpy(),
                 fixes["is_last"].to_numpy(),
                 tolerance_miles,
+                fixes["lopsided"].to_numpy(),
             )
             yield from fixes.filter(kept).select(PING).to_batches()
 
     def thin(fixes: DataFrame, piece: list[str]) -> DataFrame:
         # The window leaves each stretch's fixes together and in order, as the batches need them.
         is_last = F.lead(TIME).over(Window.partitionBy(*piece).orderBy(TIME)).isNull()
-        stretches = fixes.select(*PING, is_last.alias("is_last"))
+        stretches = fixes.select(*PING, "lopsided", is_last.alias("is_last"))
         return stretches.mapInArrow(thin_batches, fixes.select(PING).schema)
 
-    kept = thin(tracks.calm, tracks.keys)
+    kept = thin(tracks.calm.withColumn("lopsided", F.lit(0)), tracks.keys)
     if tracks.busy is None:
         return kept
-    stretches = _short_stretches(tracks.busy, tracks.keys, tolerance_miles)
+    numbered = tracks.running_total(F.lit(1), "place", "places")
+    fixes = numbered.neighbours(F.col("fix"), previous=-1, next=1).busy
+    fixes = fixes.withColumn("corner", _error("previous", "next"))
+    stretches = _short_stretches(fixes, tracks.keys, tolerance_miles)
     return kept.union(thin(stretches, [*tracks.keys, "start"]).distinct())
 
 
@@ -70,33 +87,56 @@ def _short_stretches(fixes: DataFrame, keys: list[str], tolerance_miles: float)
     A stretch is named by the keys and its ``start``. A fix between two stretches is in both.
     """
     limit = _SLICES_PER_STRETCH * slice_rows(fixes.sparkSession)
-    columns, stretch = list(dict.fromkeys([*keys, *PING])), [*keys, "start"]
-    time, fix, split = F.col(TIME), F.struct(*PING[1:]), F.col("worst.fix")
-    start, end = F.col("start"), F.col("end")
-
-    share = F.try_divide(micros_between(start[TIME], time), micros_between(start[TIME], end[TIME]))
-    on_the_way = geo.interpolate(geo.position_in("start"), geo.position_in("end"), share)
-    error = F.ceil(geo.miles_between(on_the_way, geo.position()) * _STEPS_PER_MILE)
-    is_inner = (time > start[TIME]) & (time < end[TIME])
-    claim = F.struct(error.alias("error"), -F.unix_micros(time), fix.alias("fix"))
-    measures = F.count("*").alias("size"), F.max(F.when(is_inner, claim)).alias("worst")
-    fits, bends = F.col("size") <= limit, F.col("worst.error") > tolerance_miles * _STEPS_PER_MILE
+    columns, stretch = list(dict.fromkeys([*keys, *PING, "place", "corner"])), [*keys, "start"]
+    place, fix, split = F.col("place"), F.struct("place", *PING[1:]), F.col("chosen.fix")
+    start, end, lopsided = F.col("start"), F.col("end"), F.col("lopsided")
+    legs, along = end["place"] - start["place"], place - start["place"]
+
+    is_inner = (along > 0) & (along < legs)
+    error = F.when(is_inner, _error("start", "end"))
+    is_forced = _is_forced(lopsided, legs)
+    weight = error + F.when(is_forced, F.col("corner")).otherwise(0)
+    claim = F.struct(weight.alias("weight"), -place, fix.alias("fix"))
+    chosen = F.max(F.when(~is_forced | _is_central(along, legs), claim))
+    measures = F.max(error).alias("worst"), chosen.alias("chosen")
+    fits, bends = legs < limit, F.col("worst") > tolerance_miles * _STEPS_PER_MILE
 
     def half(holds_fix: Column, first: Column, last: Column) -> Column:
-        return F.when(holds_fix, F.struct(first.alias("start"), last.alias("end")))
-
-    halves = F.array(half(time <= split[TIME], start, split), half(time >= split[TIME], split, end))
+        is_lopsided = 3 * (last["place"] - first["place"]) > 2 * legs
+        is_nearly_worst = F.col("chosen.weight") >= _NEARLY_WORST * F.col("worst")
+        goes_on = F.when(is_forced, is_nearly_worst).otherwise(is_lopsided)
+        cuts = F.when(goes_on, lopsided + 1).otherwise(0).alias("lopsided")
+        return F.when(holds_fix, F.struct(first.alias("start"), last.alias("end"), cuts))
+
+    cut = split["place"]
+    halves = F.array(half(place <= cut, start, split), half(place >= cut, split, end))
     fixes = staged(fixes.select(columns), "fixes")
     ends = fixes.groupBy(keys).agg(F.min(fix).alias("start"), F.max(fix).alias("end"))
-    remaining, short = fixes.join(staged(ends, "ends"), keys), []
+    remaining, short = fixes.join(staged(ends.withColumn("lopsided", F.lit(0)), "ends"), keys), []
     while True:
-        measured = staged(remaining.groupBy(stretch).agg(*measures), "stretches")
-        judged = remaining.join(measured, stretch)
-        short.append(judged.where(fits | ~bends & ~is_inner).select(*columns, "start"))
-        if measured.where(~fits & bends).isEmpty():
+        measured = remaining.where(~fits).groupBy(stretch).agg(*measures).where(bends)
+        measured = staged(measured, "stretches")
+        done = remaining.join(measured, stretch, "anti").where(fits | ~is_inner)
+        short.append(done.select(*columns, "start", "lopsided"))
+        if measured.isEmpty():
             return reduce(DataFrame.union, short)
-        divided = judged.where(~fits & bends).select(*columns, F.inline(F.array_compact(halves)))
-        remaining = staged(divided, "fixes")
+        divided = remaining.join(measured, stretch)
+        remaining = staged(divided.select(*columns, F.inline(F.array_compact(halves))), "fixes")
+
+
+def _error(start: str, end: str) -> Column:
+    """How far the row's fix lies from its place on the way between two others, in whole units."""
+    share = F.try_divide(micros_between(f"{start}.{TIME}", TIME), Leg(start, end).micros)
+    on_the_way = geo.interpolate(geo.position_in(start), geo.position_in(end), share)
+    return F.ceil(geo.miles_between(on_the_way, geo.position()) * _STEPS_PER_MILE)
+
+
+def _is_forced(lopsided: Numbers, legs: Numbers) -> Numbers:
+    return (lopsided >= _MAX_LOPSIDED_CUTS) & (legs >= _LONG_STRETCH_LEGS)
+
+
+def _is_central(along: Numbers, legs: Numbers) -> Numbers:
+    return (3 * along >= legs) & (3 * along <= 2 * legs)
 
 
 def _whole_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -116,29 +156,44 @@ def fixes_to_keep(
     latitude: np.ndarray,
     is_last: np.ndarray,
     tolerance_miles: float,
+    lopsided: np.ndarray | None = None,
 ) -> np.ndarray:
-    """A mask over the fixes of consecutive stretches, each in time order and ending at a flag."""
+    """A mask over the fixes of consecutive stretches, each in time order and ending at a flag.
+
+    Args:
+        lopsided: For each fix, how many lopsided cuts in a row made its stretch; by default none.
+    """
     last = np.flatnonzero(is_last)
     first = np.concatenate([[0], last[:-1] + 1])
     keep = is_last.copy()
     keep[first] = True
+    cuts = np.zeros_like(last) if lopsided is None else lopsided[last]
 
     while (has_inner := last - first > 1).any():
-        first, last = first[has_inner], last[has_inner]
+        first, last, cuts = first[has_inner], last[has_inner], cuts[has_inner]
         counts = last - first - 1
         offsets = np.cumsum(counts) - counts
         span = np.repeat(np.arange(counts.size), counts)
         inner = np.arange(span.size) - offsets[span] + first[span] + 1
 
         errors = _errors(micros, longitude, latitude, inner, first[span], last[span])
-        errors = np.ceil(errors * _STEPS_PER_MILE)
         worst = np.maximum.reduceat(errors, offsets)
-        split = np.minimum.reduceat(np.where(errors == worst[span], inner, keep.size), offsets)
-
+        legs = last - first
+        is_forced = _is_forced(cuts, legs)
+        if is_forced.any():
+            is_central = _is_central(inner - first[span], legs[span])
+            errors[is_forced[span] & ~is_central] = -1
+            at = inner[claims := is_forced[span] & is_central]
+            errors[claims] += _errors(micros, longitude, latitude, at, at - 1, at + 1)
+        chosen = np.maximum.reduceat(errors, offsets)
+        split = np.minimum.reduceat(np.where(errors == chosen[span], inner, keep.size), offsets)
+
+        firsts, lasts = np.stack([first, split]), np.stack([split, last])
+        is_lopsided = 3 * (lasts - firsts) > 2 * legs
+        cuts = (cuts + 1) * np.where(is_forced, chosen >= _NEARLY_WORST * worst, is_lopsided)
         beyond = worst > tolerance_miles * _STEPS_PER_MILE
-        first, split, last = first[beyond], split[beyond], last[beyond]
-        keep[split] = True
-        first, last = np.concatenate([first, split]), np.concatenate([split, last])
+        keep[split[beyond]] = True
+        first, last, cuts = (halves[:, beyond].ravel() for halves in (firsts, lasts, cuts))
     return keep
 
 
@@ -150,7 +205,7 @@ def _errors(
     start: np.ndarray,
     end: np.ndarray,
 ) -> np.ndarray:
-    """Miles from the fixes ``at`` to their places on the ways from ``start`` to ``end``."""
+    """Whole units from the fixes ``at`` to their places on the ways from ``start`` to ``end``."""
     share = (micros[at] - micros[start]) / (micros[end] - micros[start])
     eastward = (longitude[end] - longitude[start] + 180) % 360 - 180
     east = np.radians(longitude[start] + share * eastward - longitude[at])
@@ -158,4 +213,5 @@ def _errors(
     actual = np.radians(latitude[at])
     haversine = np.sin((expected - actual) / 2) ** 2
     haversine += np.cos(expected) * np.cos(actual) * np.sin(east / 2) ** 2
-    return 2 * EARTH_RADIUS_MILES * np.arcsin(np.sqrt(np.clip(haversine, 0, 1)))
+    miles = 2 * EARTH_RADIUS_MILES * np.arcsin(np.sqrt(np.clip(haversine, 0, 1)))
+    return np.ceil(miles * _STEPS_PER_MILE)

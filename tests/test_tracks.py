@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from consort.operators import thinning
 from consort.operators.thinning import fixes_to_keep
 from consort.plain_sql import plain_sql
 from consort.plans.tracks import anchorage_clusters, simplify_tracks, suspect_fixes, track_stops
@@ -162,3 +163,33 @@ def test_slices_and_partitions_never_change_a_thinned_zigzag(spark):
         kept = simplify_tracks(session, one_track(session, 1000, zigzag, partitions))
         results.append(records(kept, "gpsrecord_timestamp"))
     assert results[0] == results[1] == results[2] and 100 < len(results[0]) < 200
+
+
+@pytest.mark.parametrize("growth", [0, 1e-5])
+def test_a_long_zigzag_takes_few_steps(monkeypatch, growth):
+    steps, errors, number = [], thinning._errors, np.arange(100_000)
+    monkeypatch.setattr(thinning, "_errors", lambda *given: steps.append(1) or errors(*given))
+    latitude = number % 2 * (0.1 + growth * number)
+    assert fixes_to_keep(number, number / 1e5, latitude, number == number[-1], 1.0).all()
+    assert len(steps) < 250
+
+
+@pytest.mark.parametrize("fixes_per_leg", [2, 7, 30])
+def test_a_shuttle_keeps_hardly_more_fixes_than_by_the_plain_rule(fixes_per_leg):
+    turns = np.arange(60)
+    legs = np.interp(np.arange(2000) / fixes_per_leg, turns, turns % 2 * 0.95**turns)
+    track = [(time, 10.0, north) for time, north in enumerate(legs)]
+    kept = thinned(track)
+    assert_within_a_mile(track, kept)
+    assert len(kept) <= 1.15 * len(kept_by_the_plain_rule(track))
+
+
+def test_spark_divides_a_zigzag_in_few_steps_and_as_a_task_would(spark, monkeypatch):
+    labels, write = [], thinning.staged
+    monkeypatch.setattr(thinning, "staged", lambda *given: labels.append(given[1]) or write(*given))
+    session = session_with(spark, {"spark.consort.sliceRows": "300"})
+    zigzag = "5 + least(abs(id % 10 - 5), 3) / 50"
+    divided, whole = (simplify_tracks(s, one_track(s, 6000, zigzag, 3)) for s in (session, spark))
+    assert records(divided, "longitude") == records(whole, "longitude")
+    # Two cuts in the middle third are enough, and each comes after eight others at most.
+    assert 8 < labels.count("stretches") <= 2 * 9 + 1
