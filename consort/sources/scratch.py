@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from consort.session import session_settings
+from consort.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -15,6 +19,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # garbage, and those of a chain of steps pile up.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The folders that ``staged`` has made within the innermost ``chain_of_stages`` of this thread.
+_made_in_chain: ContextVar[list[str]] = ContextVar("made_in_chain")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -52,4 +59,29 @@ def staged(rows: DataFrame, label: str = "stage") -> DataFrame:
     path = new_folder(spark, label)
     with session_settings(spark, _FREE_SHUFFLES):
         rows.write.parquet(path)
+    _made_in_chain.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def chain_of_stages() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """For work in which each stage needs only the result of the one before it.
+
+    Yields:
+        A function like ``staged`` that afterwards removes all other tables that were staged
+        within the block. Nothing that was there before the block is touched.
+    """
+    made: list[str] = []
+
+    def advance(rows: DataFrame, label: str) -> DataFrame:
+        result = staged(rows, label)
+        while len(made) > 1:
+            Folder(rows.sparkSession, made.pop(0)).remove()
+        return result
+
+    token = _made_in_chain.set(made)
+    try:
+        yield advance
+    finally:
+        _made_in_chain.reset(token)
+        _made_in_chain.get([]).extend(made)

@@ -1,9 +1,9 @@
 """From raw documents to a shuffled training mix, in five stages.
 
 Each stage works on all that the one before it kept, and its result is written to the shared folder
-before the next reads it. Null and empty texts go in the first stage and repeated rows in the
-second. Nulls elsewhere, very long texts and extra columns pass through, and an empty table stays
-empty.
+before the next reads it. The run then removes its earlier tables, so it never holds more than two
+copies of the corpus. Null and empty texts go in the first stage and repeated rows in the second.
+Nulls elsewhere, very long texts and extra columns pass through, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from consort.llm.pii import redact_pii
 from consort.llm.quality_rules import drop_low_quality
 from consort.llm.queries import read_table
 from consort.llm.simhash import drop_near_duplicates
-from consort.sources.scratch import staged
+from consort.sources.scratch import chain_of_stages
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +57,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in the folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = staged(stage(spark, docs, sf_dir), name)
+    with chain_of_stages() as advance:
+        for name, stage in STAGES[:-1]:
+            docs = advance(stage(spark, docs, sf_dir), name)
     # The caller writes the last result: reading it back would lose its order.
     return STAGES[-1][1](spark, docs, sf_dir)
