@@ -19,7 +19,6 @@ from functools import partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 from consort.llm.batches import computed
 from consort.llm.columns import digest, text_or_empty
 from consort.llm.joins import look_up
+from consort.llm.scripts import WORD_WEIGHT, text_weights, tokenise
 from consort.llm.tiling import greedy_tiles
 from consort.llm.words import KarpRabin, Words, ranges
 from consort.sources.scratch import staged
@@ -34,17 +34,19 @@ from consort.sources.scratch import staged
 # A seed that occurs more often in a block is a stock phrase, such as a shared question template.
 _COMMON_SEED = 8
 _JOINED_ROWS = 1 << 20
-_IS_ASCII_SEPARATOR = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in range(256)])
 
 
 @dataclass(frozen=True)
 class TilingRule:
     """When an item counts as found.
 
+    Lengths are in words or Han characters. An item in kana, Thai or a like script needs two or
+    three times as many of its characters, since each says less.
+
     Attributes:
-        min_match: The tokens of the shortest tile. A shorter item is never found.
+        min_match: The length of the shortest tile. A shorter item must match whole.
         min_coverage: The share of an item's tokens that tiles must cover, inclusive.
-        min_tokens: Tiles must also cover this many tokens, or all of a shorter item.
+        min_tokens: Tiles must also cover this length, or all of a shorter item.
     """
 
     min_match: int = 4
@@ -55,10 +57,15 @@ class TilingRule:
         if self.min_match < 1 or not 0 < self.min_coverage <= 1:
             raise ValueError("min_match must be at least 1, and min_coverage in (0, 1]")
 
-    def needed(self, lengths: np.ndarray) -> np.ndarray:
-        """How many tokens must be covered in items of these lengths."""
-        by_share = np.ceil(lengths * self.min_coverage - 1e-9).astype(np.int64)
-        return np.maximum(by_share, np.minimum(lengths, self.min_tokens))
+    def thresholds(self, items: Words) -> tuple[np.ndarray, np.ndarray]:
+        """For each item, the tokens of its shortest tile, and how many tiles must cover."""
+        counts, weights = items.counts, np.maximum(text_weights(items), 1)
+
+        def in_tokens(length: int) -> np.ndarray:
+            return np.minimum(-(-length * WORD_WEIGHT * counts // weights), counts)
+
+        by_share = np.ceil(counts * self.min_coverage - 1e-9).astype(np.int64)
+        return in_tokens(self.min_match), np.maximum(by_share, in_tokens(self.min_tokens))
 
 
 def flag_contamination(
@@ -69,9 +76,11 @@ def flag_contamination(
 ) -> DataFrame:
     """Search every whole ``text`` of ``docs`` for every item of ``benchmark``.
 
-    Tokens are runs of letters and digits, in any case. Null and empty texts match nothing, on
-    either side. Items with equal texts are reported once, under the lowest ``item_id``. Equal
-    documents get equal results, and with an empty benchmark all are clean.
+    Tokens are runs of letters and digits in any case, and the single characters of scripts without
+    spaces. A copy of any item that has a token is found, however short the item is. Texts without
+    one, null and empty ones included, match nothing on either side. Items with equal texts are
+    reported once, under the lowest ``item_id``. Equal documents get equal results, and with an
+    empty benchmark all are clean.
 
     Args:
         benchmark: ``item_id`` and ``text``.
@@ -92,7 +101,7 @@ def flag_contamination(
     found = []
     for block in _blocks(items, block_bytes):
         index = docs.sparkSession.sparkContext.broadcast(_seed_index(block, rule))
-        result = computed("text", partial(_search, index, rule), f"matches {match_type}")
+        result = computed("text", partial(_search, index), f"matches {match_type}")
         hits = docs.select("text", result["matches"].alias("matches")).where("size(matches) > 0")
         found.append(staged(hits.select(digest(F.col("text")).alias("key"), "matches"), "hits"))
         index.destroy()
@@ -130,21 +139,6 @@ def _blocks(items: DataFrame, block_bytes: int, level: int = 0) -> Iterator[pa.T
         yield items.toArrow()
 
 
-def _is_separator(data: np.ndarray) -> np.ndarray:
-    """Marks the bytes of ASCII, Latin-1, general and CJK punctuation and spaces."""
-    marks = _IS_ASCII_SEPARATOR[data]
-    two = np.flatnonzero(data == 0xC2)
-    three = np.flatnonzero((data == 0xE2) | (data == 0xE3))
-    three = three[data[three + 1] == 0x80]
-    marks[np.concatenate([two, two + 1, three, three + 1, three + 2])] = True
-    return marks
-
-
-def tokenise(texts: pa.Array) -> Words:
-    """The runs of letters and digits, without regard to case."""
-    return Words(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"), _is_separator)
-
-
 def _seed_index(items: pa.Table, rule: TilingRule) -> dict:
     """The items' tokens, and for each seed the items that hold it.
 
@@ -153,12 +147,13 @@ def _seed_index(items: pa.Table, rule: TilingRule) -> dict:
     that those others must cover.
     """
     words = tokenise(items["text"].combine_chunks())
-    starts = words.window_starts(rule.min_match)
-    seeds = KarpRabin(words.hashes).windows(starts, rule.min_match)
+    shortest, needed = rule.thresholds(words)
+    starts = ranges(words.bounds[:-1], words.counts - np.maximum(shortest, 1) + 1)
+    lengths = shortest[words.owners[starts]]
+    seeds = KarpRabin(words.hashes).windows(starts, lengths)
     _, ids, uses = np.unique(seeds, return_inverse=True, return_counts=True)
     is_stock = uses[ids] > _COMMON_SEED
-    in_stock = np.unique(starts[is_stock, None] + np.arange(rule.min_match))
-    needed = rule.needed(words.counts)
+    in_stock = np.unique(ranges(starts[is_stock], lengths[is_stock]))
     slack = needed - np.bincount(words.owners[in_stock], minlength=needed.size)
 
     indexed = ~is_stock | (slack <= 0)[words.owners[starts]]
@@ -173,16 +168,21 @@ def _seed_index(items: pa.Table, rule: TilingRule) -> dict:
         "item_ids": items["item_id"].to_pylist(),
         "tokens": words.hashes,
         "bounds": words.bounds,
+        "shortest": shortest,
+        "seed_lengths": np.unique(lengths).tolist(),
         "needed": needed,
         "slack": np.where(slack > 0, slack, needed),
     }
 
 
-def _candidates(words: Words, index: dict, min_match: int) -> Iterator[tuple[int, int]]:
+def _candidates(words: Words, index: dict) -> Iterator[tuple[int, int]]:
     """The pairs of a document and an item that share enough seeds."""
-    starts = words.window_starts(min_match)
-    seeds = index["seeds"].get_indexer(KarpRabin(words.hashes).windows(starts, min_match))
-    owners, seeds = words.owners[starts[seeds >= 0]], seeds[seeds >= 0]
+    hashes, shared = KarpRabin(words.hashes), [np.empty((2, 0), np.intp)]
+    for length in index["seed_lengths"]:
+        starts = words.window_starts(length)
+        seeds = index["seeds"].get_indexer(hashes.windows(starts, length))
+        shared.append(np.stack([words.owners[starts[seeds >= 0]], seeds[seeds >= 0]]))
+    owners, seeds = np.hstack(shared)
     hits = pd.DataFrame({"doc": owners, "seed": seeds}).groupby(["doc", "seed"]).size()
     docs, seeds, times = hits.reset_index().to_numpy().T
 
@@ -196,18 +196,18 @@ def _candidates(words: Words, index: dict, min_match: int) -> Iterator[tuple[int
         codes = np.repeat(docs[chosen], sizes) * index["needed"].size + items
         pairs, pair_of = np.unique(codes, return_inverse=True)
         doc, item = np.divmod(pairs, index["needed"].size)
-        reach = min_match * np.bincount(pair_of, np.repeat(times[chosen], sizes))
+        reach = index["shortest"][item] * np.bincount(pair_of, np.repeat(times[chosen], sizes))
         promising = reach >= index["slack"][item]
         yield from zip(doc[promising].tolist(), item[promising].tolist())
 
 
-def _search(block: Broadcast, rule: TilingRule, texts: pa.Array) -> dict:
+def _search(block: Broadcast, texts: pa.Array) -> dict:
     index, words = block.value, tokenise(texts)
     matches: list[list[tuple]] = [[] for _ in range(len(texts))]
-    for doc, item in _candidates(words, index, rule.min_match):
+    for doc, item in _candidates(words, index):
         item_tokens = index["tokens"][index["bounds"][item] : index["bounds"][item + 1]]
         doc_tokens = words.hashes[words.bounds[doc] : words.bounds[doc + 1]]
-        tiles = greedy_tiles(item_tokens, doc_tokens, rule.min_match)
+        tiles = greedy_tiles(item_tokens, doc_tokens, int(index["shortest"][item]))
         covered = sum(tile.length for tile in tiles)
         if covered >= index["needed"][item]:
             coverage = covered / item_tokens.size

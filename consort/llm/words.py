@@ -124,6 +124,6 @@ class KarpRabin:
         self._inverse_powers = np.cumprod(np.full(tokens.size, pow(_BASE, -1, 1 << 64), np.uint64))
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(tokens * powers)])
 
-    def windows(self, starts: np.ndarray, length: int) -> np.ndarray:
+    def windows(self, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         """The hashes of the ``length`` tokens from each start."""
         return (self._sums[starts + length] - self._sums[starts]) * self._inverse_powers[starts]

@@ -22,11 +22,12 @@ ITEMS = "item_id long, text string"
 def test_matches_equal_tiling_every_pair_whatever_the_blocks(stressed):
     draw = random.Random(3)
     items = [["q", "r", "s", "t"] + draw.choices("abcd", k=draw.randrange(14)) for _ in range(24)]
+    items += [["q"], ["d", "q"], ["a", "a", "a"]]
     texts = [draw.choices("abcd", k=draw.randrange(30)) + items[0][: n % 5] for n in range(40)]
     expected = {}
     for doc, text in enumerate(texts):
         for number, item in enumerate(items):
-            tiles = brute_force.greedy_tiles(item, text, 3)
+            tiles = brute_force.greedy_tiles(item, text, min(len(item), 3))
             covered = sum(length for *_, length in tiles)
             if covered >= max(0.6 * len(item), min(len(item), 5)) and items.index(item) == number:
                 expected[doc, number] = covered / len(item), sorted(tiles)
@@ -48,7 +49,7 @@ def test_reordered_and_reformatted_items_are_caught_among_odd_rows(spark):
         item,
         item,
     ]
-    clean = [*ODD_TEXTS, prose(4), " ".join([sentences[0]] * 9), "too short"]
+    clean = [*ODD_TEXTS, prose(4), " ".join([sentences[0]] * 9), "too long, not short"]
     benchmark = table(spark, [(8, item), (7, item), (1, None), (2, ""), (None, "too short")], ITEMS)
     docs = with_clashes(documents(spark, leaks + clean, [None] * 15), "matches")
     rows = flag_contamination(docs, benchmark).collect()
@@ -68,3 +69,37 @@ def test_sample_documents_are_flagged_just_if_they_quote_an_item(spark, tables):
     expected = {doc: any(item in text for item in items) for doc, text in texts.items()}
     flags = benchmark_leaks(spark, tables).select("doc_id", "contaminated")
     assert dict(flags.collect()) == expected
+
+
+def test_a_short_item_is_matched_whole(spark):
+    items = ["Who wrote Hamlet?", "Zugzwang", "?!", "猫"]
+    benchmark = table(spark, list(enumerate(items, start=1)), ITEMS)
+    texts = ["So WHO wrote “Hamlet”…", "Who wrote it? Hamlet", "a zugzwang", "zugzwangs ?!", "黑猫"]
+    rows = flag_contamination(documents(spark, texts), benchmark).collect()
+    assert [[match.item_id for match in row.matches] for row in rows] == [[1], [], [2], [], [4]]
+
+
+def test_items_in_unspaced_scripts_are_tiled_by_their_characters(spark):
+    # Each item's clauses, with the characters that its shortest tile must have.
+    items = [
+        (["如果一辆火车每小时行驶六十公里", "而另一辆从相反方向开来", "它们何时相遇"], 4),
+        (["電車が毎時六十キロで走り", "もう一台が反対から来るとき", "二台はいつ出会いますか"], 6),
+        (["ถ้ารถไฟวิ่งหกสิบกิโลเมตรต่อชั่วโมง", "และอีกขบวนมาจากทิศตรงข้าม", "จะพบกันเมื่อใด"], 12),
+    ]
+    draw, texts = random.Random(8), []
+    for clauses, _ in items:
+        whole = "".join(clauses)
+        noise = "".join(draw.choices(whole, k=60))
+        scraps = [whole[at : at + 3] for at in range(0, len(whole), 3)]
+        texts += [whole, f"{noise}{whole}{noise}", "？".join(clauses[::-1]), "".join(scraps[::-1])]
+    expected = {}
+    for doc, text in enumerate(texts):
+        for number, (clauses, shortest) in enumerate(items):
+            tiles = brute_force.greedy_tiles("".join(clauses), text.replace("？", ""), shortest)
+            if 2 * sum(length for *_, length in tiles) >= len("".join(clauses)):
+                expected[doc, number] = sorted(tiles)
+
+    benchmark = table(spark, [(n, "，".join(own)) for n, (own, _) in enumerate(items)], ITEMS)
+    rows = flag_contamination(documents(spark, texts), benchmark).collect()
+    assert {(row.doc_id, m.item_id): m.tiles for row in rows for m in row.matches} == expected
+    assert [row.coverage for row in rows] == [1, 1, 1, 0] * 3
