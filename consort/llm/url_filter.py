@@ -1,7 +1,8 @@
 """Filtering URLs by listed rules, and by association rules mined from labelled URLs.
 
 FP-growth finds the combinations of tokens that are frequent among blocked URLs. Each is then
-counted on all labelled URLs, and becomes a rule if it predicts blocking with enough confidence.
+counted on all URLs, and becomes a rule if it predicts blocking with enough confidence, does so
+better than the labels' base rate, and cannot be blocking many good URLs that have no label.
 Rules are matched through an inverted index that lists each under its rarest token, so a token
 that every URL has, such as a big site's name, brings few rules with it.
 """
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from consort.llm.columns import ascii_lower, text_or_empty, with_derived
@@ -61,11 +62,14 @@ def mine_block_rules(
     min_confidence: float = 0.85,
     max_rule_tokens: int = 3,
     basket_tokens: int = 10,
+    min_lift: float = 2.0,
+    max_collateral: float = 0.05,
 ) -> DataFrame:
     """Mine rules of the form "a URL with all these tokens is blocked" from all labelled URLs.
 
-    Rows with a null are ignored. A URL counts once however often it is listed, as blocked if most
-    of its labels say so. Without a blocked URL there are no rules.
+    A null URL is ignored. A URL counts once however often it is listed: as blocked if most of its
+    labels say so, as unlabelled if all are null, and else as allowed. Without both a blocked and
+    an allowed URL nothing can be told apart, so there are no rules.
 
     Args:
         labelled: ``url``, and the boolean ``blocked``.
@@ -73,6 +77,9 @@ def mine_block_rules(
         min_confidence: The least (blocked + 1) / (covered + 2), which discounts small counts.
         basket_tokens: A URL with more tokens is mined as several overlapping baskets, since n
             tokens have 2 ** n combinations. It does not affect the result.
+        min_lift: The least ratio of a rule's odds of blocking to those of all labelled URLs.
+        max_collateral: A rule that covers more than this share of the unlabelled URLs must be
+            known to spare good ones: (allowed covered + 1) / (all allowed + 2) must not exceed it.
 
     Returns:
         Per rule that contains no other: its sorted ``tokens``, the rarest of them as ``anchor``,
@@ -80,21 +87,25 @@ def mine_block_rules(
     """
     if not (0 < min_support <= 1 and 0 < min_confidence < 1):
         raise ValueError("min_support must be in (0, 1], and min_confidence in (0, 1)")
+    if min_lift <= 1:
+        raise ValueError("min_lift must be above 1")
     if not 1 <= max_rule_tokens <= basket_tokens:
         raise ValueError("max_rule_tokens must be from 1 to basket_tokens")
-    votes = labelled.select("url", "blocked").dropna().groupBy("url")
+    votes = labelled.where(F.isnotnull("url")).groupBy("url")
     urls = votes.agg((F.avg(F.col("blocked").cast("int")) > 0.5).alias("blocked"))
     urls = staged(urls.withColumn("tokens", url_tokens("url")), "urls")
 
-    blocked = urls.where("blocked").count()
+    totals = urls.agg(*_counts()).first()
     fewest_confident = (2 * min_confidence - 1) / (1 - min_confidence)
-    min_count = math.ceil(max(min_support * blocked, fewest_confident, 1) - 1e-9)
-    if blocked < min_count:
+    min_count = math.ceil(max(min_support * totals.support, fewest_confident, 1) - 1e-9)
+    if totals.support < min_count or not totals.allowed:
         return labelled.sparkSession.createDataFrame([], _RULE_SCHEMA)
 
     stats = urls.select(F.explode("tokens").alias("key"), "blocked").groupBy("key").agg(*_counts())
-    stats = staged(stats.where(F.col("support") >= min_count), "tokens")
-    baskets = _baskets(urls.where("blocked"), stats, min_confidence, max_rule_tokens, basket_tokens)
+    is_rule = _is_rule(totals, min_confidence, min_lift, max_collateral)
+    stats = stats.where(F.col("support") >= min_count).withColumn("is_rule", is_rule)
+    stats = staged(stats, "tokens")
+    baskets = _baskets(urls.where("blocked"), stats, max_rule_tokens, basket_tokens)
     baskets = staged(baskets, "baskets")
     least_share = (min_count - 0.5) / max(baskets.count(), min_count)
     partitions = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -105,8 +116,7 @@ def mine_block_rules(
     counted = _matches(urls, candidates, "url").groupBy("rule").agg(*_counts())
     # Overlapping baskets can make a combination look more frequent than it is.
     frequent = counted.where(F.col("support") >= min_count)
-    confident = frequent.where(F.col("confidence") >= min_confidence)
-    rules = staged(confident.select("rule.*", "support", "confidence"), "rules")
+    rules = staged(frequent.where(is_rule).select("rule.*", "support", "confidence"), "rules")
     shortest = _matches(rules, rules, "tokens").groupBy(*rules.columns).count().where("count = 1")
     return staged(shortest.drop("count"), "rules")
 
@@ -158,22 +168,35 @@ def _longest_listed(rules: Sequence[ListedRule]) -> Column:
 
 
 def _counts() -> list[Column]:
-    support, covered = F.count_if("blocked"), F.count("*")
-    confidence = (support + 1) / (covered + 2)
-    return [support.alias("support"), covered.alias("covered"), confidence.alias("confidence")]
-
-
-def _baskets(
-    urls: DataFrame, stats: DataFrame, min_confidence: float, rule_tokens: int, size: int
-) -> DataFrame:
+    support, allowed = F.count_if("blocked"), F.count_if(~F.col("blocked"))
+    return [
+        support.alias("support"),
+        allowed.alias("allowed"),
+        F.count_if(F.isnull("blocked")).alias("unlabelled"),
+        F.count("*").alias("covered"),
+        ((support + 1) / (support + allowed + 2)).alias("confidence"),
+    ]
+
+
+def _is_rule(totals: Row, min_confidence: float, min_lift: float, max_collateral: float) -> Column:
+    """Whether the counts of some tokens make them a rule, given those of all URLs."""
+    support, allowed = F.col("support"), F.col("allowed")
+    lift = (support + 1) / (allowed + 1) / ((totals.support + 1) / (totals.allowed + 1))
+    is_narrow = F.col("unlabelled") <= max_collateral * totals.unlabelled
+    spares_good_ones = allowed + 1 <= max_collateral * (totals.allowed + 2)
+    is_confident = F.col("confidence") >= min_confidence
+    return is_confident & (lift >= min_lift) & (is_narrow | spares_good_ones)
+
+
+def _baskets(urls: DataFrame, stats: DataFrame, rule_tokens: int, size: int) -> DataFrame:
     """Baskets of at most ``size`` tokens, such that any rule that fits a URL is in one of its own.
 
-    A rare token is in no rule, and one that is confident by itself in no longer rule. If a URL has
+    A rare token is in no rule, and one that is a rule by itself in no longer one. If a URL has
     too many others, they are cut into parts, and every choice of ``rule_tokens`` parts is a basket.
     """
 
     def rating(token: Column) -> dict[str, Column]:
-        return {"confident": token["confidence"] >= min_confidence}
+        return {"confident": token["is_rule"]}
 
     tokens = urls.select("url", F.explode("tokens").alias("token"))
     rated = staged(look_up(tokens, F.col("token"), stats, rating, "url").dropna(), "rated")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 from itertools import combinations, product
 
 import pytest
@@ -85,3 +87,51 @@ def test_listed_rules_and_odd_rows(spark):
 def test_sample_pages_match_their_sql(spark, tables):
     expected = in_duckdb("listed_url_rules", pages=read_table(spark, tables, "pages"))
     assert_same_rows(url_verdicts(spark, tables).select(expected.column_names), expected)
+
+
+def verdicts_for(spark, folder, urls, labels):
+    table(spark, list(enumerate(urls)), PAGES).write.parquet(f"{folder}/pages.parquet")
+    labels = table(spark, labels, "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
+    return [row.verdict for row in sorted(url_verdicts(spark, str(folder)).collect())]
+
+
+@pytest.mark.parametrize(
+    ("labels", "blocked"),
+    [
+        pytest.param([], 0, id="empty"),
+        pytest.param([(n, 1, 0) for n in range(900, 950)], 0, id="unrelated"),
+        pytest.param([(n, 0, 1) for n in range(100)], 0, id="all bad"),
+        pytest.param([(n, 1, 0) for n in (101, 103, 105)], 20, id="hardly any good"),
+    ],
+)
+def test_one_sided_labels_never_block_ordinary_pages(spark, tmp_path, labels, blocked):
+    urls = [f"http://casino.com/en/{n}" for n in range(20)]
+    urls += [f"http://news.{'edu/it' if n % 2 else 'com/en'}/{n}" for n in range(20, 300)]
+    expected = ["block" if n < blocked else "allow" for n in range(300)]
+    assert verdicts_for(spark, tmp_path, urls, labels) == expected
+
+
+def test_the_query_equals_brute_force_on_a_signal_that_only_the_labels_carry(spark, tmp_path):
+    draw, urls, labels = random.Random(2), [], {}
+    for n in range(1500):
+        host, topic = draw.choice("abcde"), draw.choice("vwxyz")
+        urls.append(f"http://{host}.example.edu/{topic}/{n}")
+        is_bad = ((host, topic) == ("a", "v") or topic == "z") != (draw.random() < 0.03)
+        labels |= {n: is_bad} if n % 2 else {}
+    tokens = [set(re.findall("[a-z]+", url.removeprefix("http"))) for url in urls]
+    bad, good = (sum(label == wanted for label in labels.values()) for wanted in (True, False))
+
+    def is_rule(rule: tuple) -> bool:
+        covered = [labels.get(n) for n, own in enumerate(tokens) if own.issuperset(rule)]
+        hits, misses = covered.count(True) + 1, covered.count(False) + 1
+        is_safe = covered.count(None) <= 0.05 * 750 or misses <= 0.05 * (good + 2)
+        beats_base_rate = hits / misses >= 2 * (bad + 1) / (good + 1)
+        return hits / (hits + misses) >= 0.85 and beats_base_rate and is_safe
+
+    candidates = (own for size in (1, 2, 3) for own in combinations(set().union(*tokens), size))
+    rules = list(filter(is_rule, candidates))
+    expected = ["block" if any(map(own.issuperset, rules)) else "allow" for own in tokens]
+    reviews = [(n, 1, int(is_bad)) for n, is_bad in labels.items()]
+    assert verdicts_for(spark, tmp_path, urls, reviews) == expected
+    assert expected == ["block" if "z" in own or own > {"a", "v"} else "allow" for own in tokens]
