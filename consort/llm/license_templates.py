@@ -1,9 +1,14 @@
-"""The built-in licence templates: names and standard notices, by SPDX identifier."""
+"""The built-in licence templates: names, standard notices and full texts, by SPDX identifier."""
 
 from __future__ import annotations
 
+from importlib import resources
+
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# Begins the identifier of a family of licences that is named without a version.
+UNVERSIONED = "LicenseRef-Unversioned-"
+
 # The published wording of the licences and of the notices that they recommend for file headers.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -46,6 +51,14 @@ License, or (at your option) any later version. This program is distributed in t
 will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or
 FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."""
 
+# What the Affero licence adds to version 3 of the General Public License.
+_AFFERO_CLAUSE = """Remote Network Interaction. Notwithstanding any other provision of this License,
+if you modify the Program, your modified version must prominently offer all users interacting with
+it remotely through a computer network (if your version supports such interaction) an opportunity to
+receive the Corresponding Source of your version by providing access to the Corresponding Source
+from a network server at no charge, through some standard or customary means of facilitating copying
+of software."""
+
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
 If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
@@ -58,7 +71,7 @@ means."""
 # The GNU licences with their versions, and the elements of Creative Commons licences.
 _GNU_LICENSES = {
     "GPL": ("GNU General Public License", ["1.0", "2.0", "3.0"]),
-    "LGPL": ("GNU Lesser General Public License", ["2.1", "3.0"]),
+    "LGPL": ("GNU Lesser General Public License", ["2.0", "2.1", "3.0"]),
     "AGPL": ("GNU Affero General Public License", ["3.0"]),
 }
 _COMMONS_ELEMENTS = {
@@ -70,28 +83,48 @@ _COMMONS_ELEMENTS = {
 
 
 def standard_templates() -> dict[str, list[str]]:
-    """The texts by which each licence is known. Add full texts or other licences as needed."""
+    """The texts by which each licence is known. Add other licences as needed."""
     templates = {
         "Apache-2.0": ["Apache-2.0", "Apache License, Version 2.0", _APACHE],
+        "Artistic-1.0-Perl": ["Artistic License"],
+        "Artistic-2.0": ["Artistic-2.0", "Artistic License 2.0"],
         "BSD-2-Clause": ["BSD 2-Clause License", _BSD.format(clause="")],
         "BSD-3-Clause": ["BSD 3-Clause License", _BSD.format(clause=_BSD_THIRD_CLAUSE)],
         "BSL-1.0": ["BSL-1.0", "Boost Software License, Version 1.0"],
         "CC0-1.0": ["CC0 1.0 Universal", "CC0 Public Domain Dedication"],
         "EPL-2.0": ["EPL-2.0", "Eclipse Public License 2.0"],
-        "ISC": ["ISC License", _ISC],
-        "MIT": ["MIT License", _MIT],
+        "GFDL-1.2": ["GFDL-1.2", "GNU Free Documentation License 1.2"],
+        "GFDL-1.3": ["GFDL-1.3", "GNU Free Documentation License 1.3"],
+        "ISC": ["ISC License", "License: ISC", "under ISC", _ISC],
+        "MIT": ["MIT License", "License: MIT", "under MIT", _MIT],
         "MPL-1.1": ["MPL-1.1", "Mozilla Public License Version 1.1"],
         "MPL-2.0": ["MPL-2.0", "Mozilla Public License Version 2.0", _MOZILLA],
         "Unlicense": ["The Unlicense", _UNLICENSE],
+        f"{UNVERSIONED}Apache": ["Apache License"],
+        f"{UNVERSIONED}BSD": ["BSD License"],
         ALL_RIGHTS_RESERVED: ["All rights reserved"],
     }
     for family, (name, versions) in _GNU_LICENSES.items():
+        templates[UNVERSIONED + family] = [name, f"{family} License", f"under {family}"]
         for version in versions:
             notice = _GNU.format(name=name, version=version)
             templates[f"{family}-{version}"] = [f"{family}-{version}", f"{name} {version}", notice]
+    lesser = templates["LGPL-2.0"]
+    lesser += [text.replace("Lesser", "Library") for text in lesser if "Lesser" in text]
     for elements in ["BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA"]:
         name = "-".join(_COMMONS_ELEMENTS[element] for element in elements.split("-"))
         for version in ["3.0", "4.0"]:
             identifier = f"CC-{elements}-{version}"
             templates[identifier] = [identifier, f"Creative Commons {name} {version} License"]
+    for identifier, text in full_texts().items():
+        templates[identifier].append(text)
     return templates
+
+
+def full_texts() -> dict[str, str]:
+    """The published texts in ``license_texts``, and the Affero licence as derived from the GPL."""
+    files = resources.files(__package__).joinpath("license_texts").iterdir()
+    texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in files}
+    affero = texts["GPL-3.0"].replace("GNU General", "GNU Affero General")
+    affero = affero.replace("13. Use with", f"13. {_AFFERO_CLAUSE} Use with")
+    return {"AGPL-3.0": affero, **dict(sorted(texts.items()))}

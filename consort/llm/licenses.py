@@ -1,50 +1,36 @@
 """Licence scans, in Spark's own expressions.
 
-Notices and licence files are compared with templates by the cosine of sparse TF-IDF vectors, as a
-join on their terms. Each distinct passage is compared once, however many files carry it. A file
-without a notice then inherits from the licence file in the nearest directory above it.
+A notice may be a line or sentence, two in a row, or a run of them that is worded like a licence.
+All such passages of every file are held against the short templates, first by a bound that follows
+from the templates' terms and loses no match, and then by their cosine. Each distinct passage is
+compared once, however many files carry it. Licence files, and files with a notice, are compared
+as a whole too, also with the full texts. A file that states nothing inherits from the licence file
+in the nearest directory above it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from consort.llm.columns import any_of, digest, let, spare_name, text_or_empty
+from consort.llm.columns import digest, let, spare_name, text_or_empty
 from consort.llm.joins import look_up
-from consort.llm.license_templates import ALL_RIGHTS_RESERVED, standard_templates
+from consort.llm.license_templates import ALL_RIGHTS_RESERVED, UNVERSIONED, standard_templates
+from consort.llm.tf_idf import TemplateIndex, passage_key, plain, terms_of, words_of
 from consort.sources.scratch import staged
 
 UNRECOGNISED = "NOASSERTION"
 
-# Stems of which a licence notice has at least one.
-_CUE_STEMS = [
-    "cc[ -]by",
-    "cc0",
-    "copyright",
-    "creative commons",
-    "licen[cs]",
-    "permission",
-    "public domain",
-    "redistribut",
-    "rights reserved",
-    "warrant",
-]
-_CUE = f"(?i)(?=[{''.join(sorted({stem[0] for stem in _CUE_STEMS}))}]){any_of(_CUE_STEMS)}"
-
-# Words that frame the name of a licence without telling which it is.
-_FILLER_WORDS = """
-    a an and are available code content distributed file identifier is it licensed of program
-    project released software spdx terms the this to under v version work
-""".split()
+# A longer template is a full text, with which only whole files are compared.
+NOTICE_CHARS = 3000
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/]*|\.(?:lesser|md|rst|txt))?\z"
-_SEGMENT_END = r"\n|(?<=[.!?])[ \t]+(?=[^0-9])"
+_SEGMENT_END = r"\n|[.!?][ \t]++(?![0-9])"
 
-# Cues at most so many lines or sentences apart belong to one notice.
-_NOTICE_GAP = 8
+# Lines or sentences at most so far apart belong to one run. Those without words do not count.
+_RUN_GAP = 3
 
 
 def scan_licenses(
@@ -54,15 +40,16 @@ def scan_licenses(
 ) -> DataFrame:
     """Find the licence of every file, from its whole ``text`` or else from its ``path``.
 
-    A notice may stand anywhere in a text. The best match wins, then the first, then the lowest
-    identifier, but any licence beats a mere "all rights reserved". A licence file (LICENSE,
-    COPYING and the like) that matches nothing is ``NOASSERTION``, and passes that on. A null or
-    empty text has no notice, a null path inherits nothing, and repeated rows get equal results.
+    A notice may stand anywhere in a text, and gets no version that it does not name. A licence
+    beats the bare name of a family of versions, which beats a mere "all rights reserved". Then a
+    match of the whole text wins, then the best, the first and the lowest identifier. A licence
+    file (LICENSE, COPYING and the like) that matches nothing is ``NOASSERTION``, and passes that
+    on. A null or empty text has no notice, a null path inherits nothing, and repeated rows get
+    equal results.
 
     Args:
         files: ``text``, and a ``path`` with slashes that starts with the repository's name.
-        templates: The texts of each licence; by default the standard ones. They also supply the
-            inverse document frequencies, so a file's match does not depend on other files.
+        templates: The texts of each licence; by default the standard ones.
 
     Returns:
         The rows with these columns, which replace any of the same name and are null without a
@@ -70,18 +57,14 @@ def scan_licenses(
         states it, and whether it is ``inherited``.
     """
     path = F.col("path")
-    is_license_file = text_or_empty(path).rlike(_LICENSE_FILE)
     identity = digest(path, F.col("text"))
-    suspects = files.where(is_license_file | F.col("text").rlike(_CUE)).select(
+    keyed = files.select(
         identity.alias("key"),
         "path",
-        is_license_file.alias("is_license_file"),
-        _passages(text_or_empty("text"), is_license_file).alias("passages"),
+        text_or_empty(path).rlike(_LICENSE_FILE).alias("is_license_file"),
+        text_or_empty("text").alias("text"),
     )
-    passages = suspects.select("*", F.posexplode("passages").alias("place", "passage"))
-    passages = staged(passages.drop("passages"), "passages")
-    matches = _best_templates(passages, templates or standard_templates(), min_similarity)
-    stated = staged(_stated_licenses(passages, matches), "stated")
+    stated = _stated_licenses(keyed, templates or standard_templates(), min_similarity)
 
     own = spare_name(files, "own")
 
@@ -99,108 +82,86 @@ def scan_licenses(
     return look_up(marked, _directory(path), inheritance, verdict, "path").drop(own)
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """Each line or sentence with a cue, alone and with the next; runs of such; a licence file."""
-
-    def around(segments: Column, cues: Column) -> Column:
-        def joined(first: Column, last: Column) -> Column:
-            return F.array_join(F.slice(segments, first + 1, last - first + 1), " ")
-
-        def is_far(cue: Column, other: Column) -> Column:
-            return F.coalesce(F.abs(F.get(cues, other) - cue) > _NOTICE_GAP, F.lit(True))
-
-        firsts = F.filter(cues, lambda cue, at: is_far(cue, at - 1))
-        lasts = F.filter(cues, lambda cue, at: is_far(cue, at + 1))
-        short = F.transform(cues, lambda cue: F.array(segments[cue], joined(cue, cue + 1)))
-        return F.concat(F.zip_with(firsts, lasts, joined), F.flatten(short))
-
-    def notices(segments: Column) -> Column:
-        cues = F.transform(segments, lambda segment, at: F.when(segment.rlike(_CUE), at))
-        return let(F.array_compact(cues), lambda places: around(segments, places))
-
-    whole = F.array_compact(F.array(F.when(is_license_file, text)))
-    return F.concat(whole, let(F.split(text, _SEGMENT_END), notices))
-
-
-def _term_weights(texts: DataFrame) -> DataFrame:
-    """Per ``id`` and ``term``, a word or two in a row of ``text``: ``tf``, 1 + ln(its count)."""
-    # "Licence GPLv3.0" reads as "license gpl 3".
-    plain = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    plain = F.regexp_replace(plain, r"\.0\b|(?<=gpl)v", " ")
-    tokens = F.regexp_extract_all(plain, F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), 0)
-
-    def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda own, at: F.concat(F.get(words, at - 1), F.lit(" "), own))
-        return F.concat(words, F.array_compact(pairs))
-
-    terms = let(F.filter(tokens, lambda token: ~token.isin(_FILLER_WORDS)), with_pairs)
-    counted = texts.select("id", F.explode(terms).alias("term")).groupBy("id", "term")
-    return counted.agg((1 + F.ln(F.count("*"))).alias("tf"))
-
-
-def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per term in ``key``: its ``idf``, and its weight in each template's unit vector."""
-    rows = [
-        F.struct(F.struct(F.lit(name).alias("license"), F.lit(at).alias("number")), F.lit(text))
-        for name, texts in templates.items()
-        for at, text in enumerate(texts)
-    ]
-    listed = spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)).alias("id", "text"))
-    terms = _term_weights(listed)
-    terms = terms.withColumn("idf", _idf(len(rows), F.count("*").over(Window.partitionBy("term"))))
-    weight = F.col("tf") * F.col("idf")
-    norm = F.sqrt(F.sum(weight**2).over(Window.partitionBy("id")))
-    terms = terms.withColumn("weight", weight / norm)
-    postings = F.collect_list(F.struct(F.col("id").alias("template"), "weight"))
-    return terms.groupBy(F.col("term").alias("key"), "idf").agg(postings.alias("postings"))
+def _stated_licenses(
+    files: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float
+) -> DataFrame:
+    """What is ``found`` in each licence file, and in each other file that has a notice."""
+    spark, file = files.sparkSession, ["key", "path", "is_license_file"]
+    short = {name: [t for t in own if len(t) <= NOTICE_CHARS] for name, own in templates.items()}
+    notices, text = TemplateIndex(spark, short), plain(F.col("text"))
+    placed = F.posexplode(_passages(text, notices, min_similarity)).alias("place", "words")
+    in_parts = _with_best_match(files.select(*file, placed), notices, min_similarity)
+    in_parts = staged(in_parts.where(F.isnotnull("license")), "notices")
+
+    def has_notice(entry: Column) -> dict[str, Column]:
+        return {"has_notice": entry.isNotNull()}
+
+    whole = look_up(files, F.col("key"), in_parts.select("key").distinct(), has_notice, "path")
+    whole = whole.where("is_license_file OR has_notice")
+    whole = whole.select(*file, F.lit(-1).alias("place"), words_of(text).alias("words"))
+    as_a_whole = _with_best_match(whole, TemplateIndex(spark, templates), min_similarity)
+    matched = in_parts.unionByName(as_a_whole.fillna(UNRECOGNISED, ["license"]))
+
+    rank = F.struct(_standing(), F.col("place") >= 0, _preference("place"))
+    found = F.min_by(F.struct("license", "similarity", "path"), rank)
+    return staged(matched.groupBy("key", "is_license_file").agg(found.alias("found")), "stated")
+
+
+def _passages(text: Column, notices: TemplateIndex, min_similarity: float) -> Column:
+    """The words of the runs, lines or sentences, and pairs of those, that could match a notice."""
+
+    def described(words: Column) -> Column:
+        return F.struct(words.alias("words"), notices.unknown(terms_of(words)).alias("unknown"))
+
+    def is_licence_wording(segment: Column) -> Column:
+        return F.size(segment["unknown"]) < F.size(segment["words"])
+
+    def runs(marked: Column) -> Column:
+        def is_far(own: Column, other: Column) -> Column:
+            return F.coalesce(F.abs(F.get(marked, other) - own) > _RUN_GAP, F.lit(True))
+
+        firsts = F.filter(marked, lambda own, at: is_far(own, at - 1))
+        lasts = F.filter(marked, lambda own, at: is_far(own, at + 1))
+        spans = F.zip_with(firsts, lasts, lambda first, last: F.array(first, last - first + 1))
+        return F.filter(spans, lambda span: span[1] > 2)
+
+    def candidates(segments: Column) -> Column:
+        marked = F.transform(segments, lambda own, at: F.when(is_licence_wording(own), at + 1))
+        spans = let(F.array_compact(marked), runs)
+        passages = F.concat(
+            F.transform(spans, lambda span: F.slice(segments, span[0], span[1])),
+            F.transform(segments, lambda own: F.array(own)),
+            F.transform(segments, lambda _, at: F.slice(segments, at + 1, 2)),
+        )
+        likely = F.filter(passages, lambda parts: notices.could_match(parts, min_similarity))
+        return F.transform(likely, lambda parts: F.flatten(parts["words"]))
+
+    worded = F.filter(F.transform(F.split(text, _SEGMENT_END), words_of), lambda w: F.size(w) > 0)
+    return let(F.transform(worded, described), candidates)
+
+
+def _with_best_match(passages: DataFrame, index: TemplateIndex, min_similarity: float) -> DataFrame:
+    """The rows with ``license`` and ``similarity``, which may be null, in place of ``words``."""
+    passages = staged(passages, "passages")
+    best = F.min_by(F.struct("license", "similarity"), _preference()).alias("best")
+    matches = index.matches(passages, min_similarity).groupBy("key").agg(best)
 
+    def match(entry: Column) -> dict[str, Column]:
+        return {name: entry["best"][name] for name in ("license", "similarity")}
 
-def _idf(templates: int, holding: Column) -> Column:
-    return 1 + F.ln((1 + templates) / (1 + holding))
+    keyed = passages.withColumn("words", passage_key("words"))
+    return look_up(keyed, F.col("words"), staged(matches, "matches"), match, "key").drop("words")
 
 
-def _best_templates(
-    passages: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float
-) -> DataFrame:
-    """Per digest of a passage that is close to a template: ``license`` and ``similarity``."""
-    index = staged(_template_index(passages.sparkSession, templates), "templates")
-    unseen = _idf(sum(map(len, templates.values())), F.lit(0))
-    texts = passages.select(F.col("passage").alias("text")).distinct()
-
-    def weigh(entry: Column) -> dict[str, Column]:
-        idf = F.coalesce(entry["idf"], unseen)
-        return {"own": F.col("tf") * idf, "postings": entry["postings"]}
-
-    terms = _term_weights(texts.withColumn("id", digest(F.col("text"))))
-    terms = look_up(terms, F.col("term"), index, weigh, spread_by="id")
-    norm = F.sqrt(F.sum(F.col("own") ** 2).over(Window.partitionBy("id")))
-    shared = terms.withColumn("own", F.col("own") / norm).select("id", "own", F.inline("postings"))
-    cosine = F.round(F.sum(F.col("own") * F.col("weight")), 9)
-    close = shared.groupBy("id", "template").agg(cosine.alias("similarity"))
-    close = close.where(F.col("similarity") >= min_similarity).select("*", "template.license")
-    best = F.min_by(F.struct("license", "similarity"), _preference())
-    return staged(close.groupBy(F.col("id").alias("key")).agg(best.alias("best")), "matches")
+def _standing() -> Column:
+    name = F.col("license")
+    standing = F.when(name == UNRECOGNISED, 3).when(name == ALL_RIGHTS_RESERVED, 2)
+    return standing.when(name.startswith(UNVERSIONED), 1).otherwise(0)
 
 
 def _preference(*tie_breaks: str) -> Column:
     """Least for the match that should decide."""
-    standing = F.when(F.col("license") == UNRECOGNISED, 2)
-    standing = standing.when(F.col("license") == ALL_RIGHTS_RESERVED, 1).otherwise(0)
-    return F.struct(standing, -F.col("similarity"), *tie_breaks, "license")
-
-
-def _stated_licenses(passages: DataFrame, matches: DataFrame) -> DataFrame:
-    """What is ``found`` in each licence file, and in each other file that has a notice."""
-
-    def match(entry: Column) -> dict[str, Column]:
-        fallback = F.when(F.col("is_license_file"), UNRECOGNISED)
-        best = entry["best"]
-        return {"license": F.coalesce(best["license"], fallback), "similarity": best["similarity"]}
-
-    matched = look_up(passages, digest(F.col("passage")), matches, match, spread_by="key")
-    found = F.min_by(F.struct("license", "similarity", "path"), _preference("place"))
-    by_file = matched.where(F.isnotnull("license")).groupBy("key", "is_license_file")
-    return by_file.agg(found.alias("found"))
+    return F.struct(_standing(), -F.col("similarity"), *tie_breaks, "license")
 
 
 def _directory(path: Column) -> Column:

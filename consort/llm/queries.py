@@ -14,6 +14,7 @@ from consort.llm.decontamination import flag_contamination
 from consort.llm.extraction import extract_main_text
 from consort.llm.joins import look_up
 from consort.llm.language_id import fit_language_identifier, identify_languages
+from consort.llm.licenses import scan_licenses
 from consort.llm.mixing import mix_sources
 from consort.llm.pii import find_pii
 from consort.llm.quality_classifier import fit_quality_model, score_quality
@@ -72,7 +73,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's URL is allowed: by a listed rule, or else by the mined ones."""
+    """Whether each page's URL is allowed: by a listed rule, or else by the mined ones.
+
+    If ``labels`` is empty, names no page's document or calls none of them good, no rule is mined,
+    and all that no listed rule blocks is allowed.
+    """
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     mined = mine_block_rules(label_urls(pages, read_table(spark, folder, "labels")))
     judged = judge_urls(pages, mined, LISTED_URL_RULES)
@@ -101,6 +106,12 @@ def label_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def file_licenses(files: DataFrame) -> DataFrame:
+    """Every file, without its text: the licence that it has, and the one that it states itself."""
+    stated = F.when(~F.col("inherited"), F.col("license"))
+    return scan_licenses(files).withColumn("own_license", stated).drop("text")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, whether it holds benchmark items, and which."""
     docs, benchmark = (read_table(spark, folder, table) for table in ("documents", "benchmark"))

@@ -2,18 +2,50 @@
 
 from __future__ import annotations
 
+import random
+import textwrap
+
 import pytest
 
-from consort.llm.license_templates import ALL_RIGHTS_RESERVED, standard_templates
+from consort.llm.license_templates import (
+    ALL_RIGHTS_RESERVED,
+    UNVERSIONED,
+    full_texts,
+    standard_templates,
+)
 from consort.llm.licenses import UNRECOGNISED, scan_licenses
+from consort.llm.queries import file_licenses, read_table
+from tests.llm import plain_licenses
 from tests.llm.corpora import assert_clashes_survive, prose, table, with_clashes
 from tests.sessions import plan_of
 
 FILES = "path string, text string"
 
+# A header as it was worded and wrapped in the 1990s, unlike any template.
+OLD_LIBRARY_HEADER = """/* frob.c -- frobnicate things
+ * Copyright (C) 1999 A. Nonymous
+ *
+ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.
+ *
+ * This library is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+ * Lesser General Public License for more details.
+ *
+ * You should have received a copy of the GNU Lesser General Public
+ * License along with this library; if not, write to the Free Software
+ * Foundation, Inc., 59 Temple Place, Suite 330, Boston, MA  02111-1307  USA
+ */
+int main(void) { return 3; }
+"""
+
 
 def header(name: str) -> str:
-    lines = ["Copyright 2020 A. Nonymous. All rights reserved.", *standard_templates()[name][-1:]]
+    notice = [text for text in standard_templates()[name] if text != full_texts().get(name)][-1]
+    lines = ["Copyright 2020 A. Nonymous. All rights reserved.", notice]
     return "".join(f" * {line}\n" for line in "\n\n".join(lines).split("\n")) + prose(1, 20)
 
 
@@ -24,6 +56,13 @@ def test_headers_and_notices_are_recognised_anywhere(spark):
         f"{prose(2, 8000)} Released under the MIT Licence. {prose(3)}": "MIT",
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
         "LICENSED UNDER GPLv3": "GPL-3.0",
+        "Released under the GPLv3.": "GPL-3.0",
+        "Distributed under the terms of Apache-2.0.": "Apache-2.0",
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "/* SPDX-License-Identifier: MIT */": "MIT",
+        "See the GNU General Public License for more details.": f"{UNVERSIONED}GPL",
+        OLD_LIBRARY_HEADER: "LGPL-2.1",
+        "Komm mit. Mit dir.\n2.1\nApache\nBy nd.": None,
         f"{prose(4)}\nAll rights reserved.": ALL_RIGHTS_RESERVED,
         "She lost her driving license and asked for permission to walk.": None,
         prose(5): None,
@@ -69,3 +108,39 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     assert row.license == "Red"
     assert row.similarity == pytest.approx((template / (template + 2 * unseen**2)) ** 0.5)
     assert scan_licenses(table(spark, [], FILES), templates).collect() == []
+
+
+def test_published_texts_get_their_own_identifier_also_when_abridged_or_oddly_named(spark):
+    files = []
+    for name, text in full_texts().items():
+        terms = textwrap.fill(text.partition("END OF TERMS AND CONDITIONS")[0], 50)
+        files += [
+            (f"{name}/COPYING", text),
+            (f"{name}/src/main.c", "int main;"),
+            (f"{name}/abridged/LICENSE.md", f"Frob, by A. Nonymous. All rights reserved.\n{terms}"),
+            (f"{name}/doc/terms", text),
+        ]
+    rows = scan_licenses(table(spark, files, FILES)).collect()
+    assert {row.path: row.license for row in rows} == {p: p.split("/")[0] for p, _ in files}
+    assert [row.path for row in rows if row.inherited] == [path for path, _ in files[1::4]]
+    assert {"GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0"} < set(full_texts())
+
+
+def test_the_query_equals_a_plain_scan_of_all_passages(spark, small_tables):
+    draw, templates = random.Random(4), standard_templates()
+    texts = [row.text for row in read_table(spark, small_tables, "documents").collect()]
+    # Deliberately mangled notices, many of them close to the least similarity.
+    for notice in [text for own in templates.values() for text in own if len(text) < 2000] * 3:
+        kept = [word for word in notice.split() if draw.random() < 0.85]
+        extras = ["", "", "", "\n", ". ", "frob ", "see the ", "license "]
+        texts.append("".join(f"{word} {draw.choice(extras)}" for word in kept))
+    files = {}
+    for number, text in enumerate(texts):
+        folders = draw.choices("abcd", k=draw.randint(1, 4))
+        files["/".join([*folders, f"{'LICENSE-' * (number % 12 == 0)}{number}"])] = text
+
+    rows = file_licenses(table(spark, list(files.items()), FILES)).collect()
+    expected = plain_licenses.scan(files, templates)
+    assert len(rows) == len(files) and sum(bool(row.own_license) for row in rows) > 100
+    for row in rows:
+        assert (row.license, row.similarity, row.license_path) == pytest.approx(expected[row.path])
