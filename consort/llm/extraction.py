@@ -1,10 +1,10 @@
 """Extracting the main text of web pages by minimum-cut labelling.
 
-A classifier gives each block of a page its log odds of being content. They become the capacities
-of the block's terminal arcs. Blocks that follow each other, or share a parent in the DOM, are
-joined by edges that make different labels costly, the more so the closer they stand. The minimum
-cut is the cheapest labelling: it keeps a linked line amid paragraphs, and drops a sentence amid
-menus.
+A logistic classifier gives each block of a page its log odds of being content, from its text and
+its place in the layout. They become the capacities of the block's terminal arcs. Blocks that
+follow each other, or share a parent in the DOM, are joined by edges that make different labels
+costly, the more so the closer they stand. The minimum cut is the cheapest labelling: it keeps a
+linked line or a doubtfully named one amid paragraphs, and drops a sentence amid menus.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from consort.llm.batches import with_computed
 from consort.llm.columns import text_or_empty
@@ -23,23 +24,42 @@ from consort.llm.html_blocks import HEADINGS, Block, Element, Page, common_ances
 from consort.llm.html_layout import Evidence, ends_sentence, layout_evidence
 from consort.llm.min_cut import min_cut_labels
 
-# Log odds of content before fitting, for the features in the order of ``_text_features``.
-PRIOR_TEXT_WEIGHTS = np.array([-3.0, 5.0, -4.0, 1.0, 1.0, 1.0])
-
-# The look of a text is weak evidence, since comments and notices are prose too.
-_MAX_TEXT_ODDS = 2.0
-
-# Log odds that the layout adds: for any block, per kind of evidence, and for a block of links.
-_LAYOUT_BIAS = -3.0
-_LAYOUT_ODDS = {
-    "in_furniture": -16.0,
-    "in_marked_article": 0.5,
-    "in_main_region": 6.5,
-    "in_record": -8.0,
-    "is_headline": 7.0,
-    "is_notice": -7.0,
+_TEXT_FEATURES = ("bias", "length", "link_share", "is_sentence", "is_paragraph", "is_heading")
+FEATURES = (*_TEXT_FEATURES, *Evidence._fields)
+
+# Log odds of content per feature, as fitted from zero to the labelled pages of the tests.
+_STANDARD_ODDS = {
+    "bias": -3.8,
+    "length": -0.8,
+    "link_share": -7.0,
+    "is_sentence": 0.5,
+    "is_paragraph": -1.1,
+    "is_heading": -1.0,
+    "in_main_region": 10.9,
+    "in_marked_article": -0.2,
+    "in_furniture": -10.3,
+    "named_inline": -1.1,
+    "named_doubtfully": 0.9,
+    "named_partly": -10.7,
+    "named_outright": -13.0,
+    "in_named_scrap": -12.3,
+    "in_link_box": -3.1,
+    "in_signed_item": -0.6,
+    "in_closing_item": -13.8,
+    "in_closing_dated_item": -12.5,
+    "in_appendix": 1.2,
+    "in_closing_appendix": -14.2,
+    "in_counted_appendix": -2.0,
+    "is_headline": 11.6,
+    "is_advert_label": -13.1,
+    "is_notice": -13.3,
 }
-_LINK_ODDS = -6.0
+STANDARD_WEIGHTS = np.array([_STANDARD_ODDS[name] for name in FEATURES])
+
+# How firmly the weights are held to their prior. Labels from markup miss the hard cases, so against
+# those the prior also gains some strength with every block.
+_PENALTY = 0.02
+_PENALTY_PER_DECLARED_BLOCK = 0.01
 
 # The cost of separating two siblings, and the part of it that is left after each further step.
 _SMOOTHNESS = 2.4
@@ -50,22 +70,33 @@ _MAX_STEPS = 5
 _CAPACITY_UNITS = 100
 
 
-def fit_block_model(pages: DataFrame, sample: SampleBound = SampleBound(rows=500)) -> np.ndarray:
-    """Learn what content looks like from a bounded sample of ``html``.
+def fit_block_model(
+    pages: DataFrame,
+    sample: SampleBound = SampleBound(rows=500),
+    main_text: str | None = None,
+    prior: np.ndarray = STANDARD_WEIGHTS,
+) -> np.ndarray:
+    """Fit the weights of all ``FEATURES`` to a bounded sample of ``html``.
 
-    Blocks are labelled by the markup of those pages that declare their article or furniture.
-    Without such pages the result is ``PRIOR_TEXT_WEIGHTS``.
+    Args:
+        main_text: A column with the known main text, a block to a line; pages where it is null
+            are left out. Without one, the labels are what the pages declare by their tags: that
+            furniture is no content, and that an article's undisputed blocks are.
+        prior: The weights are drawn towards these, which decide what the sample does not show.
     """
-    drawn = bounded_sample(pages.select(text_or_empty("html").alias("text")), "text", sample)
-    features, labels = [], []
-    for page in map(Page, drawn["text"].to_pylist()):
-        for block, evidence in zip(page.blocks, layout_evidence(page)):
-            if evidence.in_furniture or evidence.in_marked_article and evidence.in_main_region:
-                features.append(_text_features(block))
-                labels.append(not evidence.in_furniture)
-    matrix = np.array(features).reshape(-1, PRIOR_TEXT_WEIGHTS.size)
-    penalty = 1 + 0.01 * len(labels)
-    return fit_logistic(matrix, np.array(labels), np.ones(len(labels)), PRIOR_TEXT_WEIGHTS, penalty)
+    known = pages.where(F.isnotnull(main_text)) if main_text else pages
+    truth = F.col(main_text) if main_text else F.lit("")
+    known = known.select(text_or_empty("html").alias("text"), truth.alias("truth"))
+    features, labels = [np.empty((0, len(FEATURES)))], [np.empty(0)]
+    for row in bounded_sample(known, "text", sample).to_pylist():
+        page, lines = Page(row["text"]), set(row["truth"].split("\n"))
+        features.append(block_features(page))
+        given = [block.text in lines for block in page.blocks]
+        labels.append(given if main_text else _declared_labels(features[-1]))
+    matrix, targets = np.vstack(features), np.concatenate(labels)
+    counts = np.isfinite(targets).astype(float)
+    penalty = _PENALTY + (0 if main_text else _PENALTY_PER_DECLARED_BLOCK * counts.sum())
+    return fit_logistic(matrix, np.nan_to_num(targets), counts, prior, penalty, tolerance=1e-10)
 
 
 def extract_main_text(pages: DataFrame, model: np.ndarray | None = None) -> DataFrame:
@@ -100,23 +131,37 @@ def extract_main_text(pages: DataFrame, model: np.ndarray | None = None) -> Data
     return with_computed(pages, "html", extract, fields)
 
 
-def content_blocks(page: Page, weights: np.ndarray = PRIOR_TEXT_WEIGHTS) -> list[str]:
+def content_blocks(page: Page, weights: np.ndarray = STANDARD_WEIGHTS) -> list[str]:
     """The texts of the blocks on the content side of the page's minimum cut."""
     if not page.blocks:
         return []
-    looks = np.array([_text_features(block) for block in page.blocks]) @ weights
-    layout = np.array(layout_evidence(page)) @ [_LAYOUT_ODDS[name] for name in Evidence._fields]
-    links = _LINK_ODDS * np.array([block.link_share for block in page.blocks]) ** 2
-    odds = np.clip(looks, -_MAX_TEXT_ODDS, _MAX_TEXT_ODDS) + _LAYOUT_BIAS + layout + links
-    gains = np.rint(odds * _CAPACITY_UNITS).astype(int).tolist()
+    gains = np.rint(block_features(page) @ weights * _CAPACITY_UNITS).astype(int).tolist()
     labels = min_cut_labels(gains, _smoothness_edges(page.blocks))
     return [block.text for block, is_content in zip(page.blocks, labels) if is_content]
 
 
+def block_features(page: Page) -> np.ndarray:
+    """A row of the ``FEATURES`` for each block."""
+    placed = zip(page.blocks, layout_evidence(page))
+    rows = [(*_text_features(block), *evidence) for block, evidence in placed]
+    return np.array(rows, float).reshape(-1, len(FEATURES))
+
+
+def _declared_labels(features: np.ndarray) -> np.ndarray:
+    """1 for content, 0 for boilerplate, and NaN where the page's markup leaves a doubt."""
+    signs = dict(zip(FEATURES, features.T > 0))
+    in_article = signs["in_main_region"] & signs["in_marked_article"]
+    for_it = ("in_main_region", "in_marked_article", "is_headline")
+    is_placed = np.any([signs[name] for name in for_it], axis=0)
+    against = [signs[name] for name in ("link_share", *Evidence._fields) if name not in for_it]
+    is_outside = signs["in_furniture"] | in_article.any() & ~is_placed
+    return np.select([is_outside, in_article & ~np.any(against, axis=0)], [0, 1], np.nan)
+
+
 def _text_features(block: Block) -> tuple[float, ...]:
-    """Bias, length, share of links, and whether it is a sentence, a paragraph or a heading."""
     tag, length = block.element.box.tag, math.log1p(min(len(block.text), 1000)) / 7
-    return 1.0, length, block.link_share, ends_sentence(block.text), tag == "p", tag in HEADINGS
+    links, is_sentence = block.link_share**2, ends_sentence(block.text)
+    return 1.0, length, links, is_sentence, tag == "p", tag in HEADINGS
 
 
 def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:

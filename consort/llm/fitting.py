@@ -95,7 +95,12 @@ def _times_inverse_hessian(gradient: np.ndarray, history: deque) -> np.ndarray:
 
 
 def fit_logistic(
-    features: np.ndarray, targets: np.ndarray, counts: np.ndarray, prior: np.ndarray, penalty: float
+    features: np.ndarray,
+    targets: np.ndarray,
+    counts: np.ndarray,
+    prior: np.ndarray,
+    penalty: float,
+    tolerance: float = 1e-6,
 ) -> np.ndarray:
     """Logistic regression on targets from 0 to 1, each row taken ``counts`` times."""
 
@@ -104,4 +109,4 @@ def fit_logistic(
         value = counts @ (np.logaddexp(0, scores) - targets * scores)
         return value, features.T @ (counts * (sigmoid(scores) - targets))
 
-    return minimise(loss, prior, penalty)
+    return minimise(loss, prior, penalty, tolerance)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -78,6 +80,11 @@ class Block:
     element: Element
     link_share: float
 
+    @property
+    def prose(self) -> float:
+        """Its characters, discounted for links: none count if half of them are linked."""
+        return len(self.text) * max(0.0, 1 - 2 * self.link_share)
+
 
 class Page(HTMLParser):
     """The elements and blocks of any text read as HTML, however broken, in page order."""
@@ -95,6 +102,26 @@ class Page(HTMLParser):
             self.close()
         self._end_block()
 
+    @cached_property
+    def spans(self) -> dict[Element, tuple[int, int]]:
+        """The first and the last block of each element that has one."""
+        spans: dict[Element, tuple[int, int]] = {}
+        for place, block in enumerate(self.blocks):
+            spans[block.element] = spans.get(block.element, (place,))[0], place
+        for element in reversed(self.elements[1:]):
+            if own := spans.get(element):
+                first, last = spans.get(element.parent, own)
+                spans[element.parent] = min(first, own[0]), max(last, own[1])
+        return spans
+
+    def within(self, roots: Iterable[Element]) -> set[Element]:
+        """The roots and everything below them."""
+        inside = set(roots)
+        for element in self.elements if inside else ():
+            if element.parent in inside:
+                inside.add(element)
+        return inside
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS or tag in ("br", "hr"):
             self._break_line()
@@ -137,6 +164,16 @@ class Page(HTMLParser):
             self.blocks.append(Block(text, element, linked / sum(size for size, _ in sizes)))
 
 
+def around(elements: Iterable[Element]) -> set[Element]:
+    """The elements and everything above them."""
+    above: set[Element] = set()
+    for element in elements:
+        while element and element not in above:
+            above.add(element)
+            element = element.parent
+    return above
+
+
 def common_ancestor(one: Element, other: Element, max_steps: int) -> tuple[Element | None, int]:
     """The lowest element above or at both, and the steps between the two; None beyond the most."""
     for steps in range(max_steps + 1):

@@ -1,31 +1,19 @@
-"""What a page's markup and layout suggest about each of its blocks."""
+"""What a page's markup and layout suggest about each of its blocks.
+
+Nothing is decided here. Every sign is a feature, and the block classifier learns what it is worth.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
 from typing import NamedTuple
 
-from consort.llm.html_blocks import HEADINGS, Block, Element, Page, common_ancestor
-
-# Elements, and words in class names, ids and roles, that mark page furniture or the article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright cta
-    dialog disclaimer discussion disqus foot footer gdpr header legal login masthead menu menubar
-    modal nav navbar navigation newsletter notice overlay pager pagination paywall popup promo
-    recommended related replies reply respond search share sharing sidebar signup skip social
-    sponsor sponsored subscribe tags toolbar topbar trending widget""".split()
-)
-_ARTICLE_WORDS = frozenset("article body content entry main post prose story text".split())
-
-# Names such as "has-sidebar" or "tag-social" describe the page, not the element.
-_DESCRIPTIVE_NAME = re.compile(r"^(?:tag|category)-|(?:^|[-_])(?:has|no|with|without)[-_]")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+from consort.llm.html_blocks import HEADINGS, Block, Element, Page, around, common_ancestor
+from consort.llm.html_marks import Marks, Naming
 
-# Headings after which the rest of their element is not the article, and labels of adverts.
+# Headings of what is appended to articles, labels of adverts, the wording of notices, and that of
+# the line with which a reader's comment is signed.
 _APPENDIX_HEADING = re.compile(
     r"(?:\d+ )?(?:reader )?(?:comments?|responses|replies|kommentare|commentaires|comentarios"
     r"|leave a (?:comment|reply)|related(?: articles| posts| stories)?|you m\w+ also like)[\W\d]*",
@@ -39,29 +27,64 @@ _NOTICE = re.compile(
     r"©|all rights reserved|uses? cookies|privacy policy|our newsletter|enable javascript",
     re.IGNORECASE,
 )
+_SIGNATURE = re.compile(r"\b(?:20\d\d|\d+:\d\d|ago|posted|reply|said|says|wrote)\b", re.IGNORECASE)
 _NOTICE_CHARS = 400
 _BYLINE_CHARS = 60
 
+# Elements that divide an article without being one, and those whose short lines are no bylines.
+_PARTS_OF_ARTICLES = frozenset("blockquote dl li ol section ul".split())
+_NO_BYLINES = frozenset("caption dd dt figcaption li pre summary td th".split())
+
+# How much of its prose counts when the article is sought, by what an element is called.
+_TRUST = dict(zip(Naming, (1.0, 1.0, 0.5, 0.05, 0.01)))
+
 
 class Evidence(NamedTuple):
     """Where a block stands.
 
     Attributes:
-        in_furniture: In a menu, footer, sidebar, advert, form, comment section or the like.
-        in_marked_article: In an element whose tag or name says that it holds an article.
         in_main_region: In the part of the page where the prose gathers around the headline.
-        in_record: In one of several like items with a byline, as comments and teasers are.
+        in_marked_article: In an element whose tag or name says that it holds an article.
+        in_furniture: In a ``nav``, ``footer``, ``aside``, ``form`` or the like.
+        named_inline, named_doubtfully, named_partly, named_outright: The clearest ``Naming`` of
+            the elements around it, but for those that hold the whole main region.
+        in_named_scrap: In a main region of a line or two that is itself named as furniture.
+        in_link_box: Its parent holds nothing but links.
+        in_signed_item: In an item with a short line, such as an author's name, beside its text.
+        in_closing_item: In such an item, but of no list, after the last of the article's own text.
+        in_closing_dated_item: In one there whose short line tells who wrote it or when.
+        in_appendix: Under a heading such as "Comments" that is unlike the article's own.
+        in_closing_appendix: Under one after the last of the article's own text.
+        in_counted_appendix: Under one that counts what follows.
         is_notice: Short, worded like a legal or consent notice, and no paragraph of the article.
     """
 
-    in_furniture: bool
-    in_marked_article: bool
     in_main_region: bool
-    in_record: bool
+    in_marked_article: bool
+    in_furniture: bool
+    named_inline: bool
+    named_doubtfully: bool
+    named_partly: bool
+    named_outright: bool
+    in_named_scrap: bool
+    in_link_box: bool
+    in_signed_item: bool
+    in_closing_item: bool
+    in_closing_dated_item: bool
+    in_appendix: bool
+    in_closing_appendix: bool
+    in_counted_appendix: bool
     is_headline: bool
+    is_advert_label: bool
     is_notice: bool
 
 
+class _Item(NamedTuple):
+    in_list: bool
+    is_dated: bool
+    has_likes: bool
+
+
 def ends_sentence(text: str) -> bool:
     """Whether the text stops as a sentence does."""
     return text.endswith(tuple(".!?…。\"”»"))
@@ -69,57 +92,58 @@ def ends_sentence(text: str) -> bool:
 
 def layout_evidence(page: Page) -> list[Evidence]:
     """The evidence for every block, in time that is linear in the size of the page."""
-    words = {element: _name_words(element) for element in page.elements if element.names}
-    marked = {
-        element
-        for element in page.elements
-        if element.tag in ("article", "main") or words.get(element, set()) & _ARTICLE_WORDS
-        if element.tag not in ("html", "body")
-    }
-    in_marked, in_record = _within(page, marked), _within(page, _records(page))
-    is_furniture = _furniture_blocks(page, _within(page, _furniture(page, words)))
-    candidates = [block for block, out in zip(page.blocks, is_furniture) if not out]
-    core, region, headline = _main_region(page, candidates, marked, in_record)
-    in_region = _within(page, region)
-    return [
-        Evidence(
-            in_furniture=furniture,
-            in_marked_article=block.element in in_marked,
-            in_main_region=block.element in in_region,
-            in_record=block.element in in_record and _container(block) is not core,
+    marks, items, appendices = Marks(page), _signed_items(page), _appendices(page)
+    in_marked, in_furniture = page.within(marks.articles), page.within(marks.furniture)
+    core, region, headline = _main_region(page, marks, items, in_furniture)
+    in_region, wrappers = page.within(region), around(region)
+    naming = _inherited(page, {e: own for e, own in marks.named.items() if e not in wrappers})
+    item_of = _inherited(page, {e: own for e, own in items.items() if e not in wrappers})
+    is_named = any(marks.named.get(element, 0) >= Naming.PARTIAL for element in wrappers)
+    is_scrap = is_named and sum(block.element in in_region for block in page.blocks) <= 2
+
+    def is_own_text(place: int) -> bool:
+        block = page.blocks[place]
+        is_aside = block.element in in_furniture or naming.get(block.element, 0) >= Naming.PARTIAL
+        is_added = block.element in item_of or appendices[place] or _is_notice(block)
+        is_text = block.prose > 0 and block.element.box.tag not in HEADINGS
+        return block.element in in_region and is_text and not is_aside and not is_added
+
+    end = next(filter(is_own_text, reversed(range(len(page.blocks)))), len(page.blocks))
+
+    def evidence(place: int, block: Block) -> Evidence:
+        element, appendix, is_closing = block.element, appendices[place], place > end
+        item, name = item_of.get(element), naming.get(element)
+        is_paragraph = element in in_region and element.box.tag in ("li", "p")
+        return Evidence(
+            in_main_region=element in in_region,
+            in_marked_article=element in in_marked,
+            in_furniture=element in in_furniture,
+            named_inline=name == Naming.INLINE,
+            named_doubtfully=name == Naming.DOUBTFUL,
+            named_partly=name == Naming.PARTIAL,
+            named_outright=name == Naming.OUTRIGHT,
+            in_named_scrap=is_scrap,
+            in_link_box=not marks.prose[element.box.parent or element.box],
+            in_signed_item=bool(item),
+            in_closing_item=bool(item and is_closing and not item.in_list),
+            in_closing_dated_item=bool(item and is_closing and item.is_dated),
+            in_appendix=bool(appendix),
+            in_closing_appendix=bool(appendix and is_closing),
+            in_counted_appendix=any(map(str.isdigit, appendix)),
             is_headline=block is headline,
-            is_notice=_container(block) is not core and _is_notice(block),
+            is_advert_label=element.box.tag != "h1" and bool(_ADVERT_LABEL.match(block.text)),
+            is_notice=not is_paragraph and _container(block) is not core and _is_notice(block),
         )
-        for block, furniture in zip(page.blocks, is_furniture)
-    ]
-
 
-def _name_words(element: Element) -> set[str]:
-    names = [name for name in element.names.split() if not _DESCRIPTIVE_NAME.search(name)]
-    return {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
+    return [evidence(place, block) for place, block in enumerate(page.blocks)]
 
 
-def _within(page: Page, roots: Iterable[Element]) -> set[Element]:
-    """The roots and everything below them."""
-    inside = set(roots)
-    for element in page.elements if inside else ():
-        if element.parent in inside:
-            inside.add(element)
-    return inside
-
-
-def _around(elements: Iterable[Element]) -> set[Element]:
-    """The elements and everything above them."""
-    above: set[Element] = set()
-    for element in elements:
-        while element and element not in above:
-            above.add(element)
-            element = element.parent
-    return above
-
-
-def _prose(block: Block) -> float:
-    return len(block.text) * max(0.0, 1 - 2 * block.link_share)
+def _inherited(page: Page, values: dict) -> dict:
+    """For each element at or below one of the keys, the greatest value on the way up."""
+    for element in page.elements if values else ():
+        if (above := values.get(element.parent)) is not None:
+            values[element] = max(above, values.get(element, above))
+    return values
 
 
 def _is_notice(block: Block) -> bool:
@@ -132,86 +156,73 @@ def _container(block: Block) -> Element:
     return box if box.tag in ("", "article", "body", "main", "section", "td") else box.parent.box
 
 
-def _furniture(page: Page, words: dict[Element, set[str]]) -> list[Element]:
-    """Elements marked as furniture, but for an article's own header and wrappers of the page."""
-    prose: Counter[Element] = Counter()
-    for block in page.blocks:
-        prose[block.element] += _prose(block)
-    for element in reversed(page.elements[1:]):
-        prose[element.parent] += prose[element]
-    tagged = defaultdict(list)
-    for element in page.elements:
-        tagged[element.tag].append(element)
-    has_main, has_article, has_h1 = (_around(tagged[tag]) for tag in ("main", "article", "h1"))
-    in_article = _within(page, tagged["article"] + tagged["main"])
+def _appendices(page: Page) -> list[str]:
+    """For each block, the heading of the appendix that it is in, or an empty text.
 
-    furniture = []
-    for element in page.elements:
-        own = words.get(element, set())
-        marks = own & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
-        if not marks or element.tag in ("html", "body") or element in has_main:
-            continue
-        heads_article = marks == {"header"} and (element in in_article or own & _ARTICLE_WORDS)
-        is_ambiguous = element.tag == "form" or element.tag == "div" and len(own) > 1
-        may_wrap = is_ambiguous or element in has_article
-        wraps_page = may_wrap and element in has_h1 and prose[element] > prose[page.elements[0]] / 2
-        if not heads_article and not wraps_page:
-            furniture.append(element)
-    return furniture
-
-
-def _furniture_blocks(page: Page, in_furniture: set[Element]) -> list[bool]:
-    """Marks blocks in furniture, labels of adverts, and what follows a heading like "Comments"."""
-    flags, spans, until = [], None, -1
+    An appendix runs up to the next heading that is as high, or to the end of its parent.
+    """
+    found, outline, current, rank, until = [], set(), "", "", -1
     for place, block in enumerate(page.blocks):
         box = block.element.box
-        if box.tag in HEADINGS and box.tag != "h1" and _APPENDIX_HEADING.fullmatch(block.text):
-            spans = spans or _block_spans(page)
-            until = max(until, spans[box.parent][1])
-        is_label = box.tag != "h1" and bool(_ADVERT_LABEL.match(block.text))
-        flags.append(place <= until or is_label or block.element in in_furniture)
-    return flags
-
-
-def _block_spans(page: Page) -> dict[Element, tuple[int, int]]:
-    """The first and the last block of each element that has one."""
-    spans: dict[Element, tuple[int, int]] = {}
-    for place, block in enumerate(page.blocks):
-        spans[block.element] = spans.get(block.element, (place,))[0], place
-    for element in reversed(page.elements[1:]):
-        if own := spans.get(element):
-            first, last = spans.get(element.parent, own)
-            spans[element.parent] = min(first, own[0]), max(last, own[1])
-    return spans
-
-
-def _records(page: Page) -> list[Element]:
-    """Like siblings that all have a short line, such as an author's name, beside their text."""
-
-    def is_byline(block: Block) -> bool:
-        is_plain = block.element.box.tag not in ("h1", "h2", "h3", "li", "td", "th", "figcaption")
+        if place > until or box.tag in HEADINGS and box.tag <= rank:
+            current = ""
+        if box.tag in HEADINGS and not current:
+            style = box.tag, box.classes, box.parent.tag, box.depth
+            below = [each.element.box for each in page.blocks[place + 1 : place + 2]]
+            has_text = any(each.tag == "p" and each.parent is box.parent for each in below)
+            fits_outline = has_text and style in outline and not any(map(str.isdigit, block.text))
+            if box.tag == "h1" or fits_outline or not _APPENDIX_HEADING.fullmatch(block.text):
+                outline.add(style)
+            else:
+                current, rank, until = block.text, box.tag, page.spans[box.parent][1]
+        found.append(current)
+    return found
+
+
+def _signed_items(page: Page) -> dict[Element, _Item]:
+    """The elements that open or close with a short line that is set apart from their text."""
+
+    def is_byline(block: Block, beside: Block, item: Element) -> bool:
+        box = block.element.box
+        if len(block.text) > _BYLINE_CHARS or box.tag in _NO_BYLINES and box is not item:
+            return False
         is_label = block.link_share > 0.3 or not ends_sentence(block.text)
-        return is_plain and is_label and len(block.text) <= _BYLINE_CHARS
+        is_set_apart = box.tag not in HEADINGS and block.element.tag != "p"
+        is_own_line = block.element is not beside.element
+        return is_label and is_own_line and (is_set_apart or bool(_SIGNATURE.search(block.text)))
 
     families = defaultdict(dict)
-    for element, (first, last) in _block_spans(page).items():
-        if element.tag in ("article", "li") or element.tag == "div" and element.classes:
-            has_byline = first < last and any(is_byline(page.blocks[at]) for at in (first, last))
+    for element, (first, last) in page.spans.items():
+        if first < last and element.tag in ("article", "div", "li"):
+            ends = [(first, first + 1), (last, last - 1)]
+            ends = [(page.blocks[own], page.blocks[beside]) for own, beside in ends]
+            bylines = [own.text for own, beside in ends if is_byline(own, beside, element)]
             family = element.parent, element.tag, tuple(element.classes.split()[:1])
-            families[family][element] = has_byline
-    alike = [family for family in families.values() if len(family) > 1 and all(family.values())]
-    return [element for family in alike for element in family]
+            families[family][element] = "\n".join(bylines)
+    items = {}
+    for family in families.values():
+        are_alike = len(family) > 1 and all(family.values())
+        for element, bylines in family.items():
+            if bylines:
+                is_dated = bool(_SIGNATURE.search(bylines))
+                items[element] = _Item(element.tag == "li", is_dated, are_alike)
+    return items
 
 
 def _main_region(
-    page: Page, blocks: list[Block], marked: set[Element], in_record: set[Element]
+    page: Page, marks: Marks, items: dict[Element, _Item], in_furniture: set[Element]
 ) -> tuple[Element | None, list[Element], Block | None]:
     """The element with the most prose, the elements that make up its article, and the headline."""
+    naming, marked = _inherited(page, dict(marks.named)), marks.articles
+    in_record = page.within(element for element, item in items.items() if item.has_likes)
+    blocks = [block for block in page.blocks if block.element not in in_furniture]
     headlines = [block for block in blocks if block.element.box.tag == "h1"]
+    headlines = [block for block in headlines if naming.get(block.element, 0) < Naming.PARTIAL]
     headed = {_container(block) for block in headlines}
     article_of: dict[Element | None, Element | None] = {None: None}
     for element in page.elements:
         article_of[element] = element if element.tag == "article" else article_of[element.parent]
+    headed |= {article_of[element] for element in headed} - {None}
 
     scores: Counter[Element] = Counter()
     lines = Counter(block.element.box for block in blocks)
@@ -220,7 +231,8 @@ def _main_region(
         holds_own_text = box.tag == "div" and (lines[box] > 1 or box in marked)
         holder = box if holds_own_text else _container(block)
         if article_of[holder] or not _is_notice(block):
-            scores[holder] += _prose(block) * (0.2 if block.element in in_record else 1)
+            trust = _TRUST[naming.get(block.element, Naming.NONE)]
+            scores[holder] += block.prose * trust * (0.2 if block.element in in_record else 1)
 
     def standing(element: Element) -> tuple[bool, float]:
         has_headline = element in headed or article_of[element] in headed
@@ -230,7 +242,10 @@ def _main_region(
 
     if not (core := max(+scores, key=standing, default=None)):
         return None, [], None
-    ways = [(*common_ancestor(core, _container(block), 4), block) for block in headlines]
+    whole = core
+    while whole.tag in _PARTS_OF_ARTICLES and whole not in headed:
+        whole = whole.parent.box
+    ways = [(*common_ancestor(whole, _container(block), 4), block) for block in headlines]
     joint, _, headline = min(ways, key=lambda way: way[1], default=(None, 0, None))
     if joint is None:
         headline = None
@@ -238,7 +253,7 @@ def _main_region(
         return core, [article_of[core]], headline
     if joint and joint.tag not in ("", "html", "body"):
         return core, [joint], headline
-    if not core.classes and core.tag != "section":
-        return core, [core], headline
-    kind = core.parent, core.tag, core.classes
+    if not whole.classes:
+        return core, [whole], headline
+    kind = whole.parent, whole.tag, whole.classes
     return core, [e for e in page.elements if (e.parent, e.tag, e.classes) == kind], headline

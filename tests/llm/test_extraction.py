@@ -5,14 +5,23 @@ from __future__ import annotations
 import html
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from consort.llm.extraction import content_blocks, extract_main_text, fit_block_model
+from consort.llm.extraction import (
+    STANDARD_WEIGHTS,
+    block_features,
+    content_blocks,
+    extract_main_text,
+    fit_block_model,
+)
+from consort.llm.fitting import SampleBound
 from consort.llm.html_blocks import Page
 from consort.llm.queries import page_texts, read_table
 from tests.llm.corpora import assert_clashes_survive, prose, table, with_clashes
+from tests.llm.layouts import labelled_page
 
 PAGES = "page_id long, url string, html string"
 TITLE = "The harbour reopens"
@@ -46,6 +55,20 @@ LAYOUTS = {
     "teasers": "<article>{title}{body}</article><div><article><h2>More</h2>{other}{other}{other}",
 }
 
+# Articles that hold something which looks like furniture. Every {} is a paragraph of theirs.
+LOOKALIKES = {
+    "state in a class": '<article class="post comments-open"><h2>Title</h2>{}{}</article>',
+    "subjects as ids": """<article><h1>Title</h1>{}<section id="social-impact"><h2>Effects</h2>{}
+        </section><section id="binary-search"><h2>Binary search</h2>{}</section></article>""",
+    "an id without a heading": '<article>{}<section id="social-impact">{}</section></article>',
+    "steps": "<article>{}" + "<div class=step><h4>Next</h4>{}</div>" * 3 + "</article>",
+    "lead lines": "<article>{}<ul>" + "<li><strong>Lead</strong>{}</li>" * 3 + "</ul></article>",
+    "responses": "<article>{}<h2>Responses</h2>{}{}<h2>Outlook</h2>{}</article>",
+    "responses last": "<article><h2>Method</h2>{}<h2>Responses</h2>{}</article>",
+    "code": '<article>{}<pre><code><span class="hljs-comment"># one</span></code></pre></article>',
+    "a subject of notices": "<article>{}<section><p>Our privacy policy failed.</section></article>",
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark, small_tables):
@@ -58,6 +81,46 @@ def test_only_the_article_is_kept(model, layout):
     assert content_blocks(page) == content_blocks(page, model) == [TITLE, *PARAGRAPHS]
 
 
+@pytest.mark.parametrize("case", LOOKALIKES)
+def test_no_block_of_an_article_is_lost_to_a_lookalike(model, case):
+    article = LOOKALIKES[case].format(*(f"<p>{prose(n, 1)}</p>" for n in range(9)))
+    page = Page("<header><h1>Site</h1>{menu}</header>{}<div>{other}</div>".format(article, **PARTS))
+    expected = [block.text for block in Page(article).blocks]
+    assert content_blocks(page) == content_blocks(page, model) == expected
+
+
+@pytest.mark.parametrize("byline", ["<b>reader 1</b>", "<p>Ann wrote on 3 May</p>"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_single_unmarked_comment_goes(model, tag, byline):
+    page = Page("<{}>{title}{body}<div class=k>{}{other}</div>".format(tag, byline, **PARTS))
+    assert content_blocks(page, model) == [TITLE, *PARAGRAPHS]
+
+
+def test_the_standard_weights_are_those_that_labelled_pages_teach(spark):
+    rows = [*map(labelled_page, range(2000)), ("unlabelled", None)]
+    pages = table(spark, rows, "html string, main string")
+    zero = np.zeros_like(STANDARD_WEIGHTS)
+    fitted = fit_block_model(pages, SampleBound(rows=2000), main_text="main", prior=zero)
+    assert fitted == pytest.approx(STANDARD_WEIGHTS, abs=0.2)
+
+
+def test_markup_alone_teaches_where_the_sample_articles_are(spark, small_tables):
+    pages = read_table(spark, small_tables, "pages")
+    taught = fit_block_model(pages, prior=np.zeros_like(STANDARD_WEIGHTS))
+    for page in (Page(row.html) for row in pages.collect()):
+        assert content_blocks(page, taught) == content_blocks(page) != []
+
+
+def test_the_cut_gets_more_unseen_pages_right_than_the_classifier_alone():
+    by_cut = alone = 0
+    for source, main_text in map(labelled_page, range(5000, 5500)):
+        page = Page(source)
+        likely = zip(page.blocks, block_features(page) @ STANDARD_WEIGHTS > 0)
+        alone += "\n".join(block.text for block, is_content in likely if is_content) == main_text
+        by_cut += "\n".join(content_blocks(page)) == main_text
+    assert by_cut >= 475 and by_cut >= alone + 25
+
+
 def test_neighbours_decide_a_doubtful_block():
     link = "<p><a href=/x>The full report</a></p>"
     amid = Page("<article>{title}{start}{link}{rest}</article>".format(link=link, **PARTS))
@@ -79,7 +142,8 @@ def test_markup_references_and_white_space():
     st.lists(
         st.sampled_from(
             "<p> </p> <div> </div> <h1> <li> <td> <article> <nav> </b> <a href=x> <svg> <![ "
-            "<![CDATA[ ]]> <!-- <? < > & &#1; &#xD800; x <h2>Comments</h2> <br/> <span hidden>".split()
+            "<![CDATA[ ]]> <!-- <? < > & &#1; &#xD800; x <h2>Comments</h2> <br/> "
+            "<span hidden>".split()
             + [" ", "&#" + "9" * 5000]
         )
     )
