@@ -1,4 +1,9 @@
-"""Bringing tables of random 64-bit keys, of any size, together with the texts that use them."""
+"""Bringing a table of random 64-bit keys, of any size, together with the texts that use them.
+
+Texts are dealt into *blocks* and the table into *shards*, each of which fits a task. A block asks
+the shards once for every key that it uses, however often it does, so a common word is no hot key.
+The answers are bare values: the block can tell their keys from its own texts.
+"""
 
 from __future__ import annotations
 
@@ -9,55 +14,25 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from consort.llm.batches import chunks, computed
+from consort.llm.batches import chunks
 from consort.llm.columns import digest, text_or_empty
-from consort.llm.joins import broadcast_limit
-from consort.llm.packing import packed, unpacked
+from consort.llm.key_filters import KeyTest, key_filter
+from consort.llm.packing import by_shard, enough_shards, packed, unpacked
 from consort.sources.scratch import staged
 
-# A table that needs more broadcasts than this, each with a pass over the texts, is exchanged.
-_MAX_PASSES = 8
-
-# About so much text makes a block, and at most about so much of a table a shard.
-_PART_BYTES = 32 << 20
-_BYTES_PER_ENTRY = 20
+_BLOCK_BYTES = 12 << 20
+_BYTES_PER_ROW = 64
+_SHARD_KEYS = 1 << 19
 
 # Questions and answers outweigh their texts, so only one wave of them is on disk at a time.
 _WAVES = 3
 
-# A Bloom filter's 64-bit word serves about so many keys, and each sets the bits at these offsets.
-_KEYS_PER_WORD = 4
-_BIT_OFFSETS = (0, 6, 12)
-
 # Lists what some texts use, in any number of parts: the kind of the keys (counted from 0), the text
 # that uses each, in ascending order, and the keys.
 Uses = Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray]]]
-KeyTest = Callable[[np.ndarray], np.ndarray]
-
-
-def key_filter(table: DataFrame) -> KeyTest:
-    """A test for use in tasks that passes every ``key`` of a stored table, and few others.
-
-    It is a Bloom filter within the broadcast limit. A table too large for that only makes it pass
-    more of the others.
-    """
-    spark = table.sparkSession
-    words = min(table.count() // _KEYS_PER_WORD, broadcast_limit(spark) // 32)
-    shift = 64 - max(words.bit_length(), 1)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(key >> {at} & 63))" for at in _BIT_OFFSETS))
-    filled = table.groupBy(F.shiftrightunsigned("key", shift)).agg(F.bit_or(bits)).toArrow()
-    bloom = np.zeros(1 << (64 - shift), np.int64)
-    bloom[filled[0].to_numpy()] = filled[1].to_numpy()
-    shared = spark.sparkContext.broadcast(bloom)
-
-    def passes(keys: np.ndarray) -> np.ndarray:
-        found = shared.value[(keys.view(np.uint64) >> shift).view(np.int64)]
-        return reduce(np.bitwise_and, (found >> (keys >> at & 63) for at in _BIT_OFFSETS)) & 1 == 1
-
-    return passes
 
 
 def sum_per_text(
@@ -65,151 +40,121 @@ def sum_per_text(
 ) -> DataFrame:
     """For each text: how many keys it uses, how many the table has, and the sum of their values.
 
-    A table of a few times the broadcast limit is sent to the texts in parts, which shuffles no
-    text. Of a larger one, each block of texts gets just the entries that it uses.
+    The table is never broadcast, so the plan is the same at every size.
 
     Args:
-        table: A stored table of distinct longs in ``key`` and doubles in ``value``.
+        table: A stored table of distinct longs in ``key`` and doubles other than NaN in ``value``.
         spread_by: A column that differs among the copies of a text, such as their id.
 
     Returns:
         The digest of a text as ``key``, with ``uses_<kind>``, ``hits_<kind>`` and ``sum_<kind>``.
     """
-    spark, key = docs.sparkSession, digest(F.col("text")).alias("key")
+    spark, text = docs.sparkSession, text_or_empty("text")
     fields = ", ".join(f"uses_{n} long, hits_{n} long, sum_{n} double" for n in range(kinds))
-    table_bytes = table.count() * _BYTES_PER_ENTRY
-    passes = max(math.ceil(table_bytes / max(broadcast_limit(spark), 1)), 1)
-    if passes <= _MAX_PASSES:
-        return _sum_by_broadcast(docs, table, uses, kinds, fields, passes)
-
-    text_bytes = docs.agg(F.sum(F.octet_length(text_or_empty("text")) + 16)).first()[0] or 0
-    parts = math.ceil(max(text_bytes / _WAVES, table_bytes) / _PART_BYTES)
-    parts, may_hit = max(parts, spark.sparkContext.defaultParallelism), key_filter(table)
-
-    def add_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        own = _Entries(unpacked(answers["keys"], np.int64), unpacked(answers["values"], np.float64))
-        summed = pa.concat_tables(pa.table(_sums(own, uses, kinds, run)) for run in _runs(rows))
-        return summed.add_column(0, "key", rows["key"])
-
-    lot, waves = F.xxhash64(spread_by, "text"), []
-    block = _part_of(F.shiftright(lot, 32), parts).alias("block")
-    for wave in range(_WAVES):
-        texts = docs.where(_part_of(lot, _WAVES) == wave)
-        texts = texts.select(block, key, text_or_empty("text").alias("text"))
-        blocks = _grouped(texts, "block", parts)
-        answered = blocks.cogroup(_entries_per_block(blocks, table, uses, may_hit, parts))
-        waves.append(staged(answered.applyInArrow(add_up, f"key binary, {fields}"), "sums"))
-    return reduce(DataFrame.union, waves).distinct()
-
-
-def _sum_by_broadcast(
-    docs: DataFrame, table: DataFrame, uses: Uses, kinds: int, fields: str, passes: int
-) -> DataFrame:
-    part_of_key = F.shiftright(F.shiftrightunsigned("key", 32) * passes, 32)
-
-    def one_pass(part: int) -> DataFrame:
-        entries = _Entries.of(table.where(part_of_key == part).toArrow())
-        shared = docs.sparkSession.sparkContext.broadcast(entries)
-        sums = computed("text", lambda texts: _sums(shared.value, uses, kinds, texts), fields)
-        summed = docs.select(digest(F.col("text")).alias("key"), sums.alias("sums"))
-        stored = staged(summed.select("key", F.lit(part).alias("part"), "sums.*"), "sums")
-        shared.destroy()
-        return stored
-
-    once = reduce(DataFrame.union, map(one_pass, range(passes))).dropDuplicates(["key", "part"])
-    totals = {name: F.max if name.startswith("uses") else F.sum for name in once.columns[2:]}
-    return once.groupBy("key").agg(*[total(name).alias(name) for name, total in totals.items()])
-
-
-def _entries_per_block(
-    blocks: GroupedData, table: DataFrame, uses: Uses, may_hit: KeyTest, parts: int
-) -> GroupedData:
-    """The packed ``keys`` and ``values`` of the entries that each block's texts use.
-
-    A block asks the table's shards for each key once, however often it uses it, so a common word
-    is no hot key. There are as many shards as blocks, so each gets about a block's questions.
-    """
+    text_bytes = docs.agg(F.sum(F.octet_length(text) + _BYTES_PER_ROW)).first()[0] or 1
+    waves = min(math.ceil(text_bytes / _BLOCK_BYTES), _WAVES)
+    blocks = enough_shards(spark, text_bytes / waves / _BLOCK_BYTES)
+    # With no fewer shards than blocks, a shard gets at most about one block's worth of questions.
+    shards = max(enough_shards(spark, table.count() / _SHARD_KEYS), blocks)
+    may_hit = key_filter(table)
 
     def ask(block: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        used = (_distinct(keys) for run in _runs(rows) for _, _, keys in uses(run))
-        wanted = _distinct(np.concatenate([keys[may_hit(keys)] for keys in used]))
-        cells = packed("shard", wanted % parts, keys=wanted)
+        wanted = _Block(rows, uses, kinds, may_hit).wanted
+        cells = packed("shard", wanted % shards, keys=wanted)
         return pa.table({**cells, "block": pa.repeat(block[0], len(cells["shard"]))})
 
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        wanted = unpacked(questions["keys"], np.int64)
+    def answer(shard: tuple[pa.Scalar], questions: pa.Table, entries: pa.Table) -> pa.Table:
+        keys, wanted = entries["key"].to_numpy(), unpacked(questions["keys"], np.int64)
+        order, values = np.argsort(keys.view(np.uint64)), np.full(wanted.size, np.nan)
+        found, places = _Index(keys[order]).find(wanted)
+        values[found] = entries["value"].to_numpy()[order][places]
         sizes = pc.binary_length(questions["keys"]).to_numpy() // wanted.itemsize
-        askers = np.repeat(questions["block"].to_numpy(), sizes)
-        found, values = _Entries.of(shard).find(wanted)
-        return pa.table(packed("block", askers[found], keys=wanted[found], values=values))
-
-    asked = _grouped(blocks.applyInArrow(ask, "shard int, keys binary, block int"), "shard", parts)
-    shards = _grouped(table.withColumn("shard", _part_of(F.col("key"), parts)), "shard", parts)
-    answers = asked.cogroup(shards).applyInArrow(answer, "block int, keys binary, values binary")
-    return _grouped(answers, "block", parts)
+        cells = packed("block", np.repeat(questions["block"].to_numpy(), sizes), values=values)
+        return pa.table({**cells, "shard": pa.repeat(shard[0], len(cells["block"]))})
 
+    def add_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _Block(rows, uses, kinds, may_hit)
+        asked = (block.wanted % shards).astype(np.min_scalar_type(shards))
+        values, answers = np.empty(asked.size), answers.sort_by("shard")
+        values[np.argsort(asked, kind="stable")] = unpacked(answers["values"], np.float64)
+        return pa.table({"key": rows["key"], **block.sums(values)})
+
+    entries = by_shard(table.withColumn("shard", _part_of(F.col("key"), shards)), "shard", shards)
+    lot, results = F.xxhash64(spread_by, "text"), []
+    block = _part_of(F.shiftright(lot, 32), blocks).alias("block")
+    for wave in range(waves):
+        texts = docs.where(_part_of(lot, waves) == wave)
+        texts = texts.select(block, digest(F.col("text")).alias("key"), text.alias("text"))
+        texts = by_shard(texts, "block", blocks)
+        questions = texts.applyInArrow(ask, "shard int, keys binary, block int")
+        answers = by_shard(questions, "shard", shards).cogroup(entries)
+        answers = answers.applyInArrow(answer, "block int, values binary, shard int")
+        answered = texts.cogroup(by_shard(answers, "block", blocks))
+        results.append(staged(answered.applyInArrow(add_up, f"key binary, {fields}"), "sums"))
+    return reduce(DataFrame.union, results).distinct()
+
+
+class _Block:
+    """What the texts of some rows use.
+
+    Attributes:
+        wanted: The distinct keys that the table may have, in unsigned order.
+    """
 
-class _Entries:
-    """Keys in order with their values, and where each of as many equal ranges of them starts."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
-        order = np.argsort(keys.view(np.uint64))
-        self._keys = np.append(keys.view(np.uint64)[order], np.uint64(np.iinfo(np.uint64).max))
-        self._values = values[order]
-        self._span = int(self._keys[-2:][0] - self._keys[0])
-        self._width = np.uint64(self._span // max(order.size, 2) + 1)
-        steps = np.arange(self._span // int(self._width) + 1, dtype=np.uint64) * self._width
-        self._starts = np.searchsorted(self._keys, self._keys[0] + steps).astype(np.int32)
-
-    @classmethod
-    def of(cls, table: pa.Table) -> _Entries:
-        return cls(table["key"].to_numpy(), table["value"].to_numpy())
+    def __init__(self, rows: pa.Table, uses: Uses, kinds: int, may_hit: KeyTest) -> None:
+        self._uses = np.zeros((kinds, len(rows)), np.int64)
+        self._parts: list[tuple[int, slice, np.ndarray, np.ndarray]] = []
+        run = slice(0, 0)
+        for texts in (each[part] for each in rows["text"].chunks for part in chunks(each)):
+            run = slice(run.stop, run.stop + len(texts))
+            for kind, owners, keys in uses(texts):
+                bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+                self._uses[kind, run] += np.diff(bounds)
+                likely = np.flatnonzero(may_hit(keys))
+                counts = np.diff(np.searchsorted(likely, bounds))
+                self._parts.append((kind, run, counts, keys[likely]))
+
+        # Sorting finds the distinct ones among random integers faster than hashing does.
+        keys = np.concatenate([keys for *_, keys in self._parts])
+        keys.view(np.uint64).sort()
+        self.wanted = np.concatenate([keys[:1], keys[1:][keys[1:] != keys[:-1]]])
+
+    def sums(self, values: np.ndarray) -> dict[str, np.ndarray]:
+        """The results per text, from the value of each wanted key: NaN if the table lacks it."""
+        index, hits, sums = _Index(self.wanted), np.zeros_like(self._uses), self._uses * 0.0
+        for kind, run, counts, keys in self._parts:
+            used = values[index.find(keys)[1]]
+            is_known = ~np.isnan(used)
+            users = np.repeat(np.arange(counts.size), counts)[is_known]
+            hits[kind, run] += np.bincount(users, minlength=counts.size)
+            sums[kind, run] += np.bincount(users, used[is_known], counts.size)
+        named = {"uses": self._uses, "hits": hits, "sum": sums}
+        return {f"{name}_{kind}": named[name][kind] for kind in range(len(hits)) for name in named}
+
+
+class _Index:
+    """Random keys in unsigned order, and where each of about as many equal ranges starts."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        bits = max(keys.size.bit_length(), 1)
+        self._size, self._shift = keys.size, 64 - bits
+        self._keys = np.append(keys, -1).view(np.uint64)
+        sizes = np.bincount((self._keys[:-1] >> self._shift).view(np.int64), minlength=1 << bits)
+        self._starts = (np.cumsum(sizes) - sizes).astype(np.int32)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places in ``keys`` of those that are known, and their values."""
-        # A broadcast part is a range of keys, so one comparison rules out those of other parts.
-        wanted, lowest = keys.view(np.uint64), self._keys[0]
-        in_range = np.flatnonzero(wanted - lowest <= self._span)
-        wanted = wanted[in_range]
-        places = self._starts[((wanted - lowest) // self._width).view(np.int64)].astype(np.intp)
+        """The places in ``keys`` of those that are known, and their places in the index."""
+        wanted = keys.view(np.uint64)
+        places = self._starts[(wanted >> self._shift).view(np.int64)].astype(np.intp)
         met = self._keys[places]
         behind = np.flatnonzero(met < wanted)
         while behind.size:
             places[behind] = further = places[behind] + 1
             met[behind] = following = self._keys[further]
             behind = behind[following < wanted[behind]]
-        found = np.flatnonzero((met == wanted) & (places < self._values.size))
-        return in_range[found], self._values[places[found]]
-
-
-def _sums(entries: _Entries, uses: Uses, kinds: int, texts: pa.Array) -> dict:
-    asked, hits = np.zeros((2, kinds, len(texts)), np.int64)
-    sums = np.zeros((kinds, len(texts)))
-    for kind, owners, used in uses(texts):
-        asked[kind] += np.diff(np.searchsorted(owners, np.arange(len(texts) + 1)))
-        found, values = entries.find(used)
-        users = owners[found]
-        hits[kind] += np.bincount(users, minlength=len(texts))
-        sums[kind] += np.bincount(users, values, len(texts))
-    named = {"uses": asked, "hits": hits, "sum": sums}
-    return {f"{name}_{kind}": named[name][kind] for kind in range(kinds) for name in named}
-
-
-def _runs(rows: pa.Table) -> Iterator[pa.Array]:
-    """The texts of some rows in order, a little at a time."""
-    return (texts[part] for texts in rows["text"].chunks for part in chunks(texts))
-
-
-def _distinct(keys: np.ndarray) -> np.ndarray:
-    """Sorting finds the distinct ones among random integers faster than hashing does."""
-    keys = np.sort(keys)
-    return np.concatenate([keys[:1], keys[1:][keys[1:] != keys[:-1]]])
+        found = np.flatnonzero((met == wanted) & (places < self._size))
+        return found, places[found]
 
 
 def _part_of(value: Column, parts: int) -> Column:
     return F.pmod(value, F.lit(parts)).cast("int")
-
-
-def _grouped(rows: DataFrame, part: str, parts: int) -> GroupedData:
-    """Grouped by the column ``part``, with a task for each group."""
-    return rows.repartitionById(parts, F.col(part)).groupBy(part)

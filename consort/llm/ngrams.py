@@ -7,7 +7,10 @@ but its first. A text is read as: boundary, its words, boundary.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,15 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from consort.llm.batches import chunks
-from consort.llm.key_tables import key_filter
-from consort.llm.packing import packed, unpacked
+from consort.llm.key_filters import KeyTest, key_filter
+from consort.llm.packing import by_shard, enough_shards, packed, unpacked
 from consort.llm.words import Words, ranges, scrambled
+from consort.operators.skew import draw
+from consort.sources.scratch import staged
 
 # Stands where an n-gram would reach back beyond the start of its text.
 NO_KEY = 0
 
-# Counts are combined within so much text before they are shuffled.
-_BLOCK_BYTES = 8 << 20
+# A task reads so much text at a time, and combines its counts until it holds so many n-grams.
+_BLOCK_BYTES = 4 << 20
+_TALLY_GRAMS = 1 << 21
+
+# One shuffle divides a task's counts among at most so many shards, so that its rows stay full.
+_FAN_OUT = 1024
 _PACKED = "shard int, contexts binary, suffixes binary, counts binary"
 
 # Masks that keep the first 0 to 8 bytes of a little-endian number.
@@ -90,67 +99,121 @@ class Tokens:
         return self._places >= length - 2
 
 
-def count_grams(
-    texts: DataFrame, text_bytes: int, length: int, min_count: int, shorter: DataFrame | None = None
-) -> DataFrame:
-    """The ``key``, ``context``, ``suffix`` and ``count`` of all n-grams seen ``min_count`` times.
-
-    Counts are combined per block of text, so even the commonest word is one entry per block.
+class GramCounter:
+    """Counts the n-grams of every ``text`` of a table without nulls, one length at a time.
 
-    Args:
-        text_bytes: The size of all of ``text``, which decides the number of shards.
-        shorter: The frequent keys of ``length - 1``, unless that is 0. An n-gram is no more
-            frequent than its context and its suffix, so most others need not be shuffled.
+    Each task combines its own counts, so even the commonest word is one entry per task. They are
+    then shuffled to shards, whose number follows that of the entries. A thin draw of the texts
+    measures it, which decides only where an n-gram is counted, never whether.
     """
-    shards = _shards(texts, text_bytes)
-    frequent = key_filter(shorter) if length > 1 else None
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            tokens = Tokens(block["text"])
-            if frequent is None:
-                yield _packed_counts(np.zeros_like(tokens.hashes), tokens.hashes, shards)
-                continue
-            *_, suffixes = tokens.grams(length - 1)
-            passes = frequent(suffixes)
-            at = np.flatnonzero(passes & np.roll(passes, 1) & tokens.ends_gram(length))
-            yield _packed_counts(suffixes[at - 1], suffixes[at], shards)
+    def __init__(self, texts: DataFrame) -> None:
+        self._texts = texts
+        text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+        self._share = min(2 * _BLOCK_BYTES / text_bytes, 1.0)
+        self._drawn = staged(draw(texts, self._share).repartition(1), "draw")
 
-    cells = texts.mapInArrow(pack, _PACKED).repartitionById(shards, F.col("shard"))
-    return _merged_counts(cells, min_count)
+    def count(self, length: int, min_count: int, shorter: DataFrame | None = None) -> DataFrame:
+        """The ``key``, ``context``, ``suffix`` and ``count`` of those seen ``min_count`` times.
 
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        Args:
+            shorter: The frequent keys of ``length - 1``, unless that is 0. An n-gram is no more
+                frequent than its context and its suffix, so most others need not be shuffled.
+        """
+        spark, frequent = self._texts.sparkSession, key_filter(shorter) if length > 1 else None
+        steps = _steps_to(self.shards_for(length, frequent))
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _cells(_tallies(length, frequent, batches), steps[0])
+
+        def merge(shard: pa.Table) -> pa.Table:
+            total = _Tally.of_cells(shard).summed()
+            contexts, suffixes, counts = (each[total.counts >= min_count] for each in total)
+            keys = joined_key(contexts, suffixes)
+            return pa.table({"key": keys, "context": contexts, "suffix": suffixes, "count": counts})
+
+        cells = self._texts.mapInArrow(pack, _PACKED)
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        for shards, finer in pairwise(steps):
+            salt = F.pmod(F.hash("suffixes"), F.lit(math.ceil(tasks / shards)))
+            cells = cells.repartition(tasks, "shard", salt).sortWithinPartitions("shard")
+            cells = cells.mapInArrow(partial(_divided, finer), _PACKED)
+        schema = "key long, context long, suffix long, count long"
+        return by_shard(cells, "shard", steps[-1]).applyInArrow(merge, schema)
+
+    def shards_for(self, length: int, frequent: KeyTest | None = None) -> int:
+        """How many shards the entries of all tasks will fill."""
+
+        def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tally in _combined(_tallies(length, frequent, batches)):
+                yield pa.record_batch({"entries": [tally.counts.size]})
+
+        drawn = self._drawn.mapInArrow(sizes, "entries long").agg(F.sum("entries")).first()[0]
+        return enough_shards(self._texts.sparkSession, (drawn or 0) / self._share / _TALLY_GRAMS)
+
+
+class _Tally(NamedTuple):
+    contexts: np.ndarray
+    suffixes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of_cells(cls, cells: pa.Table) -> _Tally:
+        return cls(*(unpacked(cells[name], np.int64) for name in cls._fields))
+
+    def summed(self) -> _Tally:
+        ids, keys = pd.factorize(joined_key(self.contexts, self.suffixes))
+        examples, counts = np.zeros((2, keys.size), np.int64)
+        examples[ids] = np.arange(ids.size)
+        np.add.at(counts, ids, self.counts)
+        return _Tally(self.contexts[examples], self.suffixes[examples], counts)
+
+
+def _tallies(
+    length: int, frequent: KeyTest | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[_Tally]:
     for batch in batches:
         for part in chunks(batch["text"], _BLOCK_BYTES):
-            yield batch[part]
+            tokens = Tokens(batch["text"][part])
+            contexts, suffixes = np.zeros_like(tokens.hashes), tokens.hashes
+            if frequent:
+                *_, keys = tokens.grams(length - 1)
+                passes = frequent(keys)
+                at = np.flatnonzero(passes & np.roll(passes, 1) & tokens.ends_gram(length))
+                contexts, suffixes = keys[at - 1], keys[at]
+            yield _Tally(contexts, suffixes, np.ones_like(contexts))
+
+
+def _combined(tallies: Iterable[_Tally]) -> Iterator[_Tally]:
+    """Add tallies up for as long as the sum fits in memory."""
+
+    def total() -> _Tally:
+        return _Tally(*map(np.concatenate, zip(*held))).summed()
 
+    held: list[_Tally] = []
+    for tally in tallies:
+        held.append(tally)
+        if sum(each.counts.size for each in held) >= _TALLY_GRAMS:
+            held = [total()]
+            if held[0].counts.size >= _TALLY_GRAMS // 2:
+                yield held.pop()
+    if held:
+        yield total()
 
-def _shards(rows: DataFrame, text_bytes: int) -> int:
-    """Enough parts for each to fit a task, and for all cores to work unless the text is tiny."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(math.ceil(text_bytes / _BLOCK_BYTES), min(partitions, text_bytes >> 18), 1)
 
+def _cells(tallies: Iterable[_Tally], shards: int) -> Iterator[pa.RecordBatch]:
+    for tally in _combined(tallies):
+        places = joined_key(tally.contexts, tally.suffixes) % shards
+        yield pa.record_batch(packed("shard", places, **tally._asdict()))
 
-def _packed_counts(contexts: np.ndarray, suffixes: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Count a block's n-grams, and pack those of each shard into one row."""
-    ids, keys = pd.factorize(joined_key(contexts, suffixes))
-    example = np.empty(keys.size, np.intp)
-    example[ids] = np.arange(ids.size)
-    halves = {"contexts": contexts[example], "suffixes": suffixes[example]}
-    counts = np.bincount(ids).astype(np.int32)
-    return pa.record_batch(packed("shard", keys % shards, **halves, counts=counts))
 
+def _divided(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _cells((_Tally.of_cells(pa.table(batch)) for batch in batches), shards)
 
-def _merged_counts(cells: DataFrame, min_count: int) -> DataFrame:
-    def merge(shard: pa.Table) -> pa.Table:
-        contexts, suffixes = (unpacked(shard[name], np.int64) for name in ("contexts", "suffixes"))
-        ids, keys = pd.factorize(joined_key(contexts, suffixes))
-        counts = np.bincount(ids, unpacked(shard["counts"], np.int32)).astype(np.int64)
-        example = np.empty(keys.size, np.intp)
-        example[ids] = np.arange(ids.size)
-        columns = {"key": keys, "context": contexts[example], "suffix": suffixes[example]}
-        return pa.table({**columns, "count": counts}).filter(counts >= min_count)
 
-    schema = "key long, context long, suffix long, count long"
-    return cells.groupBy("shard").applyInArrow(merge, schema)
+def _steps_to(shards: int) -> list[int]:
+    """The numbers of shards after each shuffle. Each divides the next, and the last is enough."""
+    steps = [min(shards, _FAN_OUT)]
+    while steps[-1] < shards:
+        steps.append(steps[-1] * min(math.ceil(shards / steps[-1]), _FAN_OUT))
+    return steps

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -50,4 +52,11 @@ def by_shard(rows: DataFrame, shard: str, shards: int) -> GroupedData:
     A shard is what a task holds in memory at once. There may be many more than tasks.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(min(shards, partitions), F.col(shard)).groupBy(shard)
+    # Spark would shuffle a single partition again before a cogroup.
+    return rows.repartitionById(max(min(shards, partitions), 2), F.col(shard)).groupBy(shard)
+
+
+def enough_shards(spark: SparkSession, full_shards: float) -> int:
+    """Enough shards for each to fit a task, and for all cores to work unless there is little."""
+    for_all_cores = min(spark.sparkContext.defaultParallelism, int(32 * full_shards))
+    return max(math.ceil(full_shards), for_all_cores, 1)

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from consort.llm.columns import digest, text_or_empty
 from consort.llm.joins import look_up
 from consort.llm.key_tables import sum_per_text
-from consort.llm.ngrams import Tokens, count_grams
-from consort.sources.scratch import staged
+from consort.llm.ngrams import GramCounter, Tokens
+from consort.sources.scratch import chain_of_stages, staged
 
 
 class SuffixTree(NamedTuple):
@@ -71,9 +71,16 @@ def fit_suffix_tree(
     """
     if max_depth < 0 or min_count < 1 or smoothing <= 0:
         raise ValueError("max_depth must not be negative; min_count and smoothing must be positive")
-    texts = docs.select(text_or_empty("text").alias("text"))
-    text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    words = staged(count_grams(texts, text_bytes, 1, 1).select("key", "count"), "words")
+    with chain_of_stages() as finish:
+        counter = GramCounter(docs.select(text_or_empty("text").alias("text")))
+        tree = _grow(counter, max_depth, min_count, min_gain, smoothing)
+        return tree._replace(entries=finish(tree.entries, "tree"))
+
+
+def _grow(
+    counter: GramCounter, max_depth: int, min_count: int, min_gain: float | None, smoothing: float
+) -> SuffixTree:
+    words = staged(counter.count(1, 1).select("key", "count"), "words")
     tokens, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     if min_gain is None:
         min_gain = math.log(max(tokens, 1)) / 2
@@ -85,7 +92,7 @@ def fit_suffix_tree(
         # Each join is the last step before a write, so adaptive execution can split a common word.
         shorter = level.where(count >= min_count)
         parents = shorter.select(F.col("key").alias("suffix"), F.col("p").alias("parent"))
-        grams = count_grams(texts, text_bytes, depth + 1, min_count, shorter)
+        grams = counter.count(depth + 1, min_count, shorter)
         grams = staged(grams.join(parents, "suffix").drop("suffix"), "grams")
         states = staged(_states(grams, shorter, min_gain, smoothing), "states")
 
@@ -97,7 +104,7 @@ def fit_suffix_tree(
         factors += [level.select("key", "factor").dropna(), states.select("key", "factor")]
 
     by_key = reduce(DataFrame.union, factors).groupBy("key")
-    entries = staged(by_key.agg(F.sum(F.log10("factor")).alias("value")), "tree")
+    entries = by_key.agg(F.sum(F.log10("factor")).alias("value"))
     return SuffixTree(entries, max_depth, tokens, vocabulary)
 
 

@@ -1,4 +1,4 @@
-"""Sums over a table of keys are the same whether it is broadcast or exchanged by blocks."""
+"""Sums over a table of keys are the same however texts and table are divided."""
 
 from __future__ import annotations
 
@@ -13,10 +13,12 @@ from hypothesis import strategies as st
 
 from consort.llm import key_tables
 from consort.llm.columns import digest
+from consort.llm.key_filters import key_filter
 from consort.llm.key_tables import sum_per_text
 from consort.llm.packing import packed, unpacked
 from consort.llm.words import Words
-from tests.sessions import plan_of
+from consort.operators.lookups import BROADCAST_BYTES_SETTING
+from tests.sessions import plan_of, session_with
 
 VALUES = {f"w{number}": number / 8 for number in range(0, 400, 2)}
 LONGS = st.integers(-(2**63), 2**63 - 1)
@@ -46,7 +48,10 @@ def _random_texts():
 @pytest.mark.parametrize(
     "texts", [_random_texts(), ["only unknown words", None], []], ids=["mixed", "unknown", "empty"]
 )
-def test_sums_equal_brute_force(either, texts):
+def test_sums_equal_brute_force(either, stressed, texts, monkeypatch):
+    if either is stressed:
+        monkeypatch.setattr(key_tables, "_BLOCK_BYTES", 100_000)
+        monkeypatch.setattr(key_tables, "_SHARD_KEYS", 16)
     docs, sums = _sums(either, texts, VALUES)
     found = docs.join(sums, digest(docs["text"]) == sums["key"]).orderBy("doc_id")
     words = [(text or "").split() for text in texts]
@@ -76,7 +81,8 @@ def test_an_exchange_shuffles_the_texts_once(stressed, monkeypatch):
 @example([-1], [0])
 @example([0, -1], [1, -2])
 def test_entries_find_just_their_own_keys_however_those_are_spread(known, others):
-    entries = key_tables._Entries(np.array(known, np.int64), np.arange(len(known), dtype=float))
+    known = sorted(known, key=lambda key: key % 2**64)
+    entries = key_tables._Index(np.array(known, np.int64))
     asked = [*others, *known]
     found = entries.find(np.array(asked, np.int64))
     expected = [(at, known.index(key)) for at, key in enumerate(asked) if key in known]
@@ -88,3 +94,11 @@ def test_packing_keeps_every_value_in_its_order():
     assert cells["shard"].to_pylist() == [0, 7, 300]
     values = unpacked(pa.chunked_array([cells["values"]]), np.float64)
     assert values.tolist() == [2.5, 4.5, 1.5, 3.5]
+
+
+@pytest.mark.parametrize(("limit", "passing"), [(1 << 20, 0.01), (1 << 15, 0.5), (0, 1)])
+def test_a_filter_passes_every_key_and_stays_sharp_on_the_part_that_fits(spark, limit, passing):
+    keys, others = np.random.default_rng(1).integers(-(2**63), 2**63, (2, 20_000))
+    session = session_with(spark, {BROADCAST_BYTES_SETTING: str(limit)})
+    passes = key_filter(session.createDataFrame(pa.table({"key": keys})))
+    assert passes(keys).all() and passes(others).mean() == pytest.approx(passing, abs=0.02)

@@ -1,13 +1,18 @@
-"""Word hashes stand for whole words, wherever those lie."""
+"""Hashing words, and counting n-grams in shards."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from consort.llm.ngrams import word_hashes
+from consort.llm import ngrams
+from consort.llm.ngrams import GramCounter, word_hashes
 from consort.llm.words import Words
+from tests.llm.brute_force import lowered_words
+from tests.llm.corpora import documents, prose
 
 
 def _hashes(texts):
@@ -30,3 +35,21 @@ def test_every_byte_of_a_word_and_its_place_count():
     long = ["q" * 1_000_000 + end for end in "rs"]
     words = changed + padded + swapped + long
     assert len(set(_hashes([" ".join(words)]))) == len(words)
+
+
+def test_shards_follow_the_distinct_keys_and_not_the_size_of_the_text(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "_TALLY_GRAMS", 100)
+    monotonous, varied = ("word " * 100_000, " ".join(map(str, range(4999))))
+    shards = [GramCounter(documents(spark, [text])).shards_for(1) for text in (monotonous, varied)]
+    assert shards == [1, 50]
+
+
+def test_counts_are_exact_when_the_shards_are_reached_in_several_shuffles(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "_TALLY_GRAMS", 16)
+    monkeypatch.setattr(ngrams, "_FAN_OUT", 3)
+    texts = [prose(seed) for seed in range(9)]
+    counts = Counter(word for text in texts for word in [*lowered_words(text), None])
+    counter = GramCounter(documents(spark, texts).repartition(3))
+    assert len(ngrams._steps_to(counter.shards_for(1))) == 3
+    found = [row["count"] for row in counter.count(1, min_count=2).collect()]
+    assert sorted(found) == sorted(count for count in counts.values() if count >= 2)

@@ -35,7 +35,7 @@ def test_states_are_the_informative_contexts_and_their_distributions_sum_to_one(
         assert sum(PLAIN_TREE.probability(context, word) for word in words) == pytest.approx(1)
 
 
-def test_scores_equal_the_plain_tree_by_one_broadcast_by_several_and_by_a_join(spark):
+def test_scores_equal_the_plain_tree_whatever_may_be_broadcast(spark):
     session = session_with(spark, {BROADCAST_BYTES_SETTING: "64"})
     tree = fit_suffix_tree(with_clashes(documents(session, TRAINING)), *SETTINGS)
     texts = [*map(phrases, range(70, 100)), *ODD_TEXTS, *ODD_TEXTS, "new x b c y " * 3000]
