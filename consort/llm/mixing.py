@@ -83,7 +83,8 @@ def mix_sources(
     Returns:
         One row per copy in the order of ``shuffle_key``, across partitions too. ``target_weight``,
         ``rate``, ``n_copies``, ``copy`` (from 0) and ``shuffle_key`` replace columns of those
-        names. An empty table gives no rows.
+        names. Copies of rows that share their id and source have equal keys, and stand next to
+        each other in no set order. An empty table gives no rows.
     """
     rates = source_rates(docs, weights, temperature, epochs)
     rated = look_up(

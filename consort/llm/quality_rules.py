@@ -80,7 +80,8 @@ def apply_quality_rules(
     """Judge every whole ``text``, in one pass without a shuffle.
 
     Words are runs without ASCII white space, and lines end at line feeds. A null or empty text
-    has no words and fails. Repeated rows get equal results.
+    has no words and fails. Of equally good labellings, that with content on the last line where
+    they differ wins. Repeated rows get equal results.
 
     Args:
         model: By default it is fitted to ``docs``.

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter, defaultdict
+from itertools import pairwise, product
 
 import numpy as np
 import xxhash
 
+from consort.llm.lines import _FUNCTION_WORDS, _NOTICE_WORDS, _SENTENCE_ENDS
+
 END = None
 
 _BASE_PATTERNS = {
@@ -38,6 +42,50 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def line_features(text: str | None) -> list[tuple[list[str], dict[str, float]]]:
+    """The words and the features of each line that has a word."""
+    found, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
+    windows = [tuple(found[at : at + 5]) for at in range(len(found) - 4)]
+    repeated = {n + k for n, own in enumerate(windows) if windows.count(own) > 1 for k in range(5)}
+    described, first = [], 0
+    for at, line in enumerate(lines):
+        own = words(line)
+        size, letters = len(own), "".join(own)
+        kinds = ["S" if c in "#*$%&|<>" else unicodedata.category(c) for c in letters]
+        capitalised = [unicodedata.category(word[0]) == "Lu" for word in own]
+        bare = [word.lower().strip(".,;:!?()\"'") for word in own]
+        is_spelt = [any(unicodedata.category(c)[0] in "LMN" for c in word) for word in own]
+        features = {
+            "bias": 1,
+            "length": math.log1p(min(size, 150)) / 5,
+            "word_length": min(len(letters) / size, 20) / 10,
+            "symbols": sum(kind[0] not in "LMNP" for kind in kinds) / len(letters),
+            "digits": sum(kind[0] == "N" for kind in kinds) / len(letters),
+            "shouting": (kinds.count("Lu") - sum(capitalised)) / len(letters),
+            "exclamations": sum("!" in word or "?" in word for word in own) / size,
+            "separators": is_spelt.count(False) / size,
+            "title_case": sum(capitalised) / size,
+            "function_words": sum(word in _FUNCTION_WORDS for word in bare) / size,
+            "notice_words": sum(word in _NOTICE_WORDS for word in bare) / size,
+            "stutter": sum(one == other for one, other in pairwise(own)) / size,
+            "repetition": len(repeated & set(range(first, first + size))) / size,
+            "duplicate": line in lines[:at],
+            "starts_sentence": capitalised[0],
+            "ends_sentence": letters[-1] in _SENTENCE_ENDS,
+        }
+        described.append((own, features))
+        first += size
+    return described
+
+
+def labellings(scores: list[float], transitions: np.ndarray) -> dict[tuple, float]:
+    """Every labelling of a chain, with its score."""
+    return {
+        labels: np.dot(labels, scores) + sum(transitions[step] for step in pairwise(labels))
+        for labels in product((0, 1), repeat=len(scores))
+    }
+
+
 def simhash(text: str | None, size: int = 3) -> int:
     found = lowered_words(text)
     if not found:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from consort.llm.mixing import mix_sources, poisson_quantile, source_rates
+from consort.llm.queries import mixed_corpus, read_table
 from tests.llm.corpora import DOCUMENTS, assert_clashes_survive, documents, table, with_clashes
 
 
@@ -17,14 +20,35 @@ def sources(spark, **sizes):
     return table(spark, [(at, "text", "en", name, 4) for at, name in enumerate(names)], DOCUMENTS)
 
 
-def test_the_quantile_inverts_the_poisson_distribution(spark):
-    def quantile(mean, probability):
-        count, total = -1, 0.0
-        while total <= probability:
-            count += 1
-            total += math.exp(count * math.log(mean) - mean - math.lgamma(count + 1))
-        return count
+def quantile(mean, probability):
+    count, total = -1, 0.0
+    while total <= probability:
+        count += 1
+        total += math.exp(count * math.log(mean) - mean - math.lgamma(count + 1))
+    return count
+
+
+def test_the_sample_mix_equals_a_plain_draw_and_sort(spark, small_tables):
+    def uniform(doc, *copy):
+        state = 42
+        for part in (bytes(4), struct.pack("<q", doc.doc_id), doc.source.encode(), *copy):
+            state = xxhash.xxh64_intdigest(part, state)
+        return (state >> 11) / 2**53
+
+    docs, chars = read_table(spark, small_tables, "documents").collect(), Counter()
+    for doc in docs:
+        chars[doc.source] += len(doc.text)
+    per_root = chars.total() / sum(map(math.sqrt, chars.values()))
+    expected = sorted(
+        (uniform(doc, struct.pack("<q", copy)), doc.doc_id, copy)
+        for doc in docs
+        for copy in range(quantile(per_root / math.sqrt(chars[doc.source]), uniform(doc)))
+    )
+    mixed = mixed_corpus(spark, small_tables)
+    assert mixed.select("shuffle_key", "doc_id", "copy").collect() == expected
 
+
+def test_the_quantile_inverts_the_poisson_distribution(spark):
     cases = [(m, p) for m in (0.01, 1.0, 7.5, 90.0, 5000.0) for p in (1e-6, 0.3, 0.5, 0.999999)]
     rows = table(spark, [*cases, (0.0, 0.99)], "mean double, p double")
     found = [row[0] for row in rows.select(poisson_quantile(F.col("mean"), F.col("p"))).collect()]

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+from itertools import product
 
+import numpy as np
 import pytest
 
 from consort.llm.pii import find_pii, fit_pii_model, redact_pii
+from consort.llm.pii_labelers import DETECTORS
 from consort.llm.queries import personal_data_spans, read_table
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
@@ -79,3 +82,33 @@ def test_sample_documents_match_brute_force_without_python_in_the_plan(spark, ta
         assert [span for span in row.spans.split(",") if span in listed] == listed
         assert not row.spans or any(map(str.isdigit, text))
     assert not texts and "Python" not in plan_of(result)
+
+
+def test_fitting_decides_between_labelers_that_disagree(spark):
+    # The wording announces a number whose checksum fails. Before fitting, the checksum is trusted.
+    disputed = documents(spark, ["IBAN XX00 3704 0044 0532 0130 00"])
+    assert find_pii(disputed, fit_pii_model(documents(spark, []))).first().spans == []
+
+    # In this corpus the checksum is outvoted again and again, as it is where digits are masked.
+    corpus = documents(spark, ["IBAN DE00 3704 0044 0532 0130 00"] * 200)
+    [span] = find_pii(disputed, fit_pii_model(corpus)).first().spans
+    assert span.kind == "iban"
+
+
+def test_the_query_adds_just_the_names_that_its_classifier_accepts(spark, tmp_path):
+    leads = {"Dear ": (1, 0), "we met ": (0, 0), "order ": (-1, 0), "name: ": (1, 1)}
+    names = {"Mary Smith": 1, "Zorba Quill": 0, "Acme Bank": -1}
+    cases = list(product(leads, names, [".", " left"]))
+    docs = documents(spark, ["".join(case) for case in cases])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    weights = fit_pii_model(docs).weights[[each.kind for each in DETECTORS].index("name")]
+
+    expected = []
+    for lead, name, end in cases:
+        (context, is_assigned), listed = leads[lead], names[name]
+        votes = [0, 0, listed, context]
+        features = [1, *votes, not any(votes), 0, 0, is_assigned, end == "."]
+        span = f"name:{len(lead)}:{len(lead + name)}"
+        expected.append(span if np.dot(weights, features) > 0 else "")
+    rows = sorted(personal_data_spans(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows] == expected and 6 < expected.count("") < 18

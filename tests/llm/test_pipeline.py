@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 import corpus_pipeline
-from consort.sources.scratch import staged
+from consort.sources import scratch
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashes_survive,
@@ -32,14 +35,26 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder, monkey
     planted = [f"{prose(50)} a.b@example.com", f"{prose(51)} {ITEM}", clean[3], junk(1), *ODD_TEXTS]
     docs = documents(spark, clean + planted)
     docs.write.parquet(f"{folder}/documents.parquet")
-    written = {}
-    monkeypatch.setattr(
-        corpus_pipeline, "staged", lambda rows, name: written.setdefault(name, staged(rows))
-    )
+    shared, names = Path(urlparse(scratch.shared_folder(spark)).path), dict(corpus_pipeline.STAGES)
+    of_another_run = scratch.staged(docs, "near_dedup")
+    earlier, write, kept, copies = set(shared.iterdir()), scratch.staged, [], []
+
+    def stored() -> list[str]:
+        labels = [path.name.rpartition("-")[0] for path in set(shared.iterdir()) - earlier]
+        return [label for label in labels if label in names]
+
+    def watched(rows, label):
+        written = write(rows, label)
+        assert written.dtypes == docs.dtypes
+        kept.append(sorted(written.collect()))
+        copies.append(len(stored()))
+        return written
+
+    monkeypatch.setattr(scratch, "staged", watched)
     mixed = corpus_pipeline.run(spark, folder).collect()
 
-    assert all(rows.dtypes == docs.dtypes for rows in written.values())
-    kept = [sorted(rows.collect()) for rows in written.values()]
+    assert copies == [1, 2, 2, 2] and stored() == ["pii_redaction"]
+    assert of_another_run.count() == docs.count()
     ids = [[row.doc_id for row in rows] for rows in kept]
     assert ids == [list(range(size)) for size in (23, 22, 21, 21)]
     assert [row.text for row in kept[-1]] == [*clean, f"{prose(50)} [EMAIL]"]

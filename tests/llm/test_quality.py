@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from consort.llm.crf import Crf
 from consort.llm.quality_classifier import fit_quality_model, score_quality
-from consort.llm.quality_rules import PRIOR_MODEL, apply_quality_rules
+from consort.llm.quality_rules import PRIOR_MODEL, apply_quality_rules, fit_line_model
 from consort.llm.queries import quality_scores, quality_verdicts, read_table
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
@@ -99,3 +103,50 @@ def test_the_classifier_on_odd_rows(spark):
     scored = score_quality(documents(spark, [None, "word"]), untaught)
     assert [row.score for row in scored.collect()] == [0, 0.5]
     assert score_quality(documents(spark, []), untaught).collect() == []
+
+
+def short_sample_documents(docs):
+    """The described lines of the documents that are short enough to try every labelling."""
+    lines = {row.doc_id: brute_force.line_features(row.text) for row in docs.collect()}
+    short = {doc: own for doc, own in lines.items() if 0 < len(own) <= 8}
+    assert len(short) > 80
+    return short
+
+
+def test_the_verdicts_equal_those_of_trying_every_labelling(spark, small_tables):
+    docs = read_table(spark, small_tables, "documents")
+    model, texts = fit_line_model(docs), dict(docs.select("doc_id", "text").collect())
+    rows = {row.doc_id: row for row in quality_verdicts(spark, small_tables).collect()}
+    for doc, lines in short_sample_documents(docs).items():
+        used = [[value for name, value in own.items() if name != "repetition"] for _, own in lines]
+        scores = brute_force.labellings(used @ model.weights, model.transitions)
+        sizes = [len("".join(words)) for words, _ in lines]
+        share = np.average(max(scores, key=scores.get), weights=sizes)
+        words, *_, repeated = brute_force.text_counts(texts[doc])
+        assert rows[doc].content_share == pytest.approx(share)
+        assert rows[doc].kept == (share >= 0.5 and words >= 10 and 5 * repeated <= words)
+
+
+def test_content_wins_a_tie(spark):
+    undecided = Crf(np.zeros_like(PRIOR_MODEL.weights), np.zeros((2, 2)))
+    [row] = apply_quality_rules(documents(spark, [junk(0)]), undecided).collect()
+    assert row.line_is_content == [True] * 4 and row.kept
+
+
+def test_the_scores_equal_sums_over_every_labelling(spark, small_tables):
+    docs, labels = (read_table(spark, small_tables, name) for name in ("documents", "labels"))
+    rows = {row.doc_id: row for row in quality_scores(spark, small_tables).collect()}
+    held_out = [doc for doc, row in rows.items() if row.held_out]
+    crf = fit_quality_model(docs, labels.where(~F.col("doc_id").isin(held_out))).crf
+    for doc, lines in short_sample_documents(docs).items():
+        shapes = np.pad([list(own.values()) for _, own in lines], [(1, 1), (0, 0)]) * 3
+        by_shape, by_word = np.split(crf.weights, [3 * shapes.shape[1]])
+        scores = np.hstack([shapes[1:-1], shapes[:-2], shapes[2:]]) @ by_shape
+        for at, (words, _) in enumerate(lines):
+            buckets = [xxhash.xxh64_intdigest(word) % by_word.size for word in words]
+            scores[at] += by_word[buckets].sum() / len(words) ** 0.5
+        everything = brute_force.labellings(scores, crf.transitions)
+        odds = np.exp(np.array([*everything.values()]) - max(everything.values()))
+        marginals = np.average([*everything], axis=0, weights=odds)
+        sizes = [len("".join(words)) for words, _ in lines]
+        assert rows[doc].score == pytest.approx(np.average(marginals, weights=sizes))
