@@ -11,7 +11,9 @@ from datetime import date
 from functools import partial
 
 from consort.catalog import named_queries
+from consort.jobs.audit import audit_report
 from consort.jobs.backfill import backfill
+from consort.jobs.compaction import MAX_FILE_ROWS, PingTable
 from consort.jobs.export import export, export_table
 from consort.jobs.positions import CleanPositions, PositionWindow
 from consort.jobs.refresh import publish_edition, refresh
@@ -22,7 +24,7 @@ from consort.session import build_session
 from consort.settings import ReportSettings
 from consort.sources.fixed_folder import FixedFolder
 from consort.sources.readers import table_path
-from consort.sources.schemas import COLUMN_TYPES, SchemaError
+from consort.sources.schemas import SOURCE_NAMES, SchemaError
 from consort.sources.tables import VersionedTable, published_table
 from consort.streaming.activity import FeedHealth, SimSessions
 from consort.streaming.alerts import SeparationAlerts
@@ -88,6 +90,11 @@ def build_parser() -> ArgumentParser:
     )
     for name, run in (("publish", _publish), ("superseded", _superseded)):
         command(name, run).add_argument("--keep", type=int, default=2, help="versions to keep")
+    command("recover", _recover)
+    command("roll-back", _roll_back)
+    command("audit", _audit).add_argument("stored", help="the report's path or catalog name")
+    command("append-pings", _append_pings)
+    command("compact", _compact).add_argument("--file-rows", type=int, default=MAX_FILE_ROWS)
     history = command("backfill", _backfill)
     history.add_argument("--first-run", type=date.fromisoformat, required=True, metavar="DATE")
     history.add_argument("--redo", action="store_true", help="replace finished editions too")
@@ -132,13 +139,13 @@ def _add_edition_options(parser: ArgumentParser) -> None:
 
 def _table_location(text: str) -> tuple[str, str]:
     table, _, location = text.partition("=")
-    if table not in COLUMN_TYPES or not location:
-        raise ArgumentTypeError(f"expected TABLE=LOCATION with one of {', '.join(COLUMN_TYPES)}")
+    if table not in SOURCE_NAMES or not location:
+        raise ArgumentTypeError(f"expected TABLE=LOCATION with one of {', '.join(SOURCE_NAMES)}")
     return table, location
 
 
 def _sources(args: Namespace) -> dict[str, str]:
-    in_folder = {table: table_path(args.sources, table) for table in COLUMN_TYPES if args.sources}
+    in_folder = {table: table_path(args.sources, table) for table in SOURCE_NAMES if args.sources}
     return in_folder | dict(args.source)
 
 
@@ -171,9 +178,35 @@ def _publish(edition: Edition, args: Namespace) -> None:
 
 
 def _superseded(edition: Edition, args: Namespace) -> None:
-    """Print the data folders of a versioned table that its latest versions no longer use."""
-    for path in VersionedTable(edition.spark, args.target).superseded(args.keep):
-        print(path)
+    """Print a table's expired data folders, or for a catalog name the SQL that frees them."""
+    for expired in published_table(edition.spark, args.target).superseded(args.keep):
+        print(expired)
+
+
+def _recover(edition: Edition, args: Namespace) -> None:
+    """Bring a fixed folder back after a run was killed while it switched editions."""
+    print("restored" if FixedFolder(edition.spark, args.target).recover() else "nothing to restore")
+
+
+def _roll_back(edition: Edition, args: Namespace) -> None:
+    """Return a fixed folder to the edition before its current one."""
+    FixedFolder(edition.spark, args.target).roll_back()
+
+
+def _audit(edition: Edition, args: Namespace) -> None:
+    """Check a stored report against the sources, and publish its faults at the target."""
+    found = audit_report(edition.spark, edition.sources, args.stored, args.target, edition.settings)
+    found.groupBy("finding").count().show()
+
+
+def _append_pings(edition: Edition, args: Namespace) -> None:
+    """Add the source's pings to a table of raw pings by month."""
+    PingTable(edition.spark, args.target).append(edition.loaded_positions)
+
+
+def _compact(edition: Edition, args: Namespace) -> None:
+    """Rewrite the months of a ping table that have gained rows as a few time-ordered files."""
+    _report("months", PingTable(edition.spark, args.target).compact(args.file_rows))
 
 
 def _backfill(edition: Edition, args: Namespace) -> None:

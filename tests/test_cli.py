@@ -95,6 +95,24 @@ def test_each_job_publishes_at_its_target(recent, tmp_path, command):
     assert list(tmp_path.rglob(label)) and list(tmp_path.rglob("part-*"))
 
 
+def test_a_published_folder_is_audited_and_rolled_back(spark, recent, tmp_path, capsys):
+    report, sources = str(tmp_path / "report"), ["--sources", recent]
+    main(["publish", *sources, "--target", report])
+    main(["publish", *sources, "--target", report, "--band-minutes", "1"])
+    main(["audit", report, *sources, "--target", str(tmp_path / "faults")])
+    assert "missing" in capsys.readouterr().out
+    for command in ("roll-back", "recover"):
+        assert main([command, "--target", report]) == 0
+    assert spark.read.parquet(report).count() == 1
+
+
+def test_appended_pings_are_compacted_and_their_old_folder_listed(recent, tmp_path, capsys):
+    for command in (["append-pings"], ["compact"], ["superseded", "--keep", "1"]):
+        assert main([*command, "--sources", recent, "--target", str(tmp_path)]) == 0
+    written, expired = capsys.readouterr().out.splitlines()
+    assert written.endswith(str(ReportSettings().snapshot_month)) and Path(expired).is_dir()
+
+
 def test_a_stream_catches_up_and_stops(spark, recent, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
