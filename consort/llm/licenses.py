@@ -1,9 +1,9 @@
 """Licence scans, in Spark's own expressions.
 
 A notice may be a line or sentence, two in a row, or a run of them that is worded like a licence.
-All such passages of every file are held against the short templates, first by a bound that follows
-from the templates' terms and loses no match, and then by their cosine. Each distinct passage is
-compared once, however many files carry it. Licence files, and files with a notice, are compared
+All such passages of every file are held against the short templates, first by two bounds that
+follow from the templates' terms and lose no match, and then by their cosine. Each distinct passage
+is compared once, however many files carry it. Licence files, and files with a notice, are compared
 as a whole too, also with the full texts. A file that states nothing inherits from the licence file
 in the nearest directory above it.
 """
@@ -88,9 +88,9 @@ def _stated_licenses(
     """What is ``found`` in each licence file, and in each other file that has a notice."""
     spark, file = files.sparkSession, ["key", "path", "is_license_file"]
     short = {name: [t for t in own if len(t) <= NOTICE_CHARS] for name, own in templates.items()}
-    notices, text = TemplateIndex(spark, short), plain(F.col("text"))
-    placed = F.posexplode(_passages(text, notices, min_similarity)).alias("place", "words")
-    in_parts = _with_best_match(files.select(*file, placed), notices, min_similarity)
+    notices, text = TemplateIndex(spark, short, min_similarity), plain(F.col("text"))
+    placed = F.posexplode(_passages(text, notices)).alias("place", "words")
+    in_parts = _with_best_match(files.select(*file, placed), notices)
     in_parts = staged(in_parts.where(F.isnotnull("license")), "notices")
 
     def has_notice(entry: Column) -> dict[str, Column]:
@@ -99,7 +99,7 @@ def _stated_licenses(
     whole = look_up(files, F.col("key"), in_parts.select("key").distinct(), has_notice, "path")
     whole = whole.where("is_license_file OR has_notice")
     whole = whole.select(*file, F.lit(-1).alias("place"), words_of(text).alias("words"))
-    as_a_whole = _with_best_match(whole, TemplateIndex(spark, templates), min_similarity)
+    as_a_whole = _with_best_match(whole, TemplateIndex(spark, templates, min_similarity))
     matched = in_parts.unionByName(as_a_whole.fillna(UNRECOGNISED, ["license"]))
 
     rank = F.struct(_standing(), F.col("place") >= 0, _preference("place"))
@@ -107,11 +107,15 @@ def _stated_licenses(
     return staged(matched.groupBy("key", "is_license_file").agg(found.alias("found")), "stated")
 
 
-def _passages(text: Column, notices: TemplateIndex, min_similarity: float) -> Column:
+def _passages(text: Column, notices: TemplateIndex) -> Column:
     """The words of the runs, lines or sentences, and pairs of those, that could match a notice."""
 
     def described(words: Column) -> Column:
-        return F.struct(words.alias("words"), notices.unknown(terms_of(words)).alias("unknown"))
+        unknown, is_keyed = notices.unknown(terms_of(words)), notices.has_key_word(words)
+        return F.struct(words.alias("words"), unknown.alias("unknown"), is_keyed.alias("is_keyed"))
+
+    def is_likely(parts: Column) -> Column:
+        return F.array_contains(parts["is_keyed"], True) & notices.could_match(parts)
 
     def is_licence_wording(segment: Column) -> Column:
         return F.size(segment["unknown"]) < F.size(segment["words"])
@@ -133,18 +137,18 @@ def _passages(text: Column, notices: TemplateIndex, min_similarity: float) -> Co
             F.transform(segments, lambda own: F.array(own)),
             F.transform(segments, lambda _, at: F.slice(segments, at + 1, 2)),
         )
-        likely = F.filter(passages, lambda parts: notices.could_match(parts, min_similarity))
-        return F.transform(likely, lambda parts: F.flatten(parts["words"]))
+        return F.transform(F.filter(passages, is_likely), lambda parts: F.flatten(parts["words"]))
 
     worded = F.filter(F.transform(F.split(text, _SEGMENT_END), words_of), lambda w: F.size(w) > 0)
-    return let(F.transform(worded, described), candidates)
+    likely = let(F.transform(worded, described), candidates)
+    return F.when(notices.has_key_word(words_of(text)), likely)
 
 
-def _with_best_match(passages: DataFrame, index: TemplateIndex, min_similarity: float) -> DataFrame:
+def _with_best_match(passages: DataFrame, index: TemplateIndex) -> DataFrame:
     """The rows with ``license`` and ``similarity``, which may be null, in place of ``words``."""
     passages = staged(passages, "passages")
     best = F.min_by(F.struct("license", "similarity"), _preference()).alias("best")
-    matches = index.matches(passages, min_similarity).groupBy("key").agg(best)
+    matches = index.matches(passages).groupBy("key").agg(best)
 
     def match(entry: Column) -> dict[str, Column]:
         return {name: entry["best"][name] for name in ("license", "similarity")}

@@ -7,10 +7,11 @@ Inverse document frequencies come from the templates, so a match does not depend
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from consort.llm.columns import digest
@@ -51,9 +52,16 @@ def passage_key(words: Column | str) -> Column:
 
 
 class TemplateIndex:
-    """The unit vectors of the texts of some licences, by term."""
+    """The unit vectors of the texts of some licences, by term.
 
-    def __init__(self, spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> None:
+    A passage *matches* a template if their cosine reaches ``min_similarity``, they share two terms
+    unless the template has just one, and it names the licence's version if the template does.
+    """
+
+    def __init__(
+        self, spark: SparkSession, templates: Mapping[str, Sequence[str]], min_similarity: float
+    ) -> None:
+        self._least = min_similarity
         texts = [(name, text) for name, own in templates.items() for text in own]
         self._unseen = 1 + math.log(1 + len(texts))
         listed = F.lit([list(each) for each in texts]).cast("array<array<string>>")
@@ -83,9 +91,18 @@ class TemplateIndex:
 
     def unknown(self, terms: Column) -> Column:
         """Those of some terms that no template has."""
-        return F.filter(terms, lambda term: ~term.isin(self._terms))
+        known = sorted({posting.key for posting in self._postings})
+        return F.filter(terms, lambda term: ~term.isin(known))
+
+    def has_key_word(self, words: Column) -> Column:
+        """False only for words of which no passage that matches a template can be made.
+
+        A template's key word is its version. If it has none, its longest words are, until the
+        terms without them are too few or too light for a match.
+        """
+        return F.exists(words, lambda word: word.isin(self._key_words))
 
-    def could_match(self, parts: Column, min_similarity: float) -> Column:
+    def could_match(self, parts: Column) -> Column:
         """False only for a passage whose cosine with every template is below ``min_similarity``.
 
         No cosine exceeds the known terms' share of the vector's length. This takes them to weigh
@@ -99,14 +116,10 @@ class TemplateIndex:
         occurrences = 2 * F.size(F.flatten(parts["words"])) - 1 - F.size(unknown)
         known = occurrences * (_MOST_PER_OCCURRENCE * rarest**2)
         others = F.size(F.array_distinct(unknown)) * self._unseen**2
-        return known * (1 - min_similarity**2) >= others * min_similarity**2
+        return known * (1 - self._least**2) >= others * self._least**2
 
-    def matches(self, passages: DataFrame, min_similarity: float) -> DataFrame:
-        """The ``key``, ``license`` and ``similarity`` of distinct ``words`` and close templates.
-
-        A passage must also share two terms with a template that has them, and name the version
-        of the licence if the template does.
-        """
+    def matches(self, passages: DataFrame) -> DataFrame:
+        """The ``key``, ``license`` and ``similarity`` of each match of the distinct ``words``."""
 
         def weigh(entry: Column) -> dict[str, Column]:
             idf = F.coalesce(entry["idf"], F.lit(self._unseen))
@@ -123,16 +136,31 @@ class TemplateIndex:
             F.bool_or("is_version").alias("names_version"),
         )
         return (
-            compared.where(F.col("similarity") >= min_similarity)
+            compared.where(F.col("similarity") >= self._least)
             .where("shared >= least(template.terms, 2)")
             .where("names_version OR NOT template.has_version")
             .select("key", "template.license", "similarity")
         )
 
     @cached_property
-    def _terms(self) -> list[str]:
+    def _postings(self) -> list[Row]:
         """These are few, since the templates came from the driver."""
-        return sorted(row.key for row in self._index.select("key").collect())
+        return self._index.select("key", F.inline("postings")).collect()
+
+    @cached_property
+    def _key_words(self) -> list[str]:
+        chosen, vectors = {own.key for own in self._postings if own.is_version}, defaultdict(dict)
+        for posting in self._postings:
+            if not posting.template.has_version:
+                vectors[posting.template.number][posting.key] = posting.weight
+        for left in vectors.values():
+            needed, words = min(len(left), 2), sorted(term for term in left if " " not in term)
+            for word in sorted(words, key=len, reverse=True):
+                if len(left) < needed or math.hypot(*left.values()) < self._least - 1e-6:
+                    break
+                chosen.add(word)
+                left = {term: weight for term, weight in left.items() if word not in term.split()}
+        return sorted(chosen)
 
 
 def _weighted(passages: DataFrame) -> DataFrame:
