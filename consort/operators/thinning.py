@@ -4,11 +4,10 @@ Between two kept fixes, the fix that lies farthest from where steady motion woul
 time is kept too, until none is beyond the tolerance. Spark takes these steps itself for as long
 as a *stretch* between two kept fixes is too long for one task, and NumPy finishes all shorter ones.
 
-On a zigzag the plain rule peels off one fix per step. So a long stretch whose last eight cuts were
-all *lopsided*, leaving it over two thirds, is cut in its middle third. There a fix's distance from
-the way between its own neighbours is added to its error, which favours corners. That goes on while
-the best claim there nearly matches the worst error. Steps then grow with the logarithm of a track's
-length, and a fix with a weaker claim is kept only after eight that were the worst.
+On a zigzag the plain rule peels off one fix per step. So once eight cuts in a row were *lopsided*,
+each leaving a long stretch over two thirds, it is cut at the worst fix of its middle third whenever
+that is nearly the worst of all, and after twenty in any case. Steps then grow with the logarithm
+of a track's length, at the price of one fix in twenty that is not nearly the worst.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ from consort.functions.times import micros_between
 from consort.operators.pairing import PING
 from consort.operators.sequences import Sequences
 from consort.operators.skew import slice_rows
-from consort.operators.tracks import Leg
 from consort.sources.schemas import TIME
 from consort.sources.scratch import staged
 
@@ -43,7 +41,8 @@ _SLICES_PER_STRETCH = 10
 # Errors are compared in these units, so that Spark and NumPy see the same ties.
 _STEPS_PER_MILE = 1e7
 
-_MAX_LOPSIDED_CUTS = 8
+_WARY_AFTER_CUTS = 8
+_MAX_LOPSIDED_CUTS = 20
 _LONG_STRETCH_LEGS = 64
 _NEARLY_WORST = 0.9
 
@@ -74,10 +73,8 @@ def thin_tracks(tracks: Sequences, tolerance_miles: float) -> DataFrame:
     kept = thin(tracks.calm.withColumn("lopsided", F.lit(0)), tracks.keys)
     if tracks.busy is None:
         return kept
-    numbered = tracks.running_total(F.lit(1), "place", "places")
-    fixes = numbered.neighbours(F.col("fix"), previous=-1, next=1).busy
-    fixes = fixes.withColumn("corner", _error("previous", "next"))
-    stretches = _short_stretches(fixes, tracks.keys, tolerance_miles)
+    numbered = tracks.running_total(F.lit(1), "place", "places").busy
+    stretches = _short_stretches(numbered, tracks.keys, tolerance_miles)
     return kept.union(thin(stretches, [*tracks.keys, "start"]).distinct())
 
 
@@ -87,25 +84,28 @@ def _short_stretches(fixes: DataFrame, keys: list[str], tolerance_miles: float)
     A stretch is named by the keys and its ``start``. A fix between two stretches is in both.
     """
     limit = _SLICES_PER_STRETCH * slice_rows(fixes.sparkSession)
-    columns, stretch = list(dict.fromkeys([*keys, *PING, "place", "corner"])), [*keys, "start"]
-    place, fix, split = F.col("place"), F.struct("place", *PING[1:]), F.col("chosen.fix")
+    columns, stretch = list(dict.fromkeys([*keys, *PING, "place"])), [*keys, "start"]
+    place, fix = F.col("place"), F.struct("place", *PING[1:])
     start, end, lopsided = F.col("start"), F.col("end"), F.col("lopsided")
     legs, along = end["place"] - start["place"], place - start["place"]
 
+    share = F.try_divide(micros_between(start[TIME], TIME), micros_between(start[TIME], end[TIME]))
+    on_the_way = geo.interpolate(geo.position_in("start"), geo.position_in("end"), share)
+    error = F.ceil(geo.miles_between(on_the_way, geo.position()) * _STEPS_PER_MILE)
     is_inner = (along > 0) & (along < legs)
-    error = F.when(is_inner, _error("start", "end"))
-    is_forced = _is_forced(lopsided, legs)
-    weight = error + F.when(is_forced, F.col("corner")).otherwise(0)
-    claim = F.struct(weight.alias("weight"), -place, fix.alias("fix"))
-    chosen = F.max(F.when(~is_forced | _is_central(along, legs), claim))
-    measures = F.max(error).alias("worst"), chosen.alias("chosen")
-    fits, bends = legs < limit, F.col("worst") > tolerance_miles * _STEPS_PER_MILE
+    claim = F.when(is_inner, F.struct(error.alias("error"), -place, fix.alias("fix")))
+    central = F.max(F.when(_is_central(along, legs), claim)).alias("central")
+    measures = F.max(claim).alias("worst"), central
+    fits, bends = legs < limit, F.col("worst.error") > tolerance_miles * _STEPS_PER_MILE
+
+    is_nearly_worst = F.col("central.error") >= _NEARLY_WORST * F.col("worst.error")
+    centrally = _cuts_centrally(lopsided, legs, is_nearly_worst)
+    split = F.when(centrally, F.col("central.fix")).otherwise(F.col("worst.fix"))
 
     def half(holds_fix: Column, first: Column, last: Column) -> Column:
         is_lopsided = 3 * (last["place"] - first["place"]) > 2 * legs
-        is_nearly_worst = F.col("chosen.weight") >= _NEARLY_WORST * F.col("worst")
-        goes_on = F.when(is_forced, is_nearly_worst).otherwise(is_lopsided)
-        cuts = F.when(goes_on, lopsided + 1).otherwise(0).alias("lopsided")
+        cuts = F.when(centrally & is_nearly_worst, _WARY_AFTER_CUTS)
+        cuts = cuts.when(is_lopsided, lopsided + 1).otherwise(0).alias("lopsided")
         return F.when(holds_fix, F.struct(first.alias("start"), last.alias("end"), cuts))
 
     cut = split["place"]
@@ -124,15 +124,9 @@ def _short_stretches(fixes: DataFrame, keys: list[str], tolerance_miles: float)
         remaining = staged(divided.select(*columns, F.inline(F.array_compact(halves))), "fixes")
 
 
-def _error(start: str, end: str) -> Column:
-    """How far the row's fix lies from its place on the way between two others, in whole units."""
-    share = F.try_divide(micros_between(f"{start}.{TIME}", TIME), Leg(start, end).micros)
-    on_the_way = geo.interpolate(geo.position_in(start), geo.position_in(end), share)
-    return F.ceil(geo.miles_between(on_the_way, geo.position()) * _STEPS_PER_MILE)
-
-
-def _is_forced(lopsided: Numbers, legs: Numbers) -> Numbers:
-    return (lopsided >= _MAX_LOPSIDED_CUTS) & (legs >= _LONG_STRETCH_LEGS)
+def _cuts_centrally(lopsided: Numbers, legs: Numbers, is_nearly_worst: Numbers) -> Numbers:
+    is_due = (lopsided >= _WARY_AFTER_CUTS) & is_nearly_worst | (lopsided >= _MAX_LOPSIDED_CUTS)
+    return is_due & (legs >= _LONG_STRETCH_LEGS)
 
 
 def _is_central(along: Numbers, legs: Numbers) -> Numbers:
@@ -178,19 +172,20 @@ def fixes_to_keep(
 
         errors = _errors(micros, longitude, latitude, inner, first[span], last[span])
         worst = np.maximum.reduceat(errors, offsets)
-        legs = last - first
-        is_forced = _is_forced(cuts, legs)
-        if is_forced.any():
-            is_central = _is_central(inner - first[span], legs[span])
-            errors[is_forced[span] & ~is_central] = -1
-            at = inner[claims := is_forced[span] & is_central]
-            errors[claims] += _errors(micros, longitude, latitude, at, at - 1, at + 1)
-        chosen = np.maximum.reduceat(errors, offsets)
-        split = np.minimum.reduceat(np.where(errors == chosen[span], inner, keep.size), offsets)
+        legs, may_be_cut = last - first, errors == worst[span]
+        stays_wary = np.zeros(legs.size, bool)
+        if _cuts_centrally(cuts, legs, True).any():
+            central = np.where(_is_central(inner - first[span], legs[span]), errors, -1)
+            worst_central = np.maximum.reduceat(central, offsets)
+            is_nearly_worst = worst_central >= _NEARLY_WORST * worst
+            centrally = _cuts_centrally(cuts, legs, is_nearly_worst)
+            may_be_cut = np.where(centrally[span], central == worst_central[span], may_be_cut)
+            stays_wary = centrally & is_nearly_worst
+        split = np.minimum.reduceat(np.where(may_be_cut, inner, keep.size), offsets)
 
         firsts, lasts = np.stack([first, split]), np.stack([split, last])
         is_lopsided = 3 * (lasts - firsts) > 2 * legs
-        cuts = (cuts + 1) * np.where(is_forced, chosen >= _NEARLY_WORST * worst, is_lopsided)
+        cuts = np.where(stays_wary, _WARY_AFTER_CUTS, (cuts + 1) * is_lopsided)
         beyond = worst > tolerance_miles * _STEPS_PER_MILE
         keep[split[beyond]] = True
         first, last, cuts = (halves[:, beyond].ravel() for halves in (firsts, lasts, cuts))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from datetime import timedelta
 from itertools import groupby, pairwise
@@ -171,7 +172,8 @@ def test_a_long_zigzag_takes_few_steps(monkeypatch, growth):
     monkeypatch.setattr(thinning, "_errors", lambda *given: steps.append(1) or errors(*given))
     latitude = number % 2 * (0.1 + growth * number)
     assert fixes_to_keep(number, number / 1e5, latitude, number == number[-1], 1.0).all()
-    assert len(steps) < 250
+    # Every 21st cut takes off a third at least, until fewer than 64 legs are left.
+    assert len(steps) < 21 * math.log(number.size / 64, 1.5) + 64
 
 
 @pytest.mark.parametrize("fixes_per_leg", [2, 7, 30])
@@ -191,5 +193,4 @@ def test_spark_divides_a_zigzag_in_few_steps_and_as_a_task_would(spark, monkeypa
     zigzag = "5 + least(abs(id % 10 - 5), 3) / 50"
     divided, whole = (simplify_tracks(s, one_track(s, 6000, zigzag, 3)) for s in (session, spark))
     assert records(divided, "longitude") == records(whole, "longitude")
-    # Two cuts in the middle third are enough, and each comes after eight others at most.
-    assert 8 < labels.count("stretches") <= 2 * 9 + 1
+    assert 8 < labels.count("stretches") <= 16
