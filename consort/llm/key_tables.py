@@ -23,7 +23,7 @@ from consort.llm.key_filters import KeyTest, key_filter
 from consort.llm.packing import by_shard, enough_shards, packed, unpacked
 from consort.sources.scratch import staged
 
-_BLOCK_BYTES = 12 << 20
+_BLOCK_BYTES = 8 << 20
 _BYTES_PER_ROW = 64
 _SHARD_KEYS = 1 << 19
 
@@ -140,7 +140,8 @@ class _Index:
         self._size, self._shift = keys.size, 64 - bits
         self._keys = np.append(keys, -1).view(np.uint64)
         sizes = np.bincount((self._keys[:-1] >> self._shift).view(np.int64), minlength=1 << bits)
-        self._starts = (np.cumsum(sizes) - sizes).astype(np.int32)
+        self._starts = np.zeros(sizes.size, np.int32)
+        np.cumsum(sizes[:-1], dtype=np.int32, out=self._starts[1:])
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places in ``keys`` of those that are known, and their places in the index."""

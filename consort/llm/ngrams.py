@@ -31,7 +31,7 @@ NO_KEY = 0
 
 # A task reads so much text at a time, and combines its counts until it holds so many n-grams.
 _BLOCK_BYTES = 4 << 20
-_TALLY_GRAMS = 1 << 21
+_TALLY_GRAMS = 1 << 20
 
 # One shuffle divides a task's counts among at most so many shards, so that its rows stay full.
 _FAN_OUT = 1024
