@@ -28,7 +28,7 @@ _BYTES_PER_ROW = 64
 _SHARD_KEYS = 1 << 19
 
 # Questions and answers outweigh their texts, so only one wave of them is on disk at a time.
-_WAVES = 3
+_WAVES = 2
 
 # Lists what some texts use, in any number of parts: the kind of the keys (counted from 0), the text
 # that uses each, in ascending order, and the keys.
@@ -51,7 +51,8 @@ def sum_per_text(
     """
     spark, text = docs.sparkSession, text_or_empty("text")
     fields = ", ".join(f"uses_{n} long, hits_{n} long, sum_{n} double" for n in range(kinds))
-    text_bytes = docs.agg(F.sum(F.octet_length(text) + _BYTES_PER_ROW)).first()[0] or 1
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW
+    text_bytes = docs.agg(F.sum(size)).first()[0] or 1
     waves = min(math.ceil(text_bytes / _BLOCK_BYTES), _WAVES)
     blocks = enough_shards(spark, text_bytes / waves / _BLOCK_BYTES)
     # With no fewer shards than blocks, a shard gets at most about one block's worth of questions.

@@ -29,12 +29,14 @@ from consort.sources.scratch import staged
 # Stands where an n-gram would reach back beyond the start of its text.
 NO_KEY = 0
 
-# A task reads so much text at a time, and combines its counts until it holds so many n-grams.
-_BLOCK_BYTES = 4 << 20
+# A task hashes no more text at a time than suits a processor's cache, and combines its counts until
+# it holds so many n-grams.
+_BLOCK_BYTES = 1 << 18
 _TALLY_GRAMS = 1 << 20
 
 # One shuffle divides a task's counts among at most so many shards, so that its rows stay full.
 _FAN_OUT = 1024
+_DRAWN_TEXTS = 2000
 _PACKED = "shard int, contexts binary, suffixes binary, counts binary"
 
 # Masks that keep the first 0 to 8 bytes of a little-endian number.
@@ -109,8 +111,7 @@ class GramCounter:
 
     def __init__(self, texts: DataFrame) -> None:
         self._texts = texts
-        text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-        self._share = min(2 * _BLOCK_BYTES / text_bytes, 1.0)
+        self._share = min(_DRAWN_TEXTS / max(texts.count(), 1), 1.0)
         self._drawn = staged(draw(texts, self._share).repartition(1), "draw")
 
     def count(self, length: int, min_count: int, shorter: DataFrame | None = None) -> DataFrame:
