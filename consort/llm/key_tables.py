@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,25 +21,44 @@ from pyspark.sql import functions as F
 from consort.llm.batches import chunks
 from consort.llm.columns import digest, text_or_empty
 from consort.llm.key_filters import KeyTest, key_filter
+from consort.llm.key_runs import distinct_keys
 from consort.llm.packing import by_shard, enough_shards, packed, unpacked
 from consort.sources.scratch import staged
 
 _BLOCK_BYTES = 8 << 20
+_RUN_BYTES = 1 << 19
 _BYTES_PER_ROW = 64
 _SHARD_KEYS = 1 << 19
 
 # Questions and answers outweigh their texts, so only one wave of them is on disk at a time.
 _WAVES = 2
 
-# Lists what some texts use, in any number of parts: the kind of the keys (counted from 0), the text
-# that uses each, in ascending order, and the keys.
-Uses = Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray]]]
+
+class Used(NamedTuple):
+    """Keys that some texts use, text after text.
+
+    Attributes:
+        kind: Which of a text's sums they go into, counted from 0.
+        counts: The number of uses in each text.
+        keys: The key of each use, or with ``ids`` each key once.
+        ids: The place in ``keys`` of each use.
+    """
+
+    kind: int
+    counts: np.ndarray
+    keys: np.ndarray
+    ids: np.ndarray | None = None
+
+
+# Lists what some texts use, in any number of parts. It is given a test that all keys of the table
+# pass, so that it need not list, or even form, the others.
+Uses = Callable[[pa.Array, KeyTest], Iterator[Used]]
 
 
 def sum_per_text(
     docs: DataFrame, table: DataFrame, uses: Uses, kinds: int, spread_by: str
 ) -> DataFrame:
-    """For each text: how many keys it uses, how many the table has, and the sum of their values.
+    """For each text: how many keys are listed, how many the table has, and their values' sum.
 
     The table is never broadcast, so the plan is the same at every size.
 
@@ -104,31 +124,29 @@ class _Block:
 
     def __init__(self, rows: pa.Table, uses: Uses, kinds: int, may_hit: KeyTest) -> None:
         self._uses = np.zeros((kinds, len(rows)), np.int64)
-        self._parts: list[tuple[int, slice, np.ndarray, np.ndarray]] = []
+        self._parts: list[tuple[int, slice, np.ndarray, np.ndarray, np.ndarray | None]] = []
         run = slice(0, 0)
-        for texts in (each[part] for each in rows["text"].chunks for part in chunks(each)):
+        columns = rows["text"].chunks
+        for texts in (each[part] for each in columns for part in chunks(each, _RUN_BYTES)):
             run = slice(run.stop, run.stop + len(texts))
-            for kind, owners, keys in uses(texts):
-                bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-                self._uses[kind, run] += np.diff(bounds)
-                likely = np.flatnonzero(may_hit(keys))
-                counts = np.diff(np.searchsorted(likely, bounds))
-                self._parts.append((kind, run, counts, keys[likely]))
-
-        # Sorting finds the distinct ones among random integers faster than hashing does.
-        keys = np.concatenate([keys for *_, keys in self._parts])
-        keys.view(np.uint64).sort()
-        self.wanted = np.concatenate([keys[:1], keys[1:][keys[1:] != keys[:-1]]])
+            for kind, counts, keys, ids in uses(texts, may_hit):
+                self._uses[kind, run] += counts
+                self._parts.append((kind, run, counts, keys, ids))
+
+        keys = distinct_keys(np.concatenate([keys for *_, keys, _ in self._parts]))
+        self.wanted = keys.compress(may_hit(keys))
 
     def sums(self, values: np.ndarray) -> dict[str, np.ndarray]:
         """The results per text, from the value of each wanted key: NaN if the table lacks it."""
         index, hits, sums = _Index(self.wanted), np.zeros_like(self._uses), self._uses * 0.0
-        for kind, run, counts, keys in self._parts:
-            used = values[index.find(keys)[1]]
-            is_known = ~np.isnan(used)
-            users = np.repeat(np.arange(counts.size), counts)[is_known]
-            hits[kind, run] += np.bincount(users, minlength=counts.size)
-            sums[kind, run] += np.bincount(users, used[is_known], counts.size)
+        for kind, run, counts, keys, ids in self._parts:
+            used, (found, places) = np.full(keys.size, np.nan), index.find(keys)
+            used[found] = values[places]
+            used = used if ids is None else used.take(ids)
+            users, missed = np.repeat(np.arange(counts.size), counts), np.isnan(used).nonzero()
+            used[missed] = 0.0
+            hits[kind, run] += counts - np.bincount(users[missed], minlength=counts.size)
+            sums[kind, run] += np.bincount(users, used, counts.size)
         named = {"uses": self._uses, "hits": hits, "sum": sums}
         return {f"{name}_{kind}": named[name][kind] for kind in range(len(hits)) for name in named}
 

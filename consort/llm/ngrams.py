@@ -13,7 +13,6 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from consort.llm.batches import chunks
 from consort.llm.key_filters import KeyTest, key_filter
+from consort.llm.key_runs import runs_of
 from consort.llm.packing import by_shard, enough_shards, packed, unpacked
 from consort.llm.words import Words, ranges, scrambled
 from consort.operators.skew import draw
@@ -96,6 +96,27 @@ class Tokens:
             keys = np.where(self.ends_gram(length), joined_key(np.roll(keys, 1), keys), NO_KEY)
             yield keys
 
+    def known_grams(
+        self, longest: int, is_known: KeyTest
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length from 1, how many n-grams each text has, and their keys in text order.
+
+        All words are given. A longer n-gram is formed only where its context and its suffix were
+        given, and is given only if it passes the test.
+        """
+        [keys], ends = self.grams(1), np.arange(self.hashes.size)
+        yield self.counts, keys
+        for length in range(2, longest + 1):
+            contexts = np.roll(keys, 1)
+            if length > 2:
+                is_next = np.diff(ends, prepend=-2) == 1
+                formed = np.flatnonzero(is_next & self.ends_gram(length)[ends])
+                contexts, keys, ends = contexts[formed], keys[formed], ends[formed]
+            keys = joined_key(contexts, keys)
+            known = np.flatnonzero(is_known(keys))
+            keys, ends = keys[known], ends[known]
+            yield np.diff(np.searchsorted(ends, np.cumsum(self.counts)), prepend=0), keys
+
     def ends_gram(self, length: int) -> np.ndarray:
         """Marks the tokens that have enough of their text before them to end such an n-gram."""
         return self._places >= length - 2
@@ -163,11 +184,10 @@ class _Tally(NamedTuple):
         return cls(*(unpacked(cells[name], np.int64) for name in cls._fields))
 
     def summed(self) -> _Tally:
-        ids, keys = pd.factorize(joined_key(self.contexts, self.suffixes))
-        examples, counts = np.zeros((2, keys.size), np.int64)
-        examples[ids] = np.arange(ids.size)
-        np.add.at(counts, ids, self.counts)
-        return _Tally(self.contexts[examples], self.suffixes[examples], counts)
+        runs = runs_of(joined_key(self.contexts, self.suffixes))
+        totals = np.cumsum(self.counts.take(runs.order))[runs.starts + runs.sizes - 1]
+        examples, counts = runs.order[runs.starts], np.diff(totals, prepend=0)
+        return _Tally(self.contexts.take(examples), self.suffixes.take(examples), counts)
 
 
 def _tallies(

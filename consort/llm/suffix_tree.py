@@ -20,14 +20,15 @@ from collections.abc import Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consort.llm.columns import digest, text_or_empty
 from consort.llm.joins import look_up
-from consort.llm.key_tables import sum_per_text
+from consort.llm.key_filters import KeyTest
+from consort.llm.key_runs import runs_of
+from consort.llm.key_tables import Used, sum_per_text
 from consort.llm.ngrams import GramCounter, Tokens
 from consort.sources.scratch import chain_of_stages, staged
 
@@ -39,6 +40,8 @@ class SuffixTree(NamedTuple):
         entries: Log10 factors in ``value``, by ``key``. An n-gram's key has what its context adds
             for that word alone, plus, if the n-gram is a state, what it adds for any next word.
             The complement of a word's key has how much likelier it is than an unknown word.
+            Every part of two or more words of an entry is one too, if only with the value 0, so
+            a walk down the tree may stop at the first n-gram that is missing.
         depth: The most words that a state may have.
         tokens: The number of training tokens.
         vocabulary: The number of distinct ones.
@@ -101,7 +104,8 @@ def _grow(
         level = grams.join(states.withColumnRenamed("key", "context"), "context", "left")
         level = level.select("key", "count", probability.alias("p"), factor.alias("factor"))
         level = staged(level, "level")
-        factors += [level.select("key", "factor").dropna(), states.select("key", "factor")]
+        listed = level.fillna({"factor": 1.0}) if depth < max_depth else level.dropna()
+        factors += [listed.select("key", "factor"), states.select("key", "factor")]
 
     by_key = reduce(DataFrame.union, factors).groupBy("key")
     entries = by_key.agg(F.sum(F.log10("factor")).alias("value"))
@@ -157,11 +161,11 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     return look_up(docs, digest(F.col("text")), sums, scores, spread_by="doc_id")
 
 
-def _uses(depth: int, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _uses(depth: int, texts: pa.Array, in_tree: KeyTest) -> Iterator[Used]:
     """The keys that score texts: of kind 0 at the root, and of kind 1 in the states."""
-    tokens = Tokens(texts)
-    owners = np.repeat(np.arange(len(texts)), tokens.counts)
-    for length, keys in enumerate(tokens.grams(depth + 1), start=1):
-        if length == 1:
-            yield 0, owners, ~keys
-        yield 1, owners, keys
+    (counts, keys), *longer = Tokens(texts).known_grams(depth + 1, in_tree)
+    words = runs_of(keys)
+    as_states = Used(1, counts, words.keys, words.ids)
+    yield as_states._replace(kind=0, keys=~words.keys)
+    yield as_states
+    yield from (Used(1, *grams) for grams in longer)

@@ -110,10 +110,14 @@ class Words:
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Integers mapped one to one to 64-bit values that look random (the SplitMix64 finaliser)."""
-    values = values.astype(np.uint64) + np.uint64(_BASE)
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values.astype(np.uint64)
+    values += np.uint64(_BASE)
+    shifted = np.empty_like(values)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= np.right_shift(values, shift, out=shifted)
+        values *= np.uint64(factor)
+    values ^= np.right_shift(values, 31, out=shifted)
+    return values
 
 
 class KarpRabin:

@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 from consort.llm import key_tables
 from consort.llm.columns import digest
 from consort.llm.key_filters import key_filter
-from consort.llm.key_tables import sum_per_text
+from consort.llm.key_runs import distinct_keys, runs_of
+from consort.llm.key_tables import Used, sum_per_text
 from consort.llm.packing import packed, unpacked
 from consort.llm.words import Words
 from consort.operators.lookups import BROADCAST_BYTES_SETTING
@@ -25,9 +26,9 @@ LONGS = st.integers(-(2**63), 2**63 - 1)
 
 
 def _sums(session, texts, values):
-    def uses(batch):
+    def uses(batch, may_hit):
         words = Words(batch)
-        yield 0, words.owners, words.hashes.view(np.int64)
+        yield Used(0, words.counts, words.hashes.view(np.int64))
 
     def key(word):
         return int.from_bytes(xxhash.xxh64_digest(word.encode()), signed=True)
@@ -89,6 +90,18 @@ def test_entries_find_just_their_own_keys_however_those_are_spread(known, others
     assert list(zip(*found)) == expected
 
 
+@settings(deadline=None)
+@given(st.lists(LONGS | st.integers(-4, 4)))
+@example([])
+@example([3, 1, 3, 2, 1, -1, -2, -1])
+@example(list(range(300, 0, -1)))
+def test_runs_group_keys_exactly_even_if_only_their_low_bits_differ(keys):
+    runs, expected = runs_of(np.array(keys, np.int64)), sorted(set(keys), key=lambda k: k % 2**64)
+    assert runs.keys.tolist() == distinct_keys(np.array(keys, np.int64)).tolist() == expected
+    assert runs.keys[runs.ids].tolist() == keys
+    assert runs.sizes.tolist() == [keys.count(key) for key in expected]
+
+
 def test_packing_keeps_every_value_in_its_order():
     cells = packed("shard", np.array([300, 0, 300, 7]), values=np.array([1.5, 2.5, 3.5, 4.5]))
     assert cells["shard"].to_pylist() == [0, 7, 300]

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from consort.llm import ngrams
-from consort.llm.ngrams import GramCounter, word_hashes
+from consort.llm.ngrams import NO_KEY, GramCounter, Tokens, word_hashes
 from consort.llm.words import Words
 from tests.llm.brute_force import lowered_words
 from tests.llm.corpora import documents, prose
@@ -37,6 +38,20 @@ def test_every_byte_of_a_word_and_its_place_count():
     assert len(set(_hashes([" ".join(words)]))) == len(words)
 
 
+@settings(deadline=None)
+@given(*[st.lists(st.text("ab  ", max_size=30), min_size=1, max_size=5)] * 2)
+def test_the_walk_that_stops_at_unknown_parts_finds_every_known_gram(training, texts):
+    known = np.setdiff1d(list(Tokens(pa.array(training)).grams(5)), NO_KEY)
+    tokens = Tokens(pa.array(texts))
+    owners = np.repeat(np.arange(len(texts)), tokens.counts)
+    _, *walked = tokens.known_grams(5, lambda keys: np.isin(keys, known))
+    _, *every = tokens.grams(5)
+    for (counts, keys), all_keys in zip(walked, every, strict=True):
+        is_known = np.isin(all_keys, known)
+        assert keys.tolist() == all_keys[is_known].tolist()
+        assert counts.tolist() == np.bincount(owners[is_known], minlength=len(texts)).tolist()
+
+
 def test_shards_follow_the_distinct_keys_and_not_the_size_of_the_text(spark, monkeypatch):
     monkeypatch.setattr(ngrams, "_TALLY_GRAMS", 100)
     monotonous, varied = ("word " * 100_000, " ".join(map(str, range(4999))))
