@@ -59,10 +59,11 @@ class VersionedTable:
         self._path = path.rstrip("/")
         self._month = F.col(month) if isinstance(month, str) else month
         self._versions = Folder(spark, f"{self._path}/versions")
+        self._last_seen = 0
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return any(self._versions.names())
+        return self._newest_number() > 0
 
     def progress(self) -> dict[str, Any]:
         """What the finished writes have recorded about their work."""
@@ -140,11 +141,21 @@ class VersionedTable:
         return _Version(**json.loads(self._versions.read(name)))
 
     def _commit(self, version: _Version) -> None:
-        self._versions.create(f"{version.number:010d}.json", json.dumps(asdict(version), indent=1))
+        self._versions.create(_version_file(version.number), json.dumps(asdict(version), indent=1))
 
     def _current(self) -> _Version:
-        newest = next(self._versions.names(), None)
-        return self._version(newest) if newest else _Version()
+        number = self._newest_number()
+        return self._version(_version_file(number)) if number else _Version()
+
+    def _newest_number(self) -> int:
+        """A stream adds a version per batch, so they are listed once and then followed upwards."""
+        number = self._last_seen
+        if not self._versions.holds(_version_file(number)):
+            number = int(next(self._versions.names(), "0").removesuffix(".json"))
+        while self._versions.holds(_version_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
 
     def _paths(self, version: _Version, months: Iterable[object] | None) -> list[str]:
         wanted = sorted(version.folders if months is None else set(map(str, months)))
@@ -168,3 +179,7 @@ def is_path(location: str) -> bool:
 def published_table(spark: SparkSession, location: str) -> VersionedTable | CatalogTable:
     """The table at a path, or under a catalog name."""
     return VersionedTable(spark, location) if is_path(location) else CatalogTable(spark, location)
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"

@@ -115,6 +115,30 @@ def test_an_update_cannot_change_the_columns(spark, tmp_path):
         table.update(spark.range(1).toDF("other"))
 
 
+def test_new_versions_are_found_without_listing_the_old_ones(spark, tmp_path, monkeypatch):
+    reader, writer = VersionedTable(spark, str(tmp_path)), VersionedTable(spark, str(tmp_path))
+    assert not reader.exists()
+    writer.record(batch=0)
+    for table in (reader, writer):
+        assert table.exists()
+        monkeypatch.setattr(table._versions, "names", lambda: pytest.fail("listed again"))
+
+    for batch in range(1, 5):
+        writer.record(batch=batch)
+    assert reader.progress() == writer.progress() == {"batch": 4}
+
+
+def test_a_reader_catches_up_after_its_last_version_is_gone(spark, tmp_path):
+    reader, writer = VersionedTable(spark, str(tmp_path)), VersionedTable(spark, str(tmp_path))
+    writer.record(batch=0)
+    assert reader.progress() == {"batch": 0}
+    writer.record(batch=1)
+    writer.record(batch=2)
+    for old in sorted((tmp_path / "versions").glob("*.json"))[:-1]:
+        old.unlink()
+    assert reader.progress() == {"batch": 2}
+
+
 def test_a_control_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create("1.json", "første")
