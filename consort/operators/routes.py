@@ -2,7 +2,8 @@
 
 Routes are cut into *tiles*: a bounded number of points that lie close together, with the box
 around them. The boxes alone show how far a tile's points can at most be from the other route, and
-only the tiles within that reach meet. Each point then descends a tree of ever smaller boxes.
+only the tiles within that reach meet. A tile finds those by descending a tree of ever smaller
+boxes, with one join per level, and within a task each of its points does the same.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from consort.sources.scratch import checkpointed, staged
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TILE_POINTS = 1 << 16
+_BRANCH_BITS = 4
 _FEW_TARGETS = 64
 _FRONTIER = 1 << 17
 _CURVE_STEPS_PER_DEGREE = 2**16
@@ -42,19 +44,9 @@ def route_offsets(
         ``offset_miles``, its distance to the partner's closest fix.
     """
     tiles = staged(_tiles(fixes, keys, tile_points), "tiles")
-    own = tiles.drop("points")
-    others = own.toDF(*keys, PARTNER, "target_tile", "target_box")
-    question = [*keys, SIM, "tile", PARTNER]
-    reach = F.min(_box_gap_squared(farthest=True)).over(Window.partitionBy(*question))
-    close_tiles = (
-        for_each_other_sim(own, own, keys)
-        .join(others, [*keys, PARTNER])
-        .withColumn("reach", reach)
-        .where(_box_gap_squared(farthest=False) <= F.col("reach"))
-        .select(*question, "target_tile")
-    )
+    question, close_tiles = [*keys, SIM, "tile", PARTNER], _close_tiles(tiles, keys)
     # Points are fetched by tile, so the tiles of a long route go to different tasks.
-    contents = tiles.drop("box")
+    contents = tiles.drop("start", "box")
     targets = contents.toDF(*keys, PARTNER, "target_tile", "targets")
     pairs = close_tiles.join(contents, [*keys, SIM, "tile"]).join(targets, targets.columns[:-1])
 
@@ -80,6 +72,39 @@ def route_offsets(
     )
 
 
+def _close_tiles(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each tile with every ``target_tile`` of a partner that may hold a nearest point for it.
+
+    A node of a route's tree is a run of its tiles along the curve. A tile meets only the children
+    of the nodes that were within its reach, so two long routes never compare all their tiles.
+    """
+    longest = tiles.groupBy(*keys, SIM).count().agg(F.max("count")).first()[0] or 1
+    along = Window.partitionBy(*keys, PARTNER).orderBy("start", "tile")
+    leaves = tiles.withColumnRenamed(SIM, PARTNER)
+    leaves = leaves.withColumn("place", F.row_number().over(along) - 1)
+    around = F.struct(
+        *[F.min(f"box.low_{axis}").alias(f"low_{axis}") for axis in AXES],
+        *[F.max(f"box.high_{axis}").alias(f"high_{axis}") for axis in AXES],
+    )
+    question, own = [*keys, SIM, "tile", PARTNER], tiles.drop("start", "points")
+    reach = F.min(_box_gap_squared(farthest=True)).over(Window.partitionBy(*question))
+
+    close = for_each_other_sim(own, own, keys).withColumn("node", F.lit(0))
+    for shift in reversed(range(0, max((longest - 1).bit_length(), 1), _BRANCH_BITS)):
+        nodes = (
+            leaves.groupBy(*keys, PARTNER, F.shiftright("place", shift).alias("node"))
+            .agg(around.alias("target_box"), F.min("tile").alias("target_tile"))
+            .withColumn("parent", F.shiftright("node", _BRANCH_BITS))
+        )
+        close = (
+            close.select(*question, "box", F.col("node").alias("parent"))
+            .join(nodes, [*keys, PARTNER, "parent"])
+            .withColumn("reach", reach)
+            .where(_box_gap_squared(farthest=False) <= F.col("reach"))
+        )
+    return close.select(*question, "target_tile")
+
+
 def _vectors(tiles: pa.ListArray) -> list[np.ndarray]:
     points = np.column_stack([tiles.flatten().field(axis).to_numpy() for axis in AXES])
     return np.split(points, np.cumsum(pc.list_value_length(tiles).to_numpy())[:-1])
@@ -144,8 +169,12 @@ def _tiles(fixes: DataFrame, keys: Sequence[str], tile_points: int) -> DataFrame
             rows.withColumn("number", F.ceil(F.row_number().over(along) / tile_points))
             .withColumns(unit_vector(position()))
             .groupBy(*piece, "number")
-            .agg(box.alias("box"), F.collect_list(F.struct(*AXES, "fixes")).alias("points"))
-            .select(*route, F.xxhash64(*piece, "number").alias("tile"), "box", "points")
+            .agg(
+                F.min("curve").alias("start"),
+                box.alias("box"),
+                F.collect_list(F.struct(*AXES, "fixes")).alias("points"),
+            )
+            .select(*route, F.xxhash64(*piece, "number").alias("tile"), "start", "box", "points")
         )
 
     return on_curve.per_piece(cut).rows

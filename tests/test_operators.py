@@ -129,16 +129,19 @@ def test_no_encounter_is_missed_at_a_seam_or_pole(spark):
     assert Counter(tuples(found, [*PING[:2], "partner_accessid"])) == Counter(expected)
 
 
-def test_pruned_tiles_never_hold_the_closest_point(either):
+@pytest.mark.parametrize(
+    ("lengths", "tile_points"), [((90, 90, 90), 4), ((700, 400, 1), 1)], ids=["even", "deep"]
+)
+def test_pruned_tiles_never_hold_the_closest_point(either, lengths, tile_points):
     rng = random.Random(5)
     fixes = []
     for sim, (longitude, latitude) in enumerate([(179.0, 60.0), (179.5, 60.2), (-1.0, -60.0)]):
-        for _ in range(90):
+        for _ in range(lengths[sim]):
             if rng.random() < 0.8:
                 longitude = (longitude + rng.uniform(-0.1, 0.2) + 180) % 360 - 180
                 latitude += rng.uniform(-0.1, 0.1)
             fixes.append((1, sim, START, longitude, latitude))
-    offsets = records(route_offsets(frame(either, fixes, TAGGED), ["group_id"], tile_points=4))
+    offsets = records(route_offsets(frame(either, fixes, TAGGED), ["group_id"], tile_points))
     for own, other in permutations(range(3), 2):
         expected = [
             min(miles(a[3:], b[3:]) for b in fixes if b[1] == other) for a in fixes if a[1] == own
