@@ -7,46 +7,48 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from consort.functions.times import HOUR, micros_between, time_bin
+from consort.functions.times import DAY, HOUR, micros_between, time_bin
+from consort.operators.skew import partitions_for
 from consort.sources.schemas import SIM, TIME
 
 
-def online_stretches(tagged: DataFrame) -> DataFrame:
+def online_stretches(tagged: DataFrame, pings: int | None = None) -> DataFrame:
     """Cut each group's online time into stretches with a constant number of SIMs online.
 
-    A SIM is online for one hour from each ping. Within a clock hour it is therefore online until
-    the echo of the previous hour's last ping ends, and again from its first ping on, so only
-    those two pings matter and every hour can be swept on its own.
+    A SIM is online for one hour from each ping, so its pings of one clock hour make one unbroken
+    span. Spans are cut at midnight, and every day of a group is swept on its own.
+
+    Args:
+        pings: About how many pings there are, to spare counting them. It only sizes the tasks.
 
     Returns:
         ``group_id``, ``started_at``, the length in ``micros`` and the number of ``sims``.
     """
-    into_hour = F.pmod(F.unix_micros(TIME), F.lit(HOUR))
-    hours = tagged.groupBy("group_id", SIM, time_bin(TIME, HOUR).alias("hour")).agg(
-        F.min(into_hour).alias("first"), F.max(into_hour).alias("last")
+    time, day = F.unix_micros(TIME), F.col("day")
+    since, until = F.col("since"), F.col("until")
+    spans = tagged.groupBy("group_id", SIM, time_bin(TIME, HOUR)).agg(
+        F.min(time).alias("since"), (F.max(time) + HOUR).alias("until")
     )
-    own_hour = _record(hour=F.col("hour"), until=F.lit(0), since=F.col("first"))
-    next_hour = _record(hour=F.col("hour") + 1, until=F.col("last"), since=F.lit(HOUR))
+    days = F.sequence(F.floor(since / DAY), F.floor((until - 1) / DAY))
+    # A span starts no earlier than the SIM's previous one ends, so a SIM never overlaps itself.
+    covered = F.lag(until).over(Window.partitionBy("group_id", "day", SIM).orderBy(until))
     changes = F.array(
-        _record(at=F.lit(0), change=F.lit(1)),
-        _record(at=F.least("until", "since"), change=F.lit(-1)),
-        _record(at=F.col("since"), change=F.lit(1)),
+        _record(at=since, change=F.lit(1)),
+        _record(at=F.least(until, (day + 1) * DAY), change=F.lit(-1)),
     )
-    sweep = Window.partitionBy("group_id", "hour").orderBy("at")
+    sweep = Window.partitionBy("group_id", "day").orderBy("at")
+    tasks = partitions_for(tagged.sparkSession, tagged.count() if pings is None else pings)
     return (
-        hours.select("group_id", SIM, F.inline(F.array(own_hour, next_hour)))
-        # One shuffle serves both aggregations and the sweep.
-        .repartition("group_id", "hour")
-        .groupBy("group_id", "hour", SIM)
-        .agg(F.max("until").alias("until"), F.min("since").alias("since"))
-        .select("group_id", "hour", F.inline(changes))
-        .groupBy("group_id", "hour", "at")
-        .agg(F.sum("change").alias("change"))
+        spans.select("group_id", SIM, since, until, F.explode(days).alias("day"))
+        # One shuffle serves both windows.
+        .repartition(tasks, "group_id", "day")
+        .withColumn("since", F.greatest(since, day * DAY, covered))
+        .select("group_id", "day", F.inline(changes))
         .select(
             "group_id",
-            F.timestamp_micros(F.col("hour") * HOUR + F.col("at")).alias("started_at"),
-            (F.lead("at", 1, HOUR).over(sweep) - F.col("at")).alias("micros"),
-            F.sum("change").over(sweep).alias("sims"),
+            F.timestamp_micros("at").alias("started_at"),
+            (F.lead("at").over(sweep) - F.col("at")).alias("micros"),
+            F.sum("change").over(sweep.rowsBetween(Window.unboundedPreceding, 0)).alias("sims"),
         )
         .where((F.col("micros") > 0) & (F.col("sims") > 0))
     )

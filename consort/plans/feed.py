@@ -151,7 +151,8 @@ def simultaneous_use(
 ) -> DataFrame:
     """How long a group's SIMs were online at once: it tells a backup from a SIM in parallel use."""
     settings = settings or ReportSettings()
-    stretches = presence.online_stretches(Edition(spark, sources, settings).tagged)
+    edition = Edition(spark, sources, settings)
+    stretches = presence.online_stretches(edition.tagged, edition.pings.count())
     shared = F.when(F.col("sims") > 1, F.col("micros")).otherwise(0)
     return (
         stretches.where(F.col("started_at") < midnight(settings.run_month))
