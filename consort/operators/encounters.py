@@ -2,11 +2,14 @@
 
 Fixes are put in cubes of the space around the globe, which has no antimeridian and no poles, and
 in bins of time. A fix looks into every cube and bin that its reach touches, so nothing is missed.
+
+Most of the sea is too empty to need such small *cells*. They are nested in wider *areas*, and a
+quiet area is searched whole, in one shuffle. Only busy areas are searched cell by cell.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from consort.functions.geo import (
@@ -19,7 +22,7 @@ from consort.functions.geo import (
 from consort.functions.times import MINUTE, micros_between, shifted, time_bin, utc_date
 from consort.operators.lookups import Lookup
 from consort.operators.pairing import PARTNER, PING, renamed
-from consort.operators.skew import slice_rows
+from consort.operators.skew import draw, slice_rows
 from consort.sources.schemas import SIM, TIME
 from consort.sources.scratch import checkpointed
 
@@ -28,6 +31,15 @@ from consort.sources.scratch import checkpointed
 _CUBE_REACHES = 8
 _BIN_REACHES = 2
 
+# An area spans 2 to these powers of cells, along each axis and in time.
+_AREA_BITS = (2, 2, 2, 1)
+
+# An area that more fixes look into is busy. That is estimated from a draw, which only decides how
+# an area is searched: both ways find the same matches.
+_QUIET_VISITORS = 128
+_DRAWN_SHARE = 1 / 16
+
+_PLACE = ["cube_x", "cube_y", "cube_z", "bin"]
 _LATER = ["time_later", "longitude_later", "latitude_later"]
 
 
@@ -58,26 +70,62 @@ def close_fixes(fixes: DataFrame, miles: float, minutes: int) -> DataFrame:
     cube, width = _CUBE_REACHES * reach, _BIN_REACHES * wait
     placed = fixes.withColumns(unit_vector(position()))
 
-    home = F.xxhash64(*[F.floor(F.col(axis) / cube) for axis in AXES], time_bin(TIME, width))
-    residents = placed.withColumn("cell", home).withColumnRenamed(SIM, PARTNER)
+    def place(distance: float, delay: int) -> list[Column]:
+        cubes = [F.floor((F.col(axis) + distance) / cube) for axis in AXES]
+        return [*cubes, time_bin(shifted(TIME, delay), width)]
 
-    for axis in AXES:
-        touched = F.sequence(*[F.floor((F.col(axis) + end) / cube) for end in (-reach, reach)])
-        placed = placed.withColumn(f"cube_{axis}", F.explode(touched))
-    bins = F.sequence(time_bin(TIME, width), time_bin(shifted(TIME, wait), width))
-    cell = F.xxhash64(*[f"cube_{axis}" for axis in AXES], "bin").alias("cell")
-    seekers = placed.withColumn("bin", F.explode(bins)).select(cell, *PING, *AXES)
+    home, first, last = place(0, 0), place(-reach, 0), place(reach, wait)
+    area, home_area = F.xxhash64(*_PLACE), F.xxhash64(*_widened(home))
+    visitors = _at_every_place(placed, _widened(first), _widened(last)).select(
+        area.alias("area"), *PING, (area == home_area).alias("at_home")
+    )
+    drawn = draw(visitors.select("area"), _DRAWN_SHARE).groupBy("area").count()
+    busy = Lookup(drawn.where(F.col("count") > _QUIET_VISITORS * _DRAWN_SHARE).select("area"))
+
+    def in_busy_cells(rows: DataFrame, cell: list[Column]) -> DataFrame:
+        keys = {"cell": F.xxhash64(*cell), "area": F.xxhash64(*_widened(cell))}
+        found = busy.join_to(rows.withColumns(keys), ["area"], "left_semi")
+        return found.select("cell", *PING, *AXES)
+
+    if busy.rows.isEmpty():
+        candidates = _area_mates(visitors)
+    else:
+        mates = _area_mates(busy.join_to(visitors, ["area"], "left_anti"))
+        seekers = in_busy_cells(_at_every_place(placed, first, last), [*map(F.col, _PLACE)])
+        residents = in_busy_cells(placed, home).withColumnRenamed(SIM, PARTNER)
+        candidates = mates.union(_candidates(seekers, residents, reach, wait).select(mates.columns))
 
     gap = micros_between(TIME, "time_later")
     return (
-        _candidates(seekers, residents, reach, wait)
-        .where(gap.between(1, wait) | ((gap == 0) & (F.col(SIM) < F.col(PARTNER))))
+        candidates.where(gap.between(1, wait) | ((gap == 0) & (F.col(SIM) < F.col(PARTNER))))
         .withColumn("distance_miles", miles_between(position(), position("_later")))
         .where(F.col("distance_miles") <= miles)
         .select(*PING, PARTNER, "distance_miles")
     )
 
 
+def _widened(cell: list[Column]) -> list[Column]:
+    """The place of the area that holds a cell."""
+    return [F.shiftright(number, bits) for number, bits in zip(cell, _AREA_BITS)]
+
+
+def _at_every_place(rows: DataFrame, first: list[Column], last: list[Column]) -> DataFrame:
+    """Repeat each row for every place in the box between two corners."""
+    for name, low, high in zip(_PLACE, first, last):
+        rows = rows.withColumn(name, F.explode(F.sequence(low, high)))
+    return rows
+
+
+def _area_mates(visitors: DataFrame) -> DataFrame:
+    """Each visitor of an area with the other SIMs' fixes there, which are those ``at_home``."""
+    resident = F.when(F.col("at_home"), F.struct(*renamed(PING, [PARTNER, *_LATER])))
+    return (
+        visitors.withColumn("residents", F.collect_list(resident).over(Window.partitionBy("area")))
+        .select(*PING, F.inline("residents"))
+        .where(F.col(SIM) != F.col(PARTNER))
+    )
+
+
 def _candidates(seekers: DataFrame, residents: DataFrame, reach: float, wait: int) -> DataFrame:
     """Each seeker with the fixes of those *stays* in its cell that come within its reach.
 
