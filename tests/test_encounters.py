@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
+from datetime import timedelta
 
 from consort.plans import encounters
-from tests.fleets import Fleet, records
+from tests.comparison import assert_matches_sql
+from tests.fleets import Fleet, records, utc
 from tests.sessions import plan_of
 
 
@@ -29,3 +32,23 @@ def test_clusters_in_quiet_waters_are_linked_by_one_shuffle_of_the_fixes(spark,
     clusters = encounters.co_travel_clusters(spark, lone_vessel().sources(spark))
     assert [row["cluster_id"] for row in records(clusters, "accessid")] == [1, 1]
     assert [shuffles_by_place(plan) for plan in plans] == [1] and "Join" not in plans[0]
+
+
+def test_encounters_in_quiet_waters_need_no_join(spark):
+    found = encounters.close_encounters(spark, lone_vessel().sources(spark))
+    assert shuffles_by_place(plan_of(found)) == 1 and "Join" not in plan_of(found)
+    assert [row["match_count"] for row in found.collect()] == [1, 1, 1]
+
+
+def test_matches_between_a_busy_area_and_its_quiet_neighbours_count_once(either, tmp_path):
+    rng, fleet = random.Random(2), Fleet()
+    # The equator, the prime meridian and midnight divide areas. The crowd keeps to one side.
+    for count, least in ((500, 0), (150, -1)):
+        for _ in range(count):
+            time = utc("2024-01-05") + timedelta(minutes=rng.randint(90 * least, 90))
+            place = [0.01 * rng.uniform(least, 1) for _ in range(2)]
+            fleet.ping(rng.randint(1, 12), time, *place)
+    folder = fleet.write(tmp_path)
+    found = encounters.close_encounters(either, folder)
+    assert "collect_list" in plan_of(found) and "cell#" in plan_of(found)
+    assert_matches_sql(found, "close_encounters", folder)
