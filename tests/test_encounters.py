@@ -52,3 +52,10 @@ def test_matches_between_a_busy_area_and_its_quiet_neighbours_count_once(either,
     found = encounters.close_encounters(either, folder)
     assert "collect_list" in plan_of(found) and "cell#" in plan_of(found)
     assert_matches_sql(found, "close_encounters", folder)
+
+
+def test_companions_in_quiet_waters_are_found_by_one_shuffle_of_the_fixes(spark):
+    found = encounters.usual_companion(spark, lone_vessel().sources(spark))
+    assert shuffles_by_place(plan_of(found)) == 1 and "cell#" not in plan_of(found)
+    rows = records(found, "accessid")
+    assert [(row["companion_accessid"], row["companion_days"]) for row in rows] == [(2, 3), (1, 3)]
