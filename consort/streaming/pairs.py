@@ -48,7 +48,7 @@ class PairingJob(StreamJob):
         tagged = self._members.join_to(pings.withColumns(period_labels(TIME, settings)))
         new = self._pings.add(tagged, batch)
 
-        nearby = self._pings.near(new, settings.band_minutes)
+        nearby = self._pings.near(new, batch, settings.band_minutes)
         nearby = checkpointed(nearby.withColumn("is_new", F.col("batch") == batch))
         matches = self._matches
         if busy := pairing.bursting_sims(nearby, settings.band_minutes):

@@ -40,7 +40,7 @@ class LiveReport(StreamJob):
         """Store a batch of pings and update the report. Repeating a batch does no harm."""
         edition = self._edition
         new = self._pings.add(edition.tag(pings), batch)
-        nearby = self._pings.near(new, edition.settings.band_minutes)
+        nearby = self._pings.near(new, batch, edition.settings.band_minutes)
         candidates = checkpointed(edition.choose_pairs(nearby))
         keep_better_pairs(self._report, candidates, months_of(candidates), batch=batch)
 

@@ -36,18 +36,30 @@ class PingStore:
     def add(self, tagged: DataFrame, batch: int) -> DataFrame:
         """Store the pings of a batch that are new, and return them, also if it is run again."""
         if not self._log.holds(batch):
-            arrived = checkpointed(tagged.select(_TAGGED).distinct())
+            arrived = tagged.select(_TAGGED)
             days = days_near(arrived)
-            new = arrived.subtract(self._on(days, arrived).select(_TAGGED))
+            known = self._on(days, arrived).select(*_TAGGED, F.lit(True).alias("known"))
+            # One shuffle finds both the repeats within the batch and those of stored pings.
+            copies = known.union(arrived.withColumn("known", F.lit(False))).groupBy(_TAGGED)
+            new = copies.agg(F.max("known").alias("known")).where(~F.col("known")).drop("known")
             # In time order, a file's statistics let later batches skip most of it.
             rows = new.sortWithinPartitions("month", TIME).withColumn("batch", F.lit(batch))
             self._log.append(rows, batch, days)
         return self._log.read(batch).select(_TAGGED)
 
-    def near(self, new: DataFrame, band_minutes: int) -> DataFrame:
-        """The stored pings that some could pair with, each with the ``batch`` that brought it."""
+    def near(self, new: DataFrame, batch: int, band_minutes: int) -> DataFrame:
+        """The pings that a batch added and those they could pair with, each with its ``batch``.
+
+        Only the new pings near a day of another batch have to look anything up.
+        """
+        own = new.withColumn("batch", F.lit(batch))
         days = days_near(new, band_minutes)
-        return within_reach(self._on(days, new), new, band_minutes, days=days)
+        others = self._on(days, new).where(F.col("batch") != batch)
+        shared_days = days_near(others, band_minutes)
+        if not shared_days:
+            return own
+        seeking = new.where(on_days(TIME, shared_days))
+        return own.unionByName(checkpointed(within_reach(others, seeking, band_minutes, days=days)))
 
     def _on(self, days: list[date], like: DataFrame) -> DataFrame:
         schema = like.withColumn("batch", F.lit(0)).schema
