@@ -8,11 +8,11 @@ weights, so the model is the same on every heading, across the antimeridian and
 
 from __future__ import annotations
 
-import math
 import warnings
-from functools import reduce
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +36,7 @@ _EARLIER = ["previous", "second_last", "third_last", "fourth_last"]
 _LEGS = ["last_leg", "second_last_leg", "third_last_leg"]
 _LEG_HOUR_CUTS = [0.05, 1, 8, 32]
 _SLOTS_PER_LEG = len(_LEG_HOUR_CUTS) + 1
+_SLOTS = len(_LEGS) * _SLOTS_PER_LEG
 _MAX_REWEIGHTINGS = 20
 _SETTLED_WEIGHT = 0.05
 _CLOSE_ENOUGH_MILES = 0.5
@@ -104,7 +105,8 @@ def train(cases: DataFrame) -> LinearRegressionModel:
     model = learner.fit(_training_rows(cases, None))
     for _ in range(_MAX_REWEIGHTINGS):
         before, model = model, learner.fit(_training_rows(cases, model))
-        if (model.coefficients - before.coefficients).norm(math.inf) <= _SETTLED_WEIGHT:
+        change = model.coefficients.toArray() - before.coefficients.toArray()
+        if np.abs(change).max() <= _SETTLED_WEIGHT:
             return model
     warnings.warn("the forecast has not converged", RuntimeWarning, stacklevel=2)
     return model
@@ -136,30 +138,62 @@ def _expected(axis: str, model: LinearRegressionModel | None) -> Column:
 
 
 def _training_rows(cases: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
-    """One row per case and axis: the legs' moves in their slots, and what dead reckoning missed."""
+    """A few weighted rows with the means and covariances of all cases' features and labels.
+
+    Least squares depends on nothing else, so they give the same fit as a row per case and axis.
+    """
+    sums = _moments(cases, model)
+    weight = sums[-1, -1]
+    mean = sums[-1, :-1] / weight
+    covariance = sums[:-1, :-1] / weight - np.outer(mean, mean)
+
+    # Unused slots must stay exactly zero, or the learner would scale up their rounding errors.
+    used = np.flatnonzero(covariance.diagonal() > 0)
+    scale = np.sqrt(covariance.diagonal()[used])
+    variances, directions = np.linalg.eigh(covariance[np.ix_(used, used)] / np.outer(scale, scale))
+    steps = np.zeros_like(covariance)
+    steps[np.ix_(used, used)] = (directions * np.sqrt(variances.clip(0) * len(steps))).T * scale
+
+    points = np.vstack([mean + steps, mean - steps])
+    rows = pa.table({"label": points[:, -1], "features": points[:, :-1].tolist()})
+    return cases.sparkSession.createDataFrame(rows).select(
+        F.lit(float(weight) / len(points)).alias("weight"),
+        "label",
+        array_to_vector(F.col("features")).alias("features"),
+    )
+
+
+def _moments(cases: DataFrame, model: LinearRegressionModel | None) -> np.ndarray:
+    """The weighted sums, over all cases and axes, of the products of every two terms.
+
+    The terms are the legs' moves in their slots, what dead reckoning missed, and 1. A case fills
+    only one slot per leg, so the products are added up per combination of slots.
+    """
 
     def miss(axis: str, by: LinearRegressionModel | None) -> Column:
         return F.col(f"fix_at.{axis}") - _expected(axis, by)
 
-    miles = reduce(F.hypot, [miss(axis, model) for axis in AXES])
-    per_axis = [
-        F.struct(
-            miss(axis, None).alias("label"), *[F.col(f"{leg}.{axis}").alias(leg) for leg in _LEGS]
-        )
-        for axis in AXES
+    terms = [
+        *[[F.coalesce(f"{leg}.{axis}", F.lit(0.0)) for axis in AXES] for leg in _LEGS],
+        [miss(axis, None) for axis in AXES],
+        [F.lit(1.0)] * len(AXES),
     ]
+    miles = F.sqrt(sum(miss(axis, model) ** 2 for axis in AXES))
     rows = cases.select(
         (1 / F.greatest(miles, F.lit(_CLOSE_ENOUGH_MILES))).alias("weight"),
-        *[F.col(f"{leg}.slot").alias(f"{leg}_slot") for leg in _LEGS],
-        F.inline(F.array(*per_axis)),
+        *[F.col(f"{leg}.slot").alias(leg) for leg in _LEGS],
+        *[part.alias(f"{x}{n}") for n, term in enumerate(terms) for x, part in zip(AXES, term)],
     )
+    pairs = list(combinations_with_replacement(range(len(terms)), 2))
+    products = [" + ".join(f"{x}{a} * {x}{b}" for x in AXES) for a, b in pairs]
+    totals = rows.groupBy(_LEGS).agg(*[F.expr(f"sum(weight * ({both}))") for both in products])
+
+    sums = np.zeros((_SLOTS + 2, _SLOTS + 2))
     # One case without motion says nothing, but keeps the fit defined if there is no other.
-    at_rest = cases.sparkSession.sql("SELECT 1D AS weight, 0D AS label")
-    owners = [leg for leg in _LEGS for _ in range(_SLOTS_PER_LEG)]
-    features = [
-        F.when(F.col(f"{leg}_slot") == slot, F.col(leg)).otherwise(0.0)
-        for slot, leg in enumerate(owners)
-    ]
-    return rows.unionByName(at_rest, allowMissingColumns=True).select(
-        "weight", "label", array_to_vector(F.array(*features)).alias("features")
-    )
+    sums[-1, -1] = 1
+    for row in totals.collect():
+        places = [*row[: len(_LEGS)], _SLOTS, _SLOTS + 1]
+        for (a, b), total in zip(pairs, row[len(_LEGS) :]):
+            if places[a] is not None and places[b] is not None:
+                sums[places[a], places[b]] += total
+    return sums + np.triu(sums, 1).T
