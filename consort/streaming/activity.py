@@ -1,7 +1,7 @@
 """Event-time windows over the on-time pings: the feed's health and each SIM's sessions.
 
-A window is appended once the watermark has passed it. Those that are still open are read from
-the stream's state, so a result is complete at any time without ending the stream.
+A window is appended once the watermark has passed it. Those that are still open come from
+what the job has kept, so a result is complete at any time without ending the stream.
 """
 
 from __future__ import annotations
@@ -11,48 +11,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from consort.functions.geo import is_valid, position
+from consort.functions.times import HOUR
 from consort.sources.readers import Sources, read_loaded_positions
 from consort.sources.schemas import SIM, TIME
 from consort.sources.scratch import new_folder
 from consort.streaming.job import StreamJob, on_time
 from consort.streaming.replay import replay
+from consort.streaming.windows import WindowJob, instant
 
-HEALTH_WINDOW = "2 hours"
+HEALTH_WINDOW_HOURS = 2
+HEALTH_WINDOW = f"{HEALTH_WINDOW_HOURS} hours"
 HEALTH_SLIDE = "1 hour"
 SESSION_GAP = "60 minutes"
 
 
-class FeedHealth(StreamJob):
+class FeedHealth(WindowJob):
     """Volume, reporting SIMs and bad positions in sliding windows.
 
-    Counting per SIM first makes the number of SIMs exact and spreads a window's state over all
-    partitions.
+    Counting per SIM first makes the number of SIMs exact and spreads a window over all partitions.
     """
 
+    lookback = HEALTH_WINDOW_HOURS * HOUR
+
     _SCHEMA = (
         "window_start timestamp, window_end timestamp, pings long, sims long, bad_positions long"
     )
 
-    def writers(self, pings: DataFrame) -> dict[str, DataStreamWriter]:
-        per_sim = (
-            on_time(pings)
-            .groupBy(F.window(TIME, HEALTH_WINDOW, HEALTH_SLIDE), SIM)
-            .agg(
-                F.count("*").alias("pings"),
-                F.sum((~is_valid(position())).cast("long")).alias("bad"),
-            )
-        )
-        return {"windows": self._append_to("windows", self._per_window(per_sim))}
-
     def closed_windows(self) -> DataFrame:
         """The windows that no on-time ping can change any more."""
-        return self._appended("windows", self._SCHEMA)
+        return self._written(self._SCHEMA)
 
     def result(self) -> DataFrame:
-        per_sim = self._state("windows", 1, ["window", SIM], ["count", "sum"]).select(
-            "key.*", F.col("value.count").alias("pings"), F.col("value.sum").alias("bad")
+        return self.closed_windows().unionByName(self._unwritten(self._SCHEMA))
+
+    def _needed(self, pings: DataFrame) -> DataFrame:
+        return pings.select(SIM, TIME, (~is_valid(position())).cast("long").alias("bad"))
+
+    def _windows(self, pings: DataFrame, batch: int, since: int, until: int) -> DataFrame:
+        per_sim = pings.groupBy(F.window(TIME, HEALTH_WINDOW, HEALTH_SLIDE), SIM).agg(
+            F.count("*").alias("pings"), F.sum("bad").alias("bad")
         )
-        return self.closed_windows().unionByName(self._per_window(per_sim))
+        end = F.col("window_end")
+        return self._per_window(per_sim).where((end > instant(since)) & (end <= instant(until)))
 
     @staticmethod
     def _per_window(per_sim: DataFrame) -> DataFrame:
