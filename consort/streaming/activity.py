@@ -6,23 +6,21 @@ what the job has kept, so a result is complete at any time without ending the st
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from consort.functions.geo import is_valid, position
-from consort.functions.times import HOUR
+from consort.functions.times import HOUR, MINUTE, micros_between, time_bin
 from consort.sources.readers import Sources, read_loaded_positions
 from consort.sources.schemas import SIM, TIME
 from consort.sources.scratch import new_folder
-from consort.streaming.job import StreamJob, on_time
 from consort.streaming.replay import replay
 from consort.streaming.windows import WindowJob, instant
 
 HEALTH_WINDOW_HOURS = 2
 HEALTH_WINDOW = f"{HEALTH_WINDOW_HOURS} hours"
 HEALTH_SLIDE = "1 hour"
-SESSION_GAP = "60 minutes"
+SESSION_GAP = 60 * MINUTE
 
 
 class FeedHealth(WindowJob):
@@ -65,39 +63,69 @@ class FeedHealth(WindowJob):
         return totals.select(*bounds, "pings", "sims", "bad_positions")
 
 
-class SimSessions(StreamJob):
-    """Runs of a SIM's distinct ping times without a gap of more than an hour."""
-
-    # Merge sessions before the shuffle, so that a SIM that floods the feed reaches its task as a
-    # few sessions per partition instead of as all its pings.
-    required_settings = {
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-    }
-
-    _SCHEMA = f"{SIM} long, started_at timestamp, ended_at timestamp, ping_times long"
-
-    def writers(self, pings: DataFrame) -> dict[str, DataStreamWriter]:
-        sessions = (
-            on_time(pings.where(F.isnotnull(SIM)))
-            .select(SIM, TIME)
-            .dropDuplicates()
-            .groupBy(SIM, F.session_window(TIME, SESSION_GAP))
-            .agg(
-                F.min(TIME).alias("started_at"),
-                F.max(TIME).alias("ended_at"),
-                F.count("*").alias("ping_times"),
-            )
-        )
-        return {"sessions": self._append_to("sessions", sessions.drop("session_window"))}
+class SimSessions(WindowJob):
+    """Runs of a SIM's distinct ping times without a gap of more than an hour.
+
+    A session that may go on beyond the watermark is handed to the next batch as a single row.
+    """
+
+    _SCHEMA = (
+        f"{SIM} long, started_at timestamp, ended_at timestamp, ping_times long, closed boolean"
+    )
 
     def closed_sessions(self) -> DataFrame:
         """The sessions that no on-time ping can extend any more."""
-        return self._appended("sessions", self._SCHEMA)
+        return self._written(self._SCHEMA).where("closed").drop("closed")
 
     def result(self) -> DataFrame:
-        state = self._state("sessions", 0, [SIM], ["min", "max", "count"])
-        still_open = state.select(f"key.{SIM}", "value.min", "value.max", "value.count")
-        return self.closed_sessions().union(still_open)
+        return self.closed_sessions().unionByName(self._unwritten(self._SCHEMA).drop("closed"))
+
+    def _needed(self, pings: DataFrame) -> DataFrame:
+        return pings.where(F.isnotnull(SIM)).select(SIM, TIME)
+
+    def _windows(self, pings: DataFrame, batch: int, since: int, until: int) -> DataFrame:
+        # No gap fits inside a bin, so a SIM that floods the feed is sorted as one row per bin.
+        bins = pings.distinct().groupBy(SIM, time_bin(TIME, SESSION_GAP).alias("bin"))
+        runs = bins.agg(
+            F.min(TIME).alias("started_at"),
+            F.max(TIME).alias("ended_at"),
+            F.count("*").alias("ping_times"),
+        ).drop("bin")
+        if batch > 0:
+            unfinished = self._passed.read(batch - 1).where(~F.col("closed"))
+            runs = runs.unionByName(unfinished.drop("closed"))
+        closed = F.col("ended_at") < instant(until - SESSION_GAP)
+        return self._united(runs).withColumn("closed", closed)
+
+    @staticmethod
+    def _united(runs: DataFrame) -> DataFrame:
+        """Sessions from runs of pings that do not overlap, in one sort."""
+        in_time = Window.partitionBy(SIM).orderBy("started_at")
+        so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+        measured = runs.withColumns(
+            {
+                "gap_before": micros_between(F.lag("ended_at").over(in_time), "started_at"),
+                "gap_after": micros_between("ended_at", F.lead("started_at").over(in_time)),
+                "total": F.sum("ping_times").over(so_far),
+            }
+        )
+
+        def is_break(gap: str) -> Column:
+            return F.isnull(gap) | (F.col(gap) > SESSION_GAP)
+
+        def at_start(value: Column) -> Column:
+            return F.max(F.when(is_break("gap_before"), value)).over(so_far)
+
+        total = F.col("total")
+        sessions = measured.withColumns(
+            {
+                "first": at_start(F.col("started_at")),
+                "times": total - at_start(total - F.col("ping_times")),
+            }
+        )
+        return sessions.where(is_break("gap_after")).select(
+            SIM, F.col("first").alias("started_at"), "ended_at", F.col("times").alias("ping_times")
+        )
 
 
 def stream_feed_health(spark: SparkSession, sources: Sources) -> DataFrame:

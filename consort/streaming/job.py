@@ -3,19 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from typing import Any, ClassVar
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from consort.operators.loads import ON_TIME_HOURS, is_on_time
-from consort.session import session_settings
-from consort.sources.schemas import TIME, declared_schema
-
-# Loads arrive in order, so an on-time ping is never more than ON_TIME_HOURS older than the newest
-# one seen. The extra minute keeps a ping that is exactly that old, which Spark would call late.
-WATERMARK_DELAY = f"{ON_TIME_HOURS * 60 + 1} minutes"
+from consort.sources.schemas import declared_schema
 
 
 def read_ping_stream(spark: SparkSession, landing_folder: str) -> DataFrame:
@@ -24,16 +17,9 @@ def read_ping_stream(spark: SparkSession, landing_folder: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(landing_folder)
 
 
-def on_time(pings: DataFrame) -> DataFrame:
-    """The pings that came on time, with a watermark that never overtakes one of them."""
-    return pings.where(is_on_time()).withWatermark(TIME, WATERMARK_DELAY)
-
-
 class StreamJob(ABC):
     """A job that consumes the ping stream and keeps everything that it needs in ``folder``."""
 
-    required_settings: ClassVar[Mapping[str, str]] = {}
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -52,11 +38,10 @@ class StreamJob(ABC):
 
     def start(self, pings: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start or resume the job. ``trigger`` takes the arguments of Spark's ``trigger``."""
-        with session_settings(self.spark, self.required_settings):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=self._checkpoint(name))
-                for name, writer in self.writers(pings).items()
-            ]
+        return [
+            writer.trigger(**trigger).start(checkpointLocation=self._checkpoint(name))
+            for name, writer in self.writers(pings).items()
+        ]
 
     def catch_up(self, pings: DataFrame) -> None:
         """Process all pings that have arrived since the last run, then stop."""
@@ -75,18 +60,5 @@ class StreamJob(ABC):
     def _appended(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
-    def _state(self, name: str, operator: int, keys: list[str], values: list[str]) -> DataFrame:
-        """The ``key`` and ``value`` rows that a stateful operator, counted from the sink, holds.
-
-        Raises:
-            RuntimeError: if they lack one of the given fields. Their layout is Spark's own.
-        """
-        state = self.spark.read.load(self._checkpoint(name), "statestore", operatorId=operator)
-        for part, expected in (("key", keys), ("value", values)):
-            found = state.schema[part].dataType.names
-            if any(found.count(field) != 1 for field in expected):
-                raise RuntimeError(f"expected {expected} in the state's {part}, but found {found}")
-        return state
-
     def _checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"

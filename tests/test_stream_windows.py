@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from consort.streaming.activity import FeedHealth
+from consort.streaming.activity import FeedHealth, SimSessions
 from tests.failures import stopped_at_publication
 from tests.fleets import records
 from tests.sessions import session_with
@@ -40,3 +40,19 @@ def test_a_backlog_of_health_windows_is_written_at_once(session, feed, tmp_path)
     FeedHealth(session, str(tmp_path)).catch_up(feed.stream)
     counts = [(row["pings"], row["sims"]) for row in records(job.result(), "window_start")]
     assert counts == [(2, 2), (2, 2), (1, 1), (3, 2), (2, 2), *[(1, 1)] * 4]
+
+
+def test_a_backlog_of_sessions_is_written_at_once_and_an_open_one_goes_on(session, feed, tmp_path):
+    job = SimSessions(session, str(tmp_path))
+    feed.load(1, (1, 0), (1, 1), (1, 1))
+    feed.load(53, (1, 50), (1, 51), (2, 51.5), (2, 52), (2, 53))
+    job.catch_up(feed.load(100, (3, 100)))
+    assert hours(job.closed_sessions(), "started_at", "ended_at") == [(0, 1)]
+
+    feed.load(100, (1, 52), (2, 52))
+    with stopped_at_publication(tmp_path, 3):
+        job.catch_up(feed.load(200, (3, 200)))
+    SimSessions(session, str(tmp_path)).catch_up(feed.stream)
+    closed = hours(job.closed_sessions(), "started_at", "ended_at")
+    assert closed == [(0, 1), (50, 52), (51.5, 53), (100, 100)]
+    assert [row["ping_times"] for row in records(job.result(), "started_at")] == [2, 3, 3, 1, 1]
