@@ -3,8 +3,10 @@
 Fixes are put in cubes of the space around the globe, which has no antimeridian and no poles, and
 in bins of time. A fix looks into every cube and bin that its reach touches, so nothing is missed.
 
-Most of the sea is too empty to need such small *cells*. They are nested in wider *areas*, and a
-quiet area is searched whole, in one shuffle. Only busy areas are searched cell by cell.
+A fix looks into about three such *cells*, so shuffling by cell is dear. Cells are nested in
+*blocks*, and those in wide *areas*, whose edges few fixes are near. Fixes are shuffled by area and
+only then repeated for their blocks, so that denser traffic shuffles no more rows per fix. Only a
+*busy* area, one with a pile of fixes in a single cell, is searched by joins, cell by cell.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from consort.functions.geo import (
 from consort.functions.times import MINUTE, micros_between, shifted, time_bin, utc_date
 from consort.operators.lookups import Lookup
 from consort.operators.pairing import PARTNER, PING, renamed
-from consort.operators.skew import draw, slice_rows
+from consort.operators.skew import draw, partitions_for, slice_rows
 from consort.sources.schemas import SIM, TIME
 from consort.sources.scratch import checkpointed
 
@@ -31,11 +33,12 @@ from consort.sources.scratch import checkpointed
 _CUBE_REACHES = 8
 _BIN_REACHES = 2
 
-# An area spans 2 to these powers of cells, along each axis and in time.
-_AREA_BITS = (2, 2, 2, 1)
+# A block spans 2 to these powers of cells, along each axis and in time, and an area of blocks.
+_BLOCK_BITS = (1, 1, 1, 2)
+_AREA_BITS = (3, 3, 3, 0)
 
-# An area that more fixes look into is busy. That is estimated from a draw, which only decides how
-# an area is searched: both ways find the same matches.
+# An area that more fixes of one cell look into is busy. That is estimated from a draw, which only
+# decides how an area is searched: both ways find the same matches.
 _QUIET_VISITORS = 128
 _DRAWN_SHARE = 1 / 16
 
@@ -75,22 +78,27 @@ def close_fixes(fixes: DataFrame, miles: float, minutes: int) -> DataFrame:
         return [*cubes, time_bin(shifted(TIME, delay), width)]
 
     home, first, last = place(0, 0), place(-reach, 0), place(reach, wait)
-    area, home_area = F.xxhash64(*_PLACE), F.xxhash64(*_widened(home))
-    visitors = _at_every_place(placed, _widened(first), _widened(last)).select(
-        area.alias("area"), *PING, (area == home_area).alias("at_home")
+    visitors = _at_every_place(placed, _area_of(first), _area_of(last)).select(
+        _area_key([*map(F.col, _PLACE)]).alias("area"), *PING, F.hash(*home).alias("origin")
     )
-    drawn = draw(visitors.select("area"), _DRAWN_SHARE).groupBy("area").count()
-    busy = Lookup(drawn.where(F.col("count") > _QUIET_VISITORS * _DRAWN_SHARE).select("area"))
+    drawn = draw(visitors.select("area", "origin"), _DRAWN_SHARE).groupBy("area", "origin").count()
+    piles = drawn.where(F.col("count") > _QUIET_VISITORS * _DRAWN_SHARE)
+    busy = Lookup(piles.select("area").distinct())
+    partitions = partitions_for(fixes.sparkSession, fixes.count())
+
+    def in_quiet_areas(rows: DataFrame) -> DataFrame:
+        dealt = rows.select("area", *PING).repartition(partitions, "area")
+        return _block_mates(dealt.withColumns(unit_vector(position())), home, first, last, wait)
 
     def in_busy_cells(rows: DataFrame, cell: list[Column]) -> DataFrame:
-        keys = {"cell": F.xxhash64(*cell), "area": F.xxhash64(*_widened(cell))}
+        keys = {"cell": F.xxhash64(*cell), "area": _area_key(_area_of(cell))}
         found = busy.join_to(rows.withColumns(keys), ["area"], "left_semi")
         return found.select("cell", *PING, *AXES)
 
     if busy.rows.isEmpty():
-        candidates = _area_mates(visitors)
+        candidates = in_quiet_areas(visitors)
     else:
-        mates = _area_mates(busy.join_to(visitors, ["area"], "left_anti"))
+        mates = in_quiet_areas(busy.join_to(visitors, ["area"], "left_anti"))
         seekers = in_busy_cells(_at_every_place(placed, first, last), [*map(F.col, _PLACE)])
         residents = in_busy_cells(placed, home).withColumnRenamed(SIM, PARTNER)
         candidates = mates.union(_candidates(seekers, residents, reach, wait).select(mates.columns))
@@ -104,9 +112,22 @@ def close_fixes(fixes: DataFrame, miles: float, minutes: int) -> DataFrame:
     )
 
 
-def _widened(cell: list[Column]) -> list[Column]:
+def _widened(place: list[Column], powers: tuple[int, ...]) -> list[Column]:
+    """The place that holds this one in a grid that is 2 to these powers as wide."""
+    return [F.shiftright(number, bits) for number, bits in zip(place, powers)]
+
+
+def _area_of(cell: list[Column]) -> list[Column]:
     """The place of the area that holds a cell."""
-    return [F.shiftright(number, bits) for number, bits in zip(cell, _AREA_BITS)]
+    return _widened(_widened(cell, _BLOCK_BITS), _AREA_BITS)
+
+
+def _area_key(area: list[Column]) -> Column:
+    """The lowest byte of each of an area's numbers, which is half as much to shuffle as a hash.
+
+    Neighbours never share a key. Distant areas that do merely go to the same task.
+    """
+    return sum(F.shiftleft(number.bitwiseAND(255), 8 * at) for at, number in enumerate(area))
 
 
 def _at_every_place(rows: DataFrame, first: list[Column], last: list[Column]) -> DataFrame:
@@ -116,11 +137,23 @@ def _at_every_place(rows: DataFrame, first: list[Column], last: list[Column]) ->
     return rows
 
 
-def _area_mates(visitors: DataFrame) -> DataFrame:
-    """Each visitor of an area with the other SIMs' fixes there, which are those ``at_home``."""
-    resident = F.when(F.col("at_home"), F.struct(*renamed(PING, [PARTNER, *_LATER])))
+def _block_mates(
+    visitors: DataFrame, home: list[Column], first: list[Column], last: list[Column], wait: int
+) -> DataFrame:
+    """Each visitor of an area with the other SIMs' fixes that follow it in its blocks there.
+
+    A fix lies in the cell ``home`` and looks into those from ``first`` to ``last``. Rows that are
+    partitioned by area are not shuffled again.
+    """
+    home, first, last = (_widened(cell, _BLOCK_BITS) for cell in (home, first, last))
+    block = [*map(F.col, _PLACE)]
+    at_home = F.array(*block) == F.array(*home)
+    resident = F.when(at_home, F.struct(*renamed(PING, [PARTNER, *_LATER])))
+    in_time = Window.partitionBy("area", F.xxhash64(*block)).orderBy(F.unix_micros(TIME))
     return (
-        visitors.withColumn("residents", F.collect_list(resident).over(Window.partitionBy("area")))
+        _at_every_place(visitors, first, last)
+        .where(_area_key(_widened(block, _AREA_BITS)) == F.col("area"))
+        .withColumn("residents", F.collect_list(resident).over(in_time.rangeBetween(0, wait)))
         .select(*PING, F.inline("residents"))
         .where(F.col(SIM) != F.col(PARTNER))
     )

@@ -6,10 +6,16 @@ import random
 import re
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
+from consort.functions.times import HOUR, shifted
+from consort.operators.encounters import close_fixes
+from consort.operators.pairing import PING
+from consort.operators.skew import SLICE_ROWS_SETTING
 from consort.plans import encounters
 from tests.comparison import assert_matches_sql
 from tests.fleets import Fleet, records, utc
-from tests.sessions import plan_of
+from tests.sessions import plan_of, session_with
 
 
 def lone_vessel():
@@ -59,3 +65,31 @@ def test_companions_in_quiet_waters_are_found_by_one_shuffle_of_the_fixes(spark)
     assert shuffles_by_place(plan_of(found)) == 1 and "cell#" not in plan_of(found)
     rows = records(found, "accessid")
     assert [(row["companion_accessid"], row["companion_days"]) for row in rows] == [(2, 3), (1, 3)]
+
+
+def test_dense_traffic_without_a_pile_takes_one_shuffle_too(spark, tmp_path):
+    rng, fleet = random.Random(3), Fleet()
+    # A roadstead around the point where the equator, the prime meridian and midnight divide areas.
+    for _ in range(3000):
+        time = utc("2024-01-05") + timedelta(minutes=rng.randint(-240, 239))
+        fleet.ping(rng.randint(1, 400), time, rng.uniform(-0.2, 0.2), rng.uniform(-0.2, 0.2))
+    folder = fleet.write(tmp_path)
+    found = encounters.close_encounters(spark, folder)
+    assert shuffles_by_place(plan_of(found)) == 1 and "Join" not in plan_of(found)
+    assert found.count() > 500
+    assert_matches_sql(found, "close_encounters", folder)
+
+
+def test_more_fixes_are_searched_in_more_tasks(spark):
+    session = session_with(spark, {SLICE_ROWS_SETTING: "100"})
+
+    def tasks(hours):
+        time = shifted(F.lit(utc("2023-08-01")), F.floor(F.col("id") / 2) * HOUR)
+        moored = session.range(2 * hours).select(F.col("id") % 2, time, F.lit(1.0), F.lit(1.0))
+        matches = close_fixes(moored.toDF(*PING), miles=0.5, minutes=60)
+        sizes = [row["count"] for row in matches.groupBy(F.spark_partition_id()).count().collect()]
+        # The two SIMs meet on every hour, and each meets the other's next fix.
+        assert sum(sizes) == hours + 2 * (hours - 1)
+        return len(sizes)
+
+    assert (tasks(1500), tasks(6000)) == (3, 12)
