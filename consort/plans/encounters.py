@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from consort.operators.components import connected_components
 from consort.operators.encounters import daily_encounters
 from consort.operators.fixes import to_fixes
+from consort.operators.lookups import Lookup
 from consort.operators.periods import in_report_months
 from consort.plans.edition import Edition
 from consort.settings import ReportSettings
@@ -38,14 +39,17 @@ def usual_companion(
     companion = "companion_accessid"
     each_way = F.explode(F.create_map(*TWO_SIMS, *reversed(TWO_SIMS))).alias(SIM, companion)
     shared_days = close_encounters(spark, sources, settings).groupBy(TWO_SIMS).count()
-    partners = edition.members.rows.select("group_id", F.col(SIM).alias(companion))
+    reporting = Lookup(edition.tagged.select("group_id", SIM).distinct())
+    partners = _broadcast_if_small(edition.members).select("group_id", F.col(SIM).alias(companion))
     is_partner = F.isnotnull("listed")
     best = F.max(F.struct("count", is_partner.alias("is_partner"), companion))
+    # Pairs that met grow faster than the fleet, so the members are brought to them. An outer join
+    # could not do that; the union keeps the members that met nobody.
     return (
-        edition.tagged.select("group_id", SIM)
-        .distinct()
-        .join(shared_days.select(each_way, "count"), SIM, "left")
+        shared_days.select(each_way, "count")
+        .join(_broadcast_if_small(reporting), SIM)
         .join(partners.withColumn("listed", F.lit(True)), ["group_id", companion], "left")
+        .unionByName(reporting.rows, allowMissingColumns=True)
         .groupBy("group_id", SIM)
         .agg(
             best[companion].alias(companion),
@@ -81,3 +85,7 @@ def co_travel_clusters(
             F.col("count").alias("links"),
         )
     )
+
+
+def _broadcast_if_small(table: Lookup) -> DataFrame:
+    return F.broadcast(table.rows) if table.is_small else table.rows

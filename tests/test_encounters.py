@@ -93,3 +93,14 @@ def test_more_fixes_are_searched_in_more_tasks(spark):
         return len(sizes)
 
     assert (tasks(1500), tasks(6000)) == (3, 12)
+
+
+def test_pairs_that_met_are_not_shuffled_to_find_the_members_among_them(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    fleet = Fleet().subscribe(1).subscribe(2).ping(2, "2024-01-09 12:00")
+    fleet.ping(1, "2024-01-05 12:00").ping(3, "2024-01-05 12:30")
+    found = encounters.usual_companion(session, fleet.sources(session))
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(found))
+    columns = ["accessid", "companion_accessid", "companion_days", "is_partner", "partner_days"]
+    rows = [tuple(row[name] for name in columns) for row in records(found, "accessid")]
+    assert rows == [(1, 3, 1, False, 0), (2, None, 0, None, 0)]
